@@ -150,7 +150,7 @@ def single_source(spark: SparkSession, source: Source) -> DataFrame:
         .join(lake["countries"], "country_id", "left")
         .join(rate_totals(lake, "product_id"), "product_id", "left")
         .select("product_id", "product_name", mean_rate().alias("product_average_rate"), F.inline(origins))
-        .orderBy("product_id")
+        .orderBy("product_id", "distributor_name", "distributor_country")
     )
 
 
