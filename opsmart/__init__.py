@@ -1,7 +1,7 @@
 """Reports, data-quality checks and rule-checked table changes for operational data, on Spark."""
 
-from opsmart.session import build_session
+from opsmart.session import cluster_session, local_session
 from opsmart.sources.lake import Lake
 from opsmart.sources.versions import Version
 
-__all__ = ["Lake", "Version", "build_session"]
+__all__ = ["Lake", "Version", "cluster_session", "local_session"]

@@ -5,6 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The last day of business that the stored tables cover, and so the default for "today".
+LAST_BUSINESS_DAY = date(2017, 4, 24)
+
 _A_SUNDAY = date(1970, 1, 4)
 
 
@@ -32,10 +35,14 @@ def week_start(day: date, weeks_back: int = 0) -> date:
     return day - timedelta(days=(day - _A_SUNDAY).days % 7, weeks=weeks_back)
 
 
+def midnight(day: date) -> Column:
+    """The start of a day, as a timestamp without zone."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def in_year(moment: Column, year: int) -> Column:
     """Whether a timestamp without zone lies in a year, as a range that reaches the Parquet scan."""
-    first, after = (F.lit(date(number, 1, 1)).cast("timestamp_ntz") for number in (year, year + 1))
-    return (moment >= first) & (moment < after)
+    return (moment >= midnight(date(year, 1, 1))) & (moment < midnight(date(year + 1, 1, 1)))
 
 
 def today(as_of: date | None = None) -> Column:

@@ -1,6 +1,6 @@
 """Changes to issue reports: new close dates, and the status that closing an issue brings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.operators.changes import update_from
@@ -10,6 +10,11 @@ from opsmart.sources.versions import Version
 COMPLETED = "completed"
 
 
+def completed_status(statuses: DataFrame) -> Column:
+    """The id of the status 'completed': the lowest if there are several, and null if there is none."""
+    return statuses.where(F.col("status_name") == COMPLETED).agg(F.min("status_id")).scalar()
+
+
 def net_changes(updates: DataFrame) -> DataFrame:
     """Reduce a batch or stream of `update_report` calls to one row per report.
 
@@ -25,8 +30,7 @@ def net_changes(updates: DataFrame) -> DataFrame:
 
 def apply_changes(reports: DataFrame, changes: DataFrame, statuses: DataFrame) -> DataFrame:
     """The reports after `net_changes`. One that was ever closed is completed, even if it reopened since."""
-    completed = statuses.where(F.col("status_name") == COMPLETED).agg(F.min("status_id")).scalar()
-    status = F.coalesce(F.when(F.col("new.closed"), completed), "status_id")
+    status = F.coalesce(F.when(F.col("new.closed"), completed_status(statuses)), "status_id")
     return update_from(reports, changes, "report_id", status_id=status, close_date=F.col("new.close_date"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.functions.numbers import money_total
-from opsmart.hotel.reports import booking_price, hotel_rooms
+from opsmart.hotel.rooms import booking_price, hotel_rooms
 from opsmart.operators.changes import update_from, update_where
 from opsmart.operators.constraints import first_reason, is_accepted
 from opsmart.operators.joins import attach

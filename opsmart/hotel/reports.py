@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsmart.functions.dates import days_between
 from opsmart.functions.numbers import or_zero
 from opsmart.functions.text import full_name, short_name, text_of
+from opsmart.hotel.rooms import booking_price, hotel_rooms, located_rooms
 from opsmart.operators.joins import attach
 from opsmart.operators.ranking import dense_ranks, first_rows
 from opsmart.sources.lake import Lake, Source, open_lake
@@ -45,7 +46,7 @@ def email_prefix(spark: SparkSession, source: Source, *, letter: str = "e") -> D
 def rooms_of_type(spark: SparkSession, source: Source, *, room_type: str = "First Class") -> DataFrame:
     """All rooms of one type with their hotel and city, dearest first."""
     return (
-        _located_rooms(open_lake(spark, source))
+        located_rooms(open_lake(spark, source))
         .where(F.col("room_type") == room_type)
         .selectExpr("room_id", "price", "hotel_name AS hotel", "town_name AS city")
         .orderBy(F.desc("price"), "room_id")
@@ -121,7 +122,7 @@ def luggage_fees(
 def itineraries(spark: SparkSession, source: Source) -> DataFrame:
     """Each traveller's trips, from their home city to the hotel's, with the duration or 'Canceled'."""
     lake = open_lake(spark, source)
-    destinations = _located_rooms(lake).select("room_id", F.col("town_name").alias("to_city"))
+    destinations = located_rooms(lake).select("room_id", F.col("town_name").alias("to_city"))
     travellers = (
         _accounts(lake)
         .join(_cities(lake, "from_city"), "town_id", "left")
@@ -136,16 +137,6 @@ def itineraries(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def hotel_rooms(lake: Lake, how: str = "inner") -> DataFrame:
-    """The rooms, joined to their hotels."""
-    return lake["rooms"].drop("code").join(lake["hotels"].drop("code"), "hotel_id", how)
-
-
-def booking_price() -> Column:
-    """What one booking of a row of `hotel_rooms` brings in, whatever the nights and guests."""
-    return or_zero("base_rate") + F.col("price")
-
-
 def _accounts(lake: Lake) -> DataFrame:
     return lake["customers"].withColumnRenamed("customer_id", "account_id")
 
@@ -154,17 +145,13 @@ def _cities(lake: Lake, name: str) -> DataFrame:
     return lake["towns"].select("town_id", F.col("town_name").alias(name))
 
 
-def _located_rooms(lake: Lake) -> DataFrame:
-    return hotel_rooms(lake).join(lake["towns"], "town_id")
-
-
 def _guests(trips: DataFrame) -> DataFrame:
     return trips.withColumn("email", F.explode("guests.email")).drop("guests")
 
 
 def _visits(lake: Lake, *place: str) -> DataFrame:
     """The number of `trips` per guest email and some columns of the hotel's town."""
-    guests = _guests(lake["trips"].join(_located_rooms(lake), "room_id"))
+    guests = _guests(lake["trips"].join(located_rooms(lake), "room_id"))
     return guests.groupBy("email", *place).agg(F.count("*").alias("trips"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.functions.text import text_of
-from opsmart.hotel.reports import hotel_rooms
+from opsmart.hotel.rooms import hotel_rooms
 from opsmart.operators.joins import attach, covered_days
 from opsmart.operators.ranking import first_rows
 from opsmart.operators.sequences import number_rows

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 from opsmart.operators import violations
 from opsmart.operators.constraints import one_of
 from opsmart.sources.lake import Lake, Source, open_lake
-from opsmart.sources.schemas import (
-    ENTITIES,
-    FLIGHT_STATUSES,
-    GENDERS,
-    JOB_STATUSES,
-    REPEATING_TABLES,
-    SEAT_CLASSES,
-)
+from opsmart.sources.schemas import FLIGHT_STATUSES, GENDERS, JOB_STATUSES, REPEATING_TABLES, SEAT_CLASSES
 
 # The lists whose entries are keyed by their owner and a text: the owner's table and the path of the text.
 LIST_KEYS = {

@@ -31,11 +31,15 @@ class Placements(NamedTuple):
     new_orders: DataFrame
 
 
+def oldest_drafts(lake: Lake) -> DataFrame:
+    """For each job that has undated orders, the lowest of their ids as `draft_id`."""
+    undated = lake["orders"].where(F.col("issue_date").isNull())
+    return undated.groupBy("job_id").agg(F.min("order_id").alias("draft_id"))
+
+
 def judge_placements(lake: Lake) -> Placements:
     """Judge the `place_order` calls, and send each accepted one to its job's oldest draft or to a new one."""
     jobs = lake["repair_jobs"].select("job_id", F.col("status").eqNullSafe("Finished").alias("finished"))
-    undated = lake["orders"].where(F.col("issue_date").isNull())
-    drafts = undated.groupBy("job_id").agg(F.min("order_id").alias("draft_id"))
     outcome = first_reason(
         (or_zero("quantity") <= 0, BAD_QUANTITY),
         (F.col("finished").isNull(), UNKNOWN_JOB),
@@ -44,7 +48,7 @@ def judge_placements(lake: Lake) -> Placements:
     )
     calls = lake.calls("place_order")
     calls = calls.join(lake["spares"].select("serial_number", "spare_id"), "serial_number", "left")
-    calls = attach(calls, jobs.join(drafts, "job_id", "left"), ["job_id"])
+    calls = attach(calls, jobs.join(oldest_drafts(lake), "job_id", "left"), ["job_id"])
     judged = materialize(calls.withColumn("outcome", outcome))
 
     homeless = judged.where(is_accepted() & F.col("draft_id").isNull())

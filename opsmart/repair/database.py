@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmart.operators.constraints import Table, one_of
 from opsmart.plans.database import Link, build_database, database_outcomes
 from opsmart.plans.loading import load_rows
-from opsmart.sources.lake import Source, open_lake
+from opsmart.sources.lake import Lake, Source, open_lake
 from opsmart.sources.schemas import JOB_STATUSES
 
 CLIENTS = Table("customers", "customer", "customer_id bigint, first_name string, last_name string, phone string")
@@ -64,10 +64,7 @@ def create_database(spark: SparkSession, source: Source, output: str | None = No
 
 
 def load_spares(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Append the spares of `insert_spare` calls under new keys; returns each call's outcome.
-
-    A serial number must differ from the code of every asset, spare or not.
-    """
+    """Append the spares of `insert_spare` calls under new keys; returns each call's outcome."""
     lake = open_lake(spark, source)
     outcomes = load_rows(
         lake,
@@ -76,6 +73,12 @@ def load_spares(spark: SparkSession, source: Source, output: str | None = None)
         "insert_spare",
         NEW_SPARES,
         keys_after=lake.used_keys("assets"),
-        taken=lake["assets"].where("kind != 'spare'").select("code").union(lake["spares"].select("serial_number")),
+        taken=taken_codes(lake),
     )
     return outcomes.selectExpr("seq", "outcome", "spare_id AS asset_id", "serial_number", "price", "stock_qty")
+
+
+def taken_codes(lake: Lake) -> DataFrame:
+    """What a new `serial_number` must differ from: the code of every asset, spare or not."""
+    others = lake["assets"].where("kind != 'spare'").select("code")
+    return lake["spares"].select("serial_number").union(others)

@@ -5,15 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsmart.functions.dates import days_between, week_start
+from opsmart.functions.dates import LAST_BUSINESS_DAY, days_between, week_start
 from opsmart.functions.numbers import money_total, or_zero, whole_mean, whole_percent
 from opsmart.functions.text import short_name, text_of
 from opsmart.repair.costs import priced_lines, spend
 from opsmart.sources.lake import Lake, Source, open_lake
 
-# The last day of business that the stored jobs cover.
-AS_OF = date(2017, 4, 24)
-
 
 def assignments(spark: SparkSession, source: Source) -> DataFrame:
     """Every mechanic with each of their jobs; a mechanic without jobs has one empty row."""
@@ -29,7 +26,7 @@ def assignments(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def open_jobs(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def open_jobs(spark: SparkSession, source: Source, *, as_of: date = LAST_BUSINESS_DAY) -> DataFrame:
     """Each unfinished job with its client and its age in days, oldest first."""
     lake = open_lake(spark, source)
     return (
@@ -81,7 +78,9 @@ def free_mechanics(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def recent_spend(spark: SparkSession, source: Source, *, as_of: date = AS_OF, weeks: int = 3) -> DataFrame:
+def recent_spend(
+    spark: SparkSession, source: Source, *, as_of: date = LAST_BUSINESS_DAY, weeks: int = 3
+) -> DataFrame:
     """The one total spent on spares in orders that are at most some calendar weeks old, or later."""
     recent = priced_lines(open_lake(spark, source)).where(F.col("issue_date") >= week_start(as_of, weeks))
     return recent.agg(money_total(spend()).alias("parts_total"))
@@ -99,7 +98,7 @@ def finished_costs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def model_service_time(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def model_service_time(spark: SparkSession, source: Source, *, as_of: date = LAST_BUSINESS_DAY) -> DataFrame:
     """The mean service time of each appliance model, quickest first. Open jobs run until `as_of`."""
     lake = open_lake(spark, source)
     span = days_between(F.col("issue_date"), F.coalesce("finish_date", F.lit(as_of)))
@@ -148,15 +147,7 @@ def missing_parts(spark: SparkSession, source: Source) -> DataFrame:
 def missing_parts_matched(spark: SparkSession, source: Source) -> DataFrame:
     """Spares that unfinished jobs need beyond stock and what those jobs have ordered of the same spare."""
     lake = open_lake(spark, source)
-    line = ["job_id", "serial_number"]
-    on_order = lake.ordered_spares().groupBy(*line).agg(F.sum("quantity").alias("ordered"))
-    needs = (
-        _unfinished_jobs(lake)
-        .select("job_id", F.inline("spares_needed"))
-        .groupBy(*line)
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    return _shortages(lake, needs.join(on_order, line, "left"), or_zero(F.sum("quantity")))
+    return _shortages(lake, open_needs(lake), or_zero(F.sum("quantity")))
 
 
 def vendor_preference(spark: SparkSession, source: Source) -> DataFrame:
@@ -181,6 +172,19 @@ def vendor_preference(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def open_needs(lake: Lake) -> DataFrame:
+    """Per unfinished job and serial number: the `quantity` needed, and how much the job has `ordered`."""
+    line = ["job_id", "serial_number"]
+    on_order = lake.ordered_spares().groupBy(*line).agg(F.sum("quantity").alias("ordered"))
+    return (
+        _unfinished_jobs(lake)
+        .select("job_id", F.inline("spares_needed"))
+        .groupBy(*line)
+        .agg(F.sum("quantity").alias("quantity"))
+        .join(on_order, line, "left")
+    )
+
+
 def _mechanics(lake: Lake) -> DataFrame:
     return lake["mechanics"].select("mechanic_id", short_name().alias("mechanic"))
 

@@ -26,11 +26,37 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine most stages are small, so the fixed costs of a task and of compiling its code dominate.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:+AlwaysPreTouch -Xms1500m -Xmn600m -XX:MetaspaceSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# On a cluster, the state of a stream may outgrow the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `SETTINGS`. Results never depend on them, only speed does."""
-    builder = SparkSession.builder.appName("opsmart").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session of a job started by `spark-submit`. No result depends on these settings, only speed."""
+    return _session({**CLUSTER_SETTINGS, **(settings or {})})
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, with one shuffle partition per core."""
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session({**LOCAL_SETTINGS, **size, **(settings or {})})
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,3 +90,7 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def _session(settings: Mapping[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("opsmart").config(map={**SETTINGS, **settings}).getOrCreate()

@@ -7,7 +7,7 @@ manifest knows that its work is done. Nothing is overwritten, and no data file i
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +73,12 @@ class Version:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def stage(self, name: str, rows: DataFrame, role: Role = Role.RESULT) -> DataFrame:
+    def stage(
+        self, name: str, rows: DataFrame, role: Role = Role.RESULT, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write a table now, to be committed later, and return it as stored."""
         folder = f"{name}-{self._attempt}"
-        rows.write.parquet(self.folder / folder)
+        rows.write.partitionBy(*partition_by).parquet(self.folder / folder)
         return self._register(name, folder, rows.schema, role)
 
     def stage_screened(self, name: str, judged: DataFrame) -> DataFrame:
