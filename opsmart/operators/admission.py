@@ -36,14 +36,19 @@ def spend_in_order(calls: DataFrame, account: str, block_rows: int = BLOCK_ROWS)
 def _forecast_balance(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
     """A block that paid for everything or for nothing will likely spend the same from another opening.
 
-    One that ran dry on the way will likely close at the same leftover, so the sum restarts there.
+    One that ran dry on the way will likely close at the same leftover, so the sum restarts there. Where
+    the sum overdraws the account, the last possible forecast stands in. Zero would be a worse guess: a
+    balance with odd cents never meets it if all prices are whole.
     """
-    opening, closing = F.col("opening"), F.col("closing")
+    opening, closing, summed = F.col("opening"), F.col("closing"), F.col("summed")
     ran_dry = (closing != opening) & (closing != opening - F.col("asked"))
     restart = F.last(F.when(ran_dry, opening - F.col("drift")), ignorenulls=True).over(earlier)
-    forecast = F.greatest(F.coalesce(restart, "start") + F.col("drift"), F.least("start", F.lit(0)))
-    drifted = blocks.withColumn("drift", or_zero(F.sum(closing - opening).over(earlier)))
-    return drifted.withColumn("forecast", forecast)
+    possible = F.when(summed >= F.least("start", F.lit(0)), summed)
+    return (
+        blocks.withColumn("drift", or_zero(F.sum(closing - opening).over(earlier)))
+        .withColumn("summed", F.coalesce(restart, "start") + F.col("drift"))
+        .withColumn("forecast", F.coalesce(possible, F.last(possible, ignorenulls=True).over(earlier)))
+    )
 
 
 def hold_slots_in_order(

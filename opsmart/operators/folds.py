@@ -7,11 +7,13 @@ Most keys fit in one block. The blocks of a hot key are folded side by side, eac
 opening state. Their results improve the forecasts, and the blocks whose forecast changed are folded
 again until none changes. The first block always opens with the true state and every pass makes at least
 one more block exact, so the result never depends on how good the forecasts are; only the number of
-passes does, and it is usually about five.
+passes does, and it is usually about five. Forecasts can fail for long, as for a balance that frequent
+refunds keep near zero. The fold then starts over with much larger blocks, so that a pass gains more.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from opsmart.operators.sequences import earlier_rows, number_rows
 from opsmart.session import materialize
 
 BLOCK_ROWS = 65_536
+_PATIENT_PASSES = 8
+_COARSENING = 16
 _CHUNK_ROWS = 64
 _BROADCAST_ROWS = 1_000_000
 
@@ -65,24 +69,28 @@ def fold_in_order(
     def whole_keys(rows: DataFrame) -> DataFrame:
         return pack(rows, F.lit(0)).select(key, "calls", F.col("start").alias("opening"))
 
+    def split_keys(rows: DataFrame) -> DataFrame:
+        numbered, index = number_rows(rows, [key, order], "_position"), F.col("_position") - 1
+        fine, coarse = (whole_quotient(index, F.lit(size)) for size in (block_rows, block_rows * _COARSENING))
+        opened = _open_blocks(pack(numbered, fine), key, fold, range(_PATIENT_PASSES))
+        return _open_blocks(pack(numbered, coarse), key, fold, count()) if opened is None else opened
+
     hot = calls.groupBy(key).count().where(F.col("count") > block_rows).select(key)
     if hot_count := hot.count():
         hot = _broadcast_if_small(hot, hot_count)
-        numbered = number_rows(calls.join(hot, key, "left_semi"), [key, order], "_position")
-        split = pack(numbered, whole_quotient(F.col("_position") - 1, F.lit(block_rows)))
-        blocks = whole_keys(calls.join(hot, key, "left_anti")).unionByName(_open_blocks(split, key, fold))
+        blocks = whole_keys(calls.join(hot, key, "left_anti")).union(split_keys(calls.join(hot, key, "left_semi")))
     else:
         blocks = whole_keys(calls)
     folded = _unpack(blocks, key, fold.step).withColumnRenamed("opening", state)
     return everything.where(~has_state).unionByName(folded)
 
 
-def _open_blocks(blocks: DataFrame, key: str, fold: Fold) -> DataFrame:
-    """Find the true opening state of every block of the hot keys."""
+def _open_blocks(blocks: DataFrame, key: str, fold: Fold, passes: Iterable[int]) -> DataFrame | None:
+    """Add the true `opening` state to every block of the hot keys; None if the `passes` don't suffice."""
     blocks = materialize(blocks)
     state_type = blocks.schema["start"].dataType
     to_fold, unchanged = blocks.withColumn("opening", F.col("start")), None
-    while True:
+    for _ in passes:
         folded = to_fold.withColumn("closing", F.aggregate("calls", "opening", fold.step)).drop("calls")
         if unchanged is not None:
             folded = folded.unionByName(unchanged)
@@ -95,6 +103,7 @@ def _open_blocks(blocks: DataFrame, key: str, fold: Fold) -> DataFrame:
             return blocks.join(exact, [key, "block"]).select(key, "calls", "opening")
         revised = _broadcast_if_small(plan.where(stale).select(*openings), stale_count)
         to_fold, unchanged = blocks.join(revised, [key, "block"]), plan.where(~stale).select(*folded.columns)
+    return None
 
 
 def _unpack(blocks: DataFrame, key: str, step: Step) -> DataFrame:
@@ -119,5 +128,5 @@ def _spell_out(blocks: DataFrame, key: str, step: Step) -> DataFrame:
     return blocks.select(key, F.inline(F.arrays_zip("calls", states)).alias("calls", "opening"))
 
 
-def _broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
+def _broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if size <= _BROADCAST_ROWS else rows

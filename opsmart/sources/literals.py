@@ -1,8 +1,9 @@
 """Rows written out in code or passed as arguments, such as seed data."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,5 +12,10 @@ def inline_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
     The rows are constants of the plan, so no Python worker is started to read them.
     """
-    tuples = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    tuples = F.array(*(F.struct(*map(_literal, row)) for row in rows))
     return spark.range(1, numPartitions=1).select(F.inline(tuples.cast(f"array<struct<{schema}>>")))
+
+
+def _literal(value: object) -> Column:
+    """Dates and times travel as text, which no time zone or calendar on the way can shift."""
+    return F.lit(value.isoformat() if isinstance(value, date) else value)

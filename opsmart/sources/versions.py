@@ -83,7 +83,7 @@ class Version:
 
     def stage_screened(self, name: str, judged: DataFrame) -> DataFrame:
         """Stage the rows with a null `outcome` as `name`, and the others as its quarantine, in one pass."""
-        folder = f"{name}-{self._attempt}"
+        folder = f"{name}-screened-{self._attempt}"
         routed = judged.withColumn("rejected", F.col("outcome").isNotNull()).fillna({"outcome": "none"})
         routed.write.partitionBy("rejected", "outcome").parquet(self.folder / folder)
         for table, part, rows in (
