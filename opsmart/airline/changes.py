@@ -53,7 +53,7 @@ def purchase_tickets(spark: SparkSession, source: Source, output: str | None = N
         sold = sales.where(is_accepted())
         balances = sold.groupBy("customer_id").agg(F.max_by("balance", "seq").alias("balance"))
         version.commit(
-            replace={"customers": update_from(lake["customers"], balances, "customer_id")},
+            replace={"customers": update_from(lake["customers"], version.stage("balances", balances), "customer_id")},
             append={"tickets": conform(sold, lake["tickets"].schema), **lake.receipts("buy_ticket")},
             results={"outcomes": sales.select("seq", "outcome", "ticket_id", "balance")},
         )

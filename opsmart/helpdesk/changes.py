@@ -38,7 +38,7 @@ def complete_reports(spark: SparkSession, source: Source, output: str | None = N
     """Merge `update_report` calls into the issue reports; returns every report's status and close date."""
     lake, version = open_lake(spark, source), Version(spark, output, "helpdesk_complete_reports")
     if not version.committed:
-        changes = net_changes(lake.calls("update_report"))
+        changes = version.stage("changes", net_changes(lake.calls("update_report")))
         reports = apply_changes(lake["issue_reports"], changes, lake["statuses"])
         version.commit(replace={"issue_reports": reports}, append=lake.receipts("update_report"))
     return version.read("issue_reports").select("report_id", "status_id", "close_date")

@@ -67,7 +67,7 @@ def switch_rooms(spark: SparkSession, source: Source, output: str | None = None)
     lake, version = open_lake(spark, source), Version(spark, output, "hotel_switch_rooms")
     if not version.committed:
         judged = materialize(_judge_switches(lake))
-        switches = _last_switches(judged)
+        switches = version.stage("switches", _last_switches(judged))
         final = switches.select("trip_id", F.struct("room_id").alias("switch"))
         room = F.when(F.col("switch").isNotNull(), F.col("switch.room_id")).otherwise(F.col("trip.room_id"))
         outcomes = attach(judged, final, ["trip_id"]).select("seq", "outcome", room.alias("final_room_id"))
@@ -98,8 +98,9 @@ def apply_journal(spark: SparkSession, source: Source, output: str | None = None
     """Apply room switches and cancellations; returns each hotel's trips and revenue before and after."""
     lake, version = open_lake(spark, source), Version(spark, output, "hotel_apply_journal")
     if not version.committed:
-        switched = update_from(lake["trips"], _last_switches(_judge_switches(lake)), "trip_id")
-        trips = update_from(switched, _cancellations(lake), "trip_id")
+        switches = version.stage("switches", _last_switches(_judge_switches(lake)))
+        cancellations = version.stage("cancellations", _cancellations(lake))
+        trips = update_from(update_from(lake["trips"], switches, "trip_id"), cancellations, "trip_id")
         version.commit(replace={"trips": trips}, append=lake.receipts("switch_room", "delete_trip"))
     return compare_revenue(lake, lake["trips"], version.read("trips"))
 
@@ -137,7 +138,7 @@ def _judge_switches(lake: Lake) -> DataFrame:
     named = lake["trips"].join(calls.select("trip_id").distinct(), "trip_id", "left_semi")
     parties = (
         named.select("trip_id", F.explode(F.array_distinct("guests.email")).alias("email"))
-        .join(lake["customers"], "email", "left_semi")
+        .join(lake["customers"], "email")
         .groupBy("trip_id")
         .agg(F.count("*").alias("people"))
     )

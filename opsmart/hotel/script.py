@@ -1,36 +1,15 @@
-"""The hotel chain's work from top to bottom: its two standing changes, then every report."""
+"""The hotel chain's work from top to bottom."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from opsmart.functions.numbers import money_total
 from opsmart.hotel.changes import delete_account_trips, raise_prices
-from opsmart.plans.publishing import reports_of, store_reports, tally
+from opsmart.plans.scripts import change_and_report
 from opsmart.sources.lake import Source, open_lake
-from opsmart.sources.versions import Version, output_folder
 
-# The column whose sum serves as a control total, for the reports that have one.
-CONTROL_TOTALS = {
-    "hotel_rooms_of_type": "price",
-    "hotel_trip_revenue": "revenue",
-    "hotel_luggage_fees": "luggage",
-}
+CHANGES = (raise_prices, delete_account_trips)
+CONTROL_TOTALS = {"hotel_rooms_of_type": "price", "hotel_trip_revenue": "revenue", "hotel_luggage_fees": "luggage"}
 
 
 def run_script(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Raise the prices, remove the group desk's bookings, and store every report on the changed tables.
-
-    Each step commits to its own folder and reads the one before it, never its own result, so a restart
-    keeps the finished steps and cannot raise a price twice. Returns each report's row count and total.
-    """
-    lake, folder = open_lake(spark, source), output_folder(spark, output, "hotel_run_script")
-    manifest = Version(spark, f"{folder}/manifest", "hotel_run_script")
-    if not manifest.committed:
-        for change in (raise_prices, delete_account_trips):
-            step = f"{folder}/{change.__name__}"
-            change(spark, lake, step)
-            lake = lake.after(step)
-        tallied = tally(spark, store_reports(lake, reports_of(["hotel"]), folder), CONTROL_TOTALS)
-        total = F.when(F.col("report").isin(*CONTROL_TOTALS), money_total("total"))
-        manifest.commit(results={"reports": tallied.withColumn("total", total)})
-    return manifest.read("reports").select("report", "row_count", "total")
+    """Raise the prices and remove the group desk's bookings, then store every report on the changed tables."""
+    return change_and_report(open_lake(spark, source), output, "hotel", CHANGES, CONTROL_TOTALS)

@@ -6,13 +6,12 @@ class's first number or follows a taken one. So the work grows with the stays th
 and a hotel with a great many rooms and searches costs no more than their sum.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmart.functions.text import text_of
 from opsmart.hotel.rooms import hotel_rooms
 from opsmart.operators.joins import attach, covered_days
-from opsmart.operators.ranking import first_rows
 from opsmart.operators.sequences import number_rows
 from opsmart.session import materialize
 from opsmart.sources.lake import Source, open_lake
@@ -31,14 +30,12 @@ def available_room(spark: SparkSession, source: Source) -> DataFrame:
     searches = calls.select(*_SEARCH).dropna(subset=["hotel_id", "people"]).distinct()
     vacancies = best_vacancies(hotel_rooms(lake, "left"), lake["trips"], searches.drop("people").distinct())
 
-    offers = attach(searches, vacancies, ["hotel_id", "on_date"], "inner", nulls_match=True)
-    best = first_rows(offers.where(F.col("beds") >= F.col("people")), _SEARCH, [F.desc("price"), "room_id"])
-    total = (F.col("base_rate") + F.col("price")) * F.col("people")
-    offer = text_of(
-        "Room ", F.col("room_id"), ": ", F.col("room_type"), " (", F.col("beds"), " beds) - $", total
+    room = F.col("room")
+    total = (room["base_rate"] + room["price"]) * F.col("people")
+    offer = text_of("Room ", room["room_id"], ": ", room["room_type"], " (", room["beds"], " beds) - $", total)
+    return attach(calls, _dearest_fit(searches, vacancies), _SEARCH, nulls_match=True).select(
+        "seq", "room.room_id", F.when(room.isNull(), NO_ROOM).otherwise(offer).alias("answer")
     )
-    answered = attach(calls, best.select(*_SEARCH, "room_id", offer.alias("offer")), _SEARCH, nulls_match=True)
-    return answered.select("seq", "room_id", F.coalesce("offer", F.lit(NO_ROOM)).alias("answer"))
 
 
 def best_vacancies(rooms: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
@@ -66,3 +63,16 @@ def best_vacancies(rooms: DataFrame, trips: DataFrame, days: DataFrame) -> DataF
     )
     # In a class that is fully booked, the number lies past its last room and matches nothing.
     return lowest_free.join(rooms, ["hotel_id", "beds", "number"]).drop("number")
+
+
+def _dearest_fit(searches: DataFrame, vacancies: DataFrame) -> DataFrame:
+    """Add to each search the dearest vacant `room` with enough beds, or null.
+
+    A hotel's vacancies and searches of one date, a row per size, are walked from the largest size down.
+    """
+    dearest_first = [F.col("price").isNull(), -F.col("price"), "room_id"]
+    room = F.struct(*dearest_first, "room_type", "beds", "price", "base_rate")
+    supply = vacancies.select("hotel_id", "on_date", F.col("beds").alias("size"), room.alias("room"))
+    both = searches.withColumn("size", F.col("people")).unionByName(supply, allowMissingColumns=True)
+    large_enough = Window.partitionBy("hotel_id", "on_date").orderBy(F.desc("size"))
+    return both.select(*_SEARCH, F.min("room").over(large_enough).alias("room")).dropna(subset="people")

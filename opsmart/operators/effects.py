@@ -19,12 +19,15 @@ class Effects:
     by_factor: Mapping[str, DataFrame]
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the prediction as the column `name`. A null or unseen id has no effect."""
+        """Add the prediction as the column `name`. A null or unseen id has no effect.
+
+        It has six decimals, beyond which the order of Spark's float sums would show from run to run.
+        """
         rows = rows.withColumn(name, F.lit(self.mean))
         for factor, effects in self.by_factor.items():
             rows = attach(rows, effects, [factor]).withColumn(name, F.col(name) + or_zero("effect"))
             rows = rows.drop("effect")
-        return rows
+        return rows.withColumn(name, F.bround(name, 6))
 
 
 def fit_effects(

@@ -105,18 +105,19 @@ def _replay_earliest(bounded: DataFrame, replay_rows: int) -> DataFrame:
         places, visitors = {}, Counter()
         for batch in batches:
             verdicts = []
-            for move in batch.to_pylist():
-                item, target = move["item"], move["target"]
-                fits = move["accepted"] or move["fewest"] + visitors[target] < move["room"]
+            columns = (column.to_pylist() for column in batch.columns[1:])
+            for item, origin, target, free, accepted in zip(*columns):
+                fits = accepted or visitors[target] < free
                 verdicts.append(fits)
                 if item in places:
                     visitors[places[item]] -= 1
-                here = places.pop(item, move["origin"])
-                if move["accepted"] is None:
+                here = places.pop(item, origin)
+                if not accepted:
                     places[item] = target if fits else here
                     visitors[places[item]] += 1
             yield pa.record_batch([batch["seq"], pa.array(verdicts, pa.bool_())], ["seq", "replayed"])
 
-    relevant = number_rows(bounded.where(_is_open() | F.col("adrift")), ["seq"], "position")
-    earliest = relevant.where(F.col("position") <= replay_rows).repartition(1).sortWithinPartitions("seq")
-    return earliest.mapInArrow(replay, "seq bigint, replayed boolean")
+    columns = ["seq", "item", "origin", "target", (F.col("room") - F.col("fewest")).alias("free"), "accepted"]
+    relevant = number_rows(bounded.where(_is_open() | F.col("adrift")).select(*columns), ["seq"], "position")
+    earliest = relevant.where(F.col("position") <= replay_rows).drop("position")
+    return earliest.repartition(1).sortWithinPartitions("seq").mapInArrow(replay, "seq bigint, replayed boolean")

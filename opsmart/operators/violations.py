@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
 from opsmart.operators.constraints import any_of
-from opsmart.operators.joins import attach
+from opsmart.operators.joins import attach, dangling, resolve
 
 
 def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,21 +29,20 @@ def orphans(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFram
     return attach(rows.dropna(subset=list(key)), parents, key, "left_anti")
 
 
-def flagged(rows: DataFrame, row_id: str, faults: Mapping[str, Column], label: str) -> DataFrame:
-    """One row of `row_id` and `label` per fault whose condition is true. All faults share one scan."""
-    labels = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
-    faulty = rows.where(any_of(faults.values()))
-    return faulty.select(F.col(row_id).alias("row_id"), F.explode(labels).alias(label))
+def dangling_references(rows: DataFrame, row_id: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of `row_id`, `column_name` and the `missing` key, as text, per reference without a parent."""
+    faults = {column: (dangling(column), F.col(column).cast("string")) for column in parents}
+    return _findings(resolve(rows, **parents), row_id, faults, "column_name", "missing")
 
 
 def missing_values(rows: DataFrame, row_id: str, required: Sequence[str]) -> DataFrame:
     """One row of `row_id` and `column_name` per required value that is null."""
-    return flagged(rows, row_id, {column: F.col(column).isNull() for column in required}, "column_name")
+    return _findings(rows, row_id, {column: (F.col(column).isNull(),) for column in required}, "column_name")
 
 
 def broken_rules(rows: DataFrame, row_id: str, rules: Mapping[str, str]) -> DataFrame:
     """One row of `row_id` and `rule` per named SQL condition that is false. A null breaks no rule."""
-    return flagged(rows, row_id, {name: ~F.expr(rule) for name, rule in rules.items()}, "rule")
+    return _findings(rows, row_id, {name: (~F.expr(rule),) for name, rule in rules.items()}, "rule")
 
 
 def oversized(rows: DataFrame, row_id: str, limits: Mapping[str, int]) -> DataFrame:
@@ -52,13 +51,15 @@ def oversized(rows: DataFrame, row_id: str, limits: Mapping[str, int]) -> DataFr
     A text's size is its length in code points, and a decimal's its number of digits before the point.
     """
     sizes = {column: _size(rows, column) for column in limits}
-    too_large = {column: sizes[column] > limit for column, limit in limits.items()}
-    findings = [
-        F.when(too_large[column], F.struct(F.lit(column).alias("column_name"), size.alias("size")))
-        for column, size in sizes.items()
-    ]
-    faulty = rows.where(any_of(too_large.values()))
-    return faulty.select(F.col(row_id).alias("row_id"), F.inline(F.array_compact(F.array(*findings))))
+    faults = {column: (size > limits[column], size) for column, size in sizes.items()}
+    return _findings(rows, row_id, faults, "column_name", "size")
+
+
+def _findings(rows: DataFrame, row_id: str, faults: Mapping[str, tuple[Column, ...]], *columns: str) -> DataFrame:
+    """One row per fault, given as its condition and any details, that holds. All faults share one scan."""
+    found = [F.when(holds, F.struct(F.lit(name), *details)) for name, (holds, *details) in faults.items()]
+    faulty = rows.where(any_of(holds for holds, *_ in faults.values()))
+    return faulty.select(row_id, F.inline(F.array(*found))).toDF("row_id", *columns).dropna(subset=columns[0])
 
 
 def _size(rows: DataFrame, column: str) -> Column:

@@ -117,21 +117,17 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
-    """References that name no parent row. Nulls pass, and nothing cascades.
-
-    Each table is scanned once for all its id columns, and all of them share one anti join.
-    """
-    lake = open_lake(spark, source)
-    links = _union(_references(lake, table) for table in REFERENCES)
-    parents = sorted({parent for columns in REFERENCES.values() for parent in columns.values()})
-    keys = _union(_labelled(lake[name].selectExpr(f"{_key(lake, name)} AS missing"), parent=name) for name in parents)
-    by_id = violations.orphans(links, keys, ["parent", "missing"])
-    findings = [by_id.drop("parent").withColumn("missing", F.col("missing").cast("string"))]
+    """References that name no parent row. Nulls pass, and nothing cascades."""
+    lake, findings = open_lake(spark, source), []
+    for table, references in REFERENCES.items():
+        parents = {column: lake[parent] for column, parent in references.items()}
+        unknown = violations.dangling_references(lake[table], _key(lake, table), parents)
+        findings.append(_labelled(unknown, table_name=table))
     for table, entries, field, parent in LIST_REFERENCES:
         named = lake[table].selectExpr(f"{_key(lake, table)} AS row_id", f"explode({entries}.{field}) AS missing")
         unknown = violations.orphans(named, lake[parent].selectExpr(f"{field} AS missing"), ["missing"])
         findings.append(_labelled(unknown, table_name=table, column_name=entries))
-    return _union(findings).distinct()
+    return _union(findings).select("table_name", "column_name", "row_id", "missing").distinct()
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,15 +157,6 @@ def check_type_fit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _references(lake: Lake, table: str) -> DataFrame:
-    links = [
-        F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), F.col(column).alias("missing"))
-        for column, parent in REFERENCES[table].items()
-    ]
-    unpacked = lake[table].select(F.col(_key(lake, table)).alias("row_id"), F.inline(F.array(*links)))
-    return _labelled(unpacked.select("column_name", "row_id", "parent", "missing"), table_name=table)
-
-
 def _key(lake: Lake, table: str) -> str:
     return lake[table].columns[0]
 

@@ -38,8 +38,8 @@ def move_vehicles(spark: SparkSession, source: Source, output: str | None = None
         judged = calls.join(queued.select("seq", "ahead"), "seq", "left").withColumn("outcome", outcome)
         judged = materialize(judged)
         final_office = F.coalesce("last_office_id", "office_id").alias("final_office_id")
-        outcomes = attach(judged, _destinations(judged), ["vehicle_id"]).select("seq", "outcome", final_office)
-        _commit_moves(lake, version, judged, outcomes)
+        outcomes = attach(judged, _stage_destinations(version, judged), ["vehicle_id"])
+        _commit_moves(lake, version, outcomes.select("seq", "outcome", final_office))
     return version.read("outcomes")
 
 
@@ -63,7 +63,8 @@ def move_vehicles_in_order(spark: SparkSession, source: Source, output: str | No
         ).withColumn("outcome", outcome)
         before = F.coalesce("last_move.target_office_id", "office_id")
         after = F.when(is_accepted(), F.col("target_office_id")).otherwise(before)
-        _commit_moves(lake, version, judged, judged.select("seq", "outcome", after.alias("office_id")))
+        _stage_destinations(version, judged)
+        _commit_moves(lake, version, judged.select("seq", "outcome", after.alias("office_id")))
     return version.read("outcomes")
 
 
@@ -160,15 +161,15 @@ def _move_calls(lake: Lake) -> DataFrame:
     return calls.withColumn("sound", sound).drop("has_vehicle", "has_target")
 
 
-def _destinations(judged: DataFrame) -> DataFrame:
-    moved = judged.where(is_accepted()).groupBy("vehicle_id")
-    return moved.agg(F.max_by("target_office_id", "seq").alias("last_office_id"))
+def _stage_destinations(version: Version, judged: DataFrame) -> DataFrame:
+    last_office = F.max_by("target_office_id", "seq").alias("last_office_id")
+    return version.stage("destinations", judged.where(is_accepted()).groupBy("vehicle_id").agg(last_office))
 
 
-def _commit_moves(lake: Lake, version: Version, judged: DataFrame, outcomes: DataFrame) -> None:
-    office = F.col("new.last_office_id")
+def _commit_moves(lake: Lake, version: Version, outcomes: DataFrame) -> None:
+    destinations = version.read("destinations").withColumnRenamed("last_office_id", "office_id")
     version.commit(
-        replace={"vehicles": update_from(lake["vehicles"], _destinations(judged), "vehicle_id", office_id=office)},
+        replace={"vehicles": update_from(lake["vehicles"], destinations, "vehicle_id")},
         append=lake.receipts("move_vehicle"),
         results={"outcomes": outcomes},
     )

@@ -44,10 +44,10 @@ def judge_placements(lake: Lake) -> Placements:
         (or_zero("quantity") <= 0, BAD_QUANTITY),
         (F.col("finished").isNull(), UNKNOWN_JOB),
         (F.col("finished"), FINISHED_JOB),
-        (F.col("spare_id").isNull(), UNKNOWN_SPARE),
+        (F.col("listed").isNull(), UNKNOWN_SPARE),
     )
-    calls = lake.calls("place_order")
-    calls = calls.join(lake["spares"].select("serial_number", "spare_id"), "serial_number", "left")
+    catalogue = lake["spares"].select("serial_number", F.lit(True).alias("listed")).distinct()
+    calls = attach(lake.calls("place_order"), catalogue, ["serial_number"])
     calls = attach(calls, jobs.join(oldest_drafts(lake), "job_id", "left"), ["job_id"])
     judged = materialize(calls.withColumn("outcome", outcome))
 
@@ -103,7 +103,7 @@ def place_orders(spark: SparkSession, source: Source, output: str | None = None)
         line_quantity = F.when(is_accepted(), or_zero("stored") + F.col("earlier") + F.col("quantity"))
         outcomes = attach(calls, stored, _LINE).withColumn("line_quantity", line_quantity)
         version.commit(
-            replace={"order_lines": _lines_after(lake, calls)},
+            replace={"order_lines": _lines_after(lake, version, calls)},
             append={"orders": new_orders, **lake.receipts("place_order")},
             results={"outcomes": outcomes.select("seq", "outcome", "order_id", "line_quantity")},
         )
@@ -150,7 +150,7 @@ def apply_journal(spark: SparkSession, source: Source, output: str | None = None
         version.commit(
             replace={
                 "orders": update_from(lake["orders"], flags, "order_id").unionByName(new_orders),
-                "order_lines": _lines_after(lake, calls),
+                "order_lines": _lines_after(lake, version, calls),
                 "spares": _restocked(lake, version.stage("movements", movements)),
             },
             append=lake.receipts("place_order", "update_order"),
@@ -158,8 +158,9 @@ def apply_journal(spark: SparkSession, source: Source, output: str | None = None
     return _stock_report(version, "placed", "received")
 
 
-def _lines_after(lake: Lake, calls: DataFrame) -> DataFrame:
-    return upsert_sums(lake["order_lines"], calls.where(is_accepted()), _LINE, "quantity")
+def _lines_after(lake: Lake, version: Version, calls: DataFrame) -> DataFrame:
+    additions = calls.where(is_accepted()).groupBy(*_LINE).agg(F.sum("quantity").alias("quantity"))
+    return upsert_sums(lake["order_lines"], version.stage("additions", additions), _LINE, "quantity")
 
 
 def _restocked(lake: Lake, movements: DataFrame) -> DataFrame:

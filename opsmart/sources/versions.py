@@ -76,7 +76,11 @@ class Version:
     def stage(
         self, name: str, rows: DataFrame, role: Role = Role.RESULT, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Write a table now, to be committed later, and return it as stored."""
+        """Write a table now, to be committed later, and return it as stored.
+
+        Spark knows a stored table's true size. So staging a set of changes before joining it to a huge
+        table lets Spark broadcast a small set and leave the table unshuffled.
+        """
         folder = f"{name}-{self._attempt}"
         rows.write.partitionBy(*partition_by).parquet(self.folder / folder)
         return self._register(name, folder, rows.schema, role)

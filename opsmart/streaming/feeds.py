@@ -10,11 +10,17 @@ from opsmart.sources.schemas import TABLES
 from opsmart.sources.versions import Version
 
 BACKFILL_BATCHES = 3
+BATCH_BYTES = 16 * 2**30
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under `inbox`, as a stream with the schema of `table`."""
-    return spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(str(inbox))
+def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive anywhere under `inbox`, as a stream with the schema of `table`.
+
+    A backlog is worked off in batches of about `batch_bytes`. None takes all that has arrived at once,
+    for a stream whose deliveries must not be split.
+    """
+    options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+    return spark.readStream.schema(TABLES[table]).options(**options).parquet(str(inbox))
 
 
 def backfill(rows: DataFrame, folder: str, batches: int, follow: Callable[[str], StreamingQuery]) -> None:

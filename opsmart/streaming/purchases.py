@@ -46,7 +46,7 @@ def follow_purchases(
         sold = sales.where(is_accepted()).select(*calls.columns)
         return {ROWS: _accounts_after(accounts, sales), SOLD_TICKETS: sold}
 
-    calls = calls_of(read_inbox(spark, inbox, "requests"), "buy_ticket")
+    calls = calls_of(read_inbox(spark, inbox, "requests", batch_bytes=None), "buy_ticket")
     return accounts_table(spark, output).follow(calls, sell, "append", interval)
 
 

@@ -1,15 +1,17 @@
-"""Publishing reports, and the hotel chain's run from top to bottom."""
+"""Publishing reports, and each business's run from top to bottom."""
 
+import json
 from decimal import ROUND_HALF_UP, Decimal
+from importlib import import_module
 
 import pyarrow.parquet as pq
 import pytest
 
 from opsmart import Version
-from opsmart.hotel.script import CONTROL_TOTALS, run_script
+from opsmart.jobs import all_jobs
 from opsmart.plans.publishing import BUSINESSES, ROWS, publish_reports, reports_of
 from opsmart.statements import statement_of
-from tests.support.lakes import read_lake, run_sql
+from tests.support.lakes import asset, lookup, person, read_lake, run_sql
 from tests.support.spark import bag, tuples
 
 
@@ -53,7 +55,20 @@ def test_publishing_needs_known_businesses(spark, dirty_lake, businesses):
         publish_reports(spark, dirty_lake, businesses=businesses)
 
 
-def changed_by_hand(tables):
+def stated_rows(lake, job):
+    return run_sql(lake, statement_of(all_jobs()[job])).to_pylist()
+
+
+def loaded_rows(lake, job, *id_fields):
+    """The rows that a load accepts by its statement, each with its payload and the ids in that."""
+    payloads = {row["seq"]: row["payload"] for row in read_lake(lake)["requests"]}
+    for row in stated_rows(lake, job):
+        if row.pop("outcome") == "accepted":
+            payload = json.loads(payloads[row.pop("seq")])
+            yield row | {name: payload.get(name) and int(payload[name]) for name in id_fields}, payload
+
+
+def hotel_by_hand(lake, tables):
     removed = {row["email"] for row in tables["people"] if (row["kind"], row["person_id"]) == ("customer", 47)}
 
     def reprice(row):
@@ -65,17 +80,71 @@ def changed_by_hand(tables):
         guests = [guest for guest in trip["guests"] or [] if not guest or guest["email"] not in removed]
         return trip | {"guests": guests}
 
-    return tables | {"assets": list(map(reprice, tables["assets"])), "trips": list(map(unlist, tables["trips"]))}
-
-
-def test_the_hotel_run_reports_on_the_changed_tables_even_after_a_stop(spark, any_lake, make_lake, tmp_path):
+    return {"assets": list(map(reprice, tables["assets"])), "trips": list(map(unlist, tables["trips"]))}
+
+
+def bakery_by_hand(lake, tables):
+    others = [row for row in tables["lookups"] if row["kind"] != "distributor"]
+    distributors = [
+        lookup("distributor", row["distributor_id"], row["name"], parent_id=row["country_id"])
+        for row in stated_rows(lake, "bakery.add_distributors")
+    ]
+    customers = [
+        person("customer", row.pop("person_id"), **row, last_name=given.get("last_name"), gender=given.get("gender"))
+        for row, given in loaded_rows(lake, "bakery.load_customers", "country_id")
+    ]
+    return {"lookups": others + distributors, "people": tables["people"] + customers}
+
+
+def repair_by_hand(lake, tables):
+    names = {"serial_number": "code", "vendor_id": "supplier_id"}
+    new = [
+        asset("spare", 0, description=given.get("description")) | {names.get(key, key): row[key] for key in row}
+        for row, given in loaded_rows(lake, "repair.load_spares", "vendor_id")
+    ]
+    return {"assets": tables["assets"] + new}
+
+
+def rental_by_hand(lake, tables):
+    ids = ("client_id", "town_id", "vehicle_id", "collection_office_id", "return_office_id", "total_mileage")
+    return {
+        "rentals": tables["rentals"] + [row for row, _ in loaded_rows(lake, "rental.load_rentals", *ids)],
+        "lookups": [
+            row | {"car_class": "Luxury"} if (row["consumption"] or 0) > 20 else row for row in tables["lookups"]
+        ],
+    }
+
+
+def airline_by_hand(lake, tables):
+    ids = ("origin_airport_id", "destination_airport_id", "airline_id")
+    return {"flights": tables["flights"] + [row for row, _ in loaded_rows(lake, "airline.load_flights", *ids)]}
+
+
+@pytest.mark.parametrize(
+    ("business", "by_hand", "lake"),
+    [
+        ("hotel", hotel_by_hand, "sample_lake"),
+        ("hotel", hotel_by_hand, "empty_lake"),
+        ("hotel", hotel_by_hand, "dirty_lake"),
+        ("bakery", bakery_by_hand, "dirty_lake"),
+        ("repair", repair_by_hand, "dirty_lake"),
+        ("rental", rental_by_hand, "dirty_lake"),
+        ("airline", airline_by_hand, "dirty_lake"),
+    ],
+)
+def test_a_run_reports_on_the_changed_tables_even_after_a_stop(
+    spark, request, make_lake, tmp_path, business, by_hand, lake
+):
+    lake, reports = request.getfixturevalue(lake), reports_of([business])
+    script = import_module(f"opsmart.{business}.script")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at(patch, "hotel_trip_revenue")
-        run_script(spark, any_lake, tmp_path)
-
-    changed, expected = make_lake(**changed_by_hand(read_lake(any_lake))), []
-    for name, report in reports_of(["hotel"]).items():
-        rows = run_sql(changed, statement_of(report))
-        total = sum(rows[CONTROL_TOTALS[name]].drop_null().to_pylist()) if name in CONTROL_TOTALS else None
-        expected.append((name, rows.num_rows, total))
-    assert bag(run_script(spark, any_lake, tmp_path)) == bag(expected)
+        stop_at(patch, list(reports)[4])
+        script.run_script(spark, lake, tmp_path)
+    manifest = {name: figures for name, *figures in tuples(script.run_script(spark, lake, tmp_path))}
+
+    changed = make_lake(**read_lake(lake) | by_hand(lake, read_lake(lake)))
+    assert manifest.keys() == reports.keys()
+    for name, report in reports.items():
+        rows, summed = run_sql(changed, statement_of(report)), script.CONTROL_TOTALS.get(name)
+        assert manifest[name] == [rows.num_rows, summed and sum(rows[summed].drop_null().to_pylist())]
+        assert bag(Version(spark, tmp_path / name).read(ROWS)) == bag(rows)

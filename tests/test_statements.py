@@ -32,8 +32,8 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
         "bakery.predict_rates",
         "helpdesk.close_time_percentiles",
         "helpdesk.users_served_approx",
-        "hotel.run_script",
         "plans.publish_reports",
         "rental.move_vehicles_in_order",
         "repair.predict_service_days",
+        *(f"{business}.run_script" for business in ("airline", "bakery", "hotel", "rental", "repair")),
     }

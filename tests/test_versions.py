@@ -1,5 +1,6 @@
 """Storing results: all or nothing, once only, and laid over the lake for the next job."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -18,7 +19,8 @@ from opsmart.sources.files import Folder
 from tests.support.lakes import asset, call, lookup, person, spares
 from tests.support.spark import bag, tuples
 
-WRITERS = [name for name, job in all_jobs().items() if stores_tables(job) and name != "plans.publish_reports"]
+# Jobs of many steps have their restarts tested with publishing.
+WRITERS = [name for name, job in all_jobs().items() if stores_tables(job) and not re.search("publish|script", name)]
 
 
 def files_in(folder):
