@@ -13,9 +13,9 @@ from opsmart.operators.changes import conform, generate_keys, insert_rows
 from opsmart.operators.constraints import first_reason, is_accepted
 from opsmart.operators.joins import attach, dangling, resolve
 from opsmart.operators.ranking import first_rows
-from opsmart.session import materialize
 from opsmart.sources.lake import Lake, Source, open_lake
 from opsmart.sources.literals import inline_rows
+from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import Version
 
 FEEDBACK_LIMIT = 3

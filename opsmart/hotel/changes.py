@@ -11,8 +11,8 @@ from opsmart.hotel.rooms import booking_price, hotel_rooms
 from opsmart.operators.changes import update_from, update_where
 from opsmart.operators.constraints import first_reason, is_accepted
 from opsmart.operators.joins import attach
-from opsmart.session import materialize
 from opsmart.sources.lake import Lake, Source, open_lake
+from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import Version
 
 # The standing price rise, and the group desk whose bookings are removed.

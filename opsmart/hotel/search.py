@@ -13,8 +13,8 @@ from opsmart.functions.text import text_of
 from opsmart.hotel.rooms import hotel_rooms
 from opsmart.operators.joins import attach, covered_days
 from opsmart.operators.sequences import number_rows
-from opsmart.session import materialize
 from opsmart.sources.lake import Source, open_lake
+from opsmart.sources.scratch import materialize
 
 # The answer to a search that finds nothing.
 NO_ROOM = "No rooms available"

@@ -15,9 +15,8 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]
 
     An omitted column takes its default, or null. A column that is given keeps its nulls.
     """
-    given, defaults = set(rows.columns), defaults or {}
-    values = [F.col(name) if name in given else F.lit(defaults.get(name)) for name in schema.names]
-    return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
+    omitted = {name: F.lit(value) for name, value in (defaults or {}).items() if name not in rows.columns}
+    return rows.withColumns(omitted).to(schema.toNullable())
 
 
 def insert_rows(table: DataFrame, new: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:

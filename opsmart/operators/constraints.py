@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +47,7 @@ class Table:
         """The name of the key column."""
         return self.columns.split()[0]
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
@@ -77,8 +77,8 @@ def is_accepted() -> Column:
 def broken_rule(required: Sequence[str], checks: Sequence[str], has_orphan: Column) -> Column:
     """The first kind of rule that a row breaks, or null."""
     return first_reason(
-        (any_of(F.col(column).isNull() for column in required), "not_null"),
-        (any_of(~F.expr(check) for check in checks), "check"),
+        (_breaks([f"{column} IS NOT NULL" for column in required]), "not_null"),
+        (_breaks(checks), "check"),
         (has_orphan, "foreign_key"),
         otherwise=None,
     )
@@ -109,3 +109,7 @@ def refuse_repeats(
     repeat = F.when(~F.col(order).eqNullSafe(F.col("_first")), reason)
     marked = attach(judged, firsts, [column], nulls_match=True)
     return marked.withColumn("outcome", F.coalesce("outcome", repeat)).drop("_first")
+
+
+def _breaks(conditions: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"NOT ({condition})" for condition in conditions) or "false")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opsmart.functions.numbers import or_zero
 from opsmart.operators.joins import attach
-from opsmart.session import materialize
+from opsmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from opsmart.functions.numbers import whole_quotient
 from opsmart.operators.sequences import earlier_rows, number_rows
-from opsmart.session import materialize
+from opsmart.sources.scratch import materialize
 
 BLOCK_ROWS = 65_536
 _PATIENT_PASSES = 8

@@ -18,8 +18,8 @@ def attach(
     its own. Null keys still match nothing, unless `nulls_match` is set.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    facts = facts if nulls_match else facts.dropna(subset=list(keys))
-    same = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
+    facts = facts if nulls_match else facts.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    same = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys))
     return rows.join(facts.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from opsmart.operators.joins import attach
 from opsmart.operators.sequences import number_rows, running
-from opsmart.session import materialize
+from opsmart.sources.scratch import materialize, scratch_table
 
 REPLAY_ROWS = 500_000
 
@@ -36,28 +36,41 @@ def move_in_order(moves: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame
     arrivals = moves.groupBy("target").agg(F.count("*").alias("arrivals"))
     never_full = F.col("room").isNull() | (F.col("arrivals") <= F.col("room"))
     moves = attach(moves, arrivals, ["target"]).withColumn("accepted", F.when(never_full, True))
-    moves, finished = materialize(moves.drop("arrivals")), []
-    while not moves.where(_is_open()).isEmpty():
-        contested = moves.where(_is_open()).select(F.col("target").alias("place")).distinct()
-        live = moves.where(~F.col("accepted").eqNullSafe(False))
-        visits = live.select("item", F.explode(F.array("start", "target")).alias("place"))
-        involved = attach(visits, contested, ["place"], "left_semi").select("item").distinct()
-        finished += [moves.where(~F.col("accepted")), attach(live, involved, ["item"], "left_anti")]
-
-        trails = _trails(attach(live, involved, ["item"], "left_semi"))
-        bounded = materialize(trails.join(_bounds(trails, contested), "seq", "left"))
-        by_bounds = F.when(F.col("most") < F.col("room"), True).when(F.col("fewest") >= F.col("room"), False)
-        decided = bounded.join(_replay_earliest(bounded, replay_rows), "seq", "left").withColumn(
-            "accepted", F.coalesce("accepted", by_bounds, "replayed")
-        )
-        moves = materialize(decided.select(*moves.columns))
-    return reduce(DataFrame.unionByName, finished, moves)
+    sifted, finished = materialize(_mark_relevant(moves.drop("arrivals"))), []
+    while True:
+        finished.append(sifted.where(~F.col("relevant")).drop("relevant"))
+        relevant = sifted.where("relevant").drop("relevant")
+        if relevant.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        with scratch_table(_decide(relevant, replay_rows)) as decided:
+            sifted = materialize(_mark_relevant(decided))
 
 
 def _is_open() -> Column:
     return F.col("accepted").isNull()
 
 
+def _contested(moves: DataFrame) -> DataFrame:
+    return moves.where(_is_open()).select(F.col("target").alias("place")).distinct()
+
+
+def _mark_relevant(moves: DataFrame) -> DataFrame:
+    """An open move can depend only on unrefused moves of items that may be at a contested place."""
+    unrefused = ~F.col("accepted").eqNullSafe(False)
+    visits = moves.where(unrefused).select("item", F.explode(F.array("start", "target")).alias("place"))
+    involved = attach(visits, _contested(moves), ["place"], "left_semi").groupBy("item").count()
+    relevant = unrefused & F.col("count").isNotNull()
+    return attach(moves, involved, ["item"]).select(*moves.columns, relevant.alias("relevant"))
+
+
+def _decide(moves: DataFrame, replay_rows: int) -> DataFrame:
+    trails = _trails(moves)
+    bounded = materialize(trails.join(_bounds(trails, _contested(moves)), "seq", "left"))
+    by_bounds = F.when(F.col("most") < F.col("room"), True).when(F.col("fewest") >= F.col("room"), False)
+    replayed = bounded.join(_replay_earliest(bounded, replay_rows), "seq", "left")
+    return replayed.withColumn("accepted", F.coalesce("accepted", by_bounds, "replayed")).select(*moves.columns)
+
+
 def _trails(live: DataFrame) -> DataFrame:
     """Add the last place where a move's item is known to have been, and whether it may have left since."""
     history = running(

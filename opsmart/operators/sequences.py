@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opsmart.functions.numbers import or_zero
 from opsmart.operators.joins import attach
-from opsmart.session import materialize
+from opsmart.sources.scratch import materialize
 
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -26,6 +26,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    if _is_one_range(ranges):
+        return ranges.withColumn(name, F.col(name) + 1).drop("_range")
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.min(name).alias("first"))
     before = or_zero(F.sum("rows").over(earlier_rows([], ["_range"])))
     # One row per shuffle partition, however many rows there are.
@@ -50,6 +52,13 @@ def running(
     measures += [(name, F.max, value) for name, value in maxima.items()]
     ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     stretch = [*keys, "_range"]
+    before = earlier_rows(stretch, order)
+    within = ranges.withColumns(
+        {name: or_zero(F.sum(value).over(before)) for name, value in sums.items()}
+        | {name: F.max(value).over(before) for name, value in maxima.items()}
+    )
+    if _is_one_range(ranges):
+        return within.drop("_range")
 
     # Only a range's last key can go on in the next range, so both broadcasts hold at most two rows per
     # shuffle partition.
@@ -62,10 +71,11 @@ def running(
     earlier_ranges = earlier_rows(keys, ["_range"])
     carries = F.struct(*(combine(name).over(earlier_ranges).alias(name) for name, combine, _ in measures))
     carried = F.broadcast(subtotals.select(*stretch, carries.alias("_carried")))
-
-    within = ranges.withColumns(
-        {name: combine(value).over(earlier_rows(stretch, order)) for name, combine, value in measures}
-    )
-    totals = {name: or_zero(name) + or_zero(F.col("_carried")[name]) for name in sums}
+    totals = {name: F.col(name) + or_zero(F.col("_carried")[name]) for name in sums}
     totals |= {name: F.greatest(name, F.col("_carried")[name]) for name in maxima}
     return attach(within, carried, stretch, nulls_match=True).withColumns(totals).drop("_range", "_carried")
+
+
+def _is_one_range(ranges: DataFrame) -> bool:
+    """Whether Spark found the rows few enough for one partition, which leaves nothing to stitch."""
+    return ranges.rdd.getNumPartitions() <= 1

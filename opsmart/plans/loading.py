@@ -9,8 +9,8 @@ from pyspark.sql.types import StructField
 from opsmart.functions.parsing import json_fields, parse
 from opsmart.operators.changes import conform, generate_keys
 from opsmart.operators.constraints import ACCEPTED, Table, any_of, first_reason, judge, refuse_repeats
-from opsmart.session import materialize
 from opsmart.sources.lake import Lake
+from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import Version, quarantine_of
 
 

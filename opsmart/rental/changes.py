@@ -10,8 +10,8 @@ from opsmart.operators.joins import attach
 from opsmart.operators.occupancy import move_in_order
 from opsmart.operators.ranking import first_rows
 from opsmart.operators.sequences import running
-from opsmart.session import materialize
 from opsmart.sources.lake import Lake, Source, open_lake
+from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import Version, quarantine_of
 
 # What the caller is told when the target's parking places are taken.

@@ -11,8 +11,8 @@ from opsmart.operators.constraints import first_reason, is_accepted
 from opsmart.operators.joins import attach
 from opsmart.operators.sequences import running
 from opsmart.repair.database import ORDERS
-from opsmart.session import materialize
 from opsmart.sources.lake import Lake, Source, open_lake
+from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import Version
 
 # What a refused caller is told, in the order of the checks.

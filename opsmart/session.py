@@ -1,14 +1,11 @@
-"""The Spark settings that the jobs are tuned for, and the shared folder they work in."""
+"""Sessions with the settings that the jobs are tuned for."""
 
-import atexit
-import shutil
-import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,30 +56,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return _session({**LOCAL_SETTINGS, **size, **(settings or {})})
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by `spark.checkpoint.dir`.
-
-    A local session without one gets a temporary folder that lasts as long as the process. A cluster
-    without one is refused, because a folder on one machine is invisible to the others.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="opsmart-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

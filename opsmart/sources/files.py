@@ -1,6 +1,8 @@
 """Small file operations on any storage that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,10 @@ class Folder:
         entries = self._storage.listStatus(self._hadoop_path(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_count(self) -> int:
+        """The number of files anywhere under the folder."""
+        return self._storage.getContentSummary(self._hadoop_path(self.path)).getFileCount()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._storage.open(self._hadoop_path(self / name))
@@ -51,3 +57,12 @@ class Folder:
         self._storage.mkdirs(target.getParent())
         if self.holds(new_name) or not self._storage.rename(self._hadoop_path(self / name), target):
             raise OSError(f"Cannot rename {self / name} to {self / new_name}.")
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """The path of a new subfolder with a random name. It alone is removed afterwards."""
+        path = self / f"scratch-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._storage.delete(self._hadoop_path(path), True)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsmart.session import concurrently, shared_folder
+from opsmart.session import concurrently
 from opsmart.sources.files import Folder
+from opsmart.sources.scratch import shared_folder
 
 MANIFEST = "_version.json"
 

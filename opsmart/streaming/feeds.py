@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsmart.sources.files import Folder
 from opsmart.sources.schemas import TABLES
 from opsmart.sources.versions import Version
 
 BACKFILL_BATCHES = 3
 BATCH_BYTES = 16 * 2**30
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
@@ -35,10 +37,27 @@ def backfill(rows: DataFrame, folder: str, batches: int, follow: Callable[[str],
     names = sorted(feed.roles())
     delivered = sum(feed.folder.holds(f"inbox/{name}") for name in names)
     if delivered:
-        follow(feed.folder / "inbox").awaitTermination()
+        _drain(feed, follow)
     for name in names[delivered:]:
         feed.folder.rename(feed.path(name).removeprefix(feed.folder / ""), f"inbox/{name}")
-        follow(feed.folder / "inbox").awaitTermination()
+        _drain(feed, follow)
+
+
+def _drain(feed: Version, follow: Callable[[str], StreamingQuery]) -> None:
+    """Apply all that has been delivered.
+
+    A stream keeps one state store per shuffle partition for good, and commits each in every batch. So it
+    starts with no more of them than the cores or the delivered files can keep busy.
+    """
+    spark, inbox = feed.spark, feed.folder / "inbox"
+    configured = spark.conf.get(_PARTITIONS)
+    useful = max(spark.sparkContext.defaultParallelism, Folder(spark, inbox).file_count())
+    spark.conf.set(_PARTITIONS, min(int(configured), useful))
+    try:
+        query = follow(inbox)
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+    query.awaitTermination()
 
 
 def _ranges(rows: DataFrame, count: int) -> list[DataFrame]:

@@ -9,8 +9,8 @@ from opsmart.functions.numbers import money_total
 from opsmart.operators.changes import update_from
 from opsmart.operators.constraints import is_accepted
 from opsmart.operators.joins import attach
-from opsmart.session import materialize
 from opsmart.sources.lake import Source, calls_of, open_lake
+from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import output_folder
 from opsmart.streaming.feeds import BACKFILL_BATCHES, backfill, read_inbox
 from opsmart.streaming.tables import ROWS, StreamTable

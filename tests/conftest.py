@@ -62,6 +62,9 @@ def empty_lake(tmp_path_factory, spark):
 
 @pytest.fixture(params=["sample_lake", "dirty_lake", "empty_lake"])
 def any_lake(request):
+    """Each lake in turn; the dirty one in many partitions."""
+    if request.param == "dirty_lake":
+        request.getfixturevalue("many_ranges")
     return request.getfixturevalue(request.param)
 
 

@@ -41,13 +41,12 @@ def move(places, capacities, moves):
 def move_vehicles_in_order(tables):
     offices = {row["asset_id"]: row["parking_places"] for row in tables["assets"] if row["kind"] == "office"}
     places = {row["asset_id"]: row["site_id"] for row in tables["assets"] if row["kind"] == "vehicle"}
-    outcomes = []
-    for request in calls_in_order(tables, "move_vehicle"):
-        vehicle, outcome = request["asset_id"], "invalid"
-        if vehicle in places and request["site_id"] in offices:
-            [accepted] = move(places, offices, [(vehicle, request["site_id"])])
-            outcome = "accepted" if accepted else "Not enough room in this office!"
-        outcomes.append((request["seq"], outcome, places.get(vehicle)))
+    calls = [(row["seq"], row["asset_id"], row["site_id"]) for row in calls_in_order(tables, "move_vehicle")]
+    sound = {seq: (vehicle, office) for seq, vehicle, office in calls if vehicle in places and office in offices}
+    verdicts, outcomes = move(places, offices, sound.values()), []
+    for seq, vehicle, _ in calls:
+        outcome = "invalid" if seq not in sound else "accepted" if next(verdicts) else "Not enough room in this office!"
+        outcomes.append((seq, outcome, places.get(vehicle)))
     return outcomes, places
 
 

@@ -139,3 +139,8 @@ def test_a_long_chain_of_dependent_moves_is_exact(spark):
     shift_down = [(item, item - 1) for item in places]
     verdicts = check_moves(spark, places, capacities, [*shift_down[:2_000], *shift_down[2_001:]], replay_rows=2_000)
     assert verdicts == [True] * 2_000 + [False] * 998
+
+
+def test_many_passes_do_not_bog_the_planner_down(spark):
+    places, capacities = {item: item for item in range(1, 14)}, dict.fromkeys(range(14), 1)
+    assert all(check_moves(spark, places, capacities, [(item, item - 1) for item in places], replay_rows=0))

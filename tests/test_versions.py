@@ -14,8 +14,8 @@ from opsmart.bakery.database import load_customers
 from opsmart.hotel.changes import raise_prices
 from opsmart.jobs import all_jobs, stores_tables
 from opsmart.repair.changes import receive_deliveries
-from opsmart.session import shared_folder
 from opsmart.sources.files import Folder
+from opsmart.sources.scratch import shared_folder
 from tests.support.lakes import asset, call, lookup, person, spares
 from tests.support.spark import bag, tuples
 
