@@ -1,6 +1,7 @@
 """Where streams get their rows: an inbox of arriving files, and backfills that pour a table into one."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from opsmart.sources.versions import Version
 BACKFILL_BATCHES = 3
 BATCH_BYTES = 16 * 2**30
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
@@ -50,13 +52,14 @@ def _drain(feed: Version, follow: Callable[[str], StreamingQuery]) -> None:
     starts with no more of them than the cores or the delivered files can keep busy.
     """
     spark, inbox = feed.spark, feed.folder / "inbox"
-    configured = spark.conf.get(_PARTITIONS)
     useful = max(spark.sparkContext.defaultParallelism, Folder(spark, inbox).file_count())
-    spark.conf.set(_PARTITIONS, min(int(configured), useful))
-    try:
-        query = follow(inbox)
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(configured), useful))
+        try:
+            query = follow(inbox)
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
     query.awaitTermination()
 
 

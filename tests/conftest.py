@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, settings
 from opsmart import local_session
 from tests.support.dirty import dirty_tables
 from tests.support.lakes import write_lake
-from tests.support.spark import configured
+from tests.support.spark import MANY_RANGES, configured
 
 settings.register_profile("spark", deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck)
 settings.load_profile("spark")
@@ -35,8 +35,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_ranges(spark):
-    """Keep small data in many partitions, so that keys straddle them as they do on a cluster."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7}):
+    with configured(spark, MANY_RANGES):
         yield
 
 

@@ -3,6 +3,9 @@
 from collections import Counter
 from contextlib import contextmanager
 
+# Keeps small data in many partitions, so that keys straddle them as they do on a cluster.
+MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7}
+
 
 def tuples(table):
     """The rows of a DataFrame or Arrow table as tuples, in their order."""

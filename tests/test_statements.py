@@ -6,16 +6,28 @@ import pytest
 
 from opsmart.jobs import all_jobs
 from opsmart.statements import statement_of
+from tests.support.ahead import run_ahead
 from tests.support.lakes import run_sql
-from tests.support.spark import bag, tuples
+from tests.support.spark import MANY_RANGES, bag, configured, tuples
 
 STATED = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
+@pytest.fixture(scope="module", params=["sample_lake", "dirty_lake", "empty_lake"])
+def job_results(request, spark):
+    """A lake and every job's result on it. The dirty lake is processed in many partitions."""
+    lake, session = request.getfixturevalue(request.param), spark.newSession()
+    with (
+        configured(session, MANY_RANGES if request.param == "dirty_lake" else {}),
+        run_ahead(request, lambda name: STATED[name](session, lake).toArrow()) as results,
+    ):
+        yield lake, results
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_statement_says(spark, any_lake, sample_lake, name):
-    statement = statement_of(STATED[name])
-    result, expected = STATED[name](spark, any_lake).toArrow(), run_sql(any_lake, statement)
+def test_job_returns_what_its_statement_says(job_results, sample_lake, name):
+    (lake, results), statement = job_results, statement_of(STATED[name])
+    result, expected = results[name].result(), run_sql(lake, statement)
 
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
@@ -23,7 +35,7 @@ def test_job_returns_what_its_statement_says(spark, any_lake, sample_lake, name)
         assert tuples(result) == tuples(expected)
     else:
         assert bag(result) == bag(expected)
-    assert result.num_rows or any_lake != sample_lake
+    assert result.num_rows or lake != sample_lake
 
 
 def test_only_jobs_with_tests_of_their_own_lack_a_statement():

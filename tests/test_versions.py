@@ -16,6 +16,7 @@ from opsmart.jobs import all_jobs, stores_tables
 from opsmart.repair.changes import receive_deliveries
 from opsmart.sources.files import Folder
 from opsmart.sources.scratch import shared_folder
+from tests.support.ahead import run_ahead
 from tests.support.lakes import asset, call, lookup, person, spares
 from tests.support.spark import bag, tuples
 
@@ -68,13 +69,23 @@ def test_a_job_without_an_output_writes_inside_the_shared_folder(spark, dirty_la
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.fixture(scope="module")
+def two_runs(request, spark, dirty_lake, tmp_path_factory):
+    """Per job and run: its result, and the files in the lake and in its output afterwards."""
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def run(name):
+        return bag(all_jobs()[name](spark, dirty_lake, outputs / name)), files_in(dirty_lake), files_in(outputs / name)
+
+    inputs = files_in(dirty_lake)
+    with run_ahead(request, lambda name: (inputs, run(name), run(name))) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", WRITERS)
-def test_a_rerun_returns_the_same_and_writes_nothing(spark, dirty_lake, tmp_path, name):
-    job, inputs = all_jobs()[name], files_in(dirty_lake)
-    result, written = bag(job(spark, dirty_lake, tmp_path)), files_in(tmp_path)
-    assert bag(job(spark, dirty_lake, tmp_path)) == result
-    assert written and files_in(tmp_path) == written
-    assert files_in(dirty_lake) == inputs
+def test_a_rerun_returns_the_same_and_writes_nothing(two_runs, name):
+    inputs, (result, _, written), second = two_runs[name].result()
+    assert written and second == (result, inputs, written)
 
 
 def test_a_stop_before_the_commit_raises_no_price_twice(spark, make_lake, tmp_path, monkeypatch):
