@@ -3,4 +3,4 @@ WITH customers AS (
 )
 FROM customers
 UNION ALL BY NAME
-SELECT DISTINCT customer_id FROM tickets ANTI JOIN customers USING (customer_id) WHERE customer_id IS NOT NULL
+SELECT DISTINCT customer_id FROM tickets ANTI JOIN people ON person_id = customer_id WHERE customer_id IS NOT NULL

@@ -15,7 +15,8 @@ def add_missing_customers(spark: SparkSession, source: Source, output: str | Non
     lake, version = open_lake(spark, source), Version(spark, output, "add_missing_customers")
     customers = lake["customers"]
     if not version.committed:
-        missing = orphans(lake["tickets"].select("customer_id").distinct(), customers, ["customer_id"])
+        people = lake.used_keys("people").toDF("customer_id")
+        missing = orphans(lake["tickets"].select("customer_id").distinct(), people, ["customer_id"])
         version.commit(append={"customers": conform(missing, customers.schema)})
     everyone = insert_rows(customers, version.read("customers"))
     return everyone.select("customer_id", "first_name", "last_name", "email")

@@ -80,5 +80,4 @@ def load_spares(spark: SparkSession, source: Source, output: str | None = None)
 
 def taken_codes(lake: Lake) -> DataFrame:
     """What a new `serial_number` must differ from: the code of every asset, spare or not."""
-    others = lake["assets"].where("kind != 'spare'").select("code")
-    return lake["spares"].select("serial_number").union(others)
+    return lake["assets"].selectExpr("code AS serial_number")

@@ -1,13 +1,12 @@
 """The tables of the six businesses, as stored or as earlier jobs have changed them."""
 
 from collections.abc import Mapping
-from functools import reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmart.sources.schemas import CALLS, ENTITIES, TABLES
+from opsmart.sources.schemas import CALLS, ENTITIES, LISTS, TABLES
 from opsmart.sources.versions import Role, Version
 
 APPLIED_CALLS = "applied_calls"
@@ -22,7 +21,9 @@ class Lake:
     """A read-only view of the stored tables, optionally with changed tables laid over them.
 
     `lake["trips"]` is a stored table and `lake["rooms"]` an entity: the rows of one kind in a shared
-    table. Each table's files are listed once, so that every part of a job sees the same rows.
+    table. `lake["orders"]` and `lake["order_lines"]` are the repair orders as two flat tables; changes
+    apply to those two, because an order that keeps growing need not fit in one row of `repair_orders`.
+    Each table's files are listed once, so that every part of a job sees the same rows.
     """
 
     def __init__(
@@ -46,16 +47,16 @@ class Lake:
         return self._stored[table]
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in TABLES:
+            return self._with_changed_kinds(name)
         if name in self._changed:
             return self._changed[name]
-        if name in ENTITIES:
-            table, kind, columns = ENTITIES[name]
-            return self[table].where(F.col("kind") == kind).selectExpr(*columns.split(","))
         if name == "orders":
             return self["repair_orders"].drop("order_lines")
         if name == "order_lines":
             return self["repair_orders"].select("order_id", F.inline("order_lines"))
-        return self.stored(name)
+        table, kind, columns = ENTITIES[name]
+        return self._whole(table).where(F.col("kind") == kind).selectExpr(*columns.split(","))
 
     def once(self, table: str, *columns: str) -> DataFrame:
         """The key and `columns` of a table that may hold copies of a row, with each row once.
@@ -76,12 +77,9 @@ class Lake:
         return self["repair_orders"].select("*", unpack("order_lines")).drop("order_lines")
 
     def used_keys(self, table: str) -> DataFrame:
-        """The keys that are taken in a table, by rows of any kind, in one column named `key`."""
-        kinds = [name for name in self._changed if name in ENTITIES and ENTITIES[name].table == table]
-        holders = [self[name] for name in (table, *kinds)]
-        if table in self._changed and table in TABLES:
-            holders.append(self.stored(table))
-        return reduce(DataFrame.union, (rows.select(rows[0].alias("key")) for rows in holders))
+        """One column with the keys of a table, including stored ones whose rows were deleted since."""
+        keys = self[table].select(self[table].columns[0])
+        return keys.union(self.stored(table).select(*keys.columns)) if self._changed and table in TABLES else keys
 
     def pending(self, *kinds: str) -> DataFrame:
         """The requests of some kinds that no earlier job has applied, repeats included."""
@@ -102,18 +100,44 @@ class Lake:
         return Lake(self.spark, self._source, self._changed | tables)
 
     def after(self, output: str | PathLike) -> "Lake":
-        """This lake as the job that wrote the folder `output` left it."""
+        """This lake as the job that wrote the folder `output` left it.
+
+        After a database build, that is the lake without the rows and list entries that the build rejected.
+        """
         version = Version(self.spark, str(output))
         if not version.committed:
             raise FileNotFoundError(f"No job has committed its tables to {output}.")
-        tables = {}
+        lake = self
         for name, role in version.roles().items():
-            first_receipts = name == APPLIED_CALLS and name not in self._changed
-            if role is Role.REPLACE or first_receipts:
-                tables[name] = version.read(name)
-            elif role is Role.APPEND:
-                tables[name] = self[name].unionByName(version.read(name))
-        return self.with_tables(**tables)
+            if role is not Role.RESULT:
+                lake = lake.with_tables(**lake._overlay(name, role, version.read(name)))
+        return lake
+
+    def _overlay(self, name: str, role: Role, rows: DataFrame) -> dict[str, DataFrame]:
+        if role is Role.REPLACE or (name == APPLIED_CALLS and name not in self._changed):
+            return {name: rows}
+        if role is Role.APPEND:
+            return {name: self[name].unionByName(rows)}
+        if name == "order_lines":
+            return {name: rows.select(*self[name].columns)}
+        key = rows.columns[0]
+        if name not in LISTS:
+            return {name: self[name].join(rows, key, "left_semi")}
+        # A link's columns are its two keys and the entry. The new list is no longer than the stored one.
+        (owner, column), fields = LISTS[name], rows.columns[2:]
+        lists = rows.groupBy(key).agg(F.collect_list(F.struct(*fields) if fields[1:] else fields[0]).alias(column))
+        return {owner: self[owner].drop(column).join(lists, key, "left")}
+
+    def _whole(self, table: str) -> DataFrame:
+        return self._changed[table] if table in self._changed else self.stored(table)
+
+    def _with_changed_kinds(self, table: str) -> DataFrame:
+        rows = self._whole(table)
+        for name, entity in ENTITIES.items():
+            if entity.table == table and name in self._changed:
+                changed = self._changed[name].toDF(*entity.stored_names).withColumn("kind", F.lit(entity.kind))
+                rows = rows.where(F.col("kind") != entity.kind).unionByName(changed, allowMissingColumns=True)
+        return rows
 
 
 Source = str | PathLike | Mapping[str, DataFrame] | Lake

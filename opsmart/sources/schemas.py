@@ -63,6 +63,11 @@ class Entity(NamedTuple):
     kind: str
     columns: str
 
+    @property
+    def stored_names(self) -> list[str]:
+        """The names that the entity's columns have in the shared table."""
+        return [column.split()[0] for column in self.columns.split(",")]
+
 
 _PERSON = "first_name, middle_name, last_name, gender, birth_date, age, phone, email"
 
@@ -128,6 +133,13 @@ ENTITIES = {
     ),
 }
 
+# The link tables that the lake keeps as a list in the owner's row: the owner and its list column.
+LISTS = {
+    "product_ingredients": ("products", "ingredients"),
+    "spares_needed": ("repair_jobs", "spares_needed"),
+    "guests": ("trips", "guests"),
+}
+
 # The arguments of each kind of call in `requests`.
 CALLS = {
     "get_rating": "name AS product_name",

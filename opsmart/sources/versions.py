@@ -24,10 +24,15 @@ Tables = Mapping[str, DataFrame]
 
 
 class Role(StrEnum):
-    """What a written table means for the lake's table of the same name."""
+    """What a written table means for the lake's table of the same name.
+
+    It is that table's next version, the rows that it gains, the rows of it that passed a screening, or a
+    result in its own right that leaves the lake alone.
+    """
 
     REPLACE = "replace"
     APPEND = "append"
+    SCREENED = "screened"
     RESULT = "result"
 
 
@@ -91,14 +96,14 @@ class Version:
         folder = f"{name}-screened-{self._attempt}"
         routed = judged.withColumn("rejected", F.col("outcome").isNotNull()).fillna({"outcome": "none"})
         routed.write.partitionBy("rejected", "outcome").parquet(self.folder / folder)
-        for table, part, rows in (
-            (name, f"{folder}/rejected=false/outcome=none", judged.drop("outcome")),
-            (quarantine_of(name), f"{folder}/rejected=true", judged),
+        for table, part, rows, role in (
+            (name, f"{folder}/rejected=false/outcome=none", judged.drop("outcome"), Role.SCREENED),
+            (quarantine_of(name), f"{folder}/rejected=true", judged, Role.RESULT),
         ):
             if self.folder.holds(part):
-                self._register(table, part, rows.schema, Role.RESULT)
+                self._register(table, part, rows.schema, role)
             else:
-                self.stage(table, rows.limit(0))
+                self.stage(table, rows.limit(0), role)
         return self.read(name)
 
     def commit(

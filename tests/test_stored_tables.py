@@ -14,6 +14,7 @@ from opsmart.hotel import changes as hotel
 from opsmart.hotel.database import create_database
 from opsmart.jobs import all_jobs
 from opsmart.plans.publishing import BUSINESSES
+from opsmart.quality.checks import check_foreign_key, check_row_rules
 from opsmart.rental import changes as rental
 from opsmart.repair import changes as repair
 from opsmart.repair.costs import job_cost
@@ -51,6 +52,23 @@ def test_a_built_database_is_typed_complete_and_closed_under_its_references(spar
         assert {target for _, target in pairs} <= keys(link.target.name)
 
 
+@pytest.mark.parametrize(
+    ("business", "table"), [("hotel", "trips"), ("repair", "repair_jobs"), ("bakery", "feedbacks")]
+)
+def test_the_lake_after_a_build_holds_only_what_the_build_accepted(spark, dirty_lake, tmp_path, business, table):
+    database, raw = import_module(f"opsmart.{business}.database"), Lake(spark, dirty_lake)
+    database.create_database(spark, raw, tmp_path)
+    clean, version = raw.after(tmp_path), Version(spark, tmp_path)
+    for audit in (check_foreign_key, check_row_rules):
+        before, after = (audit(spark, lake).where(F.col("table_name") == table).count() for lake in (raw, clean))
+        assert before > 0 == after
+    for link in database.LINKS:
+        owners = clean[link.owner.name]
+        assert owners.dtypes == raw[link.owner.name].dtypes
+        entries = owners.select(F.explode(link.entries)) if link.entries else clean[link.name]
+        assert entries.count() == version.read(link.name).count()
+
+
 def test_only_the_first_sound_entry_of_a_guest_is_stored(spark, dirty_lake, make_lake, tmp_path):
     tables = read_lake(dirty_lake)
     trip = next(row for row in tables["trips"] if row["book_date"] < row["arrival_date"] < row["return_date"])

@@ -13,9 +13,10 @@ from opsmart.bakery.changes import add_distributors
 from opsmart.bakery.database import load_customers
 from opsmart.hotel.changes import raise_prices
 from opsmart.jobs import all_jobs, stores_tables
+from opsmart.quality.checks import check_not_null
 from opsmart.repair.changes import receive_deliveries
 from opsmart.sources.files import Folder
-from opsmart.sources.scratch import shared_folder
+from opsmart.sources.scratch import scratch_table, shared_folder
 from tests.support.ahead import run_ahead
 from tests.support.lakes import asset, call, lookup, person, spares
 from tests.support.spark import bag, tuples
@@ -120,6 +121,22 @@ def test_keys_go_on_after_those_that_an_earlier_job_generated(spark, make_lake,
     assert bag(customers.select("customer_id", "first_name")) == bag([(10, "A"), (11, None)])
 
 
+def test_an_audit_of_a_shared_table_sees_changes_to_its_entities(spark, make_lake, tmp_path):
+    calls = [call("insert_customer", 1, payload='{"first_name": "A", "last_name": "B"}')]
+    lake = Lake(spark, make_lake(people=[person("employee", 9)], requests=calls))
+    load_customers(spark, lake, tmp_path)
+    gaps = [("employee", 9, "department_id"), ("customer", 10, "birth_date"), ("customer", 10, "username")]
+    assert bag(check_not_null(spark, lake.after(tmp_path))) == bag(gaps)
+
+
+def test_a_scratch_table_removes_itself_and_nothing_else(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch_table(spark.range(3)) as rows:
+        assert rows.count() == 3 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_adding_distributors_to_their_own_result_adds_nothing(spark, make_lake, tmp_path):
     lake = Lake(spark, make_lake(lookups=[lookup("distributor", 1, "Teskil Foods", parent_id=4), lookup("town", 7)]))
     expected = bag([(1, "Teskil Foods", 4), (8, "Orvane Mills", None), (9, "Brunmora Trading", None)])
