@@ -9,7 +9,6 @@ from opsmart.operators.constraints import first_reason, is_accepted
 from opsmart.operators.joins import attach, dangling, resolve
 from opsmart.sources.lake import Source, open_lake
 from opsmart.sources.schemas import SEAT_CLASSES
-from opsmart.sources.versions import Version
 
 BALANCE_TYPE = "decimal(19,2)"
 # A ticket's price column holds six digits before the point.
@@ -46,7 +45,8 @@ def purchase_tickets(spark: SparkSession, source: Source, output: str | None = N
 
     Returns each call's outcome, its new ticket's id and the customer's balance right after it.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "airline_purchase_tickets")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "airline_purchase_tickets")
     if not version.committed:
         sales = sell_tickets(lake.calls("buy_ticket"), lake["customers"], lake["flights"])
         sales = generate_keys(sales, lake.used_keys("tickets"), "ticket_id", ["seq"], only=is_accepted())

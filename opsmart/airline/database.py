@@ -46,7 +46,5 @@ def load_flights(spark: SparkSession, source: Source, output: str | None = None)
     """Append the flights of `insert_flight` calls under the caller's keys; returns each call's outcome."""
     lake = open_lake(spark, source)
     keyed = replace(FLIGHTS, unique=FLIGHTS.key)
-    outcomes = load_rows(
-        lake, output, "airline_load_flights", "insert_flight", keyed, taken=lake.used_keys("flights")
-    )
+    outcomes = load_rows(lake, output, "airline_load_flights", "insert_flight", keyed, taken=lake.used_keys("flights"))
     return outcomes.select("seq", "outcome", "flight_id", "departure_time", "arrival_time", "status")

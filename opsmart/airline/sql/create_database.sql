@@ -1,7 +1,7 @@
 WITH airports AS (
     SELECT lookup_id FROM lookups WHERE kind = 'airport'
 ),
-judged AS (
+vetted AS (
     SELECT
         flight_id,
         CASE
@@ -14,7 +14,7 @@ judged AS (
         END AS outcome
     FROM flights
 )
-SELECT 'flight' AS entity, flight_id AS row_id, 1::BIGINT AS copies, outcome FROM judged
+SELECT 'flight' AS entity, flight_id AS row_id, 1::BIGINT AS copies, outcome FROM vetted
 UNION ALL
 SELECT
     'ticket',
@@ -22,10 +22,10 @@ SELECT
     copies,
     CASE
         WHEN seat_class NOT IN ('First', 'Second', 'Third') THEN 'check'
-        WHEN (flight_id IS NULL OR judged.outcome = 'loaded')
+        WHEN (flight_id IS NULL OR vetted.outcome = 'loaded')
             AND (customer_id IS NULL OR customer_id IN (SELECT person_id FROM people WHERE kind = 'customer'))
             THEN 'loaded'
         ELSE 'foreign_key'
     END
 FROM (SELECT *, count(*) AS copies FROM tickets GROUP BY ALL)
-LEFT JOIN judged USING (flight_id)
+LEFT JOIN vetted USING (flight_id)

@@ -16,7 +16,6 @@ from opsmart.operators.ranking import first_rows
 from opsmart.sources.lake import Lake, Source, open_lake
 from opsmart.sources.literals import inline_rows
 from opsmart.sources.scratch import materialize
-from opsmart.sources.versions import Version
 
 FEEDBACK_LIMIT = 3
 DESCRIPTION_WIDTH = 255
@@ -31,7 +30,8 @@ def submit_feedback(spark: SparkSession, source: Source, output: str | None = No
 
     Only a customer's first three sound calls can ever be accepted, so no more than those are ranked.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "bakery_submit_feedback")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "bakery_submit_feedback")
     if not version.committed:
         calls = materialize(_submissions(lake))
         given = lake.once("feedbacks", "customer_id").groupBy("customer_id").count()
@@ -41,11 +41,11 @@ def submit_feedback(spark: SparkSession, source: Source, output: str | None = No
             .join(given, "customer_id", "left")
             .where(or_zero("count") + F.col("place") <= FEEDBACK_LIMIT)
         )
-        judged = calls.join(within_limit.select("seq", "place"), "seq", "left")
-        judged = _settle(lake, judged, F.col("customer_id").isNotNull() & F.col("place").isNull())
+        vetted = calls.join(within_limit.select("seq", "place"), "seq", "left")
+        vetted = _settle(lake, vetted, F.col("customer_id").isNotNull() & F.col("place").isNull())
         version.commit(
-            append={"feedbacks": _new_feedback(lake, judged), **lake.receipts("send_feedback")},
-            results={"outcomes": judged.select("seq", "outcome", "feedback_id")},
+            append={"feedbacks": _new_feedback(lake, vetted), **lake.receipts("send_feedback")},
+            results={"outcomes": vetted.select("seq", "outcome", "feedback_id")},
         )
     return version.read("outcomes")
 
@@ -55,7 +55,8 @@ def delete_products(spark: SparkSession, source: Source, output: str | None = No
 
     Returns, for every product, whether it was deleted and what is left of it.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "bakery_delete_products")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "bakery_delete_products")
     if not version.committed:
         deletions = version.stage("deletions", _deletions(lake))
         remaining = _without_products(lake["products"], lake["feedbacks"], deletions)
@@ -88,7 +89,8 @@ def apply_journal(spark: SparkSession, source: Source, output: str | None = None
     A feedback holds one of its customer's three slots until its product is deleted. Deletions depend on
     nothing, so that moment is known beforehand and each customer can be settled on their own.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "bakery_apply_journal")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "bakery_apply_journal")
     if not version.committed:
         deletions = version.stage("deletions", _deletions(lake))
         expiry = deletions.withColumnRenamed("deleted_at", "until")
@@ -104,12 +106,12 @@ def apply_journal(spark: SparkSession, source: Source, output: str | None = None
             .join(expiry, "product_id", "left")
             .withColumnRenamed("customer_id", "holder")
         )
-        judged = _settle(lake, hold_slots_in_order(calls, held, "holder", FEEDBACK_LIMIT), ~F.col("admitted"))
-        feedbacks = lake["feedbacks"].unionByName(_new_feedback(lake, judged))
+        vetted = _settle(lake, hold_slots_in_order(calls, held, "holder", FEEDBACK_LIMIT), ~F.col("admitted"))
+        feedbacks = lake["feedbacks"].unionByName(_new_feedback(lake, vetted))
         version.commit(
             replace=_without_products(lake["products"], feedbacks, deletions),
             append=lake.receipts("send_feedback", "delete_product"),
-            results={"outcomes": judged.select("seq", "outcome", "feedback_id", "product_id")},
+            results={"outcomes": vetted.select("seq", "outcome", "feedback_id", "product_id")},
         )
     totals = (
         version.read("feedbacks")
@@ -136,7 +138,8 @@ def add_distributors(
     names: Sequence[str] = SEED_DISTRIBUTORS,
 ) -> DataFrame:
     """Add distributors by name alone, skipping names that exist already; returns all distributors."""
-    lake, version = open_lake(spark, source), Version(spark, output, "bakery_add_distributors", names=names)
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "bakery_add_distributors", names=names)
     if not version.committed:
         stored = lake["distributors"]
         listed = inline_rows(spark, list(enumerate(dict.fromkeys(names))), "line int, distributor_name string")
@@ -157,13 +160,13 @@ def _submissions(lake: Lake) -> DataFrame:
 
 def _settle(lake: Lake, submissions: DataFrame, over_limit: Column) -> DataFrame:
     outcome = first_reason((F.col("invalid"), "invalid"), (over_limit, OVER_LIMIT))
-    judged = submissions.withColumn("outcome", outcome)
-    return generate_keys(judged, lake.used_keys("feedbacks"), "feedback_id", ["seq"], only=is_accepted())
+    vetted = submissions.withColumn("outcome", outcome)
+    return generate_keys(vetted, lake.used_keys("feedbacks"), "feedback_id", ["seq"], only=is_accepted())
 
 
-def _new_feedback(lake: Lake, judged: DataFrame) -> DataFrame:
+def _new_feedback(lake: Lake, vetted: DataFrame) -> DataFrame:
     description = bounded_text(F.col("description"), DESCRIPTION_WIDTH)
-    accepted = judged.where(is_accepted()).withColumn("description", description)
+    accepted = vetted.where(is_accepted()).withColumn("description", description)
     return conform(accepted, lake["feedbacks"].schema)
 
 

@@ -8,7 +8,7 @@ converted AS (
         try_cast(regexp_extract(doc ->> 'country_id', '^-?[0-9]+$') AS BIGINT) AS country_id
     FROM calls
 ),
-judged AS (
+vetted AS (
     SELECT
         *,
         CASE
@@ -31,7 +31,7 @@ loaded AS (
         doc ->> 'first_name' AS first_name,
         age,
         doc ->> 'phone' AS phone
-    FROM judged
+    FROM vetted
     WHERE outcome = 'accepted'
 )
-SELECT * FROM (SELECT seq, outcome FROM judged) LEFT JOIN loaded USING (seq)
+SELECT * FROM (SELECT seq, outcome FROM vetted) LEFT JOIN loaded USING (seq)

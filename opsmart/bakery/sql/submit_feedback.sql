@@ -9,7 +9,7 @@ WITH calls AS (
     FROM requests
     WHERE kind = 'send_feedback'
 ),
-judged AS (
+vetted AS (
     SELECT
         seq,
         CASE
@@ -29,4 +29,4 @@ SELECT
         (SELECT coalesce(max(feedback_id), 0) FROM feedbacks)
         + row_number() OVER (PARTITION BY outcome ORDER BY seq)
     END AS feedback_id
-FROM judged
+FROM vetted

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from opsmart.operators.changes import update_from
 from opsmart.sources.lake import Source, open_lake
-from opsmart.sources.versions import Version
 
 COMPLETED = "completed"
 
@@ -36,7 +35,8 @@ def apply_changes(reports: DataFrame, changes: DataFrame, statuses: DataFrame) -
 
 def complete_reports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge `update_report` calls into the issue reports; returns every report's status and close date."""
-    lake, version = open_lake(spark, source), Version(spark, output, "helpdesk_complete_reports")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "helpdesk_complete_reports")
     if not version.committed:
         changes = version.stage("changes", net_changes(lake.calls("update_report")))
         reports = apply_changes(lake["issue_reports"], changes, lake["statuses"])

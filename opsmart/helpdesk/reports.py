@@ -69,9 +69,7 @@ def birthday_categories(spark: SparkSession, source: Source) -> DataFrame:
     Days of the year are compared, so after February leap years and common years are one day apart.
     """
     lake = open_lake(spark, source)
-    birthdays = lake["customers"].select(
-        F.col("customer_id").alias("user_id"), F.dayofyear("birth_date").alias("day")
-    )
+    birthdays = lake["customers"].select(F.col("customer_id").alias("user_id"), F.dayofyear("birth_date").alias("day"))
     celebrated = (
         lake["issue_reports"]
         .withColumn("day", F.dayofyear("open_date"))

@@ -13,7 +13,6 @@ from opsmart.operators.constraints import first_reason, is_accepted
 from opsmart.operators.joins import attach
 from opsmart.sources.lake import Lake, Source, open_lake
 from opsmart.sources.scratch import materialize
-from opsmart.sources.versions import Version
 
 # The standing price rise, and the group desk whose bookings are removed.
 RAISED_HOTELS = (5, 7, 9)
@@ -35,7 +34,7 @@ def raise_prices(
 ) -> DataFrame:
     """Multiply the room prices of some hotels by a factor, to the nearest cent; returns every room's price."""
     lake = open_lake(spark, source)
-    version = Version(spark, output, "hotel_raise_prices", hotels=hotels, factor=factor)
+    version = lake.next_version(output, "hotel_raise_prices", hotels=hotels, factor=factor)
     if not version.committed:
         raised = F.col("price") * F.lit(Decimal(str(factor)))
         rooms = update_where(lake["rooms"], F.col("hotel_id").isin(list(hotels)), price=raised)
@@ -48,7 +47,7 @@ def delete_account_trips(
 ) -> DataFrame:
     """Take one account off the guest list of every trip; returns the guest entries that remain."""
     lake = open_lake(spark, source)
-    version = Version(spark, output, "hotel_delete_account_trips", account=account)
+    version = lake.next_version(output, "hotel_delete_account_trips", account=account)
     accounts = lake["customers"].select("email", F.col("customer_id").alias("account_id"))
     if not version.committed:
         email = accounts.where(F.col("account_id") == account).agg(F.min("email")).scalar()
@@ -64,13 +63,14 @@ def switch_rooms(spark: SparkSession, source: Source, output: str | None = None)
 
     Returns each call's outcome and the room that its trip ends up in.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "hotel_switch_rooms")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "hotel_switch_rooms")
     if not version.committed:
-        judged = materialize(_judge_switches(lake))
-        switches = version.stage("switches", _last_switches(judged))
+        vetted = materialize(_vet_switches(lake))
+        switches = version.stage("switches", _last_switches(vetted))
         final = switches.select("trip_id", F.struct("room_id").alias("switch"))
         room = F.when(F.col("switch").isNotNull(), F.col("switch.room_id")).otherwise(F.col("trip.room_id"))
-        outcomes = attach(judged, final, ["trip_id"]).select("seq", "outcome", room.alias("final_room_id"))
+        outcomes = attach(vetted, final, ["trip_id"]).select("seq", "outcome", room.alias("final_room_id"))
         version.commit(
             replace={"trips": update_from(lake["trips"], switches, "trip_id")},
             append=lake.receipts("switch_room"),
@@ -85,7 +85,8 @@ def cancel_trips(spark: SparkSession, source: Source, output: str | None = None)
     The date is that of the trip's first call, never the clock's, so a rerun stamps the same. Returns
     every trip's cancel date and whether this job set it.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "hotel_cancel_trips")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "hotel_cancel_trips")
     if not version.committed:
         cancellations = version.stage("cancellations", _cancellations(lake))
         trips = update_from(lake["trips"], cancellations, "trip_id")
@@ -96,9 +97,10 @@ def cancel_trips(spark: SparkSession, source: Source, output: str | None = None)
 
 def apply_journal(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Apply room switches and cancellations; returns each hotel's trips and revenue before and after."""
-    lake, version = open_lake(spark, source), Version(spark, output, "hotel_apply_journal")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "hotel_apply_journal")
     if not version.committed:
-        switches = version.stage("switches", _last_switches(_judge_switches(lake)))
+        switches = version.stage("switches", _last_switches(_vet_switches(lake)))
         cancellations = version.stage("cancellations", _cancellations(lake))
         trips = update_from(update_from(lake["trips"], switches, "trip_id"), cancellations, "trip_id")
         version.commit(replace={"trips": trips}, append=lake.receipts("switch_room", "delete_trip"))
@@ -132,8 +134,8 @@ def compare_revenue(lake: Lake, before: DataFrame, after: DataFrame) -> DataFram
     )
 
 
-def _judge_switches(lake: Lake) -> DataFrame:
-    """Each `switch_room` call with its `outcome`, judged against the stored `trip`."""
+def _vet_switches(lake: Lake) -> DataFrame:
+    """Each `switch_room` call with its `outcome`, vetted against the stored `trip`."""
     calls = lake.calls("switch_room")
     named = lake["trips"].join(calls.select("trip_id").distinct(), "trip_id", "left_semi")
     parties = (
@@ -160,8 +162,8 @@ def _judge_switches(lake: Lake) -> DataFrame:
     return attach(aimed, trips, ["trip_id"]).withColumn("outcome", outcome)
 
 
-def _last_switches(judged: DataFrame) -> DataFrame:
-    accepted = judged.where(is_accepted())
+def _last_switches(vetted: DataFrame) -> DataFrame:
+    accepted = vetted.where(is_accepted())
     return accepted.groupBy("trip_id").agg(F.max_by("target_room_id", "seq").alias("room_id"))
 
 

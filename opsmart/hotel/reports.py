@@ -101,9 +101,7 @@ def top_travellers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def luggage_fees(
-    spark: SparkSession, source: Source, *, free_pieces: int = 5, fee_per_piece: int = 5
-) -> DataFrame:
+def luggage_fees(spark: SparkSession, source: Source, *, free_pieces: int = 5, fee_per_piece: int = 5) -> DataFrame:
     """The luggage of each trip that has any. Above `free_pieces`, every piece is charged."""
     luggage = F.col("luggage")
     pieces = F.aggregate(

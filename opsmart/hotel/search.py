@@ -44,16 +44,16 @@ def best_vacancies(rooms: DataFrame, trips: DataFrame, days: DataFrame) -> DataF
     A trip that isn't cancelled takes its room from arrival through return. On a null date all are free.
     """
     by_price = ["hotel_id", "beds", F.desc("price"), "room_id"]
-    rooms = materialize(number_rows(rooms.dropna(subset=["hotel_id", "beds"]), by_price, "number"))
+    rooms = number_rows(rooms.dropna(subset=["hotel_id", "beds"]), by_price, "number")
     stays = trips.where(F.col("cancel_date").isNull()).select("room_id", "arrival_date", "return_date")
     stays = stays.join(rooms.select("room_id", "hotel_id", "beds", "number"), "room_id")
     taken = covered_days(stays, days, "hotel_id", "on_date", "arrival_date", "return_date")
 
     classes = rooms.groupBy("hotel_id", "beds").agg(F.min("number").alias("number"))
     firsts = days.join(classes, "hotel_id").withColumn("taken", F.lit(False))
+    itself_and_next = "inline(array(struct(number, true AS taken), struct(number + 1 AS number, false AS taken)))"
     lowest_free = (
-        taken.select(*_CLASS_ON_DATE, F.posexplode(F.sequence("number", F.col("number") + 1)))
-        .select(*_CLASS_ON_DATE, F.col("col").alias("number"), (F.col("pos") == 0).alias("taken"))
+        taken.selectExpr(*_CLASS_ON_DATE, itself_and_next)
         .unionByName(firsts)
         .groupBy(*_CLASS_ON_DATE, "number")
         .agg(F.bool_or("taken").alias("taken"))

@@ -4,7 +4,7 @@ WITH parties AS (
     JOIN people ON email = guest.email AND kind = 'customer'
     GROUP BY trip_id
 ),
-judged AS (
+vetted AS (
     SELECT DISTINCT
         seq,
         trips.trip_id,
@@ -25,8 +25,8 @@ judged AS (
     WHERE request.kind = 'switch_room'
 ),
 winners AS (
-    FROM judged WHERE outcome = 'accepted' QUALIFY seq = max(seq) OVER (PARTITION BY trip_id)
+    FROM vetted WHERE outcome = 'accepted' QUALIFY seq = max(seq) OVER (PARTITION BY trip_id)
 )
-SELECT judged.seq, judged.outcome, if(winners.seq IS NULL, judged.room_id, winners.wanted) AS final_room_id
-FROM judged
+SELECT vetted.seq, vetted.outcome, if(winners.seq IS NULL, vetted.room_id, winners.wanted) AS final_room_id
+FROM vetted
 LEFT JOIN winners USING (trip_id)

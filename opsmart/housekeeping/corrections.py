@@ -10,14 +10,14 @@ from opsmart.bakery.ratings import HIGHEST_RATE, LOWEST_RATE
 from opsmart.functions.dates import LAST_BUSINESS_DAY, midnight
 from opsmart.operators.changes import delete_where, update_from, update_members, update_where
 from opsmart.sources.lake import Source, open_lake
-from opsmart.sources.versions import Version
 
 
 def mark_arrived(
     spark: SparkSession, source: Source, output: str | None = None, *, as_of: date = LAST_BUSINESS_DAY
 ) -> DataFrame:
     """Mark flights as arrived that still show as departing but landed before a day; returns all statuses."""
-    lake, version = open_lake(spark, source), Version(spark, output, "mark_arrived", as_of=as_of)
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "mark_arrived", as_of=as_of)
     if not version.committed:
         stale = (F.col("status") == "Departing") & (F.col("arrival_time") < midnight(as_of))
         version.commit(replace={"flights": update_where(lake["flights"], stale, status=F.lit("Arrived"))})
@@ -34,7 +34,7 @@ def mark_down_overstock(
 ) -> DataFrame:
     """Lower the price of spares with much stock by a factor, to the nearest cent; returns all prices."""
     lake = open_lake(spark, source)
-    version = Version(spark, output, "mark_down_overstock", above=above, factor=factor)
+    version = lake.next_version(output, "mark_down_overstock", above=above, factor=factor)
     if not version.committed:
         spares = update_where(lake["spares"], F.col("stock_qty") > above, price=F.col("price") * F.lit(factor))
         version.commit(replace={"spares": spares})
@@ -43,7 +43,8 @@ def mark_down_overstock(
 
 def park_returned_vehicles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Place each vehicle at the office where it was last handed back; returns every vehicle's office."""
-    lake, version = open_lake(spark, source), Version(spark, output, "park_returned_vehicles")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "park_returned_vehicles")
     if not version.committed:
         returns = (
             lake["rentals"]
@@ -57,7 +58,8 @@ def park_returned_vehicles(spark: SparkSession, source: Source, output: str | No
 
 def start_supplied_jobs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set pending repair jobs in progress once one of their orders is delivered; returns all statuses."""
-    lake, version = open_lake(spark, source), Version(spark, output, "start_supplied_jobs")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "start_supplied_jobs")
     if not version.committed:
         status = F.when(F.col("status") == "Pending", "In Progress").otherwise(F.col("status"))
         jobs = update_members(lake["repair_jobs"], lake["orders"].where("delivered"), "job_id", status=status)
@@ -67,7 +69,8 @@ def start_supplied_jobs(spark: SparkSession, source: Source, output: str | None
 
 def purge_off_scale_feedback(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Delete feedback whose rate is off the scale, but keep feedback without a rate; returns what stays."""
-    lake, version = open_lake(spark, source), Version(spark, output, "purge_off_scale_feedback")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "purge_off_scale_feedback")
     if not version.committed:
         off_scale = ~F.col("rate").between(LOWEST_RATE, HIGHEST_RATE)
         version.commit(replace={"feedbacks": delete_where(lake["feedbacks"], off_scale)})

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from opsmart.operators.changes import conform
 from opsmart.rental.database import RENTALS
 from opsmart.sources.lake import Source, open_lake
-from opsmart.sources.versions import Version
 
 
 def read_table(spark: SparkSession, source: Source, *, name: str = "customers") -> DataFrame:
@@ -16,7 +15,8 @@ def read_table(spark: SparkSession, source: Source, *, name: str = "customers")
 
 def archive_rentals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the rentals under their declared schema, a folder per year so that readers can skip the rest."""
-    lake, version = open_lake(spark, source), Version(spark, output, "archive_rentals")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "archive_rentals")
     if not version.committed:
         rentals = conform(lake["rentals"], RENTALS.schema).withColumn("year", F.year("collection_date"))
         version.stage("archive", rentals.hint("rebalance", "year"), partition_by=["year"])

@@ -9,12 +9,12 @@ from opsmart.repair.changes import oldest_drafts
 from opsmart.repair.database import ORDERS
 from opsmart.repair.reports import open_needs
 from opsmart.sources.lake import Lake, Source, open_lake
-from opsmart.sources.versions import Version
 
 
 def open_drafts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Open a draft order for each job that is short of spares and has no draft; returns the new lines."""
-    lake, version = open_lake(spark, source), Version(spark, output, "open_drafts")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "open_drafts")
     if not version.committed:
         lines = version.stage("shortfalls", _shortfalls(lake).join(oldest_drafts(lake), "job_id", "left_anti"))
         orders = generate_keys(lines.select("job_id").distinct(), lake.used_keys("orders"), "order_id", ["job_id"])
@@ -29,7 +29,8 @@ def open_drafts(spark: SparkSession, source: Source, output: str | None = None)
 
 def top_up_drafts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Add what each job is short of to the draft order that it has already; returns all order lines."""
-    lake, version = open_lake(spark, source), Version(spark, output, "top_up_drafts")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "top_up_drafts")
     if not version.committed:
         additions = _shortfalls(lake).join(oldest_drafts(lake).toDF("job_id", "order_id"), "job_id")
         lines = upsert_sums(lake["order_lines"], additions, ["order_id", "serial_number"], "quantity")

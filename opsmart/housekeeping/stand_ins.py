@@ -7,12 +7,12 @@ from opsmart.operators.changes import conform, generate_keys, insert_rows
 from opsmart.operators.violations import orphans
 from opsmart.repair.database import JOBS, SPARES, taken_codes
 from opsmart.sources.lake import Source, open_lake
-from opsmart.sources.versions import Version
 
 
 def add_missing_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append a customer with nothing but an id for each unknown ticket holder; returns all customers."""
-    lake, version = open_lake(spark, source), Version(spark, output, "add_missing_customers")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "add_missing_customers")
     customers = lake["customers"]
     if not version.committed:
         people = lake.used_keys("people").toDF("customer_id")
@@ -24,7 +24,8 @@ def add_missing_customers(spark: SparkSession, source: Source, output: str | Non
 
 def add_missing_jobs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append a job in the default status for each unknown job that has orders; returns the new jobs."""
-    lake, version = open_lake(spark, source), Version(spark, output, "add_missing_jobs")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "add_missing_jobs")
     if not version.committed:
         jobs = lake["repair_jobs"]
         named = lake["orders"].groupBy("job_id").agg(F.min("issue_date").alias("issue_date"))
@@ -35,7 +36,8 @@ def add_missing_jobs(spark: SparkSession, source: Source, output: str | None = N
 
 def add_missing_spares(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append a spare under a new key for each ordered serial number that is unknown; returns the new ones."""
-    lake, version = open_lake(spark, source), Version(spark, output, "add_missing_spares")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "add_missing_spares")
     if not version.committed:
         serial = ["serial_number"]
         missing = orphans(lake["order_lines"].select(*serial).distinct(), taken_codes(lake), serial)

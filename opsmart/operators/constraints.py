@@ -1,4 +1,4 @@
-"""Table constraints. Parquet enforces none, so they are judged here before rows are stored."""
+"""Table constraints. Parquet enforces none, so they are vetted here before rows are stored."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -84,7 +84,7 @@ def broken_rule(required: Sequence[str], checks: Sequence[str], has_orphan: Colu
     )
 
 
-def judge(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def vet(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Set `outcome` to the first rule that a row breaks on its own; it stays null for sound rows.
 
     An outcome that the rows have already comes first. Uniqueness is left to `refuse_repeats`.
@@ -96,18 +96,18 @@ def judge(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> Da
 
 
 def refuse_repeats(
-    judged: DataFrame, column: str, order: str, reason: str, taken: DataFrame | None = None
+    vetted: DataFrame, column: str, order: str, reason: str, taken: DataFrame | None = None
 ) -> DataFrame:
     """Among sound rows, keep the first by `order` for each value of `column` and refuse the others.
 
     A value that the one-column table `taken` holds is refused in every row. A row that is rejected
     already claims no value.
     """
-    firsts = judged.where(F.col("outcome").isNull()).groupBy(column).agg(F.min(order).alias("_first"))
+    firsts = vetted.where(F.col("outcome").isNull()).groupBy(column).agg(F.min(order).alias("_first"))
     if taken is not None:
         firsts = firsts.join(taken.toDF(column), column, "left_anti")
     repeat = F.when(~F.col(order).eqNullSafe(F.col("_first")), reason)
-    marked = attach(judged, firsts, [column], nulls_match=True)
+    marked = attach(vetted, firsts, [column], nulls_match=True)
     return marked.withColumn("outcome", F.coalesce("outcome", repeat)).drop("_first")
 
 

@@ -94,9 +94,7 @@ def _bounds(trails: DataFrame, contested: DataFrame) -> DataFrame:
     arrival = F.struct("target", F.lit(False), certain, F.lit(1))
     departure = F.struct("origin", F.lit(True), -first_chance_to_leave, -certain)
     event_type = "struct<place: bigint, leaves: boolean, at_least: int, at_most: int>"
-    events = trails.select(
-        "seq", "accepted", F.inline(F.array(arrival.cast(event_type), departure.cast(event_type)))
-    )
+    events = trails.select("seq", "accepted", F.inline(F.array(arrival.cast(event_type), departure.cast(event_type))))
     totals = running(
         attach(events, contested, ["place"], "left_semi"),
         ["place"],

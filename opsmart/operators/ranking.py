@@ -9,9 +9,7 @@ from opsmart.operators.joins import attach
 from opsmart.operators.sequences import number_rows
 
 
-def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
-) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first `count` rows of each group in `order`, with their `place` counted from 1.
 
     Spark applies a small limit in every map task too, so a group shuffles at most `count` rows per task.

@@ -18,9 +18,7 @@ def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def repeated_values(rows: DataFrame, row_id: str, column: str) -> DataFrame:
     """Each `value` that several rows share, null included, with their count `n` and lowest id."""
-    counted = rows.groupBy(F.col(column).alias("value")).agg(
-        F.count("*").alias("n"), F.min(row_id).alias("first_id")
-    )
+    counted = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"), F.min(row_id).alias("first_id"))
     return counted.where(F.col("n") > 1)
 
 

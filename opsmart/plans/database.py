@@ -1,6 +1,6 @@
 """Build a business's constrained tables from the lake's raw copies.
 
-Tables are written parents first, and children are judged against the parents as stored. So a rejection
+Tables are written parents first, and children are vetted against the parents as stored. So a rejection
 cascades, and no stored row refers to a rejected one. Every rejected row is kept in a quarantine table.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from opsmart.functions.numbers import or_zero
 from opsmart.operators.changes import conform
-from opsmart.operators.constraints import Table, broken_rule, judge, refuse_repeats
+from opsmart.operators.constraints import Table, broken_rule, refuse_repeats, vet
 from opsmart.operators.joins import known, resolve
 from opsmart.session import concurrently
 from opsmart.sources.lake import Lake
@@ -54,7 +54,7 @@ def build_database(
 
     A reference to a table outside `tables` is checked against the lake.
     """
-    version = Version(lake.spark, output, job)
+    version = lake.next_version(output, job)
     if version.committed:
         return version
     declared = {part.name: part for part in (*tables, *links)}
@@ -66,7 +66,7 @@ def build_database(
         part = declared.get(name)
         if part is None:
             return lake[name]
-        screen = _judge_link if isinstance(part, Link) else _judge_table
+        screen = _vet_link if isinstance(part, Link) else _vet_table
         return version.stage_screened(name, screen(lake, part, stored))
 
     order = TopologicalSorter(parents)
@@ -99,24 +99,24 @@ def database_outcomes(
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), outcomes.values())
 
 
-def _judge_table(lake: Lake, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
+def _vet_table(lake: Lake, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
     rows = conform(lake[table.name], table.schema)
-    judged = judge(rows.distinct() if table.repeats else rows, table, stored)
-    return refuse_repeats(judged, table.unique, table.key, "unique") if table.unique else judged
+    vetted = vet(rows.distinct() if table.repeats else rows, table, stored)
+    return refuse_repeats(vetted, table.unique, table.key, "unique") if table.unique else vetted
 
 
-def _judge_link(lake: Lake, link: Link, stored: Mapping[str, DataFrame]) -> DataFrame:
+def _vet_link(lake: Lake, link: Link, stored: Mapping[str, DataFrame]) -> DataFrame:
     owner, target, entries = link.owner.key, link.target.key, _entries(lake, link)
     matched = resolve(entries, **{owner: stored[link.owner.name]}).join(
         stored[link.target.name].select(link.match, target), link.match, "left"
     )
     has_orphan = ~known(owner) | F.col(target).isNull()
-    judged = matched.withColumn("outcome", broken_rule(link.required, link.checks, has_orphan))
+    vetted = matched.withColumn("outcome", broken_rule(link.required, link.checks, has_orphan))
 
     # This window holds no more than the entries of one row's list.
     repeat = F.row_number().over(Window.partitionBy(owner, target, "outcome").orderBy("position")) > 1
     outcome = F.coalesce("outcome", F.when(repeat, "primary_key"))
-    return judged.select(owner, target, *entries.drop(owner, "position").columns, outcome.alias("outcome"))
+    return vetted.select(owner, target, *entries.drop(owner, "position").columns, outcome.alias("outcome"))
 
 
 def _entries(lake: Lake, link: Link) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructField
 
 from opsmart.functions.parsing import json_fields, parse
 from opsmart.operators.changes import conform, generate_keys
-from opsmart.operators.constraints import ACCEPTED, Table, any_of, first_reason, judge, refuse_repeats
+from opsmart.operators.constraints import ACCEPTED, Table, any_of, first_reason, refuse_repeats, vet
 from opsmart.sources.lake import Lake
 from opsmart.sources.scratch import materialize
-from opsmart.sources.versions import Version, quarantine_of
+from opsmart.sources.versions import quarantine_of
 
 
 def convert_payloads(calls: DataFrame, table: Table, fields: Sequence[StructField]) -> DataFrame:
@@ -52,18 +52,18 @@ def load_rows(
     its own key. `taken` holds the values of the table's unique column that are in use. The result has
     each call's `seq` and `outcome`, and the loaded columns, which are null for a rejected call.
     """
-    version = Version(lake.spark, output, job)
+    version = lake.next_version(output, job)
     if not version.committed:
         fields = [field for field in table.schema if keys_after is None or field.name != table.key]
         converted = materialize(convert_payloads(lake.calls(kind), table, fields))
-        judged = judge(converted, table, {parent: lake[parent] for parent in table.references.values()})
+        vetted = vet(converted, table, {parent: lake[parent] for parent in table.references.values()})
         if table.unique:
             reason = "primary_key" if table.unique == table.key else "unique"
-            judged = materialize(refuse_repeats(judged, table.unique, "seq", reason, taken))
-        sound = judged.where(F.col("outcome").isNull()).drop("payload").fillna({"outcome": ACCEPTED})
+            vetted = materialize(refuse_repeats(vetted, table.unique, "seq", reason, taken))
+        sound = vetted.where(F.col("outcome").isNull()).drop("payload").fillna({"outcome": ACCEPTED})
         if keys_after is not None:
             sound = generate_keys(sound, keys_after, table.key, ["seq"])
-        rejected = judged.where(F.col("outcome").isNotNull()).select("seq", "payload", "outcome")
+        rejected = vetted.where(F.col("outcome").isNotNull()).select("seq", "payload", "outcome")
         rejected = version.stage(quarantine_of(table.name), rejected).drop("payload")
         version.commit(
             append={table.name: conform(sound, lake[table.name].schema), **lake.receipts(kind)},

@@ -41,7 +41,7 @@ def store_reports(lake: Lake, reports: Mapping[str, Report], folder: str) -> dic
     """Store each report in the subfolder of its name, several at a time. Finished ones are kept."""
 
     def store(name: str) -> Version:
-        version = Version(lake.spark, f"{folder}/{name}", name)
+        version = lake.next_version(f"{folder}/{name}", name)
         if not version.committed:
             version.commit(results={ROWS: reports[name](lake.spark, lake)})
         return version
@@ -83,7 +83,7 @@ def publish_reports(
     if not reports:
         raise ValueError("Name at least one business to publish.")
     choice = [] if len(businesses) == len(BUSINESSES) else businesses
-    manifest = Version(spark, "-".join([f"{folder}/manifest", *choice]), "publish_reports")
+    manifest = lake.next_version("-".join([f"{folder}/manifest", *choice]), "publish_reports")
     if not manifest.committed:
         tallied = tally(spark, store_reports(lake, reports, folder), totals={})
         business = F.substring_index("report", "_", 1).alias("business")

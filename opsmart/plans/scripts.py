@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsmart.functions.numbers import money_total
 from opsmart.plans.publishing import reports_of, store_reports, tally
 from opsmart.sources.lake import Lake, Source
-from opsmart.sources.versions import Version, output_folder
+from opsmart.sources.versions import output_folder
 
 Change = Callable[[SparkSession, Source, str], DataFrame]
 
@@ -24,7 +24,7 @@ def change_and_report(
     """
     spark, job = lake.spark, f"{business}_run_script"
     folder = output_folder(spark, output, job)
-    manifest = Version(spark, f"{folder}/manifest", job)
+    manifest = lake.next_version(f"{folder}/manifest", job)
     if not manifest.committed:
         for change in changes:
             step = f"{folder}/{change.__name__}"

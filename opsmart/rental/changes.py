@@ -19,13 +19,14 @@ OFFICE_FULL = "Not enough room in this office!"
 
 
 def move_vehicles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Judge `move_vehicle` calls as one batch, against the places that were free at its start.
+    """Vet `move_vehicle` calls as one batch, against the places that were free at its start.
 
     Only a vehicle's first sound call counts, and places freed in the batch are not reused. That makes
     every office independent of the others, at the price of refusing some moves that
     `move_vehicles_in_order` allows. Returns each call's outcome and where its vehicle ends up.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "rental_move_vehicles")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "rental_move_vehicles")
     if not version.committed:
         calls = materialize(_move_calls(lake))
         firsts = first_rows(calls.where("sound"), ["vehicle_id"], ["seq"])
@@ -35,10 +36,10 @@ def move_vehicles(spark: SparkSession, source: Source, output: str | None = None
             (F.col("ahead").isNull(), "repeat"),
             (F.col("ahead") >= F.col("room"), OFFICE_FULL),
         )
-        judged = calls.join(queued.select("seq", "ahead"), "seq", "left").withColumn("outcome", outcome)
-        judged = materialize(judged)
+        vetted = calls.join(queued.select("seq", "ahead"), "seq", "left").withColumn("outcome", outcome)
+        vetted = materialize(vetted)
         final_office = F.coalesce("last_office_id", "office_id").alias("final_office_id")
-        outcomes = attach(judged, _stage_destinations(version, judged), ["vehicle_id"])
+        outcomes = attach(vetted, _stage_destinations(version, vetted), ["vehicle_id"])
         _commit_moves(lake, version, outcomes.select("seq", "outcome", final_office))
     return version.read("outcomes")
 
@@ -48,14 +49,15 @@ def move_vehicles_in_order(spark: SparkSession, source: Source, output: str | No
 
     Returns each call's outcome and where its vehicle stands right after it.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "rental_move_vehicles_in_order")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "rental_move_vehicles_in_order")
     if not version.committed:
         calls = materialize(_move_calls(lake))
         moves = calls.where("sound").selectExpr(
             "seq", "vehicle_id AS item", "office_id AS start", "target_office_id AS target", "room"
         )
         outcome = first_reason((~F.col("sound"), "invalid"), (~F.col("accepted"), OFFICE_FULL))
-        judged = running(
+        vetted = running(
             calls.join(move_in_order(moves).select("seq", "accepted"), "seq", "left"),
             ["vehicle_id"],
             ["seq"],
@@ -63,8 +65,8 @@ def move_vehicles_in_order(spark: SparkSession, source: Source, output: str | No
         ).withColumn("outcome", outcome)
         before = F.coalesce("last_move.target_office_id", "office_id")
         after = F.when(is_accepted(), F.col("target_office_id")).otherwise(before)
-        _stage_destinations(version, judged)
-        _commit_moves(lake, version, judged.select("seq", "outcome", after.alias("office_id")))
+        _stage_destinations(version, vetted)
+        _commit_moves(lake, version, vetted.select("seq", "outcome", after.alias("office_id")))
     return version.read("outcomes")
 
 
@@ -73,7 +75,8 @@ def accrue_mileage(spark: SparkSession, source: Source, output: str | None = Non
 
     Returns, for every vehicle, how many updates it got, what they added and its new mileage.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "rental_accrue_mileage")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "rental_accrue_mileage")
     if not version.committed:
         accrued = (
             lake.calls("update_rental")
@@ -105,7 +108,8 @@ def merge_updates(spark: SparkSession, source: Source, output: str | None = None
     Calls with a negative mileage are quarantined. Returns every rental's bill and mileage afterwards,
     with the number of its applied and rejected calls.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "rental_merge_updates")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "rental_merge_updates")
     if not version.committed:
         calls, rejected = lake.calls("update_rental"), _has_negative_mileage()
         changes = calls.groupBy("rental_id").agg(
@@ -128,11 +132,10 @@ def merge_updates(spark: SparkSession, source: Source, output: str | None = None
     )
 
 
-def mark_luxury(
-    spark: SparkSession, source: Source, output: str | None = None, *, above: int = 20
-) -> DataFrame:
+def mark_luxury(spark: SparkSession, source: Source, output: str | None = None, *, above: int = 20) -> DataFrame:
     """Put the car models with a high consumption in the class 'Luxury'; returns every model's class."""
-    lake, version = open_lake(spark, source), Version(spark, output, "rental_mark_luxury", above=above)
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "rental_mark_luxury", above=above)
     if not version.committed:
         models = update_where(lake["car_models"], F.col("consumption") > above, car_class=F.lit("Luxury"))
         version.commit(replace={"car_models": models})
@@ -161,9 +164,9 @@ def _move_calls(lake: Lake) -> DataFrame:
     return calls.withColumn("sound", sound).drop("has_vehicle", "has_target")
 
 
-def _stage_destinations(version: Version, judged: DataFrame) -> DataFrame:
+def _stage_destinations(version: Version, vetted: DataFrame) -> DataFrame:
     last_office = F.max_by("target_office_id", "seq").alias("last_office_id")
-    return version.stage("destinations", judged.where(is_accepted()).groupBy("vehicle_id").agg(last_office))
+    return version.stage("destinations", vetted.where(is_accepted()).groupBy("vehicle_id").agg(last_office))
 
 
 def _commit_moves(lake: Lake, version: Version, outcomes: DataFrame) -> None:

@@ -42,7 +42,7 @@ converted AS (
 offices AS (
     SELECT asset_id FROM assets WHERE kind = 'office'
 ),
-judged AS (
+vetted AS (
     SELECT
         *,
         CASE
@@ -68,7 +68,7 @@ loaded AS (
         collection_date,
         return_date,
         bill
-    FROM judged
+    FROM vetted
     WHERE outcome = 'accepted'
 )
-SELECT * FROM (SELECT seq, outcome FROM judged) LEFT JOIN loaded USING (seq)
+SELECT * FROM (SELECT seq, outcome FROM vetted) LEFT JOIN loaded USING (seq)

@@ -20,7 +20,7 @@ checked AS (
         END AS fault
     FROM calls
 ),
-judged AS (
+vetted AS (
     SELECT
         *,
         CASE
@@ -36,4 +36,4 @@ SELECT
     outcome,
     coalesce(max(target) FILTER (outcome = 'accepted') OVER (PARTITION BY vehicle_id), stored_office)
         AS final_office_id
-FROM judged
+FROM vetted

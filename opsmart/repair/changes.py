@@ -37,8 +37,8 @@ def oldest_drafts(lake: Lake) -> DataFrame:
     return undated.groupBy("job_id").agg(F.min("order_id").alias("draft_id"))
 
 
-def judge_placements(lake: Lake) -> Placements:
-    """Judge the `place_order` calls, and send each accepted one to its job's oldest draft or to a new one."""
+def vet_placements(lake: Lake) -> Placements:
+    """Vet the `place_order` calls, and send each accepted one to its job's oldest draft or to a new one."""
     jobs = lake["repair_jobs"].select("job_id", F.col("status").eqNullSafe("Finished").alias("finished"))
     outcome = first_reason(
         (or_zero("quantity") <= 0, BAD_QUANTITY),
@@ -49,14 +49,14 @@ def judge_placements(lake: Lake) -> Placements:
     catalogue = lake["spares"].select("serial_number", F.lit(True).alias("listed")).distinct()
     calls = attach(lake.calls("place_order"), catalogue, ["serial_number"])
     calls = attach(calls, jobs.join(oldest_drafts(lake), "job_id", "left"), ["job_id"])
-    judged = materialize(calls.withColumn("outcome", outcome))
+    vetted = materialize(calls.withColumn("outcome", outcome))
 
-    homeless = judged.where(is_accepted() & F.col("draft_id").isNull())
+    homeless = vetted.where(is_accepted() & F.col("draft_id").isNull())
     opened = homeless.groupBy("job_id").agg(F.min("seq").alias("opened_at"))
     opened = generate_keys(opened, lake.used_keys("orders"), "order_id", ["opened_at"]).drop("opened_at")
     order_id = F.when(is_accepted(), F.coalesce("draft_id", "order_id"))
     return Placements(
-        calls=attach(judged, opened, ["job_id"]).withColumn("order_id", order_id),
+        calls=attach(vetted, opened, ["job_id"]).withColumn("order_id", order_id),
         new_orders=conform(opened, lake["orders"].schema, ORDERS.defaults),
     )
 
@@ -94,9 +94,10 @@ def place_orders(spark: SparkSession, source: Source, output: str | None = None)
 
     Returns each call's outcome, with its order and the quantity of its line right after the call.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "repair_place_orders")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "repair_place_orders")
     if not version.committed:
-        calls, new_orders = judge_placements(lake)
+        calls, new_orders = vet_placements(lake)
         calls = calls.select("seq", "outcome", *_LINE, "quantity")
         calls = running(calls, _LINE, ["seq"], sums={"earlier": F.col("quantity")})
         stored = lake["order_lines"].groupBy(*_LINE).agg(F.sum("quantity").alias("stored"))
@@ -112,7 +113,8 @@ def place_orders(spark: SparkSession, source: Source, output: str | None = None)
 
 def receive_deliveries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Add an order's lines to stock each time it turns to delivered; returns every spare's new stock."""
-    lake, version = open_lake(spark, source), Version(spark, output, "repair_receive_deliveries")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "repair_receive_deliveries")
     if not version.committed:
         movements = received_spares(lake.calls("update_order"), lake["order_lines"])
         spares = _restocked(lake, version.stage("movements", movements))
@@ -127,9 +129,10 @@ def apply_journal(spark: SparkSession, source: Source, output: str | None = None
     with every delivery of its order and a placement with every later one, so counting deliveries is
     enough and no placement is paired with a delivery.
     """
-    lake, version = open_lake(spark, source), Version(spark, output, "repair_apply_journal")
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, "repair_apply_journal")
     if not version.committed:
-        calls, new_orders = judge_placements(lake)
+        calls, new_orders = vet_placements(lake)
         updates = materialize(lake.calls("update_order"))
         # A new order has no `draft_id`, so no update reaches it.
         placed = calls.where(is_accepted()).select("seq", "draft_id", "serial_number", "quantity")

@@ -78,9 +78,7 @@ def free_mechanics(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def recent_spend(
-    spark: SparkSession, source: Source, *, as_of: date = LAST_BUSINESS_DAY, weeks: int = 3
-) -> DataFrame:
+def recent_spend(spark: SparkSession, source: Source, *, as_of: date = LAST_BUSINESS_DAY, weeks: int = 3) -> DataFrame:
     """The one total spent on spares in orders that are at most some calendar weeks old, or later."""
     recent = priced_lines(open_lake(spark, source)).where(F.col("issue_date") >= week_start(as_of, weeks))
     return recent.agg(money_total(spend()).alias("parts_total"))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT DISTINCT
         seq,
         request.job_id,
@@ -20,7 +20,7 @@ drafts AS (
 ),
 opened AS (
     SELECT job_id, (SELECT coalesce(max(order_id), 0) FROM repair_orders) + row_number() OVER (ORDER BY min(seq))
-    FROM judged
+    FROM vetted
     ANTI JOIN drafts USING (job_id)
     WHERE outcome = 'accepted'
     GROUP BY job_id
@@ -35,9 +35,9 @@ placed AS (
         seq,
         order_id,
         coalesce(before, 0) + sum(quantity) OVER (PARTITION BY order_id, serial_number ORDER BY seq) AS total
-    FROM judged
+    FROM vetted
     JOIN (FROM drafts UNION ALL FROM opened) USING (job_id)
     LEFT JOIN lines USING (order_id, serial_number)
     WHERE outcome = 'accepted'
 )
-SELECT seq, outcome, order_id, total::BIGINT AS line_quantity FROM judged LEFT JOIN placed USING (seq)
+SELECT seq, outcome, order_id, total::BIGINT AS line_quantity FROM vetted LEFT JOIN placed USING (seq)

@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._storage = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which is the same however its path was spelt."""
+        return self._storage.makeQualified(self._hadoop_path(self.path)).toString()
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 

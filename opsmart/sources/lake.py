@@ -1,11 +1,13 @@
 """The tables of the six businesses, as stored or as earlier jobs have changed them."""
 
 from collections.abc import Mapping
+from copy import copy
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsmart.sources.files import Folder
 from opsmart.sources.schemas import CALLS, ENTITIES, LISTS, TABLES
 from opsmart.sources.versions import Role, Version
 
@@ -26,16 +28,12 @@ class Lake:
     Each table's files are listed once, so that every part of a job sees the same rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str | PathLike | Mapping[str, DataFrame],
-        changed: Mapping[str, DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, source: str | PathLike | Mapping[str, DataFrame]):
         self.spark = spark
         self._source = source
-        self._changed = dict(changed or {})
         self._stored: dict[str, DataFrame] = {}
+        self._changed: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] = {}
 
     def stored(self, table: str) -> DataFrame:
         """A table as it landed, under its declared schema and without any change laid over it."""
@@ -95,23 +93,33 @@ class Lake:
         """What a job appends to mark the pending calls of `kinds` as applied for the jobs after it."""
         return {APPLIED_CALLS: self.pending(*kinds).select("seq")}
 
-    def with_tables(self, **tables: DataFrame) -> "Lake":
-        """This lake with some tables or entities replaced."""
-        return Lake(self.spark, self._source, self._changed | tables)
+    def next_version(self, output: str | None, job: str, **parameters: object) -> Version:
+        """Where `job` stores what it makes of this lake. It is committed already if the job has run before."""
+        origin = None if isinstance(self._source, Mapping) else Folder(self.spark, self._source).uri
+        return Version(self.spark, output, job, self._versions, lake=origin, **parameters)
 
     def after(self, output: str | PathLike) -> "Lake":
-        """This lake as the job that wrote the folder `output` left it.
+        """This lake as the job that wrote the folder `output`, and the jobs that it built on, left it.
 
         After a database build, that is the lake without the rows and list entries that the build rejected.
         """
-        version = Version(self.spark, str(output))
+        last = Version(self.spark, str(output))
+        lake = copy(self)
+        lake._changed, lake._versions = dict(self._changed), dict(self._versions)
+        for version_id, folder in {**last.earlier, last.id: last.folder.uri}.items():
+            if version_id not in lake._versions:
+                lake._apply(Version(self.spark, folder))
+        return lake
+
+    def _apply(self, version: Version) -> None:
         if not version.committed:
-            raise FileNotFoundError(f"No job has committed its tables to {output}.")
-        lake = self
+            raise FileNotFoundError(f"No job has committed its tables to {version.folder.path}.")
+        if list(version.earlier) != list(self._versions):
+            raise ValueError(f"{version.folder.path} was not made on top of {list(self._versions.values())}.")
         for name, role in version.roles().items():
             if role is not Role.RESULT:
-                lake = lake.with_tables(**lake._overlay(name, role, version.read(name)))
-        return lake
+                self._changed |= self._overlay(name, role, version.read(name))
+        self._versions[version.id] = version.folder.uri
 
     def _overlay(self, name: str, role: Role, rows: DataFrame) -> dict[str, DataFrame]:
         if role is Role.REPLACE or (name == APPLIED_CALLS and name not in self._changed):

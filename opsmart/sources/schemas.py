@@ -91,12 +91,8 @@ ENTITIES = {
     "categories": Entity(
         "lookups", "category", "lookup_id AS category_id, name AS category_name, parent_id AS department_id"
     ),
-    "airlines": Entity(
-        "lookups", "airline", "lookup_id AS airline_id, name AS airline_name, nationality, rating"
-    ),
-    "airports": Entity(
-        "lookups", "airport", "lookup_id AS airport_id, name AS airport_name, parent_id AS town_id"
-    ),
+    "airlines": Entity("lookups", "airline", "lookup_id AS airline_id, name AS airline_name, nationality, rating"),
+    "airports": Entity("lookups", "airport", "lookup_id AS airport_id, name AS airport_name, parent_id AS town_id"),
     "customers": Entity(
         "people",
         "customer",
@@ -121,16 +117,10 @@ ENTITIES = {
         "asset_id AS spare_id, code AS serial_number, description, price, supplier_id AS vendor_id, "
         "stock_qty",
     ),
-    "offices": Entity(
-        "assets", "office", "asset_id AS office_id, code, name AS office_name, town_id, parking_places"
-    ),
-    "vehicles": Entity(
-        "assets", "vehicle", "asset_id AS vehicle_id, code, site_id AS office_id, model_id, mileage"
-    ),
+    "offices": Entity("assets", "office", "asset_id AS office_id, code, name AS office_name, town_id, parking_places"),
+    "vehicles": Entity("assets", "vehicle", "asset_id AS vehicle_id, code, site_id AS office_id, model_id, mileage"),
     "hotels": Entity("assets", "hotel", "asset_id AS hotel_id, code, name AS hotel_name, town_id, base_rate"),
-    "rooms": Entity(
-        "assets", "room", "asset_id AS room_id, code, site_id AS hotel_id, price, room_type, beds"
-    ),
+    "rooms": Entity("assets", "room", "asset_id AS room_id, code, site_id AS hotel_id, price, room_type, beds"),
 }
 
 # The link tables that the lake keeps as a list in the owner's row: the owner and its list column.

@@ -18,12 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     without one is refused, because a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="opsmart-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _local_folder(context.master)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -46,3 +41,11 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     with Folder(spark, shared_folder(spark)).temporary() as path:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
+
+
+def _local_folder(master: str) -> str:
+    if master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    own_folder = tempfile.mkdtemp(prefix="opsmart-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder

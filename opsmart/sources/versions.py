@@ -49,22 +49,31 @@ def quarantine_of(table: str) -> str:
 class Version:
     """The tables that `job` stores in the folder `output`.
 
-    A folder belongs to one job with one set of `parameters`. Asking it for another is an error, since
-    the caller would silently get stale results. Leave out `job` to read whatever the folder holds.
+    A folder belongs to one job with one set of `parameters`, run on top of the same `earlier` versions,
+    given as their folders by id. Asking it for another is an error, since the caller would silently get
+    stale results. Leave out `job` to read whatever the folder holds.
     """
 
-    def __init__(self, spark: SparkSession, output: str | None, job: str = "", **parameters: object):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None,
+        job: str = "",
+        earlier: Mapping[str, str] | None = None,
+        **parameters: object,
+    ):
         self.spark = spark
         self.folder = Folder(spark, output_folder(spark, output, job))
-        self._run = json.loads(json.dumps({"job": job, "parameters": parameters}, default=str))
-        self._attempt = uuid.uuid4().hex[:12]
+        self.id, self.earlier = uuid.uuid4().hex[:12], dict(earlier or {})
+        run = {"job": job, "after": list(self.earlier), **parameters}
+        self._run = json.loads(json.dumps(run, default=str))
         self._tables: dict[str, dict] = {}
         self.committed = self.folder.holds(MANIFEST)
         if self.committed:
             manifest = json.loads(self.folder.read_text(MANIFEST))
             if job and manifest["run"] != self._run:
                 raise ValueError(f"{self.folder.path} holds {manifest['run']}, not {self._run}.")
-            self._tables = manifest["tables"]
+            self.id, self.earlier, self._tables = manifest["id"], manifest["earlier"], manifest["tables"]
 
     def roles(self) -> dict[str, Role]:
         """The names of the tables, each with its role."""
@@ -87,18 +96,18 @@ class Version:
         Spark knows a stored table's true size. So staging a set of changes before joining it to a huge
         table lets Spark broadcast a small set and leave the table unshuffled.
         """
-        folder = f"{name}-{self._attempt}"
+        folder = f"{name}-{self.id}"
         rows.write.partitionBy(*partition_by).parquet(self.folder / folder)
         return self._register(name, folder, rows.schema, role)
 
-    def stage_screened(self, name: str, judged: DataFrame) -> DataFrame:
+    def stage_screened(self, name: str, vetted: DataFrame) -> DataFrame:
         """Stage the rows with a null `outcome` as `name`, and the others as its quarantine, in one pass."""
-        folder = f"{name}-screened-{self._attempt}"
-        routed = judged.withColumn("rejected", F.col("outcome").isNotNull()).fillna({"outcome": "none"})
+        folder = f"{name}-screened-{self.id}"
+        routed = vetted.withColumn("rejected", F.col("outcome").isNotNull()).fillna({"outcome": "none"})
         routed.write.partitionBy("rejected", "outcome").parquet(self.folder / folder)
         for table, part, rows, role in (
-            (name, f"{folder}/rejected=false/outcome=none", judged.drop("outcome"), Role.SCREENED),
-            (quarantine_of(name), f"{folder}/rejected=true", judged, Role.RESULT),
+            (name, f"{folder}/rejected=false/outcome=none", vetted.drop("outcome"), Role.SCREENED),
+            (quarantine_of(name), f"{folder}/rejected=true", vetted, Role.RESULT),
         ):
             if self.folder.holds(part):
                 self._register(table, part, rows.schema, role)
@@ -118,7 +127,8 @@ class Version:
         by_role = {Role.REPLACE: replace, Role.APPEND: append, Role.RESULT: results}
         writes = [(*table, role) for role, tables in by_role.items() for table in (tables or {}).items()]
         concurrently(self.spark, lambda write: self.stage(*write), writes)
-        self.folder.write_text(MANIFEST, json.dumps({"run": self._run, "tables": self._tables}))
+        manifest = {"id": self.id, "run": self._run, "earlier": self.earlier, "tables": self._tables}
+        self.folder.write_text(MANIFEST, json.dumps(manifest))
         self.committed = True
 
     def _register(self, name: str, folder: str, schema: StructType, role: Role) -> DataFrame:

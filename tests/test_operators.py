@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsmart.operators import changes, joins, ranking
-from opsmart.operators.constraints import Table, judge, refuse_repeats
+from opsmart.operators.constraints import Table, refuse_repeats, vet
 from opsmart.sources.literals import inline_rows
 from tests.support.spark import bag, tuples
 
@@ -120,6 +120,6 @@ def test_the_first_broken_rule_is_the_outcome_and_rejected_rows_claim_no_name(ta
         (7, None, 1, 1): "unique",
         (8, "taken", 1, 1): "unique",
     }
-    judged = judge(table(declared.columns, *rows), declared, {"owners": table("owner_id int", 1)})
-    judged = refuse_repeats(judged, "name", "key", "unique", taken=table("name string", "taken"))
-    assert {row[:-1]: row[-1] for row in tuples(judged)} == rows
+    vetted = vet(table(declared.columns, *rows), declared, {"owners": table("owner_id int", 1)})
+    vetted = refuse_repeats(vetted, "name", "key", "unique", taken=table("name string", "taken"))
+    assert {row[:-1]: row[-1] for row in tuples(vetted)} == rows

@@ -47,10 +47,21 @@ def test_only_one_of_two_racing_runs_commits(spark, tmp_path):
     assert Version(spark, tmp_path).read("rows").count() == 1
 
 
-def test_a_folder_refuses_other_parameters(spark, dirty_lake, tmp_path):
+def test_a_folder_refuses_other_parameters_and_other_input(spark, dirty_lake, empty_lake, tmp_path):
     raise_prices(spark, dirty_lake, tmp_path)
+    raise_prices(spark, f"file://{dirty_lake}/", tmp_path)
     with pytest.raises(ValueError, match="holds"):
         raise_prices(spark, dirty_lake, tmp_path, factor=Decimal(2))
+    for other in (empty_lake, Lake(spark, dirty_lake).after(tmp_path)):
+        with pytest.raises(ValueError, match="holds"):
+            raise_prices(spark, other, tmp_path)
+
+
+def test_outputs_that_did_not_build_on_each_other_cannot_be_combined(spark, dirty_lake, tmp_path):
+    for output in ("a", "b"):
+        raise_prices(spark, dirty_lake, tmp_path / output)
+    with pytest.raises(ValueError, match="not made on top of"):
+        Lake(spark, dirty_lake).after(tmp_path / "a").after(tmp_path / "b")
 
 
 def test_an_unfinished_output_cannot_be_laid_over_the_lake(spark, dirty_lake, tmp_path):
@@ -117,8 +128,8 @@ def test_keys_go_on_after_those_that_an_earlier_job_generated(spark, make_lake,
     load_customers(spark, make_lake(people=staff, requests=[first]), tmp_path / "a")
     lake = Lake(spark, make_lake(people=staff, requests=[first, call("insert_customer", 2, payload="{}")]))
     load_customers(spark, lake.after(tmp_path / "a"), tmp_path / "b")
-    customers = lake.after(tmp_path / "a").after(tmp_path / "b")["customers"]
-    assert bag(customers.select("customer_id", "first_name")) == bag([(10, "A"), (11, None)])
+    for changed in (lake.after(tmp_path / "b"), lake.after(tmp_path / "a").after(tmp_path / "b").after(tmp_path / "b")):
+        assert bag(changed["customers"].select("customer_id", "first_name")) == bag([(10, "A"), (11, None)])
 
 
 def test_an_audit_of_a_shared_table_sees_changes_to_its_entities(spark, make_lake, tmp_path):
