@@ -96,8 +96,7 @@ def apply_journal(spark: SparkSession, source: Source, output: str | None = None
         expiry = deletions.withColumnRenamed("deleted_at", "until")
         too_late = (F.col("until") < F.col("seq")).eqNullSafe(True)
         calls = (
-            _submissions(lake)
-            .join(expiry, "product_id", "left")
+            attach(_submissions(lake), expiry, ["product_id"])
             .withColumn("invalid", F.col("invalid") | too_late)
             .withColumn("holder", F.when(~F.col("invalid"), F.col("customer_id")))
         )

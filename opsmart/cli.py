@@ -1,14 +1,15 @@
-"""The command line: list the jobs, run one, publish reports or follow a stream."""
+"""The command line: list the jobs, run one, ask in SQL, publish reports or follow a stream."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from types import UnionType
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from opsmart.jobs import Job, all_jobs, stores_tables
 from opsmart.plans.publishing import BUSINESSES, publish_reports
@@ -30,6 +31,8 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, or in the arguments of the process."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("opsmart").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
@@ -40,19 +43,24 @@ def _parser() -> argparse.ArgumentParser:
         "--after", action="append", default=[], metavar="OUTPUT", help="lay an earlier job's output over it"
     )
     reading.add_argument("--cores", type=int, help="run on this machine alone, with so many cores")
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--save", metavar="FOLDER", help="write the whole result there, and show no preview")
+    saving.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
 
     parser = argparse.ArgumentParser(prog="opsmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[reading], help="run one job")
+    run = commands.add_parser("run", parents=[reading, saving], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--output", help="folder for the tables that the job stores; a rerun resumes there")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
-    run.add_argument("--save", metavar="FOLDER", help="write the whole result there, and show no preview")
-    run.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", parents=[reading, saving], help="query the tables and entities in Spark SQL")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_sql)
+
     publish = commands.add_parser("publish", parents=[reading], help="store the reports of businesses")
     publish.add_argument("--business", action="append", choices=BUSINESSES, help="default: all six")
     publish.add_argument("--output", required=True)
@@ -80,7 +88,16 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.output:
         parameters["output"] = arguments.output
     lake = _lake(arguments)
-    result = job(lake.spark, lake, **parameters)
+    _deliver(job(lake.spark, lake, **parameters), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    lake = _lake(arguments)
+    lake.create_views()
+    _deliver(lake.spark.sql(arguments.statement), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.format(arguments.format).option("header", True).save(arguments.save)
     else:

@@ -11,6 +11,7 @@ passes does, and it is usually about five. Forecasts can fail for long, as for a
 refunds keep near zero. The fold then starts over with much larger blocks, so that a pass gains more.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import count
@@ -22,6 +23,8 @@ from opsmart.functions.numbers import whole_quotient
 from opsmart.operators.sequences import earlier_rows, number_rows
 from opsmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BLOCK_ROWS = 65_536
 _PATIENT_PASSES = 8
 _COARSENING = 16
@@ -82,7 +85,7 @@ def fold_in_order(
     else:
         blocks = whole_keys(calls)
     folded = _unpack(blocks, key, fold.step).withColumnRenamed("opening", state)
-    return everything.where(~has_state).unionByName(folded)
+    return materialize(everything.where(~has_state).unionByName(folded))
 
 
 def _open_blocks(blocks: DataFrame, key: str, fold: Fold, passes: Iterable[int]) -> DataFrame | None:
@@ -101,6 +104,7 @@ def _open_blocks(blocks: DataFrame, key: str, fold: Fold, passes: Iterable[int])
         if not stale_count:
             exact = _broadcast_if_small(plan.select(*openings), plan.count())
             return blocks.join(exact, [key, "block"]).select(key, "calls", "opening")
+        log.info("Folding %d blocks again from a better forecast", stale_count)
         revised = _broadcast_if_small(plan.where(stale).select(*openings), stale_count)
         to_fold, unchanged = blocks.join(revised, [key, "block"]), plan.where(~stale).select(*folded.columns)
     return None

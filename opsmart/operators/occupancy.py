@@ -11,6 +11,7 @@ two ways, and passes repeat until none is open:
 Items that no open move can depend on leave after each pass, so the passes get smaller.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -23,6 +24,8 @@ from opsmart.operators.joins import attach
 from opsmart.operators.sequences import number_rows, running
 from opsmart.sources.scratch import materialize, scratch_table
 
+log = logging.getLogger(__name__)
+
 REPLAY_ROWS = 500_000
 
 
@@ -40,8 +43,10 @@ def move_in_order(moves: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame
     while True:
         finished.append(sifted.where(~F.col("relevant")).drop("relevant"))
         relevant = sifted.where("relevant").drop("relevant")
-        if relevant.isEmpty():
+        open_count = relevant.where(_is_open()).count()
+        if not open_count:
             return reduce(DataFrame.unionByName, finished)
+        log.info("Pass %d starts with %d open moves", len(finished), open_count)
         with scratch_table(_decide(relevant, replay_rows)) as decided:
             sifted = materialize(_mark_relevant(decided))
 

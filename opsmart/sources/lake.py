@@ -93,6 +93,11 @@ class Lake:
         """What a job appends to mark the pending calls of `kinds` as applied for the jobs after it."""
         return {APPLIED_CALLS: self.pending(*kinds).select("seq")}
 
+    def create_views(self) -> None:
+        """Make every table and entity a temporary view of the session, for questions in Spark SQL."""
+        for name in (*TABLES, *ENTITIES, "orders", "order_lines"):
+            self[name].createOrReplaceTempView(name)
+
     def next_version(self, output: str | None, job: str, **parameters: object) -> Version:
         """Where `job` stores what it makes of this lake. It is committed already if the job has run before."""
         origin = None if isinstance(self._source, Mapping) else Folder(self.spark, self._source).uri

@@ -6,6 +6,7 @@ manifest knows that its work is done. Nothing is overwritten, and no data file i
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
@@ -18,6 +19,8 @@ from opsmart.session import concurrently
 from opsmart.sources.files import Folder
 from opsmart.sources.scratch import shared_folder
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_version.json"
 
 Tables = Mapping[str, DataFrame]
@@ -130,6 +133,7 @@ class Version:
         manifest = {"id": self.id, "run": self._run, "earlier": self.earlier, "tables": self._tables}
         self.folder.write_text(MANIFEST, json.dumps(manifest))
         self.committed = True
+        log.info("Committed %s to %s", ", ".join(sorted(self._tables)), self.folder.path)
 
     def _register(self, name: str, folder: str, schema: StructType, role: Role) -> DataFrame:
         self._tables[name] = {"folder": folder, "role": role, "schema": schema.jsonValue()}

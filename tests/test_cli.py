@@ -51,6 +51,14 @@ def test_mistakes_are_explained_before_anything_runs(arguments, message):
         run(f"run {arguments} --lake nowhere")
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "csv", "json"])
+def test_a_question_in_sql_is_saved_in_any_format(spark, make_lake, tmp_path, file_format):
+    lake, saved = make_lake(assets=[asset("hotel", 1, name="H"), asset("room", 2, site_id=1)]), str(tmp_path / "saved")
+    statement = "SELECT hotel_name FROM rooms JOIN hotels USING (hotel_id)"
+    main(["sql", statement, "--lake", lake, "--save", saved, "--format", file_format])
+    assert tuples(spark.read.load(saved, file_format, header=True).select("hotel_name")) == [("H",)]
+
+
 def test_publishing_shows_the_manifest(dirty_lake, tmp_path, capsys):
     run(f"publish --lake {dirty_lake} --output {tmp_path} --business rental")
     assert capsys.readouterr().out.count("|rental_") == 7
