@@ -1,28 +1,26 @@
 """Exact replay of moves between places of limited capacity, where each move frees a place for later ones.
 
-Moves depend on each other across places, so no key splits the work. Instead, every pass decides moves in
-two ways, and passes repeat until none is open:
-
-1. In parallel, running sums give the fewest and the most items that a target can hold at each move,
-   whatever becomes of the open moves. A move for which both bounds agree is decided.
-2. The earliest open moves depend on nothing but each other, so one task replays a bounded batch of them.
-   A long chain of dependent moves therefore advances by a whole batch per pass, and not by one link.
-
-Items that no open move can depend on leave after each pass, so the passes get smaller.
+Moves depend on each other across places, so no key splits the work. But if the departures from a place
+are known, running totals decide all moves to it at once. So every pass takes a guess of all verdicts,
+works out the departures under it, and decides the moves anew, until no verdict changes.
+
+A verdict depends only on earlier ones. Everything before the first change is therefore exact, and so is
+the whole guess once nothing changes. Wrong guesses die out quickly, also at a hot place: about seven
+passes are usual. A long chain of dependent moves would gain only one link per pass, so when the changes
+stop dwindling, one task replays a bounded stretch of moves from the first change on.
 """
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsmart.operators.joins import attach
 from opsmart.operators.sequences import number_rows, running
-from opsmart.sources.scratch import materialize, scratch_table
+from opsmart.sources.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -30,110 +28,78 @@ REPLAY_ROWS = 500_000
 
 
 def move_in_order(moves: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame:
-    """Add whether each move is `accepted` when all are applied one at a time in `seq` order.
+    """Apply moves one at a time in `seq` order; adds whether each is `accepted` and its item's `origin`.
 
     A move takes an `item`, which stood at the place `start` before all moves, to a `target` that had
     `room` free places then. `room` is negative for an overfull target, and null for one without a limit.
-    A move is refused if its target is full at that moment, even if the item is there already.
+    A move is refused if its target is null or full at that moment, even if the item is there already.
     """
-    arrivals = moves.groupBy("target").agg(F.count("*").alias("arrivals"))
-    never_full = F.col("room").isNull() | (F.col("arrivals") <= F.col("room"))
-    moves = attach(moves, arrivals, ["target"]).withColumn("accepted", F.when(never_full, True))
-    sifted, finished = materialize(_mark_relevant(moves.drop("arrivals"))), []
+    guess, changed_before = moves.withColumns({"accepted": F.lit(False), "origin": F.col("start")}), math.inf
     while True:
-        finished.append(sifted.where(~F.col("relevant")).drop("relevant"))
-        relevant = sifted.where("relevant").drop("relevant")
-        open_count = relevant.where(_is_open()).count()
-        if not open_count:
-            return reduce(DataFrame.unionByName, finished)
-        log.info("Pass %d starts with %d open moves", len(finished), open_count)
-        with scratch_table(_decide(relevant, replay_rows)) as decided:
-            sifted = materialize(_mark_relevant(decided))
-
-
-def _is_open() -> Column:
-    return F.col("accepted").isNull()
-
-
-def _contested(moves: DataFrame) -> DataFrame:
-    return moves.where(_is_open()).select(F.col("target").alias("place")).distinct()
-
-
-def _mark_relevant(moves: DataFrame) -> DataFrame:
-    """An open move can depend only on unrefused moves of items that may be at a contested place."""
-    unrefused = ~F.col("accepted").eqNullSafe(False)
-    visits = moves.where(unrefused).select("item", F.explode(F.array("start", "target")).alias("place"))
-    involved = attach(visits, _contested(moves), ["place"], "left_semi").groupBy("item").count()
-    relevant = unrefused & F.col("count").isNotNull()
-    return attach(moves, involved, ["item"]).select(*moves.columns, relevant.alias("relevant"))
-
-
-def _decide(moves: DataFrame, replay_rows: int) -> DataFrame:
-    trails = _trails(moves)
-    bounded = materialize(trails.join(_bounds(trails, _contested(moves)), "seq", "left"))
-    by_bounds = F.when(F.col("most") < F.col("room"), True).when(F.col("fewest") >= F.col("room"), False)
-    replayed = bounded.join(_replay_earliest(bounded, replay_rows), "seq", "left")
-    return replayed.withColumn("accepted", F.coalesce("accepted", by_bounds, "replayed")).select(*moves.columns)
-
-
-def _trails(live: DataFrame) -> DataFrame:
-    """Add the last place where a move's item is known to have been, and whether it may have left since."""
-    history = running(
-        live,
-        ["item"],
-        ["seq"],
-        maxima={
-            "arrival": F.when(F.col("accepted"), F.struct("seq", "target")),
-            "doubt": F.when(_is_open(), F.col("seq")),
-        },
-    )
-    adrift = F.coalesce(F.col("doubt") > F.col("arrival.seq"), F.col("doubt").isNotNull())
-    origin = F.coalesce("arrival.target", "start")
-    return history.select(*live.columns, origin.alias("origin"), adrift.alias("adrift"))
-
-
-def _bounds(trails: DataFrame, contested: DataFrame) -> DataFrame:
-    """The `fewest` and the `most` items that each open move's target can have gained before it."""
-    certain = F.col("accepted").isNotNull().cast("int")
-    first_chance_to_leave = (~F.col("adrift")).cast("int")
-    arrival = F.struct("target", F.lit(False), certain, F.lit(1))
-    departure = F.struct("origin", F.lit(True), -first_chance_to_leave, -certain)
-    event_type = "struct<place: bigint, leaves: boolean, at_least: int, at_most: int>"
-    events = trails.select("seq", "accepted", F.inline(F.array(arrival.cast(event_type), departure.cast(event_type))))
-    totals = running(
-        attach(events, contested, ["place"], "left_semi"),
-        ["place"],
-        ["seq", "leaves"],
-        sums={"fewest": F.col("at_least"), "most": F.col("at_most")},
+        with scratch_table(_decide(guess)) as decided:
+            changes = decided.where(F.col("accepted") != F.col("guessed"))
+            changed, first_change = changes.agg(F.count("*"), F.min("seq")).first()
+            log.info("The pass changed %d verdicts", changed)
+            if not changed:
+                return guess
+            stalled = 2 * changed > changed_before
+            improved = _replay_from(decided, first_change, replay_rows) if stalled else decided
+            guess, changed_before = _with_origins(improved.select(*moves.columns, "accepted")), changed
+
+
+def _with_origins(moves: DataFrame) -> DataFrame:
+    last_move = F.when(F.col("accepted"), F.struct("seq", "target"))
+    trails = running(moves, ["item"], ["seq"], maxima={"origin": last_move})
+    return trails.withColumn("origin", F.coalesce("origin.target", "start"))
+
+
+def _decide(guess: DataFrame) -> DataFrame:
+    """Decide every move from the guessed departures; the old verdict becomes `guessed`.
+
+    Up to any moment, a place has offered its room plus one place per departure. The moves to it beyond
+    that number are its shortfall, and a move is refused exactly if it makes the shortfall larger than it
+    has ever been. `free` is what the target has free under the guess alone.
+    """
+    arrivals = guess.withColumnRenamed("accepted", "guessed").withColumn("leaves", F.lit(0))
+    departures = guess.where("accepted").selectExpr("seq", "origin AS target", "1 AS leaves")
+    counts = {"asked": 1 - F.col("leaves"), "left": F.col("leaves"), "entered": F.col("guessed").cast("int")}
+    events = arrivals.unionByName(departures, allowMissingColumns=True)
+    totals = running(events, ["target"], ["seq", "leaves"], sums=counts).where("leaves = 0")
+    demand = totals.selectExpr(
+        *arrivals.columns, "asked + 1 - greatest(room + left, 0) AS shortfall", "room + left - entered AS free"
     )
-    return totals.where(_is_open() & ~F.col("leaves")).select("seq", "fewest", "most")
+    records = running(demand, ["target"], ["seq"], maxima={"record": F.col("shortfall")})
+    fits = F.expr("target IS NOT NULL AND (room IS NULL OR shortfall <= greatest(record, 0))")
+    return records.withColumn("accepted", fits).drop("leaves", "shortfall", "record")
 
 
-def _replay_earliest(bounded: DataFrame, replay_rows: int) -> DataFrame:
-    """Decide the earliest open moves exactly; a move's verdict is in `replayed`.
+def _replay_from(decided: DataFrame, first_change: int, replay_rows: int) -> DataFrame:
+    """Make the verdicts of `replay_rows` moves from `first_change` on exact.
 
-    `fewest` counts every item whose place is known. What it lacks are the items that are adrift, from an
-    open move until their next accepted one, and the replay follows only those.
+    The guess is right up to there, so the replay needs to follow only how the truth departs from it.
     """
 
     # Defined here so that it travels with the task, and executors need not have this package installed.
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, visitors = {}, Counter()
+        places, surplus = {}, Counter()
         for batch in batches:
             verdicts = []
-            columns = (column.to_pylist() for column in batch.columns[1:])
-            for item, origin, target, free, accepted in zip(*columns):
-                fits = accepted or visitors[target] < free
+            for item, origin, target, free, guessed in zip(*(column.to_pylist() for column in batch.columns[1:])):
+                here, fits = places.get(item, origin), free is None or surplus[target] < free
+                surplus[target] += fits - guessed
+                surplus[here] -= fits
+                surplus[origin] += guessed
+                places[item] = target if fits else here
                 verdicts.append(fits)
-                if item in places:
-                    visitors[places[item]] -= 1
-                here = places.pop(item, origin)
-                if not accepted:
-                    places[item] = target if fits else here
-                    visitors[places[item]] += 1
             yield pa.record_batch([batch["seq"], pa.array(verdicts, pa.bool_())], ["seq", "replayed"])
 
-    columns = ["seq", "item", "origin", "target", (F.col("room") - F.col("fewest")).alias("free"), "accepted"]
-    relevant = number_rows(bounded.where(_is_open() | F.col("adrift")).select(*columns), ["seq"], "position")
-    earliest = relevant.where(F.col("position") <= replay_rows).drop("position")
-    return earliest.repartition(1).sortWithinPartitions("seq").mapInArrow(replay, "seq bigint, replayed boolean")
+    unsettled = decided.where((F.col("seq") >= first_change) & F.col("target").isNotNull())
+    replayed = (
+        number_rows(unsettled.select("seq", "item", "origin", "target", "free", "guessed"), ["seq"], "position")
+        .where(F.col("position") <= replay_rows)
+        .drop("position")
+        .repartition(1)
+        .sortWithinPartitions("seq")
+        .mapInArrow(replay, "seq bigint, replayed boolean")
+    )
+    return decided.join(replayed, "seq", "left").withColumn("accepted", F.coalesce("replayed", "accepted"))

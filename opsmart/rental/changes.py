@@ -52,21 +52,19 @@ def move_vehicles_in_order(spark: SparkSession, source: Source, output: str | No
     lake = open_lake(spark, source)
     version = lake.next_version(output, "rental_move_vehicles_in_order")
     if not version.committed:
-        calls = materialize(_move_calls(lake))
-        moves = calls.where("sound").selectExpr(
-            "seq", "vehicle_id AS item", "office_id AS start", "target_office_id AS target", "room"
+        moves = _move_calls(lake).selectExpr(
+            "seq", "vehicle_id AS item", "office_id AS start", "if(sound, target_office_id, NULL) AS target", "room"
+        )
+        target, accepted = F.col("target"), F.col("accepted")
+        vetted = move_in_order(materialize(moves)).select(
+            "seq",
+            F.col("item").alias("vehicle_id"),
+            target.alias("target_office_id"),
+            first_reason((target.isNull(), "invalid"), (~accepted, OFFICE_FULL)).alias("outcome"),
+            F.when(accepted, target).otherwise(F.col("origin")).alias("office_id"),
         )
-        outcome = first_reason((~F.col("sound"), "invalid"), (~F.col("accepted"), OFFICE_FULL))
-        vetted = running(
-            calls.join(move_in_order(moves).select("seq", "accepted"), "seq", "left"),
-            ["vehicle_id"],
-            ["seq"],
-            maxima={"last_move": F.when(F.col("accepted"), F.struct("seq", "target_office_id"))},
-        ).withColumn("outcome", outcome)
-        before = F.coalesce("last_move.target_office_id", "office_id")
-        after = F.when(is_accepted(), F.col("target_office_id")).otherwise(before)
         _stage_destinations(version, vetted)
-        _commit_moves(lake, version, vetted.select("seq", "outcome", after.alias("office_id")))
+        _commit_moves(lake, version, vetted.select("seq", "outcome", "office_id"))
     return version.read("outcomes")
 
 

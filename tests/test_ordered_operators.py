@@ -144,3 +144,23 @@ def test_a_long_chain_of_dependent_moves_is_exact(spark):
 def test_many_passes_do_not_bog_the_planner_down(spark):
     places, capacities = {item: item for item in range(1, 14)}, dict.fromkeys(range(14), 1)
     assert all(check_moves(spark, places, capacities, [(item, item - 1) for item in places], replay_rows=0))
+
+
+def test_a_hot_place_settles_in_a_few_passes_without_any_replay(spark, many_ranges, caplog):
+    dice = random.Random(0)
+    capacities = {place: dice.randrange(3, 10) for place in range(1, 6_000)} | {0: 500}
+    places = {item: item % 6_000 for item in range(28_000)}
+    moves = [(dice.randrange(28_000), 0 if seq % 3 == 0 else dice.randrange(6_000)) for seq in range(20_000)]
+    with caplog.at_level("INFO", "opsmart.operators.occupancy"):
+        check_moves(spark, places, capacities, moves, replay_rows=0)
+    assert 1 < len(caplog.records) < 10
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_one_replay_settles_a_tangle_of_few_items_and_places(spark, caplog, seed):
+    dice = random.Random(seed)
+    capacities, places = {0: 1, 1: 2, 2: 1, 3: None, 4: 3}, dict(enumerate([0, 0, 0, 1, 4, 4, None, 99]))
+    moves = [(dice.randrange(8), dice.choice([0, 0, 1, 1, 2, 2, 3, 4, 4])) for _ in range(2_000)]
+    with caplog.at_level("INFO", "opsmart.operators.occupancy"):
+        check_moves(spark, places, capacities, moves, replay_rows=2_000)
+    assert len(caplog.records) <= 4
