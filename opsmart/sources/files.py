@@ -48,10 +48,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._storage.create(self._hadoop_path(self / draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
