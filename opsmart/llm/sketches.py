@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from opsmart.llm.words import ngram_hashes, sorted_distinct, word_hashes
+from opsmart.llm.words import ngram_hashes, sorted_distinct, split_words, word_hashes
 
 _SHINGLES_AT_ONCE = 512
 
@@ -67,7 +67,7 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A text with too few words is one shingle."""
-        hashed = word_hashes(pc.ascii_lower(texts))
+        hashed = word_hashes(split_words(pc.ascii_lower(texts)))
         return [sorted_distinct(ngram_hashes(words, min(self.shingle_words, len(words) or 1))) for words in hashed]
 
     def band_keys(self, sets: list[np.ndarray]) -> np.ndarray:

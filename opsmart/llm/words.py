@@ -64,9 +64,8 @@ def split_words(texts: pa.Array, separator: str | None = None) -> Words:
     return Words(encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), codes[is_word], offsets)
 
 
-def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+def word_hashes(words: Words) -> list[np.ndarray]:
     """For each text, the 64-bit hashes of its words in order."""
-    words = split_words(texts)
     distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary), np.uint64, len(words.vocabulary))
     return np.split(distinct[words.codes], words.offsets[1:])[:-1]
 
