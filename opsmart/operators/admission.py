@@ -1,9 +1,8 @@
 """Admit calls one at a time against something that they use up: money, or a number of slots."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsmart.functions.numbers import or_zero
 from opsmart.operators.folds import BLOCK_ROWS, Fold, fold_in_order
 from opsmart.operators.joins import attach
 from opsmart.operators.ranking import first_rows
@@ -20,34 +19,10 @@ def spend_in_order(calls: DataFrame, account: str, block_rows: int = BLOCK_ROWS)
     if either number is null. The result says whether the call was `paid`, and `balance` is the one right
     after it.
     """
-
-    def pay(balance: Column, call: Column) -> Column:
-        paid = (balance - call["charge"]).cast(_RUNNING_BALANCE)
-        return F.when(balance >= call["charge"], paid).otherwise(balance)
-
-    balance = F.col("balance")
-    fold = Fold(pay, _forecast_balance, {"asked": F.sum("charge")})
-    calls = calls.withColumn("balance", balance.cast(_RUNNING_BALANCE))
-    return fold_in_order(calls, account, "seq", "balance", fold, block_rows).withColumns(
-        {"paid": (balance >= F.col("charge")).eqNullSafe(True), "balance": pay(balance, F.struct("charge"))}
-    )
-
-
-def _forecast_balance(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
-    """A block that paid for everything or for nothing will likely spend the same from another opening.
-
-    One that ran dry on the way will likely close at the same leftover, so the sum restarts there. Where
-    the sum overdraws the account, the last possible forecast stands in. Zero would be a worse guess: a
-    balance with odd cents never meets it if all prices are whole.
-    """
-    opening, closing, summed = F.col("opening"), F.col("closing"), F.col("summed")
-    ran_dry = (closing != opening) & (closing != opening - F.col("asked"))
-    restart = F.last(F.when(ran_dry, opening - F.col("drift")), ignorenulls=True).over(earlier)
-    possible = F.when(summed >= F.least("start", F.lit(0)), summed)
-    return (
-        blocks.withColumn("drift", or_zero(F.sum(closing - opening).over(earlier)))
-        .withColumn("summed", F.coalesce(restart, "start") + F.col("drift"))
-        .withColumn("forecast", F.coalesce(possible, F.last(possible, ignorenulls=True).over(earlier)))
+    balance, spending = F.col("balance"), _Spending()
+    calls = calls.withColumn("balance", _money(balance))
+    return fold_in_order(calls, account, "seq", "balance", spending, block_rows).withColumns(
+        {"paid": (balance >= F.col("charge")).eqNullSafe(True), "balance": spending.step(balance, F.struct("charge"))}
     )
 
 
@@ -62,22 +37,91 @@ def hold_slots_in_order(
     """
     if slots < 1:
         raise ValueError("An owner needs at least one slot.")
-
-    # The state is when each slot gets free, ascending. Of more holders only the last to leave matter.
-    def take(free_after: Column, call: Column) -> Column:
-        until = F.coalesce(call["until"], F.lit(_NEVER_FREE))
-        taken = F.sort_array(F.concat(F.slice(free_after, 2, slots), F.array(until)))
-        return F.when(free_after[0] < call["seq"], taken).otherwise(free_after)
-
-    def latest_state(blocks: DataFrame, earlier: WindowSpec) -> DataFrame:
-        changed = F.when(F.col("closing") != F.col("opening"), F.col("closing"))
-        return blocks.withColumn("forecast", F.greatest("start", F.max(changed).over(earlier)))
-
+    # Of more holders than slots, only the last to leave matter.
     leaving = held.select(owner, F.coalesce("until", F.lit(_NEVER_FREE)).alias("until"))
     stored = first_rows(leaving, [owner], [F.desc("until")], slots)
     stored = stored.groupBy(owner).agg(F.collect_list("until").alias("free_after"))
     padded = F.concat(F.array_repeat(F.lit(_ALWAYS_FREE), slots), F.coalesce("free_after", F.array()))
     start = F.slice(F.sort_array(padded), -slots, slots).cast("array<bigint>")
     waiting = attach(calls, stored, [owner]).withColumn("free_after", start)
-    folded = fold_in_order(waiting, owner, "seq", "free_after", Fold(take, latest_state), block_rows)
+    folded = fold_in_order(waiting, owner, "seq", "free_after", _Holding(), block_rows)
     return folded.withColumn("admitted", F.col("free_after")[0] < F.col("seq")).drop("free_after")
+
+
+class _Spending(Fold):
+    """The state is the balance. A block spends the same from every opening in the range `low` to below `high`."""
+
+    reads = ("charge",)
+
+    def step(self, state: Column, call: Column) -> Column:
+        return F.when(state >= call.charge, _money(state - call.charge)).otherwise(state)
+
+    def attempt(self, opening: Column, calls: Column) -> Column:
+        def narrow(trial: Column, call: Column) -> Column:
+            needed, paid = _money(opening - trial.closing + call.charge), trial.closing >= call.charge
+            return F.struct(
+                self.step(trial.closing, call).alias("closing"),
+                F.greatest(trial.low, F.when(paid, needed)).alias("low"),
+                F.least(trial.high, F.when(~paid, needed)).alias("high"),
+            )
+
+        unbounded = _money(F.lit(None))
+        first = F.struct(opening.alias("closing"), unbounded.alias("low"), unbounded.alias("high"))
+        return F.aggregate(
+            calls,
+            first.cast(f"struct<closing:{_RUNNING_BALANCE},low:{_RUNNING_BALANCE},high:{_RUNNING_BALANCE}>"),
+            narrow,
+            lambda trial: trial.withField("opening", opening).withField("refunds", F.array_min(calls.charge) < 0),
+        )
+
+    def holds(self, opening: Column, trial: Column) -> Column:
+        return ~((opening < trial.low) | (opening >= trial.high)).eqNullSafe(True)
+
+    def leap(self, opening: Column, trial: Column) -> Column:
+        """A block that runs dry between refunds tends to forget its opening, and closes as it did before.
+
+        After a block that paid more than there is, the guess is low on purpose. A trial from too little
+        still holds for the true balance unless that affords a large charge, which then uses up much of it.
+        """
+        return _money(
+            F.when(self.holds(opening, trial), opening - trial.opening + trial.closing)
+            .when(trial.refunds & trial.high.isNotNull(), trial.closing)
+            .when(opening < trial.low, F.least(opening, _money(trial.low / 2)))
+            .otherwise(opening)
+        )
+
+
+class _Holding(Fold):
+    """The state is when each slot gets free, ascending.
+
+    To a block, all slots that are free before its first call are alike, and those that are taken beyond its
+    last call just pass through.
+    """
+
+    reads = ("until",)
+
+    def step(self, state: Column, call: Column) -> Column:
+        taken = F.concat(F.slice(state, 2, F.size(state)), F.array(F.coalesce(call.until, F.lit(_NEVER_FREE))))
+        return F.when(F.get(state, 0) < call.seq, F.sort_array(taken)).otherwise(state)
+
+    def attempt(self, opening: Column, calls: Column) -> Column:
+        span = F.struct(calls[0].seq.alias("first"), F.element_at(calls, -1).seq.alias("last"))
+        usable = self._usable(opening, span)
+        return span.withField("usable", usable).withField("closing", F.aggregate(calls, usable, self.step))
+
+    def holds(self, opening: Column, trial: Column) -> Column:
+        return (opening[0] >= trial.last) | (self._usable(opening, trial) == trial.usable)
+
+    def leap(self, opening: Column, trial: Column) -> Column:
+        usable = F.size(self._usable(opening, trial))
+        reused = F.slice(F.concat(trial.closing, opening), 1, usable)
+        return F.sort_array(F.concat(reused, F.slice(opening, usable + 1, F.size(opening))))
+
+    def _usable(self, state: Column, span: Column) -> Column:
+        freed = F.filter(state, lambda until: until < span.last)
+        alike = F.transform(freed, lambda until: F.when(until < span.first, _ALWAYS_FREE).otherwise(until))
+        return alike.cast("array<bigint>")
+
+
+def _money(amount: Column) -> Column:
+    return amount.cast(_RUNNING_BALANCE)

@@ -3,52 +3,49 @@
 A running sum cannot decide such calls: with a balance of 100, the prices 80, 50 and 20 must give accept,
 refuse, accept. So each key's calls are folded in order, in blocks of bounded size.
 
-Most keys fit in one block. The blocks of a hot key are folded side by side, each from a forecast of its
-opening state. Their results improve the forecasts, and the blocks whose forecast changed are folded
-again until none changes. The first block always opens with the true state and every pass makes at least
-one more block exact, so the result never depends on how good the forecasts are; only the number of
-passes does, and it is usually about five. Forecasts can fail for long, as for a balance that frequent
-refunds keep near zero. The fold then starts over with much larger blocks, so that a pass gains more.
+Most keys fit in one block. The blocks of a hot key are tried side by side, each from a forecast of its
+opening state. A trial holds not just for that state but for all that give the same verdicts. A walk over
+the trials, one step per block, then gives better forecasts, and only the blocks whose trial does not hold
+for their new forecast are tried again. The walk is exact up to the first such block, so the result never
+depends on how good the forecasts are; only the number of passes does.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
-from itertools import count
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmart.functions.numbers import whole_quotient
-from opsmart.operators.sequences import earlier_rows, number_rows
-from opsmart.sources.scratch import materialize
+from opsmart.operators.sequences import number_rows
+from opsmart.sources.scratch import materialize, scratch_table
 
 log = logging.getLogger(__name__)
 
 BLOCK_ROWS = 65_536
-_PATIENT_PASSES = 8
-_COARSENING = 16
 _CHUNK_ROWS = 64
 _BROADCAST_ROWS = 1_000_000
 
 Step = Callable[[Column, Column], Column]
 
 
-@dataclass(frozen=True)
-class Fold:
-    """How a key's state moves from call to call.
+class Fold(Protocol):
+    """How a key's state moves from call to call, and from block to block. `reads` names a call's columns."""
 
-    Attributes:
-        step: The state after a call, from the state before it and the call's row as a struct.
-        forecast: Adds the column `forecast` to a table of blocks, given the window of each block's
-            predecessors. It sees the key's `start`, and each block's `opening`, `closing` and
-            `summaries`. If all predecessors are exact, it must give the last one's `closing`.
-        summaries: Aggregates over a block's calls that help the forecast.
-    """
+    reads: Sequence[str]
+
+    def step(self, state: Column, call: Column) -> Column:
+        """The state after one call."""
+
+    def attempt(self, opening: Column, calls: Column) -> Column:
+        """A trial of a block: a small summary of what its calls do to one opening state."""
+
+    def holds(self, opening: Column, trial: Column) -> Column:
+        """Whether a trial tells what its block does to an opening state. It must for its own."""
 
-    step: Step
-    forecast: Callable[[DataFrame, WindowSpec], DataFrame]
-    summaries: Mapping[str, Column] = field(default_factory=dict)
+    def leap(self, opening: Column, trial: Column) -> Column:
+        """The state after a block: exact if its trial holds for `opening`, and otherwise a guess."""
 
 
 def fold_in_order(
@@ -58,25 +55,19 @@ def fold_in_order(
 
     `order` must leave no ties within a key. Calls with a null key or state pass through unchanged.
     """
-    everything, has_state = materialize(calls), F.col(key).isNotNull() & F.col(state).isNotNull()
-    calls = everything.where(has_state)
-    call = F.struct(order, *calls.drop(key, order, state).columns)
+    everything = materialize(calls)
+    calls = everything.select(key, order, state, *fold.reads).dropna(subset=[key, state])
 
     def pack(rows: DataFrame, block: Column) -> DataFrame:
-        return rows.groupBy(key, block.alias("block")).agg(
-            F.first(state).alias("start"),
-            F.sort_array(F.collect_list(call)).alias("calls"),
-            *(summary.alias(name) for name, summary in fold.summaries.items()),
-        )
+        ordered = F.sort_array(F.collect_list(F.struct(order, *fold.reads)))
+        return rows.groupBy(key, block.alias("block")).agg(F.first(state).alias("start"), ordered.alias("calls"))
 
     def whole_keys(rows: DataFrame) -> DataFrame:
         return pack(rows, F.lit(0)).select(key, "calls", F.col("start").alias("opening"))
 
     def split_keys(rows: DataFrame) -> DataFrame:
-        numbered, index = number_rows(rows, [key, order], "_position"), F.col("_position") - 1
-        fine, coarse = (whole_quotient(index, F.lit(size)) for size in (block_rows, block_rows * _COARSENING))
-        opened = _open_blocks(pack(numbered, fine), key, fold, range(_PATIENT_PASSES))
-        return _open_blocks(pack(numbered, coarse), key, fold, count()) if opened is None else opened
+        block = whole_quotient(F.col("_position") - 1, F.lit(block_rows))
+        return _open_blocks(materialize(pack(number_rows(rows, [key, order], "_position"), block)), key, fold)
 
     hot = calls.groupBy(key).count().where(F.col("count") > block_rows).select(key)
     if hot_count := hot.count():
@@ -84,30 +75,28 @@ def fold_in_order(
         blocks = whole_keys(calls.join(hot, key, "left_anti")).union(split_keys(calls.join(hot, key, "left_semi")))
     else:
         blocks = whole_keys(calls)
-    folded = _unpack(blocks, key, fold.step).withColumnRenamed("opening", state)
-    return materialize(everything.where(~has_state).unionByName(folded))
-
-
-def _open_blocks(blocks: DataFrame, key: str, fold: Fold, passes: Iterable[int]) -> DataFrame | None:
-    """Add the true `opening` state to every block of the hot keys; None if the `passes` don't suffice."""
-    blocks = materialize(blocks)
-    state_type = blocks.schema["start"].dataType
-    to_fold, unchanged = blocks.withColumn("opening", F.col("start")), None
-    for _ in passes:
-        folded = to_fold.withColumn("closing", F.aggregate("calls", "opening", fold.step)).drop("calls")
-        if unchanged is not None:
-            folded = folded.unionByName(unchanged)
-        plan = materialize(fold.forecast(folded, earlier_rows([key], ["block"])))
-        stale = ~F.col("forecast").eqNullSafe(F.col("opening"))
-        openings = [key, "block", F.col("forecast").cast(state_type).alias("opening")]
-        stale_count = plan.where(stale).count()
+    folded = everything.join(_unpack(blocks, key, fold.step).select(key, order, "opening"), [key, order], "left")
+    return materialize(folded.withColumn(state, F.coalesce("opening", state)).select(*everything.columns))
+
+
+def _open_blocks(blocks: DataFrame, key: str, fold: Fold) -> DataFrame:
+    """Add the true `opening` state to every block of the hot keys."""
+    opening, trial, count = F.col("opening"), F.col("trial"), blocks.count()
+    to_try, kept = blocks.withColumn("opening", F.col("start")), None
+    while True:
+        tried = to_try.select(key, "block", "start", fold.attempt(opening, F.col("calls")).alias("trial"))
+        with scratch_table(tried if kept is None else tried.unionByName(kept)) as trials:
+            in_order = F.sort_array(F.collect_list(F.struct("block", "start", "trial")))
+            walks = trials.groupBy(key).agg(F.first("start").alias("opening"), in_order.alias("calls"))
+            forecasts = _unpack(walks, key, lambda state, block: fold.leap(state, block.trial))
+            plan = materialize(forecasts.withColumn("stale", ~fold.holds(opening, trial)))
+        openings, stale_count = [key, "block", "opening"], plan.where("stale").count()
+        log.info("%d of %d blocks must be tried again", stale_count, count)
         if not stale_count:
-            exact = _broadcast_if_small(plan.select(*openings), plan.count())
+            exact = _broadcast_if_small(plan.select(*openings), count)
             return blocks.join(exact, [key, "block"]).select(key, "calls", "opening")
-        log.info("Folding %d blocks again from a better forecast", stale_count)
-        revised = _broadcast_if_small(plan.where(stale).select(*openings), stale_count)
-        to_fold, unchanged = blocks.join(revised, [key, "block"]), plan.where(~stale).select(*folded.columns)
-    return None
+        to_try = blocks.join(_broadcast_if_small(plan.where("stale").select(*openings), stale_count), [key, "block"])
+        kept = plan.where("NOT stale").select(*tried.columns)
 
 
 def _unpack(blocks: DataFrame, key: str, step: Step) -> DataFrame:

@@ -1,50 +1,120 @@
-"""Exact replay of moves between places of limited capacity, where each move frees a place for later ones.
+"""Exact verdicts on moves between places of limited capacity, where each move frees a place for later ones.
 
-Moves depend on each other across places, so no key splits the work. But if the departures from a place
-are known, running totals decide all moves to it at once. So every pass takes a guess of all verdicts,
-works out the departures under it, and decides the moves anew, until no verdict changes.
+Places that no item connects are independent, so the moves fall into groups that are settled side by side.
+A group that fits in one block is folded in order.
 
-A verdict depends only on earlier ones. Everything before the first change is therefore exact, and so is
-the whole guess once nothing changes. Wrong guesses die out quickly, also at a hot place: about seven
-passes are usual. A long chain of dependent moves would gain only one link per pass, so when the changes
-stop dwindling, one task replays a bounded stretch of moves from the first change on.
+A larger group is decided as a whole. If the departures from a place are known, running totals decide all
+moves to it at once, so a pass works out the departures under a guess of the verdicts and decides anew. A
+verdict depends only on earlier ones, so everything up to the first change is exact. Those moves are stored
+and leave the work; what they changed is carried over to the rest. Wrong guesses die out quickly, also at
+a hot place.
+
+A chain of dependent moves would gain only one link per pass. So when the changes stop dwindling, the
+earlier half of each group is settled on its own while the later half waits. A move then takes part in a
+number of passes that grows only with the logarithm of the chain's length.
 """
 
 import logging
 import math
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsmart.operators.sequences import number_rows, running
-from opsmart.sources.scratch import scratch_table
+from opsmart.functions.numbers import or_zero
+from opsmart.operators.components import connected_components
+from opsmart.operators.joins import attach
+from opsmart.operators.sequences import running
+from opsmart.sources.scratch import materialize, scratch_table
 
 log = logging.getLogger(__name__)
 
-REPLAY_ROWS = 500_000
+# A fold looks back over its block at every move. At this size that costs about as much as the passes do.
+BLOCK_ROWS = 8_192
+
+_MOVE = ["group", "seq", "item", "start", "target", "room", "accepted"]
+_VERDICT = ["seq", "item", "target", "accepted", "origin"]
 
 
-def move_in_order(moves: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame:
-    """Apply moves one at a time in `seq` order; adds whether each is `accepted` and its item's `origin`.
+def move_in_order(moves: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Apply moves one at a time in `seq` order; tells whether each is `accepted`, and its item's `origin`.
 
     A move takes an `item`, which stood at the place `start` before all moves, to a `target` that had
     `room` free places then. `room` is negative for an overfull target, and null for one without a limit.
     A move is refused if its target is null or full at that moment, even if the item is there already.
     """
-    guess, changed_before = moves.withColumns({"accepted": F.lit(False), "origin": F.col("start")}), math.inf
+    return _settle(_with_groups(moves).withColumn("accepted", F.lit(False)), block_rows)
+
+
+def _with_groups(moves: DataFrame) -> DataFrame:
+    """Give all moves of an item, and of items that meet at a limited target, the same `group`."""
+    limited = moves.where("room IS NOT NULL AND target IS NOT NULL").selectExpr("item", "target AS place")
+    starts = moves.selectExpr("item", "start AS place")
+    stops = limited.union(attach(starts, limited.select("place").distinct(), ["place"], "left_semi"))
+    stops = materialize(stops.distinct())
+    anchors = stops.groupBy("item").agg(F.min("place").alias("node"))
+    components = connected_components(attach(stops, anchors, ["item"]).select("place", "node"))
+    groups = attach(anchors, components, ["node"]).select("item", F.coalesce("component", "node").alias("group"))
+    return attach(moves, groups, ["item"]).withColumn("group", F.coalesce("group", "item", "seq"))
+
+
+def _settle(moves: DataFrame, block_rows: int) -> DataFrame:
+    settled, changed_before, stalled = [], math.inf, False
     while True:
-        with scratch_table(_decide(guess)) as decided:
-            changes = decided.where(F.col("accepted") != F.col("guessed"))
-            changed, first_change = changes.agg(F.count("*"), F.min("seq")).first()
-            log.info("The pass changed %d verdicts", changed)
-            if not changed:
-                return guess
-            stalled = 2 * changed > changed_before
-            improved = _replay_from(decided, first_change, replay_rows) if stalled else decided
-            guess, changed_before = _with_origins(improved.select(*moves.columns, "accepted")), changed
+        sizes = moves.groupBy("group").agg(F.count("*").alias("size"), F.percentile_approx("seq", 0.5).alias("middle"))
+        with scratch_table(attach(moves.select(*_MOVE), sizes, ["group"])) as sized:
+            is_small = F.col("size") <= block_rows
+            small_count, large_count = sized.agg(F.count_if(is_small), F.count_if(~is_small)).first()
+            log.info("Folding %d moves of small groups; %d moves are in large ones", small_count, large_count)
+            if not large_count:
+                return materialize(reduce(DataFrame.unionByName, settled, _fold(sized)))
+            if small_count:
+                settled.append(materialize(_fold(sized.where(is_small))))
+            large = sized.where(~is_small)
+            if stalled:
+                done, rest = _settle(large.where("seq <= middle"), block_rows), large.where("seq > middle")
+                changed_before, stalled = math.inf, False
+            else:
+                done, rest, changed = _improve(large)
+                changed_before, stalled = changed, 4 * changed > 3 * changed_before
+            settled.append(done)
+            moves = materialize(_carry_over(done, rest.select(*_MOVE)))
+
+
+def _fold(moves: DataFrame) -> DataFrame:
+    """Decide each group's moves in order. The state lists the accepted moves, the latest first."""
+
+    def step(state: Column, move: Column) -> Column:
+        def at_target(places: Column) -> Column:
+            return F.size(places) - F.size(F.array_remove(places, move.target))
+
+        latest = F.array_position(state.moved, move["item"]).cast("int") - 1
+        origin = F.coalesce(F.get(state.entered, latest), move.start)
+        fits = move.room.isNull() | (move.room + at_target(state.left) > at_target(state.entered))
+        recorded = state.withField("origins", F.concat(state.origins, F.array(origin)))
+        additions = {"seqs": move.seq, "moved": move["item"], "entered": move.target, "left": origin}
+        grown = (F.concat(F.array(value), state[name]).alias(name) for name, value in additions.items())
+        accepted = F.struct(*grown, recorded.origins.alias("origins"))
+        return F.when(move.target.isNotNull() & fits, accepted).otherwise(recorded)
+
+    lists = ("seqs", "moved", "entered", "left", "origins")
+    empty = F.struct(*(F.array().cast("array<bigint>").alias(name) for name in lists))
+    ordered = F.sort_array(F.collect_list(F.struct("seq", "item", "start", "target", "room")))
+    folded = moves.groupBy("group").agg(ordered.alias("moves")).withColumn("end", F.aggregate("moves", empty, step))
+
+    def verdict(move: Column, origin: Column) -> Column:
+        return F.struct(move.seq, move["item"], move.target, F.array_contains("end.seqs", move.seq), origin)
+
+    return folded.select(F.inline(F.zip_with("moves", "end.origins", verdict))).toDF(*_VERDICT)
+
+
+def _improve(guess: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """One pass: the moves that are exact now, the others with a better guess, and how many verdicts changed."""
+    decided = materialize(_decide(_with_origins(guess)))
+    changes = decided.where(F.col("accepted") != F.col("guessed"))
+    marked = attach(decided, changes.groupBy("group").agg(F.min("seq").alias("first_change")), ["group"])
+    is_open = (F.col("seq") > F.col("first_change")).eqNullSafe(True)
+    return materialize(marked.where(~is_open).select(*_VERDICT)), marked.where(is_open), changes.count()
 
 
 def _with_origins(moves: DataFrame) -> DataFrame:
@@ -58,48 +128,24 @@ def _decide(guess: DataFrame) -> DataFrame:
 
     Up to any moment, a place has offered its room plus one place per departure. The moves to it beyond
     that number are its shortfall, and a move is refused exactly if it makes the shortfall larger than it
-    has ever been. `free` is what the target has free under the guess alone.
+    has ever been.
     """
     arrivals = guess.withColumnRenamed("accepted", "guessed").withColumn("leaves", F.lit(0))
     departures = guess.where("accepted").selectExpr("seq", "origin AS target", "1 AS leaves")
-    counts = {"asked": 1 - F.col("leaves"), "left": F.col("leaves"), "entered": F.col("guessed").cast("int")}
+    counts = {"asked": 1 - F.col("leaves"), "left": F.col("leaves")}
     events = arrivals.unionByName(departures, allowMissingColumns=True)
     totals = running(events, ["target"], ["seq", "leaves"], sums=counts).where("leaves = 0")
-    demand = totals.selectExpr(
-        *arrivals.columns, "asked + 1 - greatest(room + left, 0) AS shortfall", "room + left - entered AS free"
-    )
+    demand = totals.selectExpr(*map("`{}`".format, arrivals.columns), "asked + 1 - greatest(room + left, 0) shortfall")
     records = running(demand, ["target"], ["seq"], maxima={"record": F.col("shortfall")})
     fits = F.expr("target IS NOT NULL AND (room IS NULL OR shortfall <= greatest(record, 0))")
     return records.withColumn("accepted", fits).drop("leaves", "shortfall", "record")
 
 
-def _replay_from(decided: DataFrame, first_change: int, replay_rows: int) -> DataFrame:
-    """Make the verdicts of `replay_rows` moves from `first_change` on exact.
-
-    The guess is right up to there, so the replay needs to follow only how the truth departs from it.
-    """
-
-    # Defined here so that it travels with the task, and executors need not have this package installed.
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, surplus = {}, Counter()
-        for batch in batches:
-            verdicts = []
-            for item, origin, target, free, guessed in zip(*(column.to_pylist() for column in batch.columns[1:])):
-                here, fits = places.get(item, origin), free is None or surplus[target] < free
-                surplus[target] += fits - guessed
-                surplus[here] -= fits
-                surplus[origin] += guessed
-                places[item] = target if fits else here
-                verdicts.append(fits)
-            yield pa.record_batch([batch["seq"], pa.array(verdicts, pa.bool_())], ["seq", "replayed"])
-
-    unsettled = decided.where((F.col("seq") >= first_change) & F.col("target").isNotNull())
-    replayed = (
-        number_rows(unsettled.select("seq", "item", "origin", "target", "free", "guessed"), ["seq"], "position")
-        .where(F.col("position") <= replay_rows)
-        .drop("position")
-        .repartition(1)
-        .sortWithinPartitions("seq")
-        .mapInArrow(replay, "seq bigint, replayed boolean")
-    )
-    return decided.join(replayed, "seq", "left").withColumn("accepted", F.coalesce("replayed", "accepted"))
+def _carry_over(done: DataFrame, rest: DataFrame) -> DataFrame:
+    """The later moves, with the `start` and `room` that the settled ones leave behind."""
+    accepted = done.where("accepted")
+    positions = accepted.groupBy("item").agg(F.max_by("target", "seq").alias("position"))
+    flows = accepted.selectExpr("stack(2, origin, 1, target, -1) AS (target, freed)")
+    freed = flows.groupBy("target").agg(F.sum("freed").alias("freed"))
+    carried = {"start": F.coalesce("position", "start"), "room": F.col("room") + or_zero("freed")}
+    return attach(attach(rest, positions, ["item"]), freed, ["target"]).withColumns(carried).select(*_MOVE)

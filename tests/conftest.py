@@ -4,14 +4,17 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from opsmart import local_session
 from tests.support.dirty import dirty_tables
 from tests.support.lakes import write_lake
 from tests.support.spark import MANY_RANGES, configured
 
-settings.register_profile("spark", deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck)
+# Shrinking a failure would run Spark jobs for many minutes.
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck, phases=[Phase.generate]
+)
 settings.load_profile("spark")
 
 
@@ -41,12 +44,12 @@ def many_ranges(spark):
 
 @pytest.fixture(scope="session")
 def sample_lake():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_lake():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +74,9 @@ def any_lake(request):
 def make_lake(tmp_path_factory, spark):
     """Store the given rows as a lake; omitted columns are null and omitted tables empty."""
     return lambda **tables: write_lake(tmp_path_factory.mktemp("lake"), **tables)
+
+
+def _sample(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

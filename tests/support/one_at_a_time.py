@@ -38,6 +38,16 @@ def move(places, capacities, moves):
         yield accepted
 
 
+def smallest_reachable(nodes, links):
+    """For each node, the smallest one of its connected component."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def move_vehicles_in_order(tables):
     offices = {row["asset_id"]: row["parking_places"] for row in tables["assets"] if row["kind"] == "office"}
     places = {row["asset_id"]: row["site_id"] for row in tables["assets"] if row["kind"] == "vehicle"}

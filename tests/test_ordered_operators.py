@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from opsmart.operators import folds
+from opsmart.operators import folds, occupancy
 from opsmart.operators.admission import hold_slots_in_order, spend_in_order
+from opsmart.operators.components import connected_components
 from opsmart.operators.occupancy import move_in_order
 from opsmart.operators.sequences import number_rows, running
 from tests.support import one_at_a_time
@@ -95,72 +96,141 @@ def test_a_hot_account_settles_in_far_fewer_passes_than_it_has_blocks(spark, mon
     assert len(checkpoints) < 20
 
 
-@settings(max_examples=6)
-@given(
-    st.lists(st.tuples(SKEWED_KEYS, st.sampled_from([0, 1, 2, 4, 9, 20, None])), min_size=20, max_size=40),
-    st.lists(st.tuples(SKEWED_KEYS, st.sampled_from([-1, 5, 15, 31, None])), max_size=8),
-    st.integers(1, 3),
+@pytest.mark.parametrize(
+    ("balance", "dear"),
+    [(500_000, lambda _: 900_000), (100, lambda _: 900_000), (500_000, lambda at: 500_000 - at // 10)],
+    ids=["never dry", "runs dry", "always just too dear"],
 )
-def test_holding_slots_in_blocks_equals_holding_them_call_by_call(spark, lifetimes, held, slots):
-    calls = [(2 * at, key, None if life is None else 2 * (at + life) + 1) for at, (key, life) in enumerate(lifetimes)]
+def test_blocks_of_paid_and_refused_calls_take_the_same_few_passes_however_many(spark, caplog, balance, dear):
+    passes = []
+    for blocks in (80, 240):
+        caplog.clear()
+        with caplog.at_level("INFO", folds.log.name):
+            check_spending(spark, [(1, dear(at) if at % 10 else 1) for at in range(20 * blocks)], {1: balance}, 20)
+        passes.append(len(caplog.records))
+    assert passes[0] == passes[1] <= 3
+
+
+def check_holding(spark, calls, held, slots, block_rows):
     expected = {}
     for key, group in by_key(calls):
         own = [until for owner, until in held if owner == key]
         verdicts = one_at_a_time.hold_slots(own, [(seq, until) for seq, _, until in group], slots)
         expected |= {row[0]: admitted or key is None for row, admitted in zip(group, verdicts)}
     calls, held = frame(spark, "seq bigint, key int, until bigint", calls), frame(spark, "key int, until bigint", held)
-    admitted = hold_slots_in_order(calls, held, "key", slots, block_rows=5)
+    admitted = hold_slots_in_order(calls, held, "key", slots, block_rows)
     assert dict(tuples(admitted.select("seq", "admitted"))) == expected
 
 
-def check_moves(spark, places, capacities, moves, replay_rows):
+def test_one_slot_that_is_reused_beside_two_taken_ones_takes_the_same_few_passes(spark, caplog):
+    passes = []
+    for blocks in (80, 240):
+        caplog.clear()
+        calls = [(2 * at, 1, None if at < 2 else 20 * (at // 10) + 19) for at in range(20 * blocks)]
+        with caplog.at_level("INFO", folds.log.name):
+            check_holding(spark, calls, [], slots=3, block_rows=20)
+        passes.append(len(caplog.records))
+    assert passes[0] == passes[1] <= 3
+
+
+@settings(max_examples=6)
+@given(
+    st.lists(st.tuples(SKEWED_KEYS, st.sampled_from([0, 1, 2, 4, 9, 20, None])), min_size=20, max_size=40),
+    st.lists(st.tuples(SKEWED_KEYS, st.sampled_from([-1, 5, 15, 31, None])), max_size=8),
+    st.integers(1, 3),
+)
+def test_holding_slots_in_blocks_equals_holding_them_call_by_call(spark, lifetimes, held, slots):
+    calls = [(2 * at, key, None if life is None else 2 * (at + life) + 1) for at, (key, life) in enumerate(lifetimes)]
+    check_holding(spark, calls, held, slots, block_rows=5)
+
+
+def test_components_of_chains_stars_and_odd_links(spark, many_ranges):
+    dice = random.Random(0)
+    chain = dice.sample(range(-200, 200), 400)
+    links = [*zip(chain, chain[1:]), *((2**40, leaf) for leaf in range(1000, 1300))]
+    links += [(dice.randrange(2000, 2500), dice.randrange(2000, 2500)) for _ in range(300)]
+    expected = one_at_a_time.smallest_reachable({node for link in links for node in link}, links)
+    table = frame(spark, "x long, y long", [*links, *links[:9], (9000, 9000), (None, 1), (None, None)])
+    assert bag(connected_components(table)) == bag([pair for pair in expected.items() if pair[0] != pair[1]])
+
+
+def check_moves(spark, places, capacities, moves, block_rows):
     counts = Counter(places.values())
     rooms = {place: None if size is None else size - counts[place] for place, size in capacities.items()}
     rows = [(seq, item, places[item], target, rooms[target]) for seq, (item, target) in enumerate(moves)]
     schema = "seq bigint, item bigint, start bigint, target bigint, room bigint"
-    decided = move_in_order(frame(spark, schema, rows), replay_rows)
+    decided = move_in_order(frame(spark, schema, rows), block_rows)
     expected = list(one_at_a_time.move(dict(places), capacities, moves))
     assert sorted(tuples(decided.select("seq", "accepted"))) == list(enumerate(expected))
     return expected
 
 
-@pytest.mark.parametrize(("seed", "replay_rows"), [(1, 1_000), (2, 40), (3, 15), (4, 0)])
-def test_moves_equal_moving_one_at_a_time(spark, seed, replay_rows):
+def check_chains(spark, chains, length, block_rows):
+    """Rows of single places, in each of which every item moves to the place that the one before it has left."""
+    items = [chain * 10**6 + link for link in range(1, length + 1) for chain in range(chains)]
+    moves = [(item, item - 1) for item in items]
+    assert all(check_moves(spark, {item: item for item in items}, {place: 1 for _, place in moves}, moves, block_rows))
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of moves in each pass over large groups."""
+    sizes, improve = [], occupancy._improve
+    monkeypatch.setattr(occupancy, "_improve", lambda guess: sizes.append(guess.count()) or improve(guess))
+    return sizes
+
+
+@pytest.mark.parametrize(("seed", "block_rows"), [(1, 1_000), (2, 40), (3, 15), (4, 1)])
+def test_moves_equal_moving_one_at_a_time(spark, seed, block_rows):
     dice = random.Random(seed)
     capacities = {place: dice.choice([None, 0, 2, 3, 3, 4]) for place in range(10)}
     places = {item: dice.choice([None, 99, *capacities]) for item in range(30)}
-    moves = [(dice.choice([0, *places]), dice.choice([1, *capacities])) for _ in range(100 if replay_rows else 30)]
-    assert set(check_moves(spark, places, capacities, moves, replay_rows)) == {True, False}
+    moves = [(dice.choice([0, *places]), dice.choice([1, *capacities])) for _ in range(100 if block_rows > 1 else 30)]
+    assert set(check_moves(spark, places, capacities, moves, block_rows)) == {True, False}
 
 
 def test_a_long_chain_of_dependent_moves_is_exact(spark):
     length = 3_000
     places, capacities = {item: item for item in range(1, length)}, dict.fromkeys(range(length), 1)
     shift_down = [(item, item - 1) for item in places]
-    verdicts = check_moves(spark, places, capacities, [*shift_down[:2_000], *shift_down[2_001:]], replay_rows=2_000)
+    verdicts = check_moves(spark, places, capacities, [*shift_down[:2_000], *shift_down[2_001:]], block_rows=1_500)
     assert verdicts == [True] * 2_000 + [False] * 998
 
 
+def test_the_passes_of_a_move_grow_with_the_logarithm_of_its_chain(spark, passes):
+    per_move = []
+    for length in (200, 800):
+        passes.clear()
+        check_chains(spark, 1, length, block_rows=100)
+        per_move.append(sum(passes) / length)
+    assert per_move[0] <= 2 and per_move[1] <= 2 * 3
+
+
+def test_separate_chains_are_folded_side_by_side(spark, many_ranges, passes, monkeypatch):
+    folded, fold = [], occupancy._fold
+    monkeypatch.setattr(occupancy, "_fold", lambda moves: folded.append(fold(moves).checkpoint()) or folded[-1])
+    check_chains(spark, 200, 10, block_rows=10)
+    [verdicts] = folded
+    assert not passes and max(bag(verdicts.select(F.spark_partition_id())).values()) < 2_000 / 4
+
+
 def test_many_passes_do_not_bog_the_planner_down(spark):
-    places, capacities = {item: item for item in range(1, 14)}, dict.fromkeys(range(14), 1)
-    assert all(check_moves(spark, places, capacities, [(item, item - 1) for item in places], replay_rows=0))
+    check_chains(spark, 1, 13, block_rows=1)
 
 
-def test_a_hot_place_settles_in_a_few_passes_without_any_replay(spark, many_ranges, caplog):
+def test_a_hot_place_settles_in_a_few_passes_that_leave_out_settled_moves(spark, many_ranges, passes):
     dice = random.Random(0)
     capacities = {place: dice.randrange(3, 10) for place in range(1, 6_000)} | {0: 500}
     places = {item: item % 6_000 for item in range(28_000)}
     moves = [(dice.randrange(28_000), 0 if seq % 3 == 0 else dice.randrange(6_000)) for seq in range(20_000)]
-    with caplog.at_level("INFO", "opsmart.operators.occupancy"):
-        check_moves(spark, places, capacities, moves, replay_rows=0)
-    assert 1 < len(caplog.records) < 10
+    check_moves(spark, places, capacities, moves, block_rows=10)
+    assert 1 < len(passes) < 10 and passes == sorted(set(passes), reverse=True)
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_one_replay_settles_a_tangle_of_few_items_and_places(spark, caplog, seed):
+def test_one_fold_settles_a_tangle_of_few_items_and_places(spark, passes, seed):
     dice = random.Random(seed)
     capacities, places = {0: 1, 1: 2, 2: 1, 3: None, 4: 3}, dict(enumerate([0, 0, 0, 1, 4, 4, None, 99]))
     moves = [(dice.randrange(8), dice.choice([0, 0, 1, 1, 2, 2, 3, 4, 4])) for _ in range(2_000)]
-    with caplog.at_level("INFO", "opsmart.operators.occupancy"):
-        check_moves(spark, places, capacities, moves, replay_rows=2_000)
-    assert len(caplog.records) <= 4
+    check_moves(spark, places, capacities, moves, block_rows=2_000)
+    assert not passes
