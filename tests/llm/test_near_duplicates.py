@@ -1,4 +1,4 @@
-"""Near duplicates and components against a comparison of all pairs."""
+"""Near duplicates against a comparison of all pairs."""
 
 import random
 from itertools import combinations
@@ -7,22 +7,13 @@ import numpy as np
 import pytest
 
 from opsmart.llm import frames
-from opsmart.llm.components import connected_components
 from opsmart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from opsmart.llm.sketches import MinHash
 from tests.llm.support import ODD_TEXTS, documents_of, made_up_words
+from tests.support.one_at_a_time import smallest_reachable
 from tests.support.spark import bag, configured
 
 
-def smallest_reachable(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
-
-
 def all_pairs(texts, percent):
     sets = []
     for text in texts:
@@ -89,13 +80,3 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     remaining = drop_near_duplicates(documents)
     assert remaining.columns == documents.columns and bag(remaining) == bag(rows[2:])
     assert drop_near_duplicates(documents.limit(0)).isEmpty()
-
-
-def test_components_of_chains_stars_and_odd_links(spark, many_ranges):
-    chance = random.Random(0)
-    chain = chance.sample(range(-200, 200), 400)
-    links = [*zip(chain, chain[1:]), *((2**40, leaf) for leaf in range(1000, 1300))]
-    links += [(chance.randrange(2000, 2500), chance.randrange(2000, 2500)) for _ in range(300)]
-    expected = smallest_reachable({node for link in links for node in link}, links)
-    frame = spark.createDataFrame([*links, *links[:9], (9000, 9000), (None, 1), (None, None)], "x long, y long")
-    assert bag(connected_components(frame)) == bag([pair for pair in expected.items() if pair[0] != pair[1]])
