@@ -1,16 +1,15 @@
 """The airline's declared tables, and the jobs that fill them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.operators.constraints import Table, one_of
 from opsmart.operators.violations import broken_keys
 from opsmart.plans.database import build_database, table_outcomes
-from opsmart.plans.loading import load_rows
+from opsmart.plans.loading import Load, load_rows
 from opsmart.sources import schemas
 from opsmart.sources.lake import Source, open_lake
+from opsmart.sources.versions import output_folder
 
 FLIGHTS = Table(
     "flights",
@@ -24,8 +23,10 @@ TICKETS = Table(
     "tickets",
     "ticket",
     schemas.TABLES["tickets"],
+    required=["ticket_id", "price", "seat"],
     checks=[one_of("seat_class", schemas.SEAT_CLASSES)],
     references={"customer_id": "customers", "flight_id": "flights"},
+    widths={"seat_class": 6, "seat": 5},
     repeats=True,
 )
 
@@ -45,6 +46,19 @@ def create_database(spark: SparkSession, source: Source, output: str | None = No
 def load_flights(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append the flights of `insert_flight` calls under the caller's keys; returns each call's outcome."""
     lake = open_lake(spark, source)
-    keyed = replace(FLIGHTS, unique=FLIGHTS.key)
-    outcomes = load_rows(lake, output, "airline_load_flights", "insert_flight", keyed, taken=lake.used_keys("flights"))
+    load = Load("insert_flight", FLIGHTS, taken=lake.used_keys("flights"))
+    [outcomes] = load_rows(lake, output, "airline_load_flights", load)
     return outcomes.select("seq", "outcome", "flight_id", "departure_time", "arrival_time", "status")
+
+
+def load_tickets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Append the imported tickets under the caller's keys, and charge nobody; returns each row's outcome.
+
+    A ticket may be for a flight that is still waiting to be loaded, so those flights are stored first.
+    """
+    lake, folder = open_lake(spark, source), output_folder(spark, output, "airline_load_tickets")
+    load_flights(spark, lake, f"{folder}/load_flights")
+    lake = lake.after(f"{folder}/load_flights")
+    load = Load("insert_ticket", TICKETS, taken=lake.used_keys("tickets"))
+    [outcomes] = load_rows(lake, folder, "airline_load_tickets", load)
+    return outcomes.select("seq", "outcome", *TICKETS.schema.names)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmart.airline.database import load_flights
+from opsmart.airline.database import load_tickets
 from opsmart.plans.scripts import change_and_report
 from opsmart.sources.lake import Source, open_lake
 
-CHANGES = (load_flights,)
+CHANGES = (load_tickets,)
 CONTROL_TOTALS = {"airline_airport_passengers": "passengers"}
 
 
 def run_script(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the new flights, then store every report on the changed tables."""
+    """Load the new flights and tickets, then store every report on the changed tables."""
     return change_and_report(open_lake(spark, source), output, "airline", CHANGES, CONTROL_TOTALS)

@@ -1,5 +1,8 @@
 WITH calls AS (
-    SELECT DISTINCT seq, try_cast(payload AS JSON) AS doc FROM requests WHERE kind = 'insert_flight'
+    -- DuckDB would forgive a comma before the closing brace.
+    SELECT DISTINCT seq, try_cast(regexp_replace(payload, ',\s*}\s*$', '') AS JSON) AS doc
+    FROM requests
+    WHERE kind = 'insert_flight'
 ),
 fields AS (
     SELECT seq, field, regexp_replace(doc ->> field, ' +', ' ', 'g') AS given

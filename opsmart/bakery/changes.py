@@ -145,7 +145,7 @@ def add_distributors(
         new = listed.join(stored, "distributor_name", "left_anti")
         new = generate_keys(new, lake.used_keys("lookups"), "distributor_id", ["line"])
         version.commit(replace={"distributors": insert_rows(stored, new)})
-    return version.read("distributors").withColumnRenamed("distributor_name", "name")
+    return version.read("distributors").selectExpr("distributor_id", "distributor_name AS name", "country_id")
 
 
 def _submissions(lake: Lake) -> DataFrame:

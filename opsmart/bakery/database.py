@@ -1,11 +1,15 @@
 """The bakery's declared tables, and the jobs that fill them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsmart.bakery.ratings import HIGHEST_RATE, LOWEST_RATE
+from opsmart.functions.text import placeholder_email
 from opsmart.operators.constraints import Table, one_of
 from opsmart.plans.database import Link, build_database, database_outcomes
-from opsmart.plans.loading import load_rows
+from opsmart.plans.loading import Load, load_rows
 from opsmart.sources.lake import Source, open_lake
 from opsmart.sources.schemas import GENDERS
 
@@ -51,6 +55,14 @@ FEEDBACKS = Table(
 TABLES = (COUNTRIES, DISTRIBUTORS, INGREDIENTS, PRODUCTS, CUSTOMERS, FEEDBACKS)
 LINKS = (Link("product_ingredients", PRODUCTS, "ingredients", INGREDIENTS, "ingredient_code"),)
 
+# An imported distributor brings more than the lake holds about the older ones.
+NEW_DISTRIBUTORS = replace(
+    DISTRIBUTORS,
+    columns="distributor_id bigint, distributor_name string, country_id bigint, address_text string, summary string",
+    widths={"distributor_name": 25, "address_text": 30, "summary": 200},
+    sent_as={"distributor_name": "name"},
+)
+
 
 def create_database(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build the bakery's seven constrained tables; returns what became of every row."""
@@ -61,7 +73,16 @@ def create_database(spark: SparkSession, source: Source, output: str | None = No
 def load_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append the customers of `insert_customer` calls under new keys; returns each call's outcome."""
     lake = open_lake(spark, source)
-    outcomes = load_rows(
-        lake, output, "bakery_load_customers", "insert_customer", CUSTOMERS, keys_after=lake.used_keys("people")
-    )
+    email = placeholder_email(F.col("customer_id"))
+    load = Load("insert_customer", CUSTOMERS, keys_after=lake.used_keys("people"), derived={"email": email})
+    [outcomes] = load_rows(lake, output, "bakery_load_customers", load)
     return outcomes.selectExpr("seq", "outcome", "customer_id AS person_id", "first_name", "age", "phone")
+
+
+def load_distributors(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Append the imported distributors under new keys, if their names are new; returns each row's outcome."""
+    lake = open_lake(spark, source)
+    names = lake["distributors"].select("distributor_name")
+    load = Load("insert_distributor", NEW_DISTRIBUTORS, keys_after=lake.used_keys("lookups"), taken=names)
+    [outcomes] = load_rows(lake, output, "bakery_load_distributors", load)
+    return outcomes.select("seq", "outcome", *NEW_DISTRIBUTORS.schema.names).withColumnsRenamed(NEW_DISTRIBUTORS.sent_as)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from opsmart.bakery.changes import add_distributors
-from opsmart.bakery.database import load_customers
+from opsmart.bakery.database import load_customers, load_distributors
 from opsmart.plans.scripts import change_and_report
 from opsmart.sources.lake import Source, open_lake
 
-CHANGES = (add_distributors, load_customers)
+CHANGES = (add_distributors, load_distributors, load_customers)
 CONTROL_TOTALS = {"bakery_top_products": "feedbacks_amount"}
 
 

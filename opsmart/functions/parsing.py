@@ -62,11 +62,14 @@ def json_fields(payload: Column) -> Column:
     """The fields of a JSON object as a map of texts; null if the payload is anything else.
 
     Bare numbers are quoted first, because Spark would pass them through a float and lose digits. The
-    payload is read inside a list, because Spark ignores whatever follows a top-level object.
+    payload is read inside a list, because Spark ignores whatever follows a top-level object. That list
+    ends with the payload's own hash, which no payload can supply in order to close the list itself.
     """
-    listed = F.concat(F.lit("["), F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"'), F.lit(",{}]"))
+    seal, quoted = F.sha2(payload, 256), F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
+    listed = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     objects = F.from_json(listed, "array<map<string, string>>", _STRICT_JSON)
-    return F.get(objects, F.when(F.size(objects) == 2, 0))
+    is_sealed = F.try_element_at(F.get(objects, 1), F.lit("seal")) == seal
+    return F.get(objects, F.when(is_sealed, 0))
 
 
 def _moment(iso_text: Column) -> Column:

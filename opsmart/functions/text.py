@@ -27,6 +27,11 @@ def full_name() -> Column:
     return bounded_text(text_of(F.col("first_name"), " ", middle, F.col("last_name")), FULL_NAME_WIDTH)
 
 
+def placeholder_email(person_id: Column) -> Column:
+    """An address for a person who has none, since every person needs a unique one. No mail can reach it."""
+    return text_of("person-", person_id, "@unknown.invalid")
+
+
 def leading_digit(text: Column) -> Column:
     """The digit 0 to 9 that a text starts with, as a number, or null."""
     return F.regexp_extract(text, r"\A[0-9]", 0).try_cast("int")

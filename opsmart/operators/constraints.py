@@ -28,6 +28,7 @@ class Table:
         unique: A column that may hold no value twice; two nulls collide.
         widths: The longest text, in code points, that a newly loaded row may have in a column.
         defaults: Values for columns that a newly loaded row omits.
+        sent_as: The names under which a newly loaded row brings columns, where they differ.
         repeats: Whether the lake may hold identical copies of a row.
     """
 
@@ -40,6 +41,7 @@ class Table:
     unique: str | None = None
     widths: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
+    sent_as: Mapping[str, str] = field(default_factory=dict)
     repeats: bool = False
 
     @property
@@ -96,18 +98,18 @@ def vet(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> Data
 
 
 def refuse_repeats(
-    vetted: DataFrame, column: str, order: str, reason: str, taken: DataFrame | None = None
+    vetted: DataFrame, columns: Sequence[str], order: str, reason: str, taken: DataFrame | None = None
 ) -> DataFrame:
-    """Among sound rows, keep the first by `order` for each value of `column` and refuse the others.
+    """Among sound rows, keep the first by `order` for each value of `columns` and refuse the others.
 
-    A value that the one-column table `taken` holds is refused in every row. A row that is rejected
-    already claims no value.
+    A value that the table `taken` holds, in as many columns, is refused in every row. Two nulls collide.
+    A row that is rejected already claims no value.
     """
-    firsts = vetted.where(F.col("outcome").isNull()).groupBy(column).agg(F.min(order).alias("_first"))
+    firsts = vetted.where(F.col("outcome").isNull()).groupBy(*columns).agg(F.min(order).alias("_first"))
     if taken is not None:
-        firsts = firsts.join(taken.toDF(column), column, "left_anti")
+        firsts = attach(firsts, taken.toDF(*columns), columns, "left_anti", nulls_match=True)
     repeat = F.when(~F.col(order).eqNullSafe(F.col("_first")), reason)
-    marked = attach(vetted, firsts, [column], nulls_match=True)
+    marked = attach(vetted, firsts, columns, nulls_match=True)
     return marked.withColumn("outcome", F.coalesce("outcome", repeat)).drop("_first")
 
 

@@ -102,7 +102,7 @@ def database_outcomes(
 def _vet_table(lake: Lake, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
     rows = conform(lake[table.name], table.schema)
     vetted = vet(rows.distinct() if table.repeats else rows, table, stored)
-    return refuse_repeats(vetted, table.unique, table.key, "unique") if table.unique else vetted
+    return refuse_repeats(vetted, [table.unique], table.key, "unique") if table.unique else vetted
 
 
 def _vet_link(lake: Lake, link: Link, stored: Mapping[str, DataFrame]) -> DataFrame:

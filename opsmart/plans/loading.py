@@ -1,27 +1,50 @@
 """Load rows that arrive as JSON objects of text: convert, validate, generate keys and append."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from opsmart.functions.parsing import json_fields, parse
 from opsmart.operators.changes import conform, generate_keys
 from opsmart.operators.constraints import ACCEPTED, Table, any_of, first_reason, refuse_repeats, vet
+from opsmart.session import concurrently
 from opsmart.sources.lake import Lake
 from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import quarantine_of
 
 
+@dataclass(frozen=True)
+class Load:
+    """The journal's rows of one `kind`, bound for a `table`.
+
+    Attributes:
+        keys_after: Keys are generated in `seq` order after the highest of these. Without them, a payload
+            brings its own key.
+        taken: The values in use of the columns that may hold no value twice, under those columns' names.
+        parents: The keys of the tables that `table` refers to, where they are not the lake's own.
+        derived: Further columns to store with each accepted row.
+    """
+
+    kind: str
+    table: Table
+    keys_after: DataFrame | None = None
+    taken: DataFrame | None = None
+    parents: Mapping[str, DataFrame] = field(default_factory=dict)
+    derived: Mapping[str, Column] = field(default_factory=dict)
+
+
 def convert_payloads(calls: DataFrame, table: Table, fields: Sequence[StructField]) -> DataFrame:
     """Turn each call's `payload` into typed `fields`. `outcome` is 'malformed', 'type' or null."""
 
     def text(name: str) -> Column:
-        given = F.try_element_at("fields", F.lit(name))
+        sent = table.sent_as.get(name, name)
+        given = F.try_element_at("fields", F.lit(sent))
         if name not in table.defaults:
             return given
-        return F.when(F.map_contains_key("fields", name), given).otherwise(str(table.defaults[name]))
+        return F.when(F.map_contains_key("fields", sent), given).otherwise(str(table.defaults[name]))
 
     texts = calls.withColumn("fields", json_fields(F.col("payload"))).select(
         "seq",
@@ -36,37 +59,35 @@ def convert_payloads(calls: DataFrame, table: Table, fields: Sequence[StructFiel
     return texts.withColumns(values).select("seq", "payload", *values, outcome.alias("outcome"))
 
 
-def load_rows(
-    lake: Lake,
-    output: str | None,
-    job: str,
-    kind: str,
-    table: Table,
-    *,
-    keys_after: DataFrame | None = None,
-    taken: DataFrame | None = None,
-) -> DataFrame:
-    """Append the sound rows among the calls of `kind` to `table`, and quarantine the other payloads.
-
-    Keys are generated in `seq` order after the highest of `keys_after`; without it, the payload brings
-    its own key. `taken` holds the values of the table's unique column that are in use. The result has
-    each call's `seq` and `outcome`, and the loaded columns, which are null for a rejected call.
+def load_rows(lake: Lake, output: str | None, job: str, *loads: Load) -> list[DataFrame]:
+    """Append the sound rows of all `loads` together, and quarantine the other payloads.
+
+    The result of each load has every row's `seq` and `outcome`, and the loaded columns, which are null for
+    a rejected row. A column that the lake's table lacks so far is null in its older rows.
     """
     version = lake.next_version(output, job)
     if not version.committed:
-        fields = [field for field in table.schema if keys_after is None or field.name != table.key]
-        converted = materialize(convert_payloads(lake.calls(kind), table, fields))
-        vetted = vet(converted, table, {parent: lake[parent] for parent in table.references.values()})
-        if table.unique:
-            reason = "primary_key" if table.unique == table.key else "unique"
-            vetted = materialize(refuse_repeats(vetted, table.unique, "seq", reason, taken))
-        sound = vetted.where(F.col("outcome").isNull()).drop("payload").fillna({"outcome": ACCEPTED})
-        if keys_after is not None:
-            sound = generate_keys(sound, keys_after, table.key, ["seq"])
-        rejected = vetted.where(F.col("outcome").isNotNull()).select("seq", "payload", "outcome")
-        rejected = version.stage(quarantine_of(table.name), rejected).drop("payload")
-        version.commit(
-            append={table.name: conform(sound, lake[table.name].schema), **lake.receipts(kind)},
-            results={"outcomes": sound.unionByName(rejected, allowMissingColumns=True)},
-        )
-    return version.read("outcomes")
+        append, results = lake.receipts(*(load.kind for load in loads)), {}
+        for load, vetted in zip(loads, concurrently(lake.spark, lambda load: _vetted(lake, load), loads)):
+            name, stored = load.table.name, lake[load.table.name].schema
+            sound = vetted.where(F.col("outcome").isNull()).drop("payload").fillna({"outcome": ACCEPTED})
+            if load.keys_after is not None:
+                sound = generate_keys(sound, load.keys_after, load.table.key, ["seq"])
+            rejected = vetted.where(F.col("outcome").isNotNull()).select("seq", "payload", "outcome")
+            schema = StructType([*stored, *(new for new in load.table.schema if new.name not in stored.names)])
+            append[name] = conform(sound.withColumns(dict(load.derived)), schema)
+            results[quarantine_of(name)] = rejected
+            results[f"{name}_outcomes"] = sound.unionByName(rejected.drop("payload"), allowMissingColumns=True)
+        version.commit(append=append, results=results)
+    return [version.read(f"{load.table.name}_outcomes") for load in loads]
+
+
+def _vetted(lake: Lake, load: Load) -> DataFrame:
+    table = load.table
+    fields = [field for field in table.schema if load.keys_after is None or field.name != table.key]
+    parents = {parent: lake[parent] for parent in table.references.values()} | load.parents
+    vetted = materialize(vet(convert_payloads(lake.calls(load.kind), table, fields), table, parents))
+    if load.taken is None:
+        return vetted
+    reason = "primary_key" if table.key in load.taken.columns else "unique"
+    return materialize(refuse_repeats(vetted, load.taken.columns, "seq", reason, load.taken))

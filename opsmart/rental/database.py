@@ -1,10 +1,12 @@
 """The car rental's declared tables, and the jobs that fill them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opsmart.operators.constraints import Table, one_of
 from opsmart.plans.database import build_database, database_outcomes
-from opsmart.plans.loading import load_rows
+from opsmart.plans.loading import Load, load_rows
 from opsmart.sources import schemas
 from opsmart.sources.lake import Source, open_lake
 
@@ -58,6 +60,15 @@ RENTALS = Table(
 
 TABLES = (TOWNS, CAR_MODELS, CLIENTS, OFFICES, VEHICLES, RENTALS)
 
+# An imported model also brings the start of its production, a moment despite its name.
+NEW_CAR_MODELS = replace(
+    CAR_MODELS,
+    columns="""model_id bigint, manufacturer string, model_name string, production_year timestamp_ntz, seats int,
+    car_class string, consumption decimal(14,2)""",
+    widths={"manufacturer": 50, "model_name": 50, "car_class": 10},
+    sent_as={"model_name": "name"},
+)
+
 
 def create_database(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build the car rental's six constrained tables; returns what became of every row."""
@@ -68,7 +79,14 @@ def create_database(spark: SparkSession, source: Source, output: str | None = No
 def load_rentals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append the rentals of `insert_rental` calls under new keys; returns each call's outcome."""
     lake = open_lake(spark, source)
-    outcomes = load_rows(
-        lake, output, "rental_load_rentals", "insert_rental", RENTALS, keys_after=lake.used_keys("rentals")
-    )
+    load = Load("insert_rental", RENTALS, keys_after=lake.used_keys("rentals"))
+    [outcomes] = load_rows(lake, output, "rental_load_rentals", load)
     return outcomes.select("seq", "outcome", "rental_id", "collection_date", "return_date", "bill")
+
+
+def load_models(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Append the imported car models under new keys, equal ones too; returns each row's outcome."""
+    lake = open_lake(spark, source)
+    load = Load("insert_car_model", NEW_CAR_MODELS, keys_after=lake.used_keys("lookups"))
+    [outcomes] = load_rows(lake, output, "rental_load_models", load)
+    return outcomes.select("seq", "outcome", *NEW_CAR_MODELS.schema.names).withColumnsRenamed(NEW_CAR_MODELS.sent_as)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsmart.plans.scripts import change_and_report
 from opsmart.rental.changes import mark_luxury
-from opsmart.rental.database import load_rentals
+from opsmart.rental.database import load_models, load_rentals
 from opsmart.sources.lake import Source, open_lake
 
-CHANGES = (load_rentals, mark_luxury)
+CHANGES = (load_models, load_rentals, mark_luxury)
 CONTROL_TOTALS = {"rental_cohort_revenue": "revenue", "rental_model_popularity": "times_ordered"}
 
 
 def run_script(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the new rentals and mark the luxury models, then store every report on the changed tables."""
+    """Load the new models and rentals and mark the luxury models, then store every report on the changed tables."""
     return change_and_report(open_lake(spark, source), output, "rental", CHANGES, CONTROL_TOTALS)

@@ -3,14 +3,21 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opsmart.functions.text import placeholder_email
 from opsmart.operators.constraints import Table, one_of
 from opsmart.plans.database import Link, build_database, database_outcomes
-from opsmart.plans.loading import load_rows
+from opsmart.plans.loading import Load, load_rows
 from opsmart.sources.lake import Lake, Source, open_lake
 from opsmart.sources.schemas import JOB_STATUSES
 
-CLIENTS = Table("customers", "customer", "customer_id bigint, first_name string, last_name string, phone string")
+CLIENTS = Table(
+    "customers",
+    "customer",
+    "customer_id bigint, first_name string, last_name string, phone string",
+    widths={"first_name": 50, "last_name": 50, "phone": 12},
+)
 MECHANICS = Table("mechanics", "mechanic", "mechanic_id bigint, first_name string, last_name string")
 APPLIANCES = Table("appliances", "appliance", "model_id bigint, model_name string", unique="model_name")
 VENDORS = Table("vendors", "vendor", "vendor_id bigint, vendor_name string", unique="vendor_name")
@@ -52,7 +59,6 @@ NEW_SPARES = replace(
     columns="""spare_id bigint, serial_number string, description string, price decimal(8,2), vendor_id bigint,
     stock_qty int""",
     required=["serial_number"],
-    unique="serial_number",
     widths={"serial_number": 50, "description": 255},
 )
 
@@ -66,18 +72,52 @@ def create_database(spark: SparkSession, source: Source, output: str | None = No
 def load_spares(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append the spares of `insert_spare` calls under new keys; returns each call's outcome."""
     lake = open_lake(spark, source)
-    outcomes = load_rows(
-        lake,
-        output,
-        "repair_load_spares",
-        "insert_spare",
-        NEW_SPARES,
-        keys_after=lake.used_keys("assets"),
-        taken=taken_codes(lake),
-    )
+    load = Load("insert_spare", NEW_SPARES, keys_after=lake.used_keys("assets"), taken=taken_codes(lake))
+    [outcomes] = load_rows(lake, output, "repair_load_spares", load)
     return outcomes.selectExpr("seq", "outcome", "spare_id AS asset_id", "serial_number", "price", "stock_qty")
 
 
+def load_clients(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Append the imported clients as customers under new keys, namesakes too; returns each row's outcome."""
+    lake = open_lake(spark, source)
+    email = placeholder_email(F.col("customer_id"))
+    load = Load("insert_client", CLIENTS, keys_after=lake.used_keys("people"), derived={"email": email})
+    [outcomes] = load_rows(lake, output, "repair_load_clients", load)
+    return outcomes.selectExpr("seq", "outcome", "customer_id AS person_id", "first_name", "last_name", "phone")
+
+
+def load_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Append the imported needs of jobs and lines of orders; returns each row's outcome.
+
+    A job or order lists a spare only once, and an omitted quantity is 1. Stock does not change.
+    """
+    lake = open_lake(spark, source)
+    loads = [
+        _line_load(lake, "insert_need", "spares_needed", JOBS),
+        _line_load(lake, "insert_order_line", "order_lines", ORDERS),
+    ]
+    needs, lines = (
+        outcomes.withColumns({"kind": F.lit(load.kind), "parent_id": F.col(load.table.key)})
+        for load, outcomes in zip(loads, load_rows(lake, output, "repair_load_lines", *loads))
+    )
+    columns = ["seq", "kind", "outcome", "parent_id", "serial_number", "quantity"]
+    return needs.select(*columns).union(lines.select(*columns))
+
+
 def taken_codes(lake: Lake) -> DataFrame:
     """What a new `serial_number` must differ from: the code of every asset, spare or not."""
     return lake["assets"].selectExpr("code AS serial_number")
+
+
+def _line_load(lake: Lake, kind: str, name: str, parent: Table) -> Load:
+    key = [parent.key, "serial_number"]
+    table = Table(
+        name,
+        "line",
+        f"{parent.key} bigint, serial_number string, quantity int",
+        required=key,
+        checks=["quantity > 0"],
+        references={parent.key: parent.name, "serial_number": "spares"},
+        defaults={"quantity": 1},
+    )
+    return Load(kind, table, taken=lake[name].select(*key), parents={"spares": lake["spares"].select("serial_number")})

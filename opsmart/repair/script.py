@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from opsmart.plans.scripts import change_and_report
-from opsmart.repair.database import load_spares
+from opsmart.repair.database import load_clients, load_lines, load_spares
 from opsmart.sources.lake import Source, open_lake
 
-CHANGES = (load_spares,)
+CHANGES = (load_clients, load_spares, load_lines)
 CONTROL_TOTALS = {"repair_recent_spend": "parts_total", "repair_finished_costs": "total"}
 
 
 def run_script(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the new spares, then store every report on the changed tables."""
+    """Load the new clients, spares, needs and order lines, then store every report on the changed tables."""
     return change_and_report(open_lake(spark, source), output, "repair", CHANGES, CONTROL_TOTALS)

@@ -1,4 +1,9 @@
-"""Small file operations on any storage that Spark can reach (local, HDFS, object stores)."""
+"""Small file operations on any storage that Spark can reach.
+
+A new file appears whole or not at all on every kind of storage. Only one whose rename is atomic and refuses
+a taken name, such as HDFS, also decides a race between two writers. Elsewhere, and on S3 in particular, run
+one writer per folder at a time.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -14,6 +19,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._storage = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     @property
     def uri(self) -> str:
@@ -34,9 +40,13 @@ class Folder:
         entries = self._storage.listStatus(self._hadoop_path(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def file_count(self) -> int:
-        """The number of files anywhere under the folder."""
-        return self._storage.getContentSummary(self._hadoop_path(self.path)).getFileCount()
+    def size(self) -> int:
+        """The bytes of all files anywhere under the folder."""
+        return self._storage.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def create(self) -> None:
+        """Make the folder if it doesn't exist."""
+        self._storage.mkdirs(self._hadoop_path(self.path))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -67,11 +77,22 @@ class Folder:
         if self.holds(new_name) or not self._storage.rename(self._hadoop_path(self / name), target):
             raise OSError(f"Cannot rename {self / name} to {self / new_name}.")
 
+    def new_name(self, prefix: str) -> str:
+        """A random name for a subfolder that the caller is about to make, and may `discard` later."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder whose name this very object gave out. Any other name is an error."""
+        self._own.remove(name)
+        self._storage.delete(self._hadoop_path(self / name), True)
+
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """The path of a new subfolder with a random name. It alone is removed afterwards."""
-        path = self / f"scratch-{uuid.uuid4().hex}"
+        name = self.new_name("scratch")
         try:
-            yield path
+            yield self / name
         finally:
-            self._storage.delete(self._hadoop_path(path), True)
+            self.discard(name)

@@ -1,6 +1,6 @@
 """The tables of the six businesses, as stored or as earlier jobs have changed them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from copy import copy
 from os import PathLike
 
@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.sources.files import Folder
-from opsmart.sources.schemas import CALLS, ENTITIES, LISTS, TABLES
+from opsmart.sources.schemas import CALLS, ENTITIES, IMPORTS, LISTS, TABLES
 from opsmart.sources.versions import Role, Version
 
 APPLIED_CALLS = "applied_calls"
 
+# For each journal, the table of the `seq`s that have been applied.
+_RECEIPTS = {"requests": APPLIED_CALLS, "imports": "applied_imports"}
+
 
 def calls_of(requests: DataFrame, kind: str) -> DataFrame:
     """The calls of one kind in a batch or stream of requests, with `seq` and their named arguments."""
@@ -25,6 +28,7 @@ class Lake:
     `lake["trips"]` is a stored table and `lake["rooms"]` an entity: the rows of one kind in a shared
     table. `lake["orders"]` and `lake["order_lines"]` are the repair orders as two flat tables; changes
     apply to those two, because an order that keeps growing need not fit in one row of `repair_orders`.
+    That table follows them, at the price of gathering each order's lines, so the jobs don't read it then.
     Each table's files are listed once, so that every part of a job sees the same rows.
     """
 
@@ -44,15 +48,24 @@ class Lake:
             self._stored.setdefault(table, rows)
         return self._stored[table]
 
+    def files_of(self, table: str) -> str | None:
+        """The path of a stored table; None if it has no files, or if jobs have changed it or applied its calls."""
+        is_changed = self[table] is not self.stored(table) or _RECEIPTS.get(table) in self._changed
+        return None if is_changed or isinstance(self._source, Mapping) else f"{self._source}/{table}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "repair_orders" and self._has_flat_orders():
+            return self["orders"].join(_as_lists(self["order_lines"], "order_lines"), "order_id", "left")
         if name in TABLES:
             return self._with_changed_kinds(name)
         if name in self._changed:
             return self._changed[name]
         if name == "orders":
-            return self["repair_orders"].drop("order_lines")
+            return self._whole("repair_orders").drop("order_lines")
         if name == "order_lines":
-            return self["repair_orders"].select("order_id", F.inline("order_lines"))
+            return self._whole("repair_orders").select("order_id", F.inline("order_lines"))
+        if name == "spares_needed":
+            return self["repair_jobs"].select("job_id", F.inline("spares_needed"))
         table, kind, columns = ENTITIES[name]
         return self._whole(table).where(F.col("kind") == kind).selectExpr(*columns.split(","))
 
@@ -69,7 +82,7 @@ class Lake:
 
         With `keep_empty`, an order without lines has one row too.
         """
-        if self._changed.keys() & {"orders", "order_lines"}:
+        if self._has_flat_orders():
             return self["orders"].join(self["order_lines"], "order_id", "left" if keep_empty else "inner")
         unpack = F.inline_outer if keep_empty else F.inline
         return self["repair_orders"].select("*", unpack("order_lines")).drop("order_lines")
@@ -80,10 +93,11 @@ class Lake:
         return keys.union(self.stored(table).select(*keys.columns)) if self._changed and table in TABLES else keys
 
     def pending(self, *kinds: str) -> DataFrame:
-        """The requests of some kinds that no earlier job has applied, repeats included."""
-        requests = self["requests"].where(F.col("kind").isin(*kinds))
-        applied = self._changed.get(APPLIED_CALLS)
-        return requests if applied is None else requests.join(applied, "seq", "left_anti")
+        """The calls of some kinds of one journal that no earlier job has applied, repeats included."""
+        journal = _journal_of(kinds)
+        calls = self[journal].where(F.col("kind").isin(*kinds))
+        applied = self._changed.get(_RECEIPTS[journal])
+        return calls if applied is None else calls.join(applied, "seq", "left_anti")
 
     def calls(self, kind: str) -> DataFrame:
         """The pending calls of one kind, each once, with their named arguments."""
@@ -91,7 +105,7 @@ class Lake:
 
     def receipts(self, *kinds: str) -> dict[str, DataFrame]:
         """What a job appends to mark the pending calls of `kinds` as applied for the jobs after it."""
-        return {APPLIED_CALLS: self.pending(*kinds).select("seq")}
+        return {_RECEIPTS[_journal_of(kinds)]: self.pending(*kinds).select("seq")}
 
     def create_views(self) -> None:
         """Make every table and entity a temporary view of the session, for questions in Spark SQL."""
@@ -127,19 +141,25 @@ class Lake:
         self._versions[version.id] = version.folder.uri
 
     def _overlay(self, name: str, role: Role, rows: DataFrame) -> dict[str, DataFrame]:
-        if role is Role.REPLACE or (name == APPLIED_CALLS and name not in self._changed):
+        if role is Role.REPLACE or (name in _RECEIPTS.values() and name not in self._changed):
             return {name: rows}
+        key = rows.columns[0]
+        if name in LISTS:
+            owner, column = LISTS[name]
+            if role is Role.APPEND:
+                longer = F.coalesce(F.concat(column, "added"), column, "added")
+                owners = self[owner].join(_as_lists(rows, "added"), key, "left")
+                return {owner: owners.withColumn(column, longer).drop("added")}
+            # A link's columns are its two keys and the entry. The new list is no longer than the stored one.
+            return {owner: self[owner].drop(column).join(_as_lists(rows.drop(rows.columns[1]), column), key, "left")}
         if role is Role.APPEND:
-            return {name: self[name].unionByName(rows)}
+            return {name: self[name].unionByName(rows, allowMissingColumns=True)}
         if name == "order_lines":
             return {name: rows.select(*self[name].columns)}
-        key = rows.columns[0]
-        if name not in LISTS:
-            return {name: self[name].join(rows, key, "left_semi")}
-        # A link's columns are its two keys and the entry. The new list is no longer than the stored one.
-        (owner, column), fields = LISTS[name], rows.columns[2:]
-        lists = rows.groupBy(key).agg(F.collect_list(F.struct(*fields) if fields[1:] else fields[0]).alias(column))
-        return {owner: self[owner].drop(column).join(lists, key, "left")}
+        return {name: self[name].join(rows, key, "left_semi")}
+
+    def _has_flat_orders(self) -> bool:
+        return bool(self._changed.keys() & {"orders", "order_lines"})
 
     def _whole(self, table: str) -> DataFrame:
         return self._changed[table] if table in self._changed else self.stored(table)
@@ -148,11 +168,23 @@ class Lake:
         rows = self._whole(table)
         for name, entity in ENTITIES.items():
             if entity.table == table and name in self._changed:
-                changed = self._changed[name].toDF(*entity.stored_names).withColumn("kind", F.lit(entity.kind))
+                changed = self._changed[name].select(*entity.names).toDF(*entity.stored_names)
+                changed = changed.withColumn("kind", F.lit(entity.kind))
                 rows = rows.where(F.col("kind") != entity.kind).unionByName(changed, allowMissingColumns=True)
         return rows
 
 
+def _journal_of(kinds: Sequence[str]) -> str:
+    [journal] = {"imports" if kind in IMPORTS else "requests" for kind in kinds}
+    return journal
+
+
+def _as_lists(entries: DataFrame, name: str) -> DataFrame:
+    """For each value of the first column, the list of what the other columns hold."""
+    key, *fields = entries.columns
+    return entries.groupBy(key).agg(F.collect_list(F.struct(*fields) if fields[1:] else fields[0]).alias(name))
+
+
 Source = str | PathLike | Mapping[str, DataFrame] | Lake
 
 

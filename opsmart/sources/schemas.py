@@ -1,4 +1,4 @@
-"""What the lake holds: its stored tables, the entities in them and the calls in its journal."""
+"""What the lake holds: its stored tables, the entities in them and the calls in its journals."""
 
 from typing import NamedTuple
 
@@ -50,6 +50,7 @@ TABLES = {
         flight_id bigint, trip_id bigint, status_id bigint, name string, quantity int,
         amount decimal(19,2), on_date date, note string, seat_class string, seat string,
         old_row {_ROW_IMAGE}, new_row {_ROW_IMAGE}, payload string""",
+    "imports": "seq bigint, sent_at timestamp_ntz, kind string, payload string",
 }
 
 # The tables of business data that may hold identical copies of a row.
@@ -63,6 +64,11 @@ class Entity(NamedTuple):
     kind: str
     columns: str
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the entity's columns."""
+        return [column.split()[-1] for column in self.columns.split(",")]
+
     @property
     def stored_names(self) -> list[str]:
         """The names that the entity's columns have in the shared table."""
@@ -130,7 +136,10 @@ LISTS = {
     "guests": ("trips", "guests"),
 }
 
-# The arguments of each kind of call in `requests`.
+# The kinds of new rows in `imports`. All other kinds of calls are in `requests`.
+IMPORTS = ("insert_ticket", "insert_client", "insert_car_model", "insert_distributor", "insert_need", "insert_order_line")
+
+# The arguments of each kind of call.
 CALLS = {
     "get_rating": "name AS product_name",
     "get_cost": "job_id",
@@ -151,6 +160,7 @@ CALLS = {
     "insert_spare": "payload",
     "insert_rental": "payload",
     "insert_flight": "payload",
+    **dict.fromkeys(IMPORTS, "payload"),
 }
 
 # The values that the businesses allow in their enumerated columns.

@@ -6,21 +6,29 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from opsmart.sources.files import Folder
 
+_reachable: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
     A local session without one gets a temporary folder that lasts as long as the process. A cluster
-    without one is refused, because a folder on one machine is invisible to the others.
+    without one is refused, because a folder on one machine is invisible to the others. So is a cluster
+    whose folder is a local path that an executor cannot read.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _local_folder(context.master)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    if not context.master.startswith("local") and folder not in _reachable:
+        _require_shared(spark, folder)
+        _reachable.add(folder)
     return folder
 
 
@@ -31,18 +39,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """`rows` as a table in a new folder of their own, which is removed afterwards.
 
     A loop that joins its state to itself needs this between passes. A checkpoint inherits its plan's size
     estimate, which every join multiplies, until Spark spends minutes on numbers of a million digits.
+    The table belongs to the session `reader`, by default that of `rows`.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     with Folder(spark, shared_folder(spark)).temporary() as path:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
 
 
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """A local path may be a network mount, so an executor is asked to read a file from it."""
+    if not Folder(spark, folder).uri.startswith("file:"):
+        return
+    with Folder(spark, folder).temporary() as path:
+        Folder(spark, path).write_text("probe.txt", "shared")
+        try:
+            spark.read.option("ignoreMissingFiles", False).text(path).collect()
+        except (Py4JJavaError, PySparkException) as error:
+            raise RuntimeError(f"The executors cannot read {folder}, which spark.checkpoint.dir names.") from error
+
+
 def _local_folder(master: str) -> str:
     if master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")

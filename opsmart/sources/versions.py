@@ -92,17 +92,22 @@ class Version:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def stage(
-        self, name: str, rows: DataFrame, role: Role = Role.RESULT, partition_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, role: Role = Role.RESULT, partition_by: Sequence[str] = (), file_rows: int = 0
     ) -> DataFrame:
         """Write a table now, to be committed later, and return it as stored.
 
         Spark knows a stored table's true size. So staging a set of changes before joining it to a huge
-        table lets Spark broadcast a small set and leave the table unshuffled.
+        table lets Spark broadcast a small set and leave the table unshuffled. `file_rows` limits each file.
         """
-        folder = f"{name}-{self.id}"
-        rows.write.partitionBy(*partition_by).parquet(self.folder / folder)
+        folder = self.folder.new_name(name)
+        writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
+        writer.partitionBy(*partition_by).parquet(self.folder / folder)
         return self._register(name, folder, rows.schema, role)
 
+    def discard(self, name: str) -> None:
+        """Remove the files of a table that this very object staged, once nothing will read it again."""
+        self.folder.discard(self._tables[name]["folder"])
+
     def stage_screened(self, name: str, vetted: DataFrame) -> DataFrame:
         """Stage the rows with a null `outcome` as `name`, and the others as its quarantine, in one pass."""
         folder = f"{name}-screened-{self.id}"

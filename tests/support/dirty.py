@@ -121,7 +121,11 @@ def dirty_tables(seed):
         for _ in range(90)
         for kind, arguments in _calls(dice).items()
     ]
-    return tables | {"requests": dice.with_repeats(requests)}
+    tables["requests"] = dice.with_repeats(requests)
+    # The journals number their rows independently, so the same numbers occur in both.
+    seqs = iter(request["seq"] for request in requests)
+    imports = [call(kind, next(seqs), **payload) for _ in range(90) for kind, payload in _imports(dice).items()]
+    return tables | {"imports": dice.with_repeats(imports)}
 
 
 def _email(key):
@@ -373,6 +377,40 @@ def _calls(dice):
     }
 
 
+def _imports(dice):
+    """One imported row of every kind."""
+    line = {
+        "serial_number": [f"C{key}" for key in (*dice.keys["spare"][:5], 5)],
+        "quantity": ["1", "2", "03", "2147483647", "0", "2147483648"],
+    }
+    return {
+        "insert_ticket": _payload(
+            dice,
+            ticket_id=[str(key) for key in (*range(-2, 12), "007", *dice.keys["tickets"][:2])],
+            price=["1", "12.345", "-0.005", "19.90", "999999.994", "999999.995"],
+            seat_class=["First", "Second"] * 5 + ["first", "Economy"],
+            seat=["1-A", ""] * 5 + ["1234-C"],
+            customer_id="customer",
+            flight_id=[str(key) for key in (*range(-2, 12), *dice.keys["flights"][:20])],
+        ),
+        "insert_client": _payload(dice, first_name=NAMES, last_name=NAMES, phone=["012-345-6789"] * 5 + ["0" * 13]),
+        "insert_car_model": _payload(
+            dice,
+            manufacturer=NAMES,
+            name=NAMES,
+            production_year=GOOD_TIMES * 4 + BAD_TIMES,
+            seats=["0", "2", "04", "9", "-1"],
+            car_class=["Van"] * 8 + ["Convertible"],
+            consumption=["5", "14.995", "20.005", "-1"],
+        ),
+        "insert_distributor": _payload(
+            dice, name=NAMES, country_id="country", address_text=["1 Mill St"] * 8 + ["a" * 31], summary=["", "Flour"]
+        ),
+        "insert_need": _payload(dice, job_id="repair_jobs", **line),
+        "insert_order_line": _payload(dice, order_id="repair_orders", **line),
+    }
+
+
 def _payload(dice, **pools):
     """A JSON object with one text per pool, where a pool that is a kind gives a reference to that kind."""
     fields = {"remark": "ignored"}

@@ -121,5 +121,5 @@ def test_the_first_broken_rule_is_the_outcome_and_rejected_rows_claim_no_name(ta
         (8, "taken", 1, 1): "unique",
     }
     vetted = vet(table(declared.columns, *rows), declared, {"owners": table("owner_id int", 1)})
-    vetted = refuse_repeats(vetted, "name", "key", "unique", taken=table("name string", "taken"))
+    vetted = refuse_repeats(vetted, ["name"], "key", "unique", taken=table("name string", "taken"))
     assert {row[:-1]: row[-1] for row in tuples(vetted)} == rows

@@ -11,7 +11,7 @@ from opsmart import Version
 from opsmart.jobs import all_jobs
 from opsmart.plans.publishing import BUSINESSES, ROWS, publish_reports, reports_of
 from opsmart.statements import statement_of
-from tests.support.lakes import asset, lookup, person, read_lake, run_sql
+from tests.support.lakes import asset, lookup, person, read_lake, run_sql, spares
 from tests.support.spark import bag, tuples
 
 
@@ -59,9 +59,9 @@ def stated_rows(lake, job):
     return run_sql(lake, statement_of(all_jobs()[job])).to_pylist()
 
 
-def loaded_rows(lake, job, *id_fields):
+def loaded_rows(lake, job, *id_fields, journal="requests"):
     """The rows that a load accepts by its statement, each with its payload and the ids in that."""
-    payloads = {row["seq"]: row["payload"] for row in read_lake(lake)["requests"]}
+    payloads = {row["seq"]: row["payload"] for row in read_lake(lake)[journal]}
     for row in stated_rows(lake, job):
         if row.pop("outcome") == "accepted":
             payload = json.loads(payloads[row.pop("seq")])
@@ -93,6 +93,11 @@ def bakery_by_hand(lake, tables):
         person("customer", row.pop("person_id"), **row, last_name=given.get("last_name"), gender=given.get("gender"))
         for row, given in loaded_rows(lake, "bakery.load_customers", "country_id")
     ]
+    # No ingredient names an imported distributor, so any unused key will do.
+    distributors += [
+        lookup("distributor", 2**50 + number, row["name"], parent_id=row["country_id"])
+        for number, (row, _) in enumerate(loaded_rows(lake, "bakery.load_distributors", journal="imports"))
+    ]
     return {"lookups": others + distributors, "people": tables["people"] + customers}
 
 
@@ -102,22 +107,42 @@ def repair_by_hand(lake, tables):
         asset("spare", 0, description=given.get("description")) | {names.get(key, key): row[key] for key in row}
         for row, given in loaded_rows(lake, "repair.load_spares", "vendor_id")
     ]
-    return {"assets": tables["assets"] + new}
+    clients = loaded_rows(lake, "repair.load_clients", journal="imports")
+    lines = [row for row, _ in loaded_rows(lake, "repair.load_lines", journal="imports")]
+
+    def extended(parent, kind, key, column):
+        added = [(line["serial_number"], line["quantity"]) for line in lines if (line["kind"], line["parent_id"]) == (kind, parent[key])]
+        return parent | {column: (parent[column] or []) + spares(*added)}
+
+    return {
+        "assets": tables["assets"] + new,
+        "people": tables["people"] + [person("customer", row.pop("person_id"), **row) for row, _ in clients],
+        "repair_jobs": [extended(job, "insert_need", "job_id", "spares_needed") for job in tables["repair_jobs"]],
+        "repair_orders": [
+            extended(order, "insert_order_line", "order_id", "order_lines") for order in tables["repair_orders"]
+        ],
+    }
 
 
 def rental_by_hand(lake, tables):
     ids = ("client_id", "town_id", "vehicle_id", "collection_office_id", "return_office_id", "total_mileage")
+    models = loaded_rows(lake, "rental.load_models", journal="imports")
+    columns = ("name", "manufacturer", "seats", "car_class", "consumption")
+    new = [lookup("car_model", row["model_id"], **{name: row[name] for name in columns}) for row, _ in models]
     return {
         "rentals": tables["rentals"] + [row for row, _ in loaded_rows(lake, "rental.load_rentals", *ids)],
         "lookups": [
-            row | {"car_class": "Luxury"} if (row["consumption"] or 0) > 20 else row for row in tables["lookups"]
+            row | {"car_class": "Luxury"} if (row["consumption"] or 0) > 20 else row for row in tables["lookups"] + new
         ],
     }
 
 
 def airline_by_hand(lake, tables):
     ids = ("origin_airport_id", "destination_airport_id", "airline_id")
-    return {"flights": tables["flights"] + [row for row, _ in loaded_rows(lake, "airline.load_flights", *ids)]}
+    return {
+        "flights": tables["flights"] + [row for row, _ in loaded_rows(lake, "airline.load_flights", *ids)],
+        "tickets": tables["tickets"] + [row for row, _ in loaded_rows(lake, "airline.load_tickets", journal="imports")],
+    }
 
 
 @pytest.mark.parametrize(

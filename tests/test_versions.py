@@ -148,6 +148,21 @@ def test_a_scratch_table_removes_itself_and_nothing_else(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_only_the_run_that_wrote_a_table_can_discard_it(spark, tmp_path):
+    writer = Version(spark, tmp_path, "job")
+    writer.commit(results={"rows": spark.range(1)})
+    with pytest.raises(KeyError):
+        Version(spark, tmp_path).discard("rows")
+    assert files_in(tmp_path)
+    writer.discard("rows")
+    assert not files_in(tmp_path)
+
+
+def test_a_cluster_accepts_a_local_path_that_its_executors_can_read(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
 def test_adding_distributors_to_their_own_result_adds_nothing(spark, make_lake, tmp_path):
     lake = Lake(spark, make_lake(lookups=[lookup("distributor", 1, "Teskil Foods", parent_id=4), lookup("town", 7)]))
     expected = bag([(1, "Teskil Foods", 4), (8, "Orvane Mills", None), (9, "Brunmora Trading", None)])
