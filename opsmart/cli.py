@@ -16,7 +16,8 @@ from opsmart.plans.publishing import BUSINESSES, publish_reports
 from opsmart.session import cluster_session, local_session
 from opsmart.sources.lake import Lake
 from opsmart.streaming.completions import follow_report_changes
-from opsmart.streaming.purchases import follow_purchases
+from opsmart.streaming.feeds import Inbox
+from opsmart.streaming.purchases import follow_purchases, hand_over_sales
 from opsmart.streaming.ratings import follow_feedback
 from opsmart.streaming.stock import follow_deliveries
 
@@ -71,7 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     follow.add_argument("--output", required=True)
     follow.add_argument("--interval", help="such as '1 minute'; without it, stop once the inbox is applied")
+    follow.add_argument("--state-partitions", type=int, help="of a new stream; default: the shuffle partitions")
     follow.set_defaults(command=_follow)
+
+    hand_over = commands.add_parser("hand-over", parents=[reading], help="make streamed sales usable with --after")
+    hand_over.add_argument("--stream", required=True, help="the --output of 'follow purchases'")
+    hand_over.add_argument("--output", required=True)
+    hand_over.set_defaults(command=_hand_over)
     return parser
 
 
@@ -114,7 +121,13 @@ def _follow(arguments: argparse.Namespace) -> None:
     lake, follow = _lake(arguments), STREAMS[arguments.stream]
     # Given a plain folder, a stream lists the master data anew for every batch.
     source = lake if arguments.after else arguments.lake
-    follow(lake.spark, source, arguments.inbox, arguments.output, arguments.interval).awaitTermination()
+    inbox = Inbox(arguments.inbox, state_partitions=arguments.state_partitions)
+    follow(lake.spark, source, inbox, arguments.output, arguments.interval).awaitTermination()
+
+
+def _hand_over(arguments: argparse.Namespace) -> None:
+    lake = _lake(arguments)
+    hand_over_sales(lake.spark, lake, arguments.stream, arguments.output)
 
 
 def _lake(arguments: argparse.Namespace) -> Lake:

@@ -1,12 +1,15 @@
 """Keep issue reports current from a stream of their changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opsmart.helpdesk.changes import apply_changes, net_changes
+from opsmart.operators.changes import update_from
 from opsmart.sources.lake import Source, calls_of, open_lake
 from opsmart.sources.versions import output_folder
-from opsmart.streaming.feeds import BACKFILL_BATCHES, backfill, read_inbox
+from opsmart.streaming.feeds import BACKFILL_BATCHES, Arrivals, backfill, read_inbox
 from opsmart.streaming.tables import ROWS, StreamTable
 
 
@@ -16,7 +19,7 @@ def reports_table(spark: SparkSession, output: str) -> StreamTable:
 
 
 def follow_report_changes(
-    spark: SparkSession, source: Source, inbox: str, output: str, interval: str | None = None
+    spark: SparkSession, source: Source, inbox: Arrivals, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Update `reports_table` from the requests that arrive in `inbox`, in any order.
 
@@ -31,14 +34,21 @@ def follow_report_changes(
         return {ROWS: changed.select("report_id", "last_seq", "status_id", "close_date")}
 
     changes = net_changes(calls_of(read_inbox(spark, inbox, "requests"), "update_report"))
-    return reports_table(spark, output).follow(changes, merge, "update", interval)
+    return reports_table(spark, output).tied_to(open_lake(spark, source)).follow(changes, merge, "update", interval)
 
 
 def report_completion(
     spark: SparkSession, source: Source, output: str | None = None, *, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Stream the journal's report changes into the reports table, and return that table."""
+    """Stream the journal's report changes into the reports table, and return that table.
+
+    Laid over the lake, `output` brings the changed reports and marks the calls as applied.
+    """
     lake, folder = open_lake(spark, source), output_folder(spark, output, "report_completion")
-    journal = lake.pending("update_report")
-    backfill(journal, folder, batches, lambda inbox: follow_report_changes(spark, lake, inbox, folder))
-    return reports_table(spark, folder).current()
+    version, table = lake.next_version(folder, "stream_report_completion"), reports_table(spark, folder)
+    if not version.committed:
+        journal = lake.pending("update_report")
+        backfill(lake, "requests", journal, folder, batches, partial(follow_report_changes, spark, lake, output=folder))
+        reports = update_from(lake["issue_reports"], table.current().drop("last_seq"), "report_id")
+        version.commit(replace={"issue_reports": reports}, append=lake.receipts("update_report"))
+    return table.current()

@@ -1,74 +1,109 @@
-"""Where streams get their rows: an inbox of arriving files, and backfills that pour a table into one."""
+"""Where streams get their rows: an inbox of arriving files, and backfills from stored tables."""
 
+import math
 from collections.abc import Callable
-from threading import Lock
+from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsmart.sources.files import Folder
+from opsmart.sources.lake import Lake
 from opsmart.sources.schemas import TABLES
-from opsmart.sources.versions import Version
 
 BACKFILL_BATCHES = 3
 BATCH_BYTES = 16 * 2**30
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
 
+_BYTES_PER_STATE_STORE = 32 * 2**20
+_POLLING = "50 milliseconds"
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """The Parquet files that arrive anywhere under `inbox`, as a stream with the schema of `table`.
 
-    A backlog is worked off in batches of about `batch_bytes`. None takes all that has arrived at once,
-    for a stream whose deliveries must not be split.
+class Inbox(NamedTuple):
+    """A folder under which Parquet files arrive.
+
+    Attributes:
+        batch_bytes: A backlog is worked off in batches of about this size.
+        state_partitions: How many state stores a new stream keeps, for good. By default it has one per
+            shuffle partition of the session.
     """
-    options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
-    return spark.readStream.schema(TABLES[table]).options(**options).parquet(str(inbox))
+
+    path: str
+    batch_bytes: int = BATCH_BYTES
+    state_partitions: int | None = None
+
+
+Arrivals = str | PathLike | Inbox
 
 
-def backfill(rows: DataFrame, folder: str, batches: int, follow: Callable[[str], StreamingQuery]) -> None:
-    """Run stored `rows` through a stream, in about `batches` ascending ranges of their first column.
+def read_inbox(spark: SparkSession, inbox: Arrivals, table: str, whole: bool = False) -> DataFrame:
+    """The files that arrive anywhere under `inbox`, as a stream with the schema of `table`.
 
-    `follow` starts the stream on an inbox. Each range is delivered whole and drained before the next, so
-    the order holds however many files a range has. A restart goes on with the range it stopped at.
+    `whole` takes all that has arrived in one batch, for a stream whose deliveries must not be split.
     """
-    feed = Version(rows.sparkSession, f"{folder}/feed", "backfill", batches=batches)
-    if not feed.committed:
-        feed.commit(results={f"range-{index:06d}": part for index, part in enumerate(_ranges(rows, batches))})
-    names = sorted(feed.roles())
-    delivered = sum(feed.folder.holds(f"inbox/{name}") for name in names)
-    if delivered:
-        _drain(feed, follow)
-    for name in names[delivered:]:
-        feed.folder.rename(feed.path(name).removeprefix(feed.folder / ""), f"inbox/{name}")
-        _drain(feed, follow)
+    inbox = inbox if isinstance(inbox, Inbox) else Inbox(str(inbox))
+    if inbox.state_partitions:
+        spark = _session_with(spark, {"spark.sql.shuffle.partitions": inbox.state_partitions})
+    options = {"recursiveFileLookup": True} | ({} if whole else {"maxBytesPerTrigger": inbox.batch_bytes})
+    return spark.readStream.schema(TABLES[table]).options(**options).parquet(inbox.path)
+
+
+def backfill(
+    lake: Lake, table: str, rows: DataFrame, folder: str, batches: int, follow: Callable[[Inbox], StreamingQuery]
+) -> None:
+    """Run a stored table through the stream that `follow` starts, in about `batches` batches of any order.
+
+    A table of several files is its own inbox and is read once. Only where it is a single file, or has
+    changes laid over it, are the `rows` that the stream needs first written to several files.
+    """
+    path = lake.files_of(table)
+    if path is None or len(lake.stored(table).inputFiles()) < 2:
+        feed = lake.next_version(f"{folder}/feed", "backfill", batches=batches)
+        if not feed.committed:
+            feed.stage("rows", rows, file_rows=math.ceil(rows.count() / batches))
+            feed.commit()
+        path = feed.path("rows")
+    size = Folder(lake.spark, path).size()
+    follow(Inbox(path, min(math.ceil(size / batches), BATCH_BYTES), _state_partitions(size))).awaitTermination()
 
 
-def _drain(feed: Version, follow: Callable[[str], StreamingQuery]) -> None:
-    """Apply all that has been delivered.
+def backfill_in_order(
+    lake: Lake, rows: DataFrame, folder: str, batches: int, follow: Callable[..., StreamingQuery]
+) -> None:
+    """Run stored `rows` through a stream in about `batches` ascending ranges of their first column.
 
-    A stream keeps one state store per shuffle partition for good, and commits each in every batch. So it
-    starts with no more of them than the cores or the delivered files can keep busy.
+    `follow` starts the stream on an inbox with a trigger `interval`. One write cuts the ranges. Each is then
+    delivered whole and drained before the next, and a restart goes on with the range it stopped at.
     """
-    spark, inbox = feed.spark, feed.folder / "inbox"
-    useful = max(spark.sparkContext.defaultParallelism, Folder(spark, inbox).file_count())
-    with _STARTING:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(configured), useful))
-        try:
-            query = follow(inbox)
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
-    query.awaitTermination()
-
-
-def _ranges(rows: DataFrame, count: int) -> list[DataFrame]:
-    key = F.col(rows.columns[0])
-    shares = [index / count for index in range(1, count + 1)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(key, shares)).first()[0] or ()))[:-1]
-    ranges = []
-    for cut in cuts:
-        ranges.append(rows.where(key <= cut))
-        rows = rows.where(key > cut)
-    return [*ranges, rows]
+    feed = lake.next_version(f"{folder}/feed", "backfill_in_order", batches=batches)
+    if not feed.committed:
+        key, shares = F.col(rows.columns[0]), [index / batches for index in range(1, batches + 1)]
+        cuts = rows.agg(F.percentile_approx(key, shares)).first()[0] or []
+        ranged = rows.withColumn("range", F.lpad(F.size(F.filter(F.lit(cuts), lambda cut: cut < key)), 6, "0"))
+        feed.stage("ranges", ranged, partition_by=["range"] if cuts else [])
+        feed.commit()
+    ranges, inbox = Folder(lake.spark, feed.path("ranges")), Folder(lake.spark, feed.folder / "inbox")
+    inbox.create()
+    query = follow(Inbox(inbox.path), interval=_POLLING)
+    try:
+        query.processAllAvailable()
+        for name in ranges.names():
+            if not name.startswith(("_", ".")):
+                feed.folder.rename((ranges / name).removeprefix(feed.folder / ""), f"inbox/{name}")
+                query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _state_partitions(size: int) -> int:
+    """Every store commits in every batch, so a small table gets few of them."""
+    return max(1, math.ceil(size / _BYTES_PER_STATE_STORE))
+
+
+def _session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A copy of the session with other settings, so that the caller's own stay as they are."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy

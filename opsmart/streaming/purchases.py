@@ -1,22 +1,27 @@
 """Sell tickets from a stream of calls, carrying each customer's balance from batch to batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsmart.airline.changes import sell_tickets
 from opsmart.functions.numbers import money_total
-from opsmart.operators.changes import update_from
+from opsmart.operators.changes import conform, generate_keys, update_from
 from opsmart.operators.constraints import is_accepted
 from opsmart.operators.joins import attach
-from opsmart.sources.lake import Source, calls_of, open_lake
+from opsmart.sources.files import Folder
+from opsmart.sources.lake import APPLIED_CALLS, Source, calls_of, open_lake
 from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import output_folder
-from opsmart.streaming.feeds import BACKFILL_BATCHES, backfill, read_inbox
+from opsmart.streaming.feeds import BACKFILL_BATCHES, Arrivals, backfill_in_order, read_inbox
 from opsmart.streaming.tables import ROWS, StreamTable
 
 SOLD_TICKETS = "tickets"
 
+_HANDOVER = "stream_ticket_purchases"
+
 
 def accounts_table(spark: SparkSession, output: str) -> StreamTable:
     """The account of each known customer who has called. Its history `SOLD_TICKETS` holds the sales."""
@@ -24,7 +29,7 @@ def accounts_table(spark: SparkSession, output: str) -> StreamTable:
 
 
 def follow_purchases(
-    spark: SparkSession, source: Source, inbox: str, output: str, interval: str | None = None
+    spark: SparkSession, source: Source, inbox: Arrivals, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Update `accounts_table` from the requests that arrive in `inbox`, in ascending ranges of `seq`.
 
@@ -43,21 +48,44 @@ def follow_purchases(
             .drop("last_seq")
         )
         sales = sell_tickets(fresh, accounts, lake["flights"])
-        sold = sales.where(is_accepted()).select(*calls.columns)
-        return {ROWS: _accounts_after(accounts, sales), SOLD_TICKETS: sold}
+        used = lake.used_keys("tickets")
+        used = used if before is None else used.union(before.select("last_ticket_id"))
+        sales = generate_keys(sales, used, "ticket_id", ["seq"], only=is_accepted())
+        sold = sales.where(is_accepted()).select("ticket_id", *calls.columns)
+        return {ROWS: _accounts_after(accounts, sales), SOLD_TICKETS: sold, APPLIED_CALLS: calls.select("seq")}
 
-    calls = calls_of(read_inbox(spark, inbox, "requests", batch_bytes=None), "buy_ticket")
-    return accounts_table(spark, output).follow(calls, sell, "append", interval)
+    calls = calls_of(read_inbox(spark, inbox, "requests", whole=True), "buy_ticket")
+    return accounts_table(spark, output).tied_to(open_lake(spark, source)).follow(calls, sell, "append", interval)
 
 
 def ticket_purchases(
     spark: SparkSession, source: Source, output: str | None = None, *, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Stream the journal's purchases through the accounts; returns each customer's calls and balance."""
+    """Stream the journal's purchases through the accounts; returns each customer's calls and balance.
+
+    Laid over the lake, `output` brings the tickets and balances and marks the calls as applied.
+    """
     lake, folder = open_lake(spark, source), output_folder(spark, output, "ticket_purchases")
-    journal = lake.pending("buy_ticket")
-    backfill(journal, folder, batches, lambda inbox: follow_purchases(spark, lake, inbox, folder))
-    return accounts_table(spark, folder).current().drop("last_seq")
+    if not lake.next_version(folder, _HANDOVER, stream=Folder(spark, folder).uri).committed:
+        follow = partial(follow_purchases, spark, lake, output=folder)
+        backfill_in_order(lake, lake.pending("buy_ticket"), folder, batches, follow)
+        hand_over_sales(spark, lake, folder, folder)
+    return accounts_table(spark, folder).current().drop("last_seq", "last_ticket_id")
+
+
+def hand_over_sales(spark: SparkSession, source: Source, stream: str, output: str) -> None:
+    """Store what the stream in the folder `stream` has sold so far, as an `output` to lay over its lake."""
+    lake = open_lake(spark, source)
+    version = lake.next_version(output, _HANDOVER, stream=Folder(spark, stream).uri)
+    if not version.committed:
+        accounts = accounts_table(spark, stream).tied_to(lake)
+        batch = accounts.last_batch()
+        balances = accounts.after(batch).select("customer_id", "balance")
+        tickets = conform(accounts.history(SOLD_TICKETS, batch), lake["tickets"].schema)
+        version.commit(
+            replace={"customers": update_from(lake["customers"], balances, "customer_id")},
+            append={"tickets": tickets, APPLIED_CALLS: accounts.history(APPLIED_CALLS, batch)},
+        )
 
 
 def _new_accounts(customers: DataFrame) -> DataFrame:
@@ -68,6 +96,7 @@ def _new_accounts(customers: DataFrame) -> DataFrame:
         "CAST(0 AS decimal(38,2)) AS spent",
         "balance",
         "CAST(NULL AS bigint) AS last_seq",
+        "CAST(NULL AS bigint) AS last_ticket_id",
     )
 
 
@@ -78,7 +107,9 @@ def _accounts_after(accounts: DataFrame, sales: DataFrame) -> DataFrame:
         money_total(F.sum(F.when(is_accepted(), F.col("price")))).alias("spent"),
         F.max_by("balance", "seq").alias("balance"),
         F.max("seq").alias("last_seq"),
+        F.max("ticket_id").alias("last_ticket_id"),
     )
     new = F.col("new")
     added = {name: F.col(name) + new[name] for name in ("accepted", "rejected", "spent")}
-    return update_from(accounts, totals, "customer_id", balance=new["balance"], last_seq=new["last_seq"], **added)
+    latest = {name: F.greatest(name, new[name]) for name in ("last_seq", "last_ticket_id")}
+    return update_from(accounts, totals, "customer_id", balance=new["balance"], **added, **latest)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from opsmart.bakery.ratings import label_of, rate_aggregates, rating
 from opsmart.sources.lake import Source, open_lake
 from opsmart.sources.versions import output_folder
-from opsmart.streaming.feeds import BACKFILL_BATCHES, backfill, read_inbox
+from opsmart.streaming.feeds import BACKFILL_BATCHES, Arrivals, backfill, read_inbox
 from opsmart.streaming.tables import ROWS, StreamTable
 
 
@@ -16,7 +16,7 @@ def ratings_table(spark: SparkSession, output: str) -> StreamTable:
 
 
 def follow_feedback(
-    spark: SparkSession, source: Source, inbox: str, output: str, interval: str | None = None
+    spark: SparkSession, source: Source, inbox: Arrivals, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Update `ratings_table` from the feedback that arrives in `inbox`, in any order.
 
@@ -30,7 +30,7 @@ def follow_feedback(
 
     feedback = read_inbox(spark, inbox, "feedbacks").select("feedback_id", "product_id", "rate")
     totals = feedback.dropDuplicates(["feedback_id"]).groupBy("product_id").agg(*rate_aggregates())
-    return ratings_table(spark, output).follow(totals, rate, "update", interval)
+    return ratings_table(spark, output).tied_to(open_lake(spark, source)).follow(totals, rate, "update", interval)
 
 
 def product_ratings(
@@ -39,5 +39,5 @@ def product_ratings(
     """Stream all stored feedback into the ratings table, and return that table."""
     lake, folder = open_lake(spark, source), output_folder(spark, output, "product_ratings")
     feedback = lake["feedbacks"].drop("description")
-    backfill(feedback, folder, batches, lambda inbox: follow_feedback(spark, lake, inbox, folder))
+    backfill(lake, "feedbacks", feedback, folder, batches, lambda inbox: follow_feedback(spark, lake, inbox, folder))
     return ratings_table(spark, folder).current()

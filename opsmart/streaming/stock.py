@@ -1,13 +1,16 @@
 """Keep the stock of spares current from a stream of order changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsmart.operators.changes import update_from
 from opsmart.repair.changes import is_delivery, received_spares
 from opsmart.sources.lake import Source, calls_of, open_lake
 from opsmart.sources.versions import output_folder
-from opsmart.streaming.feeds import BACKFILL_BATCHES, backfill, read_inbox
+from opsmart.streaming.feeds import BACKFILL_BATCHES, Arrivals, backfill, read_inbox
 from opsmart.streaming.tables import ROWS, StreamTable
 
 
@@ -17,7 +20,7 @@ def stock_table(spark: SparkSession, output: str) -> StreamTable:
 
 
 def follow_deliveries(
-    spark: SparkSession, source: Source, inbox: str, output: str, interval: str | None = None
+    spark: SparkSession, source: Source, inbox: Arrivals, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Update `stock_table` from the requests that arrive in `inbox`, in any order.
 
@@ -41,14 +44,22 @@ def follow_deliveries(
 
     updates = calls_of(read_inbox(spark, inbox, "requests"), "update_order")
     deliveries = updates.where(is_delivery()).dropDuplicates(["seq"])
-    return stock_table(spark, output).follow(deliveries, restock, "append", interval)
+    return stock_table(spark, output).tied_to(open_lake(spark, source)).follow(deliveries, restock, "append", interval)
 
 
 def stock_deliveries(
     spark: SparkSession, source: Source, output: str | None = None, *, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Stream the journal's order changes into the stock table, and return that table."""
+    """Stream the journal's order changes into the stock table, and return that table.
+
+    Laid over the lake, `output` brings the new stock and marks the calls as applied.
+    """
     lake, folder = open_lake(spark, source), output_folder(spark, output, "stock_deliveries")
-    journal = lake.pending("update_order")
-    backfill(journal, folder, batches, lambda inbox: follow_deliveries(spark, lake, inbox, folder))
-    return stock_table(spark, folder).current()
+    version, table = lake.next_version(folder, "stream_stock_deliveries"), stock_table(spark, folder)
+    if not version.committed:
+        journal = lake.pending("update_order")
+        backfill(lake, "requests", journal, folder, batches, partial(follow_deliveries, spark, lake, output=folder))
+        spares = lake["spares"].withColumn("stock_qty", F.col("stock_qty").cast("bigint"))
+        spares = update_from(spares, table.current().select("spare_id", "stock_qty"), "spare_id")
+        version.commit(replace={"spares": spares}, append=lake.receipts("update_order"))
+    return table.current()

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsmart.operators.ranking import first_rows
+from opsmart.session import concurrently
 from opsmart.sources.files import Folder
+from opsmart.sources.lake import Lake
+from opsmart.sources.scratch import scratch_table
 from opsmart.sources.versions import Version
 
 ROWS = "rows"
@@ -22,12 +25,21 @@ class StreamTable:
     """A table with one row per `key`, stored as one committed version per batch in `folder`.
 
     A batch writes only the rows that it changed. Every `snapshot_every` batches the whole table is
-    written, so a reader never merges more versions than that. A batch that Spark repeats after a stop
-    finds its version committed and does nothing.
+    written, so a reader never merges more versions than that. A running stream then removes the rows that
+    it wrote before the previous snapshot. A batch that Spark repeats after a stop finds its version
+    committed and does nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, snapshot_every: int = SNAPSHOT_EVERY):
         self.spark, self.folder, self.key, self.snapshot_every = spark, str(folder), key, snapshot_every
+        self._written: dict[int, Version] = {}
+
+    def tied_to(self, lake: Lake) -> "StreamTable":
+        """This table, as one that is made from `lake`. It is an error if it was begun on another."""
+        origin = lake.next_version(f"{self.folder}/origin", "stream", key=self.key)
+        if not origin.committed:
+            origin.commit()
+        return self
 
     def follow(
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append", interval: str | None = None
@@ -48,29 +60,10 @@ class StreamTable:
 
     def current(self) -> DataFrame:
         """The table after the last committed batch."""
-        return self._after(self._last_batch())
-
-    def history(self, name: str) -> DataFrame:
-        """All rows that the committed batches have stored under `name`."""
-        versions = [self._version(batch_id) for batch_id in range(self._last_batch() + 1)]
-        reader = self.spark.read.schema(versions[-1].read(name).schema)
-        return reader.parquet(*(version.path(name) for version in versions))
+        return self.after(self.last_batch())
 
-    def _apply(self, batch: DataFrame, batch_id: int, handle: BatchHandler) -> None:
-        version = self._version(batch_id)
-        if version.committed:
-            # Spark's own state must still see the whole batch.
-            batch.write.format("noop").mode("append").save()
-            return
-        # Storing the batch runs its stateful operators once, and frees the joins after them from the
-        # stream's session, in which adaptive execution and so the splitting of hot keys is off.
-        before = self._after(batch_id - 1) if batch_id else None
-        tables = dict(handle(version.stage("input", batch), before))
-        if before is not None and batch_id % self.snapshot_every == 0:
-            tables[ROWS] = self._overlay(before, tables[ROWS])
-        version.commit(results=tables)
-
-    def _after(self, batch_id: int) -> DataFrame:
+    def after(self, batch_id: int) -> DataFrame:
+        """The table after a committed batch, which may lie as far back as the last snapshot but one."""
         snapshot_id = batch_id - batch_id % self.snapshot_every
         snapshot = self._version(snapshot_id).read(ROWS)
         changes = [
@@ -82,16 +75,43 @@ class StreamTable:
         latest = first_rows(reduce(DataFrame.unionByName, changes), [self.key], [F.desc("_batch")])
         return self._overlay(snapshot, latest.select(*snapshot.columns))
 
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(rows.join(changed.select(self.key), self.key, "left_anti"))
+    def history(self, name: str, last_batch: int | None = None) -> DataFrame:
+        """All rows that the committed batches, or those up to `last_batch`, have stored under `name`."""
+        batches = range(1 + (self.last_batch() if last_batch is None else last_batch))
+        versions = concurrently(self.spark, self._version, batches)
+        reader = self.spark.read.schema(versions[-1].read(name).schema)
+        return reader.parquet(*(version.path(name) for version in versions))
 
-    def _last_batch(self) -> int:
+    def last_batch(self) -> int:
+        """The number of the last committed batch."""
         started = map(int, reversed(Folder(self.spark, f"{self.folder}/batches").names()))
         for batch_id in started:
             if self._version(batch_id).committed:
                 return batch_id
         raise FileNotFoundError(f"No batch has been committed to {self.folder}.")
 
+    def _apply(self, batch: DataFrame, batch_id: int, handle: BatchHandler) -> None:
+        version = self._version(batch_id)
+        if version.committed:
+            # Spark's own state must still see the whole batch.
+            batch.write.format("noop").mode("append").save()
+            return
+        before, is_snapshot = self.after(batch_id - 1) if batch_id else None, batch_id % self.snapshot_every == 0
+        # Storing the batch runs its stateful operators once, and frees the joins after them from the
+        # stream's session, in which adaptive execution and so the splitting of hot keys is off.
+        with scratch_table(batch, self.spark) as rows:
+            tables = dict(handle(rows, before))
+            if before is not None and is_snapshot:
+                tables[ROWS] = self._overlay(before, tables[ROWS])
+            version.commit(results=tables)
+        self._written[batch_id] = version
+        if is_snapshot:
+            for superseded in [earlier for earlier in self._written if earlier < batch_id - self.snapshot_every]:
+                self._written.pop(superseded).discard(ROWS)
+
+    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return changed.unionByName(rows.join(changed.select(self.key), self.key, "left_anti"))
+
     def _version(self, batch_id: int) -> Version:
         folder = f"{self.folder}/batches/{batch_id:012d}"
         return Version(self.spark, folder, "batch", key=self.key, snapshot_every=self.snapshot_every)

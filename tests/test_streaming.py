@@ -1,19 +1,24 @@
 """Streams give the batch answer whatever the batching, the repeats and the stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from opsmart import Version
+from opsmart import Lake, Version
 from opsmart.airline.changes import purchase_tickets
+from opsmart.helpdesk.changes import complete_reports
+from opsmart.repair.changes import receive_deliveries
 from opsmart.statements import statement_of
 from opsmart.streaming import completions, purchases, ratings, stock
-from opsmart.streaming.feeds import read_inbox
+from opsmart.streaming.feeds import Inbox, read_inbox
 from opsmart.streaming.tables import ROWS, StreamTable
 from tests.support.lakes import read_lake, run_sql, write_table
 from tests.support.spark import bag, tuples
 
+BACKFILLS = [ratings.product_ratings, stock.stock_deliveries, completions.report_completion, purchases.ticket_purchases]
+
 
 def deliver(inbox, table, rows):
     inbox.mkdir(exist_ok=True)
@@ -61,14 +66,15 @@ def test_purchases_repeated_in_later_batches_are_sold_once(spark, dirty_lake, tm
     accounts = purchases.accounts_table(spark, output)
     accepted = purchase_tickets(spark, dirty_lake).where("outcome = 'accepted'")
     expected = run_sql(dirty_lake, statement_of(purchases.ticket_purchases))
-    assert bag(accounts.current().drop("last_seq")) == bag(expected)
-    assert bag(accounts.history(purchases.SOLD_TICKETS).select("seq")) == bag(accepted.select("seq"))
+    assert bag(accounts.current().drop("last_seq", "last_ticket_id")) == bag(expected)
+    sold = accounts.history(purchases.SOLD_TICKETS)
+    assert bag(sold.select("seq", "ticket_id")) == bag(accepted.select("seq", "ticket_id"))
+    purchases.hand_over_sales(spark, dirty_lake, output, tmp_path / "sales")
+    assert purchase_tickets(spark, Lake(spark, dirty_lake).after(tmp_path / "sales")).isEmpty()
 
 
 @pytest.mark.parametrize("committed", [False, True])
-@pytest.mark.parametrize(
-    "job", [ratings.product_ratings, stock.stock_deliveries, completions.report_completion, purchases.ticket_purchases]
-)
+@pytest.mark.parametrize("job", BACKFILLS)
 def test_a_stream_resumes_after_a_stop_with_nothing_lost_or_doubled(spark, dirty_lake, tmp_path, job, committed):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_in_second_batch(patch, committed)
@@ -85,3 +91,51 @@ def test_a_table_stores_only_changes_between_its_snapshots(spark, tmp_path):
         expected |= dict.fromkeys(products, batch)
         assert bag(table.current()) == bag(list(expected.items()))
     assert len(tuples(table.history(ROWS))) == 3 + 1 + 2 + 4 + 1
+
+
+def test_a_running_stream_keeps_neither_its_input_nor_superseded_rows(spark, tmp_path):
+    table, inbox = StreamTable(spark, tmp_path, "product_id", snapshot_every=2), tmp_path / "inbox"
+    for batch in range(7):
+        deliver(inbox, "feedbacks", [{"feedback_id": batch, "product_id": batch}])
+    stream = read_inbox(spark, Inbox(str(inbox), batch_bytes=1), "feedbacks").select("product_id")
+    table.follow(stream, lambda rows, _: {ROWS: rows}).awaitTermination()
+    assert bag(table.current()) == bag([(product,) for product in range(7)])
+    assert sorted(int(folder.parent.name) for folder in tmp_path.glob("batches/*/*/")) == [4, 5, 6]
+
+
+@pytest.mark.parametrize(
+    ("job", "batch_job", "kind", "tables"),
+    [
+        (purchases.ticket_purchases, purchase_tickets, "buy_ticket", ["tickets", "customers"]),
+        (stock.stock_deliveries, receive_deliveries, "update_order", ["spares"]),
+        (completions.report_completion, complete_reports, "update_report", ["issue_reports"]),
+    ],
+)
+def test_a_stream_leaves_the_lake_as_its_batch_job_does(spark, dirty_lake, tmp_path, job, batch_job, kind, tables):
+    lake = Lake(spark, dirty_lake)
+    job(spark, lake, tmp_path / "stream")
+    batch_job(spark, lake, tmp_path / "batch")
+    streamed, batched = lake.after(tmp_path / "stream"), lake.after(tmp_path / "batch")
+    assert streamed.pending(kind).isEmpty()
+    assert all(bag(streamed[table]) == bag(batched[table]) != bag(lake[table]) for table in tables)
+
+
+@pytest.mark.parametrize("job", BACKFILLS)
+def test_a_streams_folder_refuses_another_lake(spark, empty_lake, dirty_lake, tmp_path, job):
+    job(spark, empty_lake, tmp_path)
+    with pytest.raises(ValueError, match="holds"):
+        job(spark, dirty_lake, tmp_path)
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, dirty_lake, tmp_path, monkeypatch):
+    lake, output, feedback = tmp_path / "lake", tmp_path / "output", read_lake(dirty_lake)["feedbacks"]
+    lake.mkdir()
+    (lake / "assets.parquet").symlink_to(Path(dirty_lake) / "assets.parquet")
+    for part in range(6):
+        deliver(lake / "feedbacks.parquet", "feedbacks", feedback[part::6])
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("The caller's session was changed."))
+    result = ratings.product_ratings(spark, lake, output)
+    assert bag(result) == bag(run_sql(dirty_lake, statement_of(ratings.product_ratings)))
+    assert ratings.ratings_table(spark, output).last_batch() >= 2 and not (output / "feed").exists()
+    with pytest.raises(ValueError, match="holds"):
+        ratings.follow_feedback(spark, dirty_lake, lake / "feedbacks.parquet", output)
