@@ -15,7 +15,6 @@ from opsmart.sources.schemas import FLIGHT_STATUSES, GENDERS, JOB_STATUSES, REPE
 LIST_KEYS = {
     "products": "ingredients",
     "repair_jobs": "spares_needed.serial_number",
-    "repair_orders": "order_lines.serial_number",
     "trips": "guests.email",
 }
 
@@ -38,12 +37,6 @@ REFERENCES = {
     "trips": {"room_id": "rooms"},
 }
 
-# The lists whose entries refer to a parent by a text: table, list, field and parent.
-LIST_REFERENCES = (
-    ("repair_orders", "order_lines", "serial_number", "spares"),
-    ("trips", "guests", "email", "customers"),
-)
-
 # By table and kind.
 REQUIRED_COLUMNS = {
     ("people", "customer"): ("first_name", "last_name", "birth_date", "username"),
@@ -65,7 +58,6 @@ ROW_RULES = {
         "status": one_of("status", JOB_STATUSES),
         "quantity": "array_min(spares_needed.quantity) > 0",
     },
-    "repair_orders": {"quantity": "array_min(order_lines.quantity) > 0"},
     "rentals": {"total_mileage": "total_mileage >= 0"},
     "flights": {"status": one_of("status", FLIGHT_STATUSES)},
     "tickets": {"seat_class": one_of("seat_class", SEAT_CLASSES)},
@@ -75,6 +67,7 @@ ROW_RULES = {
         "luggage": "array_min(guests.luggage) >= 0",
     },
 }
+ORDER_LINE_RULES = {"quantity": "quantity > 0"}
 
 # By table and kind, where None is every row: code points for a text, digits before the point for a price.
 WIDTHS = {
@@ -95,7 +88,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
         lake[table].selectExpr(f"'{table}' AS source", f"{_key(lake, table)} AS key_id")
         for table in REPEATING_TABLES
     ]
-    entries = []
+    entries = [lake["order_lines"].selectExpr("'order_lines' source", "order_id key_id", "serial_number key_code")]
     for table, path in LIST_KEYS.items():
         # An owner has one row, so its list shows whether it has a fault; sound lists are never shuffled.
         faulty = lake[table].where(F.size(F.array_distinct(F.array_compact(path))) < F.size(path))
@@ -121,10 +114,14 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     lake, findings = open_lake(spark, source), []
     for table, references in REFERENCES.items():
         parents = {column: lake[parent] for column, parent in references.items()}
-        unknown = violations.dangling_references(lake[table], _key(lake, table), parents)
+        unknown = violations.dangling_references(_rows(lake, table), _key(lake, table), parents)
         findings.append(_labelled(unknown, table_name=table))
-    for table, entries, field, parent in LIST_REFERENCES:
-        named = lake[table].selectExpr(f"{_key(lake, table)} AS row_id", f"explode({entries}.{field}) AS missing")
+    guests = lake["trips"].select("trip_id", F.explode("guests.email").alias("email"))
+    for table, entries, rows, field, parent in (
+        ("repair_orders", "order_lines", lake["order_lines"], "serial_number", "spares"),
+        ("trips", "guests", guests, "email", "customers"),
+    ):
+        named = rows.selectExpr(f"{_key(lake, table)} AS row_id", f"{field} AS missing")
         unknown = violations.orphans(named, lake[parent].selectExpr(f"{field} AS missing"), ["missing"])
         findings.append(_labelled(unknown, table_name=table, column_name=entries))
     return _union(findings).select("table_name", "column_name", "row_id", "missing").distinct()
@@ -142,10 +139,12 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 def check_row_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Rows that break a rule on allowed values, on ranges or on the order of their dates."""
     lake = open_lake(spark, source)
-    return _union(
+    in_lines = violations.broken_rules(lake["order_lines"], "order_id", ORDER_LINE_RULES).distinct()
+    in_rows = (
         _findings_in(table, violations.broken_rules(lake[table], _key(lake, table), rules))
         for table, rules in ROW_RULES.items()
     )
+    return _union([*in_rows, _findings_in("repair_orders", in_lines)])
 
 
 def check_type_fit(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,8 +160,10 @@ def _key(lake: Lake, table: str) -> str:
     return lake[table].columns[0]
 
 
-def _rows(lake: Lake, table: str, kind: str | None) -> DataFrame:
-    return lake[table] if kind is None else lake[table].where(F.col("kind") == kind)
+def _rows(lake: Lake, table: str, kind: str | None = None) -> DataFrame:
+    """A table's rows, or those of one kind. Orders come without their lines, which are audited apart."""
+    rows = lake["orders" if table == "repair_orders" else table]
+    return rows if kind is None else rows.where(F.col("kind") == kind)
 
 
 def _labelled(findings: DataFrame, **labels: str) -> DataFrame:

@@ -14,7 +14,7 @@ from opsmart.hotel import changes as hotel
 from opsmart.hotel.database import create_database
 from opsmart.jobs import all_jobs
 from opsmart.plans.publishing import BUSINESSES
-from opsmart.quality.checks import check_foreign_key, check_row_rules
+from opsmart.quality.checks import check_foreign_key, check_primary_key, check_row_rules
 from opsmart.rental import changes as rental
 from opsmart.repair import changes as repair
 from opsmart.repair.costs import job_cost
@@ -69,6 +69,19 @@ def test_the_lake_after_a_build_holds_only_what_the_build_accepted(spark, dirty_
         assert entries.count() == version.read(link.name).count()
 
 
+def test_after_a_build_the_audits_find_nothing_in_orders_or_their_lines(spark, dirty_lake, tmp_path):
+    raw = Lake(spark, dirty_lake)
+    all_jobs()["repair.create_database"](spark, raw, tmp_path)
+    clean, version = raw.after(tmp_path), Version(spark, tmp_path)
+    for audit in (check_foreign_key, check_primary_key, check_row_rules):
+        findings = (audit(spark, lake) for lake in (raw, clean))
+        before, after = (rows.where(rows[0].isin("repair_orders", "order_lines")).count() for rows in findings)
+        assert before > 0 == after
+    assert clean["repair_orders"].dtypes == raw["repair_orders"].dtypes
+    assert clean["repair_orders"].count() == version.read("orders").count()
+    assert bag(clean["repair_orders"].select("order_id", F.inline("order_lines"))) == bag(clean["order_lines"])
+
+
 def test_only_the_first_sound_entry_of_a_guest_is_stored(spark, dirty_lake, make_lake, tmp_path):
     tables = read_lake(dirty_lake)
     trip = next(row for row in tables["trips"] if row["book_date"] < row["arrival_date"] < row["return_date"])
