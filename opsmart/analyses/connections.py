@@ -9,7 +9,7 @@ from opsmart.analyses.selections import stays_on
 from opsmart.functions.dates import LAST_BUSINESS_DAY
 from opsmart.functions.numbers import money_total, or_zero
 from opsmart.functions.text import short_name
-from opsmart.helpdesk.changes import completed_status
+from opsmart.helpdesk.changes import COMPLETED
 from opsmart.hotel.rooms import located_rooms
 from opsmart.operators.joins import certainly_absent
 from opsmart.sources.lake import Source, open_lake
@@ -132,9 +132,11 @@ def flight_takings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def closed_not_completed(spark: SparkSession, source: Source) -> DataFrame:
-    """Issues that have a close date but never got the status 'completed'."""
+    """Issues that have a close date but no status named 'completed', of which there may be several or none."""
     lake = open_lake(spark, source)
-    lagging = F.col("close_date").isNotNull() & (F.col("status_id") != completed_status(lake["statuses"]))
+    # Statuses are a short fixed list.
+    completed = lake["statuses"].where(F.col("status_name") == COMPLETED).agg(F.collect_set("status_id")).scalar()
+    lagging = F.col("close_date").isNotNull() & ~F.array_contains(completed, F.col("status_id"))
     return lake["issue_reports"].where(lagging).select("report_id", "status_id", "close_date")
 
 

@@ -33,22 +33,28 @@ def busiest_days(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dearest_rooms(spark: SparkSession, source: Source, *, tiers: int = 2) -> DataFrame:
-    """The rooms that have one of their hotel's highest distinct prices."""
+    """The rooms that have one of the highest distinct prices of their hotel id, known or not."""
     rooms = open_lake(spark, source)["rooms"].select("hotel_id", "room_id", "price").dropna()
     return top_tiers(rooms, ["hotel_id"], "price", tiers)
 
 
 def mechanic_specialities(spark: SparkSession, source: Source) -> DataFrame:
-    """The appliance models that each mechanic has repaired most often; all that tie."""
+    """The model ids that each mechanic id has repaired most often, known or not; all that tie."""
     jobs = open_lake(spark, source)["repair_jobs"].select("mechanic_id", "model_id").dropna()
     counts = jobs.groupBy("mechanic_id", "model_id").agg(F.count("*").alias("jobs"))
     return top_tiers(counts, ["mechanic_id"], "jobs")
 
 
 def category_leads(spark: SparkSession, source: Source) -> DataFrame:
-    """The one employee who handles the most issues of each category; the lower id wins a tie."""
-    assigned = open_lake(spark, source)["issue_reports"].where(F.col("employee_id").isNotNull())
-    counts = assigned.groupBy("category_id", "employee_id").agg(F.count("*").alias("issues"))
+    """The one known employee who handles the most issues of each known category; the lower id wins a tie."""
+    lake = open_lake(spark, source)
+    counts = (
+        lake["issue_reports"]
+        .groupBy("category_id", "employee_id")
+        .agg(F.count("*").alias("issues"))
+        .join(lake["employees"], "employee_id", "left_semi")
+        .join(lake["categories"], "category_id", "left_semi")
+    )
     return first_rows(counts, ["category_id"], [F.desc("issues"), "employee_id"]).drop("place")
 
 
@@ -85,6 +91,6 @@ def slowest_models(spark: SparkSession, source: Source, *, count: int = 100) ->
 
 
 def last_hires(spark: SparkSession, source: Source) -> DataFrame:
-    """The vehicle that each client collected last."""
+    """The vehicle that each client id, known or not, collected last."""
     latest = F.max_by("vehicle_id", F.struct("collection_date", "rental_id"))
     return open_lake(spark, source)["rentals"].groupBy("client_id").agg(latest.alias("vehicle_id"))

@@ -1,3 +1,8 @@
 SELECT given AS feedbacks, count(*) AS customers
-FROM (SELECT count(DISTINCT feedback_id) AS given FROM feedbacks WHERE customer_id IS NOT NULL GROUP BY customer_id)
+FROM (
+    SELECT count(DISTINCT feedback_id) AS given
+    FROM feedbacks
+    JOIN people ON person_id = customer_id AND kind = 'customer'
+    GROUP BY customer_id
+)
 GROUP BY given

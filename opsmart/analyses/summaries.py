@@ -21,14 +21,15 @@ def job_stages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def feedback_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """How many customers have given one feedback, two, three and so on."""
-    signed = open_lake(spark, source).once("feedbacks", "customer_id").dropna()
-    per_customer = signed.groupBy("customer_id").agg(F.count("*").alias("feedbacks"))
+    """How many known customers have given one feedback, two, three and so on."""
+    lake = open_lake(spark, source)
+    given = lake.once("feedbacks", "customer_id").groupBy("customer_id").agg(F.count("*").alias("feedbacks"))
+    per_customer = given.join(lake["customers"], "customer_id", "left_semi")
     return per_customer.groupBy("feedbacks").agg(F.count("*").alias("customers"))
 
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """The rentals and their revenue per town and month of collection."""
+    """The rentals and their revenue per town id, known or not, and month of collection."""
     month = F.trunc(F.col("collection_date").cast("date"), "month").alias("month")
     by_month = open_lake(spark, source)["rentals"].groupBy("town_id", month)
     return by_month.agg(F.count("*").alias("rentals"), money_total(F.sum("bill")).alias("revenue"))
@@ -42,14 +43,14 @@ def stock_value(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_progress(spark: SparkSession, source: Source) -> DataFrame:
-    """How many of each category's issues have been assigned, and how many closed."""
+    """How many issues of each category id, known or not, have been assigned, and how many closed."""
     counts = {"opened": "*", "assigned": "employee_id", "closed": "close_date"}
     by_category = open_lake(spark, source)["issue_reports"].groupBy("category_id")
     return by_category.agg(*(F.count(column).alias(name) for name, column in counts.items()))
 
 
 def product_reach(spark: SparkSession, source: Source) -> DataFrame:
-    """Exactly how many different customers have given feedback on each product."""
+    """Exactly how many different customer ids have given feedback on each product id; unknown ones count."""
     feedback = open_lake(spark, source)["feedbacks"].where(F.col("product_id").isNotNull())
     return feedback.groupBy("product_id").agg(F.count_distinct("customer_id").alias("customers"))
 
@@ -67,11 +68,12 @@ def mean_fares(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mean_stays(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean whole nights of the uncancelled trips to each hotel."""
+    """The mean whole nights of the uncancelled trips to each known hotel."""
     lake = open_lake(spark, source)
     stays = lake["trips"].where(F.col("cancel_date").isNull()).join(lake["rooms"], "room_id")
     nights = days_between(F.col("arrival_date"), F.col("return_date"))
-    return stays.groupBy("hotel_id").agg(whole_mean(nights).alias("mean_nights"))
+    means = stays.groupBy("hotel_id").agg(whole_mean(nights).alias("mean_nights"))
+    return means.join(lake["hotels"], "hotel_id", "left_semi")
 
 
 def double_sold_seats(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,22 +83,25 @@ def double_sold_seats(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def route_network(spark: SparkSession, source: Source) -> DataFrame:
-    """The routes that each airline flies, each once."""
+    """The routes that each airline id flies, each once. Unknown ids count, and null ones do not."""
     flights = open_lake(spark, source)["flights"]
     return flights.select("airline_id", "origin_airport_id", "destination_airport_id").dropna().distinct()
 
 
 def punctuality(spark: SparkSession, source: Source) -> DataFrame:
-    """Each airline's flights in every status, side by side."""
-    counts = [F.count_if(F.col("status") == status).alias(status.lower()) for status in FLIGHT_STATUSES]
-    return open_lake(spark, source)["flights"].groupBy("airline_id").agg(*counts)
+    """Each known airline's flights in every status, side by side. A null or unlisted status is `other`."""
+    lake, status = open_lake(spark, source), F.col("status")
+    counts = [F.count_if(status == name).alias(name.lower()) for name in FLIGHT_STATUSES]
+    other = F.count_if(status.isNull() | ~status.isin(*FLIGHT_STATUSES)).alias("other")
+    return lake["flights"].groupBy("airline_id").agg(*counts, other).join(lake["airlines"], "airline_id", "left_semi")
 
 
 def fleet_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Each car class's share of an office's vehicles, to the nearest percent."""
+    """Each car class's share of a known office's vehicles of known models, to the nearest percent."""
     lake = open_lake(spark, source)
     fleet = lake["vehicles"].join(lake["car_models"], "model_id")
     by_class = fleet.groupBy("office_id", "car_class").agg(F.count("*").alias("vehicles"))
+    by_class = by_class.join(lake["offices"], "office_id", "left_semi")
     # The window holds one row per car class.
     total = F.sum("vehicles").over(Window.partitionBy("office_id"))
     return by_class.withColumn("percentage", nearest_percent(F.col("vehicles"), total))
@@ -110,7 +115,7 @@ def order_ageing(spark: SparkSession, source: Source, *, as_of: date = LAST_BUSI
 
 
 def yearly_issues(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of issues opened per category and calendar year."""
+    """The number of issues opened per category id, known or not, and calendar year."""
     issues = open_lake(spark, source)["issue_reports"]
     return issues.groupBy("category_id", F.year("open_date").alias("year")).agg(F.count("*").alias("issues"))
 

@@ -3,4 +3,7 @@ WITH customers AS (
 )
 FROM customers
 UNION ALL BY NAME
-SELECT DISTINCT customer_id FROM tickets ANTI JOIN people ON person_id = customer_id WHERE customer_id IS NOT NULL
+SELECT DISTINCT customer_id, 'person-' || customer_id || '@unknown.invalid' AS email
+FROM tickets
+ANTI JOIN people ON person_id = customer_id
+WHERE customer_id IS NOT NULL

@@ -3,21 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsmart.functions.text import placeholder_email
 from opsmart.operators.changes import conform, generate_keys, insert_rows
 from opsmart.operators.violations import orphans
 from opsmart.repair.database import JOBS, SPARES, taken_codes
 from opsmart.sources.lake import Source, open_lake
+from opsmart.sources.scratch import materialize
+from opsmart.sources.versions import quarantine_of
 
 
 def add_missing_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Append a customer with nothing but an id for each unknown ticket holder; returns all customers."""
+    """Append a customer with an id and a placeholder email for each unknown ticket holder; returns all customers.
+
+    A holder whose id belongs or belonged to another person cannot be added, and is quarantined.
+    """
     lake = open_lake(spark, source)
     version = lake.next_version(output, "add_missing_customers")
     customers = lake["customers"]
     if not version.committed:
         people = lake.used_keys("people").toDF("customer_id")
-        missing = orphans(lake["tickets"].select("customer_id").distinct(), people, ["customer_id"])
-        version.commit(append={"customers": conform(missing, customers.schema)})
+        unknown = materialize(orphans(lake["tickets"].select("customer_id").distinct(), customers, ["customer_id"]))
+        missing = unknown.join(people, "customer_id", "left_anti")
+        missing = missing.withColumn("email", placeholder_email(F.col("customer_id")))
+        clashes = unknown.join(people, "customer_id", "left_semi").withColumn("outcome", F.lit("primary_key"))
+        version.commit(
+            append={"customers": conform(missing, customers.schema)}, results={quarantine_of("customers"): clashes}
+        )
     everyone = insert_rows(customers, version.read("customers"))
     return everyone.select("customer_id", "first_name", "last_name", "email")
 
