@@ -44,7 +44,8 @@ def best_vacancies(rooms: DataFrame, trips: DataFrame, days: DataFrame) -> DataF
     A trip that isn't cancelled takes its room from arrival through return. On a null date all are free.
     """
     by_price = ["hotel_id", "beds", F.desc("price"), "room_id"]
-    rooms = number_rows(rooms.dropna(subset=["hotel_id", "beds"]), by_price, "number")
+    searched = attach(rooms.dropna(subset="beds"), days.select("hotel_id").distinct(), ["hotel_id"], "left_semi")
+    rooms = number_rows(searched, by_price, "number")
     stays = trips.where(F.col("cancel_date").isNull()).select("room_id", "arrival_date", "return_date")
     stays = stays.join(rooms.select("room_id", "hotel_id", "beds", "number"), "room_id")
     taken = covered_days(stays, days, "hotel_id", "on_date", "arrival_date", "return_date")

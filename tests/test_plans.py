@@ -1,14 +1,18 @@
 """What the physical plans must look like for the jobs to hold at scale."""
 
 import re
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from opsmart import Version
 from opsmart.jobs import all_jobs, stores_tables
 from opsmart.operators.changes import update_from
 from opsmart.operators.joins import attach
+from tests.support.ahead import run_ahead
 from tests.support.spark import configured, plan_of
 
 JOBS = all_jobs()
@@ -21,16 +25,52 @@ def plan(spark, sample_lake):
         yield lambda name: plan_of(JOBS[name](spark, sample_lake))
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not stores_tables(job)])
-def test_a_query_has_only_equi_joins_runs_no_python_and_forces_no_growing_broadcast(plan, name):
-    steps = plan(name)
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", steps)
+@pytest.fixture(scope="module")
+def written_plans(request, spark, dirty_lake):
+    """For each job that writes, the plans of everything that it writes or checkpoints, and of its result."""
+    plans, write, checkpoint = defaultdict(list), DataFrameWriter.parquet, DataFrame.checkpoint
+
+    def note(frame):
+        plans[frame.sparkSession].append(plan_of(frame))
+
+    def run(name):
+        session = spark.newSession()
+        with configured(session, NO_BROADCASTS):
+            note(JOBS[name](session, dirty_lake))
+        return "\n".join(plans[session])
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: note(writer._df) or write(writer, path))
+        patch.setattr(DataFrame, "checkpoint", lambda frame: note(frame) or checkpoint(frame))
+        with run_ahead(request, run) as results:
+            yield results
+
+
+def assert_scalable(steps):
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|SinglePartition, REPARTITION|Coalesce 1", steps)
+    # `contract` works on whole arrays of links, in every partition.
+    assert all("contract" in step for step in re.findall("InArrow.*", steps))
     # `_range` marks the tables that have one row per shuffle partition.
     assert all("_range" in join for join in re.findall("BroadcastHashJoin.*", steps))
     unpartitioned = re.findall(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", steps)
     assert all("_range" in window for window in unpartitioned)
 
 
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not stores_tables(job)])
+def test_a_query_has_only_equi_joins_runs_no_python_and_forces_no_growing_broadcast(plan, name):
+    steps = plan(name)
+    assert_scalable(steps)
+    assert "InArrow" not in steps
+
+
+# Scripts and publishing only chain the other jobs.
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if stores_tables(job) and not re.search("publish|script", name)]
+)
+def test_every_step_of_a_job_that_writes_holds_to_the_same(written_plans, name):
+    assert_scalable(written_plans[name].result())
+
+
 @pytest.mark.parametrize(
     ("name", "condition"),
     [
