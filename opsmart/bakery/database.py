@@ -85,4 +85,5 @@ def load_distributors(spark: SparkSession, source: Source, output: str | None =
     names = lake["distributors"].select("distributor_name")
     load = Load("insert_distributor", NEW_DISTRIBUTORS, keys_after=lake.used_keys("lookups"), taken=names)
     [outcomes] = load_rows(lake, output, "bakery_load_distributors", load)
-    return outcomes.select("seq", "outcome", *NEW_DISTRIBUTORS.schema.names).withColumnsRenamed(NEW_DISTRIBUTORS.sent_as)
+    loaded = outcomes.select("seq", "outcome", *NEW_DISTRIBUTORS.schema.names)
+    return loaded.withColumnsRenamed(NEW_DISTRIBUTORS.sent_as)

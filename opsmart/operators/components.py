@@ -50,7 +50,8 @@ def _contract(edges: DataFrame) -> DataFrame:
             below = root != np.arange(len(nodes))
             yield pa.record_batch([nodes[below], nodes[root[below]]], ["node", "parent"])
 
-    return edges.mapInArrow(contract, "node long, parent long")
+    # The order fixes which links meet, so that a repeated task gives the same edges.
+    return edges.sortWithinPartitions("parent", "node").mapInArrow(contract, "node long, parent long")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -19,6 +19,7 @@ from opsmart.operators.constraints import Table, broken_rule, refuse_repeats, ve
 from opsmart.operators.joins import known, resolve
 from opsmart.session import concurrently
 from opsmart.sources.lake import Lake
+from opsmart.sources.scratch import materialize
 from opsmart.sources.versions import Version, quarantine_of
 
 LOADED = "loaded"
@@ -102,7 +103,7 @@ def database_outcomes(
 def _vet_table(lake: Lake, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
     rows = conform(lake[table.name], table.schema)
     vetted = vet(rows.distinct() if table.repeats else rows, table, stored)
-    return refuse_repeats(vetted, [table.unique], table.key, "unique") if table.unique else vetted
+    return refuse_repeats(materialize(vetted), [table.unique], table.key, "unique") if table.unique else vetted
 
 
 def _vet_link(lake: Lake, link: Link, stored: Mapping[str, DataFrame]) -> DataFrame:

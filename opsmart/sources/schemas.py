@@ -137,7 +137,14 @@ LISTS = {
 }
 
 # The kinds of new rows in `imports`. All other kinds of calls are in `requests`.
-IMPORTS = ("insert_ticket", "insert_client", "insert_car_model", "insert_distributor", "insert_need", "insert_order_line")
+IMPORTS = (
+    "insert_ticket",
+    "insert_client",
+    "insert_car_model",
+    "insert_distributor",
+    "insert_need",
+    "insert_order_line",
+)
 
 # The arguments of each kind of call.
 CALLS = {

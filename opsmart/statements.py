@@ -13,7 +13,10 @@ from importlib.resources import files
 
 def statement_of(job: Callable) -> str | None:
     """The statement for a job with its default parameters; None if SQL cannot state its result."""
-    folder = files(job.__module__.rpartition(".")[0]) / "sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    folder = files(package) / "sql"
 
     def read(name: str) -> str:
         text = (folder / f"{name}.sql").read_text(encoding="utf-8")

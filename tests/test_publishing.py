@@ -111,7 +111,8 @@ def repair_by_hand(lake, tables):
     lines = [row for row, _ in loaded_rows(lake, "repair.load_lines", journal="imports")]
 
     def extended(parent, kind, key, column):
-        added = [(line["serial_number"], line["quantity"]) for line in lines if (line["kind"], line["parent_id"]) == (kind, parent[key])]
+        own = [line for line in lines if (line["kind"], line["parent_id"]) == (kind, parent[key])]
+        added = [(line["serial_number"], line["quantity"]) for line in own]
         return parent | {column: (parent[column] or []) + spares(*added)}
 
     return {

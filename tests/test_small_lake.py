@@ -174,7 +174,11 @@ IN_ANY_ORDER = {
     "office_occupancy": [(9, None, 5, 3), (10, None, None, 0)],
     "route_balance": [(6, 7, 2, 1), (7, 6, 1, 2), (6, 99, 1, 0)],
     "spare_catalogue": [(6, "C6", D("10.10"), "Bolts"), (7, "C7", 2, None), (8, "C8", 7, None)],
-    "timetable": [(1, apr(23, 8), "North", "South"), (2, apr(23, 22), "North", "South"), (3, apr(25, 8), "South", "North")],
+    "timetable": [
+        (1, apr(23, 8), "North", "South"),
+        (2, apr(23, 22), "North", "South"),
+        (3, apr(25, 8), "South", "North"),
+    ],
     "travel_flows": [("BG", "DE", 2), ("DE", "DE", 1)],
     "untimely_orders": [(2, 4, apr(22), apr(10), apr(11))],
     # Extracts
@@ -194,7 +198,12 @@ IN_ANY_ORDER = {
     "daily_mileage": [(1, 33), (2, None), (3, None)],
     "expired_cards": [(1, apr(23, 23), apr(24))],
     "issue_ages": [(1, 1), (2, 0), (3, 4), (4, 3), (5, 3), (6, 114)],
-    "job_board": [(1, "Finished", apr(8), 1), (2, "Pending", apr(20), 2), (3, "Pending", apr(24), 2), (4, "Unknown", apr(11), 0)],
+    "job_board": [
+        (1, "Finished", apr(8), 1),
+        (2, "Pending", apr(20), 2),
+        (3, "Pending", apr(24), 2),
+        (4, "Unknown", apr(11), 0),
+    ],
     "masked_contacts": [(1, "AL", "2345"), (2, "O", "n/a")],
     "nightly_quotes": [(1, 95, 60), (2, 25, 0), (3, 25, 10)],
     "numeric_phones": [(1, "0012345", 12345), (2, "n/a", None)],
