@@ -11,7 +11,7 @@
 No bucket is capped or gathered whole, and its pairs are never listed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import numpy as np
@@ -32,6 +32,8 @@ from opsmart.sources.scratch import materialize, scratch_table
 _SHINGLES_PER_PLACE = 1000
 _TILE = ["bucket", "row_block", "column_block"]
 
+_Store = Callable[[DataFrame], DataFrame]
+
 
 def group_near_duplicates(
     documents: DataFrame,
@@ -140,7 +142,7 @@ def _suspects(texts: DataFrame, crowded: DataFrame, minhash: MinHash) -> DataFra
 
 
 def _follow_pivots(suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each suspect's `group`: a central document that it is confirmed to be similar to, or else itself."""
+    """Each suspect's `group`: the smallest id that confirmed links to central documents connect it with."""
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         theirs = suspects.select(F.col("id").alias("pivot"), F.col(column).alias("theirs"))
@@ -154,7 +156,8 @@ def _follow_pivots(suspects: DataFrame, minhash: MinHash) -> DataFrame:
     picks = near.where(F.col("distance") <= minhash.max_distance).groupBy("id").agg(F.max(promise).pivot.alias("pivot"))
     sizes = (F.size(each).cast("long") for each in (F.array_intersect("shingles", "theirs"), "shingles", "theirs"))
     confirmed = with_both(picks, "shingles").where(minhash.is_similar(*sizes)).select("id", "pivot")
-    return suspects.select("id").join(confirmed, "id", "left").select("id", F.coalesce("pivot", "id").alias("group"))
+    linked = suspects.select("id").join(connected_components(confirmed).toDF("id", "group"), "id", "left")
+    return linked.withColumn("group", F.coalesce("group", "id"))
 
 
 def _differing_bits(sketch: Column, other: Column) -> Column:
@@ -162,7 +165,9 @@ def _differing_bits(sketch: Column, other: Column) -> Column:
     return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
-def _link_groups(suspects: DataFrame, groups: DataFrame, minhash: MinHash, block_documents: int, stored) -> DataFrame:
+def _link_groups(
+    suspects: DataFrame, groups: DataFrame, minhash: MinHash, block_documents: int, stored: _Store
+) -> DataFrame:
     """Enough links between groups to connect all those in which two documents of one bucket are similar."""
 
     def involved(tile: pa.Table) -> pa.Table:

@@ -21,7 +21,8 @@ def all_pairs(texts, percent):
         sets.append({tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))})
     pairs = combinations([number for number, shingles in enumerate(sets) if shingles], 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return [(doc, len(sets[doc]), first, doc == first) for doc, first in smallest_reachable(range(len(texts)), links).items()]
+    firsts = smallest_reachable(range(len(texts)), links)
+    return [(doc, len(sets[doc]), first, doc == first) for doc, first in firsts.items()]
 
 
 def tangled_texts():
@@ -75,7 +76,8 @@ def test_odd_sketches_estimate_high_similarities():
 
 def test_one_of_each_group_stays_with_its_columns(spark):
     long = " ".join(made_up_words(100_000))
-    rows = [("x", 5, long + " end", 0), ("y", 2, long, 0), ("y", 2, long, 0), ("z", None, long, 0), (None, 7, None, 0), (None, 8, "", 0)]
+    rows = [("x", 5, long + " end", 0), ("y", 2, long, 0), ("y", 2, long, 0), ("z", None, long, 0)]
+    rows += [(None, 7, None, 0), (None, 8, "", 0)]
     documents = spark.createDataFrame(rows, "kept string, doc_id long, text string, id int")
     remaining = drop_near_duplicates(documents)
     assert remaining.columns == documents.columns and bag(remaining) == bag(rows[2:])
