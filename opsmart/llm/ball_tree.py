@@ -63,8 +63,9 @@ class BallTree(NamedTuple):
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's best `k` among the vectors that reach its floor: query positions, ids and scores.
 
-        No vector of a ball scores above `query . centre + |query| * radius`. Each query enters the child
-        with the higher bound first, and skips a ball whose bound is below its k-th score so far.
+        No vector of a ball scores above `query . centre + |query| * radius`. Each query first follows its
+        higher bounds down to one leaf, which gives it a k-th score. Then all walk the tree together, the
+        child with the higher bounds first, and each skips the balls whose bound is below its k-th score.
         """
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
@@ -73,23 +74,25 @@ class BallTree(NamedTuple):
         # Floating point is faster, and exact as long as every partial sum fits its 53 bits.
         exact = real if lengths.max() * (np.linalg.norm(self.centres[-1]) + self.radii[-1]) < 2**52 else queries
         best = np.repeat(floors[:, None], k, axis=1)
-        hits = [np.empty((3, 0), np.int64)]
-
-        def visit(node: int, asking: np.ndarray, bounds: np.ndarray) -> None:
-            asking = asking[bounds >= best[asking, 0]]
-            if not len(asking):
-                return
-            left, right = children = self.children[node]
-            if left < 0:
-                hits.append(self._scan(node, asking, exact, best, own_ids))
+        hits, first_leaf = [np.empty((3, 0), np.int64)], np.full(len(queries), -1)
+
+        def visit(node: int, asking: np.ndarray, greedily: bool) -> None:
+            children = self.children[node]
+            if children[0] < 0:
+                hits.append(self._scan(node, asking[first_leaf[asking] != node], exact, best, own_ids))
+                if greedily:
+                    first_leaf[asking] = node
                 return
-            to_left, to_right = self.centres[children] @ real[asking].T + self.radii[children, None] * lengths[asking]
-            left_first = to_left >= to_right
-            visit(left, asking[left_first], to_left[left_first])
-            visit(right, asking, to_right)
-            visit(left, asking[~left_first], to_left[~left_first])
-
-        visit(len(self.radii) - 1, np.arange(len(queries)), np.full(len(queries), np.inf))
+            bounds = self.centres[children] @ real[asking].T + self.radii[children, None] * lengths[asking]
+            for side in np.argsort(-bounds.sum(axis=1)):
+                entering = bounds[side] >= best[asking, 0]
+                if greedily:
+                    entering &= bounds.argmax(axis=0) == side
+                if entering.any():
+                    visit(children[side], asking[entering], greedily)
+
+        for greedily in (True, False):
+            visit(len(self.radii) - 1, np.arange(len(queries)), greedily)
         found = np.concatenate(hits, axis=1)
         asking, ids, scores = found = found[:, found[2] >= best[found[0], 0]]
         found = found[:, np.lexsort((ids, -scores, asking))]

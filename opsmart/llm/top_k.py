@@ -40,7 +40,7 @@ def top_inner_products(
     key: str = "vec_id",
     vector: str = "embedding",
     skip_own: bool = False,
-    shard_rows: int = 8192,
+    shard_rows: int = 65_536,
     block_rows: int = 8192,
     leaf_rows: int = 128,
 ) -> DataFrame:
@@ -59,7 +59,10 @@ def top_inner_products(
         raise ValueError("k must be at least 1.")
     ship_library(vectors.sparkSession)
     asked, stored = (materialize(_usable(rows, key, vector)) for rows in (queries, vectors))
-    blocks, shards = (max(1, math.ceil(rows.count() / n)) for rows, n in ((asked, block_rows), (stored, shard_rows)))
+    count, cores = stored.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    # Every query travels to every shard, so shards are as large as they may be while all cores have one.
+    shards = max(1, math.ceil(count / shard_rows), min(cores, count // leaf_rows))
+    blocks = max(1, math.ceil(asked.count() / block_rows))
 
     def plant(rows: pa.Table) -> pa.Table:
         tree = BallTree.build(rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks()), leaf_rows)
@@ -91,7 +94,8 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
         raise TypeError(f"{vector} must hold whole numbers; quantize it first.")
     named = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return named.where(F.col("id").isNotNull() & (squared_length < 2.0**63)).groupBy("id").agg(F.max("vector").alias("vector"))
+    usable = named.where(F.col("id").isNotNull() & (squared_length < 2.0**63))
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _visits(queries: DataFrame, blocks: int, shards: int, wave: range) -> DataFrame:

@@ -33,7 +33,8 @@ def test_odd_vectors(spark, skip_own):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0, 7]), (5, [-4, 1])]
     rows = [*usable, (1, [1, 2]), (2, [-9]), (None, [1]), (6, None), (7, [1, None]), (8, [2**32])]
     frame = spark.createDataFrame(rows, VECTORS).withColumns(dict.fromkeys(["id", "score", "vector"], F.lit("mine")))
-    assert bag(top_inner_products(frame, frame, 9, skip_own=skip_own, shard_rows=2)) == every_pair(usable, usable, 9, skip_own)
+    found = top_inner_products(frame, frame, 9, skip_own=skip_own, shard_rows=2)
+    assert bag(found) == every_pair(usable, usable, 9, skip_own)
 
 
 def test_empty_tables_and_a_single_row(spark):
@@ -43,7 +44,8 @@ def test_empty_tables_and_a_single_row(spark):
 
 
 def test_fractions_are_quantized_first(spark):
-    frame = spark.createDataFrame([(1, [0.5, -0.001, float("nan"), float("-inf"), None])], "vec_id long, embedding array<float>")
+    vector = [0.5, -0.001, float("nan"), float("-inf"), None]
+    frame = spark.createDataFrame([(1, vector)], "vec_id long, embedding array<float>")
     assert tuples(frame.select(quantize(F.col("embedding"), 256))) == [([128, -1, None, None, None],)]
     with pytest.raises(TypeError, match="quantize"):
         top_inner_products(frame, frame, 5)
