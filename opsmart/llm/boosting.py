@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column
@@ -29,7 +29,7 @@ class BoostedTrees(NamedTuple):
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.3) -> "BoostedTrees":
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.3) -> Self:
         """Each tree takes a Newton step on the logistic loss that the earlier ones leave."""
         splits = [
             (feature, float(cut))
@@ -55,7 +55,7 @@ class BoostedTrees(NamedTuple):
             grown.append(Tree(*map(list, zip(*chosen)), leaves.tolist()))
         return cls(grown, depth)
 
-    def calibrated(self, rows: np.ndarray, labels: np.ndarray, steps: int = 50) -> "BoostedTrees":
+    def calibrated(self, rows: np.ndarray, labels: np.ndarray, steps: int = 50) -> Self:
         """The same trees, rescaled by Platt's method on rows that they were not fitted to."""
         positives, negatives = labels.sum(), len(labels) - labels.sum()
         targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
@@ -81,7 +81,8 @@ class BoostedTrees(NamedTuple):
             def descend(node: Column, _: Column) -> Column:
                 return 2 * node + 1 + (features[tree.features[node]] > tree.cuts[node]).cast("int")
 
-            return tree.leaves[F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend) - (2**self.depth - 1)]
+            node = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
+            return tree.leaves[node - (2**self.depth - 1)]
 
         total = F.aggregate(trees, F.lit(0.0), lambda partial, tree: partial + leaf(tree))
         return 1 / (1 + F.exp(-(self.slope * total + self.intercept)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.llm.quality_classifier import QualityModel, train_quality_model
+from opsmart.sources.files import Folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -12,12 +13,23 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+_ONE_TASK_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table such as `documents`, `labels`, `pages` or `embeddings`: a Parquet file or a folder of them."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, dealt over all cores if they are one small file, which a single task would read."""
+    documents = read_table(spark, folder, "documents")
+    files = documents.inputFiles()
+    if len(files) == 1 and Folder(spark, f"{folder}/documents.parquet").size() <= _ONE_TASK_BYTES:
+        return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return documents
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the fifth whose labels no model learns from."""
     return F.crc32(doc_id.cast("string")) % 5 == 0

@@ -30,6 +30,15 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def lowest_hashes(rows: DataFrame, lot: Column, count: int) -> DataFrame:
+    """A repeatable sample: the `count` rows with the lowest values of the 64-bit hash `lot`.
+
+    Hashes far too high are left out first, or every partition would send `count` rows to the one last task.
+    """
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(lot <= min(int((share - 0.5) * 2**64), 2**63 - 1)).orderBy(lot).limit(count)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` and its lambdas use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -89,7 +89,8 @@ def pack_pieces(
     )
     dealt = rows.hint("rebalance", "mix").sortWithinPartitions("mix")
     # The checkpoint fixes the item numbers and the bins, which a repeated task might choose otherwise.
-    placed = materialize(_fit(dealt.select("row", "size", F.monotonically_increasing_id().alias("item")), capacity, group_items))
+    items = dealt.select("row", "size", F.monotonically_increasing_id().alias("item"))
+    placed = materialize(_fit(items, capacity, group_items))
     moves, count = _merge_underfull(placed, capacity, math.ceil(nearly_full * capacity), group_items)
     final = _follow(placed, broadcast_if_few(moves, count))
     return final.select("row.*", F.col("bin").alias("sequence_id"), "offset")

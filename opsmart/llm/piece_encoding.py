@@ -72,7 +72,7 @@ class PieceCodec:
     def __init__(self, vocabulary: Vocabulary):
         self._model = PieceModel(vocabulary.content)
         self._normalize = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content).normalize
-        self._cache = WordCache(lambda words: [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._model.segment, words)])
+        self._cache = WordCache(self._encode_words)
         # One more piece without text stands in for the ids that name none.
         self._surfaces = pa.array([*self._model.surfaces, b""], pa.large_binary())
         self._has_text = pc.binary_length(self._surfaces).to_numpy() > 0
@@ -81,7 +81,8 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> Tokens:
         """The ids of each text; none for a null."""
         # No piece goes on past the end of a word, so texts are cut before every run of spaces.
-        cut = [self._normalize(text or "").replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in texts.to_pylist()]
+        normalized = (self._normalize(text or "") for text in texts.to_pylist())
+        cut = [text.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in normalized]
         return self._cache.encode(split_words(pa.array(cut, pa.string()), " "))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -104,6 +105,9 @@ class PieceCodec:
             first = last
         return pa.array(texts, pa.string())
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._model.segment, words)]
+
 
 @lru_cache(maxsize=1)
 def piece_codec(vocabulary: Vocabulary) -> PieceCodec:

@@ -40,8 +40,7 @@ class PieceModel:
     def __init__(self, content: bytes):
         fields = list(_fields(content))
         trainer, normalizer = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER))
-        entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        pieces = [(e[_TEXT].decode(), *struct.unpack("<f", e.get(_SCORE, bytes(4))), e.get(_TYPE, _NORMAL)) for e in entries]
+        pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
         self._scores = {text: score for text, score, kind in pieces if kind == _NORMAL}
         if (
             trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE)
@@ -127,6 +126,11 @@ class PieceModel:
                 right_score, head, _ = next(rights)
 
 
+def _piece(entry: dict) -> tuple[str, float, int]:
+    [score] = struct.unpack("<f", entry.get(_SCORE, bytes(4)))
+    return entry[_TEXT].decode(), score, entry.get(_TYPE, _NORMAL)
+
+
 def _surface(text: str, kind: int) -> bytes:
     if kind == _BYTE:
         return bytes.fromhex(text[3:5])

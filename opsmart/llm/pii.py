@@ -39,8 +39,9 @@ def fit_span_model(annotated: DataFrame, *, max_examples: int = 50_000, recall_w
     start, end = candidate.match.start, candidate.match.end
     exact = F.exists(spans, lambda span: (span.kind == candidate.kind) & (span.start == start) & (span.end == end))
     touched = F.exists(spans, lambda span: (span.start < end) & (start < span.end))
+    candidates = let(clues_in(text), lambda clues: find(text, PROPOSED, clues))
     sample = (
-        annotated.select(text, spans, F.explode(let(clues_in(text), lambda clues: find(text, PROPOSED, clues))).alias("candidate"))
+        annotated.select(text, spans, F.explode(candidates).alias("candidate"))
         .where(exact.eqNullSafe(touched))
         .select(
             F.xxhash64(text, candidate).alias("order"),
@@ -58,7 +59,8 @@ def fit_span_model(annotated: DataFrame, *, max_examples: int = 50_000, recall_w
     _, held_out, kinds, labels, rows = map(np.array, zip(*sample))
     trees = BoostedTrees.fit(rows[~held_out], labels[~held_out]).calibrated(rows[held_out], labels[held_out])
     parts = {kind: held_out & (kinds == kind) for kind in KINDS}
-    return SpanModel(trees, {k: _threshold(trees.predict(rows[at]), labels[at], recall_weight) for k, at in parts.items()})
+    thresholds = {kind: _threshold(trees.predict(rows[at]), labels[at], recall_weight) for kind, at in parts.items()}
+    return SpanModel(trees, thresholds)
 
 
 def starter_span_model(spark: SparkSession) -> SpanModel:

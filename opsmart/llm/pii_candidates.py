@@ -64,17 +64,25 @@ CERTAIN = (
 
 _AT = r"(?: ?[\[({](?:at|AT)[\])}] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[({](?:dot|DOT)[\])}] ?| (?:dot|DOT) |\.)"
+_MAILBOX = r"[\p{L}\p{N}._%+-]"
+_DOMAIN = r"[\p{L}\p{N}-]{1,63}+"
+
+
+def _number(kind: str, pattern: str) -> Format:
+    """A pattern with no digit right before or after it."""
+    return Format(kind, "digit", rf"(?=[(\d])(?<!\d)(?:{pattern})(?!\d)")
+
 
 PROPOSED = (
-    Format("email", "at", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}+"),
+    Format("email", "at", rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@{_DOMAIN}(?:\.{_DOMAIN}){{1,8}}+"),
     Format("email", "spelt", rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}+"),
-    Format("ip", "digit", r"[0-9](?<![0-9]{2})[0-9]{0,2}+(?:(?:\.|\[\.\])[0-9]{1,3}+){3}(?![0-9])"),
+    _number("ip", r"\d{1,3}+(?:(?:\.|\[\.\])\d{1,3}+){3}"),
     Format("ip", "digit", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])"),
-    Format("card", "digit", r"[0-9](?<![0-9]{2})[0-9]{3}(?:(?:[ .-]{0,3}[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})(?![0-9])"),
-    Format("phone", "digit", r"(?=[(0-9])(?<![0-9])(?:1[ .-])?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
-    Format("phone", "digit", r"(?=[(0])(?<![0-9])(?:\(0[0-9]{1,4}\)|0[0-9]{1,4})(?:[ ./-]?[0-9]){6,11}(?![0-9])"),
-    Format("ssn", "digit", r"[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
-    Format("iban", "digit", r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    _number("card", r"\d{4}(?:[ .-]{0,3}\d{4}){3}|\d{4}[ .-]?\d{6}[ .-]?\d{5}"),
+    _number("phone", r"(?:1[ .-])?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"),
+    _number("phone", r"(?:\(0\d{1,4}\)|0\d{1,4})(?:[ ./-]?\d){6,11}"),
+    _number("ssn", r"\d{3}[ -]?\d{2}[ -]?\d{4}"),
+    Format("iban", "digit", r"[A-Z](?<!\w\w)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
 )
 
 # Words that announce personal data of each kind, and words that announce some other number or name.
@@ -86,7 +94,9 @@ CUES = {
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|bank|transfer|konto|compte|cuenta",
 }
-OTHER_CUES = "order|invoice|isbn|sku|serial|version|build|release|tracking|ticket|part|item|ref|total|price|time|section|id"
+OTHER_CUES = (
+    "order|invoice|isbn|sku|serial|version|build|release|tracking|ticket|part|item|ref|total|price|time|section|id"
+)
 
 
 def find(text: Column, formats: Sequence[Format], clues: Column) -> Column:
@@ -102,7 +112,8 @@ def find(text: Column, formats: Sequence[Format], clues: Column) -> Column:
 
 def clues_in(text: Column) -> Column:
     """Cheap tests that spare most texts most of the patterns."""
-    spelt = text.rlike(r"[\[({@](?:(?<= @) |at[\])}]|AT[\])}]|dot[\])}]|DOT[\])}])") | text.contains(" dot ") | text.contains(" DOT ")
+    marked = text.rlike(r"[\[({@](?:(?<= @) |(?:at|AT|dot|DOT)[\])}])")
+    spelt = marked | text.contains(" dot ") | text.contains(" DOT ")
     return F.struct(text.contains("@").alias("at"), text.rlike("[0-9]").alias("digit"), spelt.alias("spelt"))
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmart.sources.files import Folder
 from opsmart.sources.scratch import shared_folder
 
+ANNOTATED = "text string, spans array<struct<kind:string,start:int,end:int>>"
+
 _NEUTRAL = ("", "and then ", "It was ", "see ", "as noted, ", "de la ", "und die ", "Here: ", "that is all.\n", "(")
 _ENDINGS = ("", ".", ", and so on", " for now.", " is the one", "\nThanks", ") or later", ". Next", " et le reste")
 _OTHER_LEADS = (
@@ -25,7 +27,10 @@ _NAMES = ("anna", "li.wei", "j_smith", "omar99", "kim", "post", "maria.g", "webm
 _PERSONAL = {
     "email": (
         ("Email: ", "write to ", "contact ", "my e-mail is ", "Correo: "),
-        ("~@~.org", "~é@~.fr", "ñ~@~.example.com", "~@mü~.de", "~ [at] ~ [dot] com", "~(at)~.net", "~ at ~ dot org", "~ @ ~.com"),
+        (
+            "~@~.org", "~é@~.fr", "ñ~@~.example.com", "~@mü~.de",
+            "~ [at] ~ [dot] com", "~(at)~.net", "~ at ~ dot org", "~ @ ~.com",
+        ),
         (),
     ),
     "ip": (
@@ -40,7 +45,10 @@ _PERSONAL = {
     ),
     "phone": (
         ("Call ", "Phone: ", "call me on ", "Tel. ", "my mobile is ", "Tél : ", "Telefon ", "fax ", "reach us at "),
-        ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "0N ## ## ## ##", "(0N#) #### ####", "0N# #### ####"),
+        (
+            "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####",
+            "0N ## ## ## ##", "(0N#) #### ####", "0N# #### ####",
+        ),
         ("N##N######", "N## N## ####", "0N########", "0N## #######", "0N#/#######", "###-###-####", "(###) ###-####"),
     ),
     "ssn": (
@@ -50,7 +58,10 @@ _PERSONAL = {
     ),
     "iban": (
         ("IBAN ", "bank account: ", "transfer it to ", "Konto "),
-        ("DE00 #### #### #### #### ##", "GB00WEST##############", "FR00 #### #### #### #### #### ###", "ES00####################"),
+        (
+            "DE00 #### #### #### #### ##", "GB00WEST##############",
+            "FR00 #### #### #### #### #### ###", "ES00####################",
+        ),
         (),
     ),
 }
@@ -59,7 +70,8 @@ _PERSONAL = {
 _HARMLESS = (
     "#########", "N#########", "1#########", "0#########", "################", "#### #### #### ####", "###############",
     "0N.0N.20## 1#", "0N/1#/20##", "0N-0N-19##", "20##-0N-1# 1#:3#:0#", "1#:4#:2#", "0.0########", "3.#########",
-    "$N## ### ####", "N## ## #### ## ###", "## N## ### #### ##", "978-0-###-#####-#", "A-N##-N##-####-X", "f%%N########%a",
+    "$N## ### ####", "N## ## #### ## ###", "## N## ### #### ##", "978-0-###-#####-#",
+    "A-N##-N##-####-X", "f%%N########%a",
     "%%:%%:%%:%%:%%:%%", "add::face 1", "~@#.##.#", "~@2x.png", "v1.#.#.##", "1.3.6.1.4.#.###", "3##.4##.#.##",
     "AB## #### #### ####", "XY##############", "000-##-####", "/~/N#########/", "~ at ~.com (dot)",
 )
@@ -75,7 +87,7 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> I
     with Folder(spark, shared_folder(spark)).temporary() as path:
         folder = Folder(spark, path)
         folder.write_text("examples.json", "\n".join(lines))
-        yield spark.read.json(folder / "examples.json", "text string, spans array<struct<kind:string,start:int,end:int>>")
+        yield spark.read.json(folder / "examples.json", ANNOTATED)
 
 
 def _personal(chance: random.Random) -> dict:
@@ -89,7 +101,8 @@ def _personal(chance: random.Random) -> dict:
 
 
 def _look_alike(chance: random.Random) -> dict:
-    [(leads, masks)] = chance.choices([(_NEUTRAL * 2 + _OTHER_LEADS, _HARMLESS), (_OTHER_LEADS, _AMBIGUOUS), _VERSIONS], [14, 5, 1])
+    sorts = [(_NEUTRAL * 2 + _OTHER_LEADS, _HARMLESS), (_OTHER_LEADS, _AMBIGUOUS), _VERSIONS]
+    [(leads, masks)] = chance.choices(sorts, [14, 5, 1])
     return {"text": chance.choice(leads) + _fill(chance.choice(masks), chance) + chance.choice(_ENDINGS), "spans": []}
 
 

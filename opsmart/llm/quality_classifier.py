@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsmart.llm.frames import broadcast_if_few, with_fields
+from opsmart.llm.frames import broadcast_if_few, lowest_hashes, with_fields
 from opsmart.llm.words import ngram_hashes, record_slices, sorted_distinct, split_words, text_slices, word_hashes
 from opsmart.llm.workers import ship_library
 from opsmart.sources.scratch import materialize
@@ -111,7 +111,7 @@ def train_quality_model(
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
     usable = usable.where(F.col("key").isNotNull() & F.col("label").isin(0, 1))
     by_key = usable.groupBy("key").agg(F.avg("label").alias("label"))
-    chosen = materialize(by_key.orderBy(F.xxhash64("key"), "key").limit(max_examples))
+    chosen = materialize(lowest_hashes(by_key, F.xxhash64("key"), max_examples))
     count = chosen.count()
     shards = max(1, math.ceil(count / shard_examples))
     examples = materialize(
@@ -130,7 +130,9 @@ def train_quality_model(
     return QualityModel(hashing, features, weights[features])
 
 
-def score_quality(documents: DataFrame, model: QualityModel, *, threshold: float = 0.3, text: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, *, threshold: float = 0.3, text: str = "text"
+) -> DataFrame:
     """Add `score`, the probability that the whole text is good, and `predicted`, 1 from `threshold` up.
 
     Nothing but the text goes into a score, so equal texts score equally. A null or empty text gets the

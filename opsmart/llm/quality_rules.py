@@ -39,6 +39,7 @@ def apply_quality_rules(
     documents: DataFrame,
     *,
     text: str = "text",
+    lang: str | None = None,
     languages: Mapping[str, Language] = LANGUAGES,
     limits: QualityLimits = QualityLimits(),
 ) -> DataFrame:
@@ -49,12 +50,15 @@ def apply_quality_rules(
     in windows that occur twice or more). `base_failed` tells that a text is too short or too repetitive.
     `char_distance` and `word_distance` run from 0 to 1 and refer to `nearest_lang`, the first by name on a
     tie, so a wrong or missing language label does no harm. Each is null for a text below its minimum.
+    Where the column `lang` names a language without a reference, the distances reject nothing.
 
     A null text is empty: its counts are 0 and it is not kept. Every row is returned once, repeated ones
     too, and the new columns replace any of the same names.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     common = sorted({word for language in languages.values() for word in language.words})
+    char_bins, word_bins = len(CHARACTER_CLASSES), max(len(language.words) for language in languages.values())
+    has_no_reference = ~F.col(lang).isin(list(languages)) if lang else F.lit(False)
 
     def measure(words: Column, unusual: Column) -> Column:
         return F.struct(
@@ -70,11 +74,11 @@ def apply_quality_rules(
     def judge(counts: Column, nearest: Column) -> Column:
         too_short = counts.n_words < limits.min_words
         repetitive = 100 * counts.n_repeat_words > limits.max_repeat_percent * counts.n_words
-        word_bins = max(len(language.words) for language in languages.values())
         reason = (
             F.when(too_short, "too short")
             .when(repetitive, "repetitive")
-            .when(nearest.chars > _widened(limits.max_char_distance, len(CHARACTER_CLASSES), counts.n_chars), "characters")
+            .when(has_no_reference, None)
+            .when(nearest.chars > _widened(limits.max_char_distance, char_bins, counts.n_chars), "characters")
             .when(nearest.words > _widened(limits.max_word_distance, word_bins, counts.n_words), "words")
         )
         return F.struct(
@@ -189,7 +193,11 @@ def _word_counts(words: Column, common: Sequence[str]) -> Column:
     spellings = sorted({spelling for word in common for spelling in (word, word.capitalize(), word.upper())})
     found = F.split(F.lower(F.concat_ws(" ", F.filter(words, lambda word: word.isin(spellings)))), " ")
     vocabulary = F.split(F.lit(" ".join(common)), " ")
-    return let(found, lambda seen: F.transform(vocabulary, lambda word: F.size(seen) - F.size(F.array_remove(seen, word))))
+
+    def histogram(seen: Column) -> Column:
+        return F.transform(vocabulary, lambda word: F.size(seen) - F.size(F.array_remove(seen, word)))
+
+    return let(found, histogram)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -214,5 +222,6 @@ def _repeated_words(words: Column, width: int) -> Column:
         starts = F.sort_array(let(ordered, has_twin).getField("start"))
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.xxhash64(F.slice(words, i, width)))
+    firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
+    windows = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, width)))
     return F.when(F.size(words) > width, let(windows, count)).otherwise(0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.llm import corpus
-from opsmart.llm.corpus import read_table
+from opsmart.llm.corpus import read_documents, read_table
 from opsmart.llm.near_duplicates import group_near_duplicates
 from opsmart.llm.packing import cut_pieces, pack_pieces
 from opsmart.llm.piece_encoding import encode_pieces
@@ -41,45 +41,46 @@ def url_verdicts(spark: SparkSession, folder: str, rules: Sequence[tuple[str, st
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good, by a model that never saw the labels of the `held_out` ones."""
-    scored = score_quality(read_table(spark, folder, "documents"), corpus.quality_model(spark, folder))
+    scored = score_quality(read_documents(spark, folder), corpus.quality_model(spark, folder))
     return scored.select("doc_id", corpus.is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that have a known format."""
-    found = find_secrets(read_table(spark, folder, "documents"), Vocabulary.load(corpus.BYTE_TOKENIZER))
+    found = find_secrets(read_documents(spark, folder), Vocabulary.load(corpus.BYTE_TOKENIZER))
     by_format = F.filter("secrets", lambda span: span.kind.isin(*FORMAT_KINDS))
     return found.select("doc_id", *_span_report(F.col("secrets"), by_format, FORMAT_KINDS))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and whether the quality rules keep it."""
-    return apply_quality_rules(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    documents = read_documents(spark, folder).select("doc_id", "text", "lang")
+    return apply_quality_rules(documents, lang="lang").drop("text", "lang")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and offset of every piece of every document, with a checksum of its token ids."""
-    documents, vocabulary = read_table(spark, folder, "documents"), Vocabulary.load(corpus.WORD_TOKENIZER)
+    documents, vocabulary = read_documents(spark, folder), Vocabulary.load(corpus.WORD_TOKENIZER)
     pieces = cut_pieces(documents, vocabulary, end_id=corpus.END_OF_DOCUMENT, capacity=corpus.SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=corpus.SEQUENCE_TOKENS)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the spans in a strict format."""
-    found = find_personal_data(read_table(spark, folder, "documents"), starter_span_model(spark))
+    found = find_personal_data(read_documents(spark, folder), starter_span_model(spark))
     certain = F.filter("personal_data", lambda span: span.certain)
     return found.select("doc_id", *_span_report(F.col("personal_data"), certain, CERTAIN_KINDS))
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    encoded = encode_pieces(read_table(spark, folder, "documents"), Vocabulary.load(corpus.PIECE_TOKENIZER))
+    encoded = encode_pieces(read_documents(spark, folder), Vocabulary.load(corpus.PIECE_TOKENIZER))
     return encoded.select("doc_id", "n_pieces", "lossless", "ids")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str, threshold: float = 0.85) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
-    return group_near_duplicates(read_table(spark, folder, "documents"), MinHash(threshold))
+    return group_near_duplicates(read_documents(spark, folder), MinHash(threshold))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str, k: int = 5, every: int = 50, scale: int = 256) -> DataFrame:
@@ -100,7 +101,7 @@ def token_totals(
     The batch is named after the folder unless `batch` is given, so booking a folder again changes nothing.
     """
     ledger = TokenLedger(spark, output_folder(spark, output, "token_totals"))
-    counts = count_tokens(read_table(spark, folder, "documents"), [Vocabulary.load(name) for name in tokenizers])
+    counts = count_tokens(read_documents(spark, folder), [Vocabulary.load(name) for name in tokenizers])
     ledger.commit(batch or folder, counts.withColumn("change", F.lit("insert")))
     return ledger.totals()
 

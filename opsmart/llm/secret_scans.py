@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmart.llm.frames import let, with_fields
@@ -48,7 +48,8 @@ _KNOWN = re.compile(
 _DIGEST_LABEL = re.compile(r"(?:md5|sha-?[0-9]+|digest|checksum|integrity|etag|;base64)\W{1,4}\Z", re.IGNORECASE)
 _LABEL_CHARS = 16
 # One part of a name or path: a word, a number, a word with a number, or words in camel case.
-_NAME_PART = re.compile(r"[0-9]*+(?:[a-z]*+|[A-Z]++|[a-z]*+(?:[0-9]{0,3}[A-Z]{1,4}[a-z]{2,}+)++[A-Z]{0,4})[0-9]*+[a-z]?")
+_CAMEL_CASE = r"[a-z]*+(?:[0-9]{0,3}[A-Z]{1,4}[a-z]{2,}+)++[A-Z]{0,4}"
+_NAME_PART = re.compile(rf"[0-9]*+(?:[a-z]*+|[A-Z]++|{_CAMEL_CASE})[0-9]*+[a-z]?")
 _PART_BREAK = re.compile(r"[+/_=-]")
 
 
@@ -82,7 +83,7 @@ def find_secrets(
             found = [_spans(each or "", encoder, min_chars, max_chars_per_token) for each in texts.to_pylist()]
             yield pa.array(found, _SPANS)
 
-    def fields(spans):
+    def fields(spans: Column) -> Column:
         return F.struct(spans.alias("secrets"), redact(F.col(text), spans).alias("redacted"))
 
     return with_fields(documents, let(scan(F.col(text)), fields))

@@ -46,11 +46,11 @@ def find_all(text: Column, pattern: str) -> Column:
 
 def in_order(spans: Column, kinds: Sequence[str]) -> Column:
     """The spans by start, then by the place of their kind in `kinds`, then by end."""
-    keyed = F.transform(
-        spans,
-        lambda span: F.struct(span.start, F.array_position(F.lit(list(kinds)), span.kind), span.end, span.alias("span")),
-    )
-    return F.sort_array(keyed).getField("span")
+
+    def keyed(span: Column) -> Column:
+        return F.struct(span.start, F.array_position(F.lit(list(kinds)), span.kind), span.end, span.alias("span"))
+
+    return F.sort_array(F.transform(spans, keyed)).getField("span")
 
 
 def listing(spans: Column) -> Column:
@@ -72,7 +72,8 @@ def redact(text: Column, spans: Column) -> Column:
 
         def lead_up(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reach, i - 1), F.lit(0))
-            return F.when(span.start >= done, F.concat(part(done, span.start), F.lit("["), F.upper(span.kind), F.lit("]")))
+            placeholder = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+            return F.when(span.start >= done, F.concat(part(done, span.start), placeholder))
 
         return F.concat_ws("", F.transform(spans, lead_up), part(F.element_at(reach, -1), F.length(text)))
 

@@ -129,7 +129,7 @@ def _last_changes(changes: DataFrame) -> DataFrame:
         *(F.col(name).cast("string").alias(name) for name in ("source", "lang")),
         (F.col("change") != "delete").cast("long").alias("n_documents"),
     )
-    known = changes.where(strength > 0).select(F.col("doc_id").cast("long").alias("doc_id"), "tokenizer", change.alias("last"))
+    known = changes.where(strength > 0).select(F.col("doc_id").cast("long"), "tokenizer", change.alias("last"))
     last = known.dropna().groupBy(*_DOCUMENT).agg(F.max("last").alias("last"))
     return last.select(*_DOCUMENT, "last.*").drop("strength")
 

@@ -22,6 +22,10 @@ def plain_ids(name, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def ids_of(row):
+    return np.frombuffer(row.ids, "<u4")
+
+
 def count_sequences(packed, capacity):
     """The number of sequences, after checking that each is gapless and fits."""
     fills = defaultdict(int)
@@ -33,7 +37,8 @@ def count_sequences(packed, capacity):
 
 
 def pieces_of(spark, lengths):
-    return spark.createDataFrame([(number, 0, length) for number, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = [(number, 0, length) for number, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "doc_id long, piece int, length long")
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -50,12 +55,13 @@ def test_sequences_hold_exactly_the_documents_tokens(spark, sample_lake, many_ra
     pieces = cut_pieces(documents_of(spark, texts), Vocabulary.load(WORD_TOKENIZER), end_id=1, capacity=512)
     packed = pack_pieces(pieces, capacity=512)
     documents = [[*ids, 1] for ids in plain_ids(WORD_TOKENIZER, texts)]
-    expected = [(doc, at // 512, at, tuple(ids[at : at + 512])) for doc, ids in enumerate(documents) for at in range(0, len(ids), 512)]
-    assert bag([(row.doc_id, row.piece, row.start, tuple(np.frombuffer(row.ids, "<u4"))) for row in packed.collect()]) == bag(expected)
+    starts = [(doc, at) for doc, ids in enumerate(documents) for at in range(0, len(ids), 512)]
+    expected = [(doc, at // 512, at, tuple(documents[doc][at : at + 512])) for doc, at in starts]
+    assert bag([(row.doc_id, row.piece, row.start, tuple(ids_of(row))) for row in packed.collect()]) == bag(expected)
 
     sequences = assemble_sequences(packed).collect()
     assert len(sequences) == count_sequences(packed, 512)
-    parts = [part for row in sequences for part in zip(row["keys"], np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))]
+    parts = [part for row in sequences for part in zip(row["keys"], np.split(ids_of(row), row.offsets[1:]))]
     assert bag([(doc, tuple(ids)) for doc, ids in parts]) == bag([(doc, ids) for doc, *_, ids in expected])
 
 
@@ -89,7 +95,8 @@ def test_bins_that_fit_nowhere_end_the_merging(spark):
 
 
 def test_odd_pieces(spark):
-    rows = [(1, 0, 4, "a", 7, 7)] * 2 + [(None, None, 2, None, 7, 7), (2, 0, None, "b", 7, 7), (3, 0, 11, "c", 7, 7), (4, 0, 0, "d", 7, 7)]
+    rows = [(1, 0, 4, "a", 7, 7)] * 2 + [(None, None, 2, None, 7, 7)]
+    rows += [(2, 0, None, "b", 7, 7), (3, 0, 11, "c", 7, 7), (4, 0, 0, "d", 7, 7)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length int, bin string, OFFSET int, size int")
     packed = pack_pieces(pieces, capacity=10)
     assert packed.columns == ["doc_id", "piece", "length", "bin", "size", "sequence_id", "offset"]

@@ -25,7 +25,8 @@ def small_model(model_type, pieces, seed):
     scores = [-chance.randint(1, 8) if model_type == BPE else -chance.uniform(1, 9) for _ in pieces]
     entries = [field(1, b"<unk>") + b"\x18\x02"]
     entries += [field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in zip(pieces, scores)]
-    content = b"".join(field(1, entry) for entry in entries) + field(2, bytes([0x18, model_type])) + field(3, b"\x20\x00")
+    settings = field(2, bytes([0x18, model_type])) + field(3, b"\x20\x00")
+    content = b"".join(field(1, entry) for entry in entries) + settings
     return Vocabulary("small.model", content)
 
 
@@ -55,7 +56,8 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     lists = [chance.choices(range(300), k=chance.randint(0, 6)) for _ in range(3000)]
     odd = {None: None, (None, -1, 10**6, 272): "the"}
     frame = spark.createDataFrame(list(enumerate([*lists, *odd])), "doc_id long, ids array<int>")
-    assert [row["decoded"] for row in by_id(decode_pieces(frame, vocabulary))] == [*map(library.decode_ids, lists), *odd.values()]
+    decoded = [row["decoded"] for row in by_id(decode_pieces(frame, vocabulary))]
+    assert decoded == [*map(library.decode_ids, lists), *odd.values()]
 
 
 @pytest.mark.parametrize("model_type", [UNIGRAM, BPE])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opsmart.llm.boosting import BoostedTrees
 from opsmart.llm.pii import find_personal_data, fit_span_model
 from opsmart.llm.pii_candidates import CERTAIN_KINDS
-from opsmart.llm.pii_examples import made_up_examples
+from opsmart.llm.pii_examples import ANNOTATED, made_up_examples
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, jumbles, sample_texts, triples
 
 
@@ -31,7 +31,8 @@ FORMATS = {
 
 
 def by_format(text):
-    spans = [(kind, *m.span()) for kind, (pattern, valid) in FORMATS.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    matches = [(kind, match) for kind, (pattern, _) in FORMATS.items() for match in re.finditer(pattern, text)]
+    spans = [(kind, *match.span()) for kind, match in matches if FORMATS[kind][1](match[0])]
     return sorted(spans, key=lambda span: (span[1], CERTAIN_KINDS.index(span[0])))
 
 
@@ -40,7 +41,7 @@ def searched(spark, model, texts):
 
 
 def test_certain_spans_equal_their_plain_patterns(spark, span_model, sample_lake):
-    parts = ["a@b.c", "_", "@", ".", ".", "0", "25", "255.", "256", "0001.", "1.2.", "4242", "42 42-", " ", "-", "+1", "(", "😀", "é"]
+    parts = ["a@b.c", *"_@..0", "25", "255.", "256", "0001.", "1.2.", "4242", "42 42-", *" -", "+1", *"(😀é"]
     texts = [*ODD_TEXTS, *jumbles(parts, 4000, 14), *jumbles(["4242", " ", "18"], 300, 8), *sample_texts(sample_lake)]
     rows = searched(spark, span_model, texts)
     certain = [triples(span for span in row["personal_data"] if span["certain"]) for row in rows]
@@ -82,7 +83,8 @@ def test_unseen_examples_are_judged_well(spark, span_model):
 
 
 def test_very_long_runs_take_no_recursion_or_quadratic_time(spark, span_model):
-    texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+" + "1-" * 100_000, "at 10.0.0.1, " * 10_000]
+    texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+" + "1-" * 100_000]
+    texts.append("at 10.0.0.1, " * 10_000)
     rows = searched(spark, span_model, texts)
     assert [sum(span["certain"] for span in row["personal_data"]) for row in rows] == [0, 0, 0, 1, 0, 10_000]
     assert rows[-1]["redacted"] == "at [IP], " * 10_000
@@ -101,6 +103,6 @@ def test_the_trees_give_calibrated_probabilities_in_spark(spark):
 
 
 def test_fitting_needs_candidates(spark):
-    annotated = spark.createDataFrame([("plain words", []), (None, None)], "text string, spans array<struct<kind:string,start:int,end:int>>")
+    annotated = spark.createDataFrame([("plain words", []), (None, None)], ANNOTATED)
     with pytest.raises(ValueError, match="too few candidates"):
         fit_span_model(annotated)

@@ -38,7 +38,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, sample_lake,
         raise RuntimeError("stopped")
 
     rows = pq.read_table(Path(sample_lake) / "documents.parquet").to_pylist()
-    documents = write_corpus(tmp_path, sample_lake, rows + [{"doc_id": doc, "text": text} for doc, text in PLANTED.items()])
+    rows += [{"doc_id": doc, "text": text} for doc, text in PLANTED.items()]
+    documents = write_corpus(tmp_path, sample_lake, rows)
     stages, output = corpus_pipeline.STAGES, tmp_path / "output"
     stopping = [(name, stop) for name, _ in stages]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
@@ -54,7 +55,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, sample_lake,
     assert classified.keys() & PLANTED.keys() == {10_001, 10_002, 10_003}
     assert distinct.keys() & PLANTED.keys() == {10_001}
     assert redacted[10_001]["text"] == PROSE + " Use [ASSIGN] there."
-    assert all(row["n_chars"] == len(row["text"]) and row["kept"] == row["redacted"] == "mine" for row in redacted.values())
+    assert all(row["n_chars"] == len(row["text"]) for row in redacted.values())
+    assert all(row["kept"] == row["redacted"] == "mine" for row in redacted.values())
 
     quality = {row["doc_id"]: row["quality"] for row in pq.read_table(tmp_path / "labels.parquet").to_pylist()}
     assert {quality[doc] for doc in classified.keys() & quality.keys()} == {1}

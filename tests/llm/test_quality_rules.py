@@ -25,6 +25,12 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text)
 
 
+def gibberish(words):
+    """Made-up words with the capitals and full stops of prose."""
+    made_up = made_up_words(words)
+    return " ".join(" ".join(made_up[start : start + 6]).capitalize() + "." for start in range(0, words, 6))
+
+
 def plain_counts(text):
     words = words_of(text)
     lines = [line for line in text.split("\n") if words_of(line)]
@@ -79,10 +85,18 @@ def test_each_rule_gives_its_reason(spark):
         PROSE.upper(): "characters",
         PROSE.replace(" ", "### "): "characters",
         " ".join(map(str, range(1000, 1200))): "characters",
-        " ".join(made_up_words(200)): "words",
-        " ".join(made_up_words(79)): None,
+        gibberish(200): "words",
+        gibberish(79): None,
     }
-    assert [row["reason"] for row in by_id(apply_quality_rules(documents_of(spark, list(cases))))] == list(cases.values())
+    rows = by_id(apply_quality_rules(documents_of(spark, list(cases))))
+    assert [row["reason"] for row in rows] == list(cases.values())
+
+
+def test_a_language_without_a_reference_is_held_to_the_counts_alone(spark):
+    foreign = gibberish(200)
+    rows = [(0, foreign, "fi"), (1, foreign, "en"), (2, foreign, None), (3, "short", "fi"), (4, PROSE, "de")]
+    judged = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), lang="lang")
+    assert [row["reason"] for row in by_id(judged)] == [None, "words", "words", "too short", None]
 
 
 @pytest.mark.parametrize("fitted", [False, True])

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from opsmart.llm import corpus, queries
+from opsmart.llm.__main__ import main
 from opsmart.statements import statement_of
 from tests.llm import test_pii, test_secret_scans
 from tests.llm.support import by_id, sample_texts
@@ -25,7 +26,9 @@ def test_a_query_equals_its_statement(spark, sample_lake, query):
     assert result.columns == expected.columns and bag(result) == bag(expected.fetchall())
 
 
-@pytest.mark.parametrize("query, plain", [(queries.secret_spans, test_secret_scans), (queries.personal_data_spans, test_pii)])
+@pytest.mark.parametrize(
+    "query, plain", [(queries.secret_spans, test_secret_scans), (queries.personal_data_spans, test_pii)]
+)
 def test_span_reports_count_and_digest_the_strict_formats(spark, sample_lake, query, plain):
     for text, row in zip(sample_texts(sample_lake), by_id(query(spark, sample_lake)), strict=True):
         base = [f"{kind}:{start}:{end}" for kind, start, end in plain.by_format(text)]
@@ -36,7 +39,13 @@ def test_span_reports_count_and_digest_the_strict_formats(spark, sample_lake, qu
 
 def test_packed_pieces_have_their_checksums_and_little_padding(spark, sample_lake):
     documents = [np.array([*ids, 1], "<u4") for ids in plain_ids(corpus.WORD_TOKENIZER, sample_texts(sample_lake))]
-    expected = [(doc, at, zlib.crc32(ids[at : at + 4096])) for doc, ids in enumerate(documents) for at in range(0, len(ids), 4096)]
+    starts = [(doc, at) for doc, ids in enumerate(documents) for at in range(0, len(ids), 4096)]
+    expected = [(doc, at, zlib.crc32(documents[doc][at : at + 4096])) for doc, at in starts]
     packed = queries.packed_pieces(spark, sample_lake)
     assert bag(packed.select("doc_id", "start", "ids_crc32")) == bag(expected)
     assert count_sequences(packed, 4096) < sum(map(len, documents)) / 4096 + 2
+
+
+def test_the_command_line_saves_a_querys_result(spark, sample_lake, tmp_path):
+    main(["quality_verdicts", sample_lake, str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(sample_texts(sample_lake))

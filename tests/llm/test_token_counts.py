@@ -26,15 +26,16 @@ def test_counts_equal_each_librarys(spark, sample_lake):
         pieces.version: sentencepiece.SentencePieceProcessor(model_proto=pieces.content).encode,
     }
     texts = ODD_TEXTS + sample_texts(sample_lake)[:50]
-    expected = [(doc, name, len(encode(text or ""))) for doc, text in enumerate(texts) for name, encode in encoders.items()]
+    expected = [(doc, name, len(encoders[name](text or ""))) for doc, text in enumerate(texts) for name in encoders]
     assert bag(count_tokens(documents_of(spark, texts), [words, ranks, pieces, words]).drop("text")) == bag(expected)
 
 
 def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
     chance, booked = random.Random(0), {}
+    pools = (["web", "books", None], ["en", None], range(99))
     for batch in range(5):
         changes = [
-            (chance.choice(["insert", "revise", "delete"]), *key, chance.choice(["web", "books", None]), chance.choice(["en", None]), chance.randrange(99))
+            (chance.choice(["insert", "revise", "delete"]), *key, *map(chance.choice, pools))
             for key in chance.sample([(doc, version) for doc in range(30) for version in ("v1", "v2")], 35)
         ]
         for change, doc, version, *values in changes:
@@ -67,8 +68,9 @@ def test_a_batch_counts_once_however_often_it_is_sent_or_stopped(spark, tmp_path
 
 def test_odd_changes(spark, tmp_path):
     rows = [("insert", 1, "v", "a", "en", 5)] * 2 + [("insert", 2, "v", "a", "en", 9), ("revise", 2, "v", "a", "en", 1)]
-    rows += [("insert", 3, "v", "b", "en", 9), ("delete", 3, "v", None, None, None), ("delete", 4, "v", None, None, None)]
-    rows += [("revise", 5, "v", None, None, None), ("insert", None, "v", "a", "en", 9), ("insert", 6, None, "a", "en", 9)]
+    rows += [("insert", 3, "v", "b", "en", 9), *(("delete", doc, "v", None, None, None) for doc in (3, 4))]
+    rows += [("revise", 5, "v", None, None, None)]
+    rows += [("insert", None, "v", "a", "en", 9), ("insert", 6, None, "a", "en", 9)]
     rows += [(None, 7, "v", "a", "en", 9), ("upsert", 8, "v", "a", "en", 9)]
     changes = spark.createDataFrame(rows, CHANGES).selectExpr("*", "7 AS n_documents", "7 AS last", "7 AS strength")
     ledger = TokenLedger(spark, tmp_path)

@@ -15,7 +15,7 @@ RULES = "pattern string, action string"
 
 def fits(pattern, url):
     rest = url.partition("://")[2].partition("#")[0] if url else ""
-    (host, tail), (rule_host, rule_path) = (re.fullmatch(r"(?s)([^/?]*)(.*)", each).groups() for each in (rest, pattern))
+    (host, tail), (rule_host, rule_path) = (re.match(r"(?s)([^/?]*)(.*)", each).groups() for each in (rest, pattern))
     hosts = "(.*[.])?" + ".*".join(map(re.escape, rule_host.encode().lower().decode().split("*")))
     paths = ".*".join(map(re.escape, rule_path.removesuffix("$").split("*")))
     paths += r"(\?|\Z)" if rule_path.endswith("$") else ""
@@ -64,13 +64,15 @@ def test_hosts_paths_and_odd_urls(spark):
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     tokens = spark.createDataFrame([("example",)] * 9 + [("org",)] * 5 + [("es",)] * 2 + [("ads",)], "token string")
-    patterns = {"example.org/es/": "es", "example.org/es": "org", "*/ads/*.gif$": "gif", "*ads*": "", "example.org": "org"}
+    patterns = {"example.org/es/": "es", "example.org/es": "org", "example.org": "org"}
+    patterns |= {"*/ads/*.gif$": "gif", "*ads*": ""}
     index = index_rules(spark.createDataFrame([(pattern, "block") for pattern in patterns], RULES), tokens)
     assert bag(index.select("pattern", "token")) == bag(list(patterns.items()))
 
 
 def test_rows_and_other_columns_pass_through(spark):
-    pages = spark.createDataFrame([("http://a.org/", "mine", 1, 2, 3)] * 2, "url string, HOST string, target int, row int, `a.b` int")
+    columns = "url string, HOST string, target int, row int, `a.b` int"
+    pages = spark.createDataFrame([("http://a.org/", "mine", 1, 2, 3)] * 2, columns)
     rules = spark.createDataFrame([("org/", "block")], RULES)
     result = judge_urls(pages, rules)
     assert result.columns == ["url", "target", "row", "a.b", "host", "path", "rule", "verdict"]
