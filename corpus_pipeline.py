@@ -25,7 +25,8 @@ from opsmart.sources.versions import Version, output_folder
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or unlike prose. Null and empty texts go; repeated rows stay."""
-    return apply_quality_rules(_set_aside(docs)).where("kept").select("document.*")
+    lang = "document.lang" if "lang" in docs.columns else None
+    return apply_quality_rules(_set_aside(docs), lang=lang).where("kept").select("document.*")
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The classifier learns from the labelled documents of the whole corpus, because few bad examples get
     past the rules.
     """
-    return score_quality(_set_aside(docs), corpus.quality_model(spark, sf_dir)).where("predicted = 1").select("document.*")
+    scored = score_quality(_set_aside(docs), corpus.quality_model(spark, sf_dir))
+    return scored.where("predicted = 1").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     vocabulary = Vocabulary.load(corpus.WORD_TOKENIZER)
     pieces = cut_pieces(docs, vocabulary, end_id=corpus.END_OF_DOCUMENT, capacity=corpus.SEQUENCE_TOKENS)
     packed = pack_pieces(pieces, capacity=corpus.SEQUENCE_TOKENS)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -76,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     same `output` goes on after the last stage that finished.
     """
     output = output_folder(spark, output, "corpus_pipeline")
-    docs = corpus.read_table(spark, sf_dir, "documents")
+    docs = corpus.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         version = Version(spark, f"{output}/{name}", name, corpus=sf_dir)
         if not version.committed:
