@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from opsmart.llm import frames
+from opsmart.llm import frames, near_duplicates
 from opsmart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from opsmart.llm.sketches import MinHash
 from tests.llm.support import ODD_TEXTS, documents_of, made_up_words
@@ -64,6 +64,15 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert bag(dropped.select("doc_id", "component_id")) == bag([(doc + 1, doc) for doc in range(0, 400, 4)])
 
 
+def test_a_large_group_around_a_centre_needs_no_tiles(spark, monkeypatch):
+    seated, seat = [], near_duplicates._seat_in_tiles
+    monkeypatch.setattr(near_duplicates, "_seat_in_tiles", lambda *by: seated.append(seat(*by).count()) or seat(*by))
+    base = made_up_words(200)
+    texts = [" ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(3000)]
+    assert bag(group_near_duplicates(documents_of(spark, texts)).select("component_id")) == {(0,): 3000}
+    assert seated == [0]
+
+
 def test_odd_sketches_estimate_high_similarities():
     minhash, chance = MinHash(), np.random.default_rng(0)
     for shared, tolerance in ((800, 0.025), (950, 0.012), (1000, 1e-12)):

@@ -5,13 +5,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from opsmart import Version
-from tests.llm.support import ODD_TEXTS, by_id
+from tests.llm.support import ODD_TEXTS, by_id, sample_texts
 from tests.llm.test_packing import count_sequences
 from tests.llm.test_quality_rules import PROSE
-from tests.support.spark import bag
+from tests.llm.test_secret_scans import by_format
+from tests.support.spark import bag, tuples
 
 # The credential and the corrupted text are made up for the test.
 PLANTED = {
@@ -68,3 +70,31 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, sample_lake,
 def test_an_empty_corpus_gives_no_pieces(spark, sample_lake, tmp_path):
     write_corpus(tmp_path, sample_lake, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "remaining"),
+    [
+        ("quality_rules", [1, 1, 2, None, 5]),
+        ("quality_classifier", [1, 1, 2, None, 3, 4, 5]),
+        ("near_duplicates", [1, None, 3, 4, 5]),
+        ("secret_scans", [1, 1, 2, None, 3, 4, 5]),
+        ("best_fit_packing", [1, 1, 2, None, 3, 4, 5]),
+    ],
+)
+def test_a_stage_on_its_own_takes_odd_rows(spark, sample_lake, name, remaining):
+    labels = pq.read_table(Path(sample_lake) / "labels.parquet").to_pylist()
+    good, texts = [row["doc_id"] for row in labels if row["quality"]], sample_texts(sample_lake)
+    long = "\n".join(texts[doc] for doc in good[:100] if not by_format(texts[doc]))
+    pairs = [(1, PROSE), (1, PROSE), (2, PROSE), (None, PROSE), (3, None), (4, ""), (5, long)]
+    documents = spark.createDataFrame(pairs, "doc_id long, text string").withColumns(
+        {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+        | dict.fromkeys(["KEPT", "predicted", "secrets", "component_id", "length", "document"], F.lit("mine"))
+    )
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, documents, sample_lake)
+    if stage is corpus_pipeline.pack_sequences:
+        assert bag(result.where("piece = 0").select("doc_id")) == bag([(doc,) for doc in remaining])
+    else:
+        rows = {row[0]: row for row in tuples(documents)}
+        assert result.dtypes == documents.dtypes and bag(result) == bag([rows[doc] for doc in remaining])
