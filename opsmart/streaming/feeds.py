@@ -54,11 +54,11 @@ def backfill(
 ) -> None:
     """Run a stored table through the stream that `follow` starts, in about `batches` batches of any order.
 
-    A table of several files is its own inbox and is read once. Only where it is a single file, or has
-    changes laid over it, are the `rows` that the stream needs first written to several files.
+    A table of several files is its own inbox and is read once. Only where it is a single file, has changes
+    laid over it, or keeps columns in the names of subfolders, are the needed `rows` first written anew.
     """
-    path = lake.files_of(table)
-    if path is None or len(lake.stored(table).inputFiles()) < 2:
+    path, files = lake.files_of(table), lake.stored(table).inputFiles()
+    if path is None or len(files) < 2 or "=" in files[0].split("/")[-2]:
         feed = lake.next_version(f"{folder}/feed", "backfill", batches=batches)
         if not feed.committed:
             feed.stage("rows", rows, file_rows=math.ceil(rows.count() / batches))

@@ -139,3 +139,10 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, dirty_lake, tmp_path,
     assert ratings.ratings_table(spark, output).last_batch() >= 2 and not (output / "feed").exists()
     with pytest.raises(ValueError, match="holds"):
         ratings.follow_feedback(spark, dirty_lake, lake / "feedbacks.parquet", output)
+
+
+def test_a_table_in_partition_folders_keeps_their_column(spark, dirty_lake, tmp_path):
+    (tmp_path / "assets.parquet").symlink_to(Path(dirty_lake) / "assets.parquet")
+    Lake(spark, dirty_lake)["feedbacks"].write.partitionBy("product_id").parquet(str(tmp_path / "feedbacks.parquet"))
+    expected = run_sql(dirty_lake, statement_of(ratings.product_ratings))
+    assert bag(ratings.product_ratings(spark, tmp_path)) == bag(expected)
