@@ -4,7 +4,6 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from opsmart.llm import frames, near_duplicates
 from opsmart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
