@@ -87,7 +87,7 @@ def pack_pieces(
         F.when(length.between(1, capacity), length).alias("size"),
         F.xxhash64(*keys).alias("mix"),
     )
-    dealt = rows.hint("rebalance", "mix").sortWithinPartitions("mix")
+    dealt = rows.repartition("mix").sortWithinPartitions("mix")
     # The checkpoint fixes the item numbers and the bins, which a repeated task might choose otherwise.
     items = dealt.select("row", "size", F.monotonically_increasing_id().alias("item"))
     placed = materialize(_fit(items, capacity, group_items))
