@@ -85,10 +85,10 @@ class TokenLedger:
         if str(batch) in state["batches"]:
             return False
         with scratch_table(_last_changes(changes)) as last:
-            touched = broadcast_if_few(last.select(*_DOCUMENT), last.count())
-            booked = self._read(state["entries"], _ENTRIES).join(touched, _DOCUMENT, "left_semi")
-            withdrawn = booked.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")})
-            entries = self._write("entries", _net(last.where("n_documents = 1").unionByName(withdrawn), ["doc_id"]))
+            signed = last.where("n_documents = 1")
+            if state["entries"]:
+                signed = signed.unionByName(_reversals(self._read(state["entries"], _ENTRIES), last))
+            entries = self._write("entries", _net(signed, ["doc_id"]))
         totals = self._write("totals", _net(self._read([*state["totals"], entries], _TOTALS)))
         history = [*state["entries"], entries]
         if len(history) > self._compact_every:
@@ -134,6 +134,13 @@ def _last_changes(changes: DataFrame) -> DataFrame:
     return last.select(*_DOCUMENT, "last.*").drop("strength")
 
 
+def _reversals(entries: DataFrame, changed: DataFrame) -> DataFrame:
+    """The negatives of the changed documents' entries. A small batch finds them without shuffling the ledger."""
+    ids = broadcast_if_few(changed.select("doc_id").distinct(), changed.count())
+    booked = entries.join(ids, "doc_id", "left_semi").join(changed, _DOCUMENT, "left_semi")
+    return booked.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")})
+
+
 def _net(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_documents", "n_tokens"))
     return entries.groupBy(*keys, *_GROUP).agg(*sums).where("n_documents <> 0 OR n_tokens <> 0")
