@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsmart.llm.frames import broadcast_if_few, other_columns
 from opsmart.llm.piece_encoding import piece_codec
-from opsmart.llm.vocabularies import Vocabulary, rank_encoder, text_encoder
+from opsmart.llm.vocabularies import Vocabulary, rank_counter, text_encoder
 from opsmart.llm.words import lists_of, text_slices
 from opsmart.llm.workers import ship_library
 from opsmart.sources.files import Folder
@@ -114,8 +114,8 @@ class TokenLedger:
 
 def _counts(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     if vocabulary.name.endswith(".tiktoken"):
-        encode = rank_encoder(vocabulary).encode_to_numpy
-        return np.array([len(encode(text, disallowed_special=())) if text else 0 for text in texts.to_pylist()])
+        count = rank_counter(vocabulary)
+        return np.array([count(text) if text else 0 for text in texts.to_pylist()])
     encode = piece_codec(vocabulary).encode if vocabulary.name.endswith(".model") else text_encoder(vocabulary)
     return np.diff(encode(texts).offsets)
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -25,6 +26,11 @@ CACHE_BYTES = 160 << 20
 _ENTRY_BYTES = 130
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
+# A long run of white space, without the last character if that goes with the next word. Python alone
+# counts the four separators from U+001C as white space.
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_GAP_CHARS = 100_000
+_LONG_GAP = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{_LONG_GAP_CHARS},}})(?={_BLANK}|\Z)")
 _PROBE = " It's a\tprobe,  of 12.5 wörds.\n\n(Two) lines "
 
 
@@ -80,10 +86,28 @@ class WordCache:
 
 
 @lru_cache(maxsize=4)
-def rank_encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    """The encoder of a .tiktoken file."""
+def rank_encoder(vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    """The encoder of a .tiktoken file, which merges within each match of `pattern`."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.content.splitlines())}
-    return tiktoken.Encoding(vocabulary.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(vocabulary.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def rank_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
+    """The function that counts the tokens of a whole text under a .tiktoken file.
+
+    The split pattern overflows tiktoken's stack on a million white space characters in a row. So long runs
+    are cut out just where the pattern would cut, and merged apart, which gives the same tokens.
+    """
+    encode = rank_encoder(vocabulary).encode_to_numpy
+
+    def count(text: str) -> int:
+        if len(text) < _LONG_GAP_CHARS:
+            return len(encode(text, disallowed_special=()))
+        parts = _LONG_GAP.split(text)
+        in_gaps = sum(len(rank_encoder(vocabulary, r"\s+").encode_to_numpy(gap)) for gap in parts[1::2])
+        return in_gaps + sum(len(encode(part, disallowed_special=())) for part in parts[::2] if part)
+
+    return count
 
 
 @lru_cache(maxsize=2)

@@ -4,12 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+import regex
 import sentencepiece
 from tokenizers import Tokenizer
 
 from opsmart.llm import corpus, queries
 from opsmart.llm.token_counts import TokenLedger, count_tokens
-from opsmart.llm.vocabularies import Vocabulary, rank_encoder
+from opsmart.llm.vocabularies import SPLIT_PATTERN, Vocabulary, rank_encoder
 from opsmart.sources.files import Folder
 from tests.llm.support import ODD_TEXTS, documents_of, sample_texts
 from tests.support.spark import bag
@@ -30,6 +31,19 @@ def test_counts_equal_each_librarys(spark, sample_lake):
     assert bag(count_tokens(documents_of(spark, texts), [words, ranks, pieces, words]).drop("text")) == bag(expected)
 
 
+def test_long_runs_of_white_space_are_counted_exactly(spark):
+    ranks = Vocabulary.load(corpus.BYTE_TOKENIZER)
+    gaps = ["\n" * 100_000, "\n" * 100_001, "\n" * 100_002, "\u00a0\n\n " * 30_000, "\n" * 100_002 + "\x1c\n"]
+    texts = [shape.format(gap) for gap in gaps for shape in ("{0}", "a{0}word", "{0}it's.{0}")]
+    expected = [len(rank_encoder(ranks).encode_ordinary(text)) for text in texts]
+    for text in (" " * 1_200_000 + "word", "one" + "\n" * 1_200_001 + "two\n"):
+        parts = regex.findall(SPLIT_PATTERN, text)
+        texts.append(text)
+        expected.append(sum(len(rank_encoder(ranks, "(?s).+").encode_ordinary(part)) for part in parts))
+    counts = count_tokens(documents_of(spark, texts), [ranks])
+    assert bag(counts.select("doc_id", "n_tokens")) == bag(list(enumerate(expected)))
+
+
 def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
     chance, booked = random.Random(0), {}
     pools = (["web", "books", None], ["en", None], range(99))
