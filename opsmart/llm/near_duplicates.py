@@ -4,9 +4,10 @@
 2. Representatives that share a MinHash band are suspects. Only their full sets are ever stored.
 3. Each suspect is compared with a central member of its buckets. That settles even a huge group of near
    copies with one comparison per member.
-4. A bucket that still holds several groups is cut into tiles of bounded size. Odd sketches rule out most
+4. In large buckets, an exact bound spares documents that merely share a template from meeting each other.
+5. A bucket that still holds several groups is cut into tiles of bounded size. Odd sketches rule out most
    pairs of a tile, the others are confirmed on full sets, and only links that join groups come out.
-5. The links are closed into connected components.
+6. The links are closed into connected components.
 
 No bucket is capped or gathered whole, and its pairs are never listed.
 """
@@ -179,7 +180,10 @@ def _link_groups(
     def confirmed(tile: pa.Table) -> pa.Table:
         return _confirm_pairs(tile, minhash)
 
-    seats = _seat_in_tiles(suspects.select("id", "size", "buckets").join(groups, "id"), block_documents)
+    entries = suspects.join(groups, "id").select("id", "size", "group", F.explode("buckets").alias("bucket"))
+    entries = entries.withColumn("side", F.col("group"))
+    large = stored(_layouts(entries, block_documents).where("stray_blocks > 1").select("bucket"))
+    seats = _seat_in_tiles(_set_loners_aside(entries, large, suspects, minhash, stored), block_documents)
     sketches = suspects.select("id", "bands", "sketch")
     needed = stored(seats.join(sketches, "id").groupBy(*_TILE).applyInArrow(involved, seats.schema))
     ids = broadcast_if_few(needed.select("id"), needed.count())
@@ -187,25 +191,55 @@ def _link_groups(
     return attach(needed, sets, ["id"], "inner").groupBy(*_TILE).applyInArrow(confirmed, "group long, other long")
 
 
-def _seat_in_tiles(grouped: DataFrame, block_documents: int) -> DataFrame:
-    """One row for each document and tile of its buckets.
+def _set_loners_aside(
+    entries: DataFrame, buckets: DataFrame, suspects: DataFrame, minhash: MinHash, stored: _Store
+) -> DataFrame:
+    """The entries, with the loners of `buckets` on one null `side`, as no two of them need to be compared.
 
-    The strays of a bucket, which are not in its largest group, fill the first blocks, and that group
-    the others. Every block of strays forms a tile with each later block. The largest group is never
-    compared with itself, so a bucket of one group costs nothing.
+    Only shingles that several groups hold can be `shared` across groups; the others just enlarge the union.
+    A loner falls short even with a partner that has all its shared shingles and equally many others. Of two
+    loners, the one with fewer unshared shingles has no better partner than that in the other. A document
+    that falls short with any partner is left out. Counting takes linear time, and comparing quadratic time.
     """
-    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
-    entries = grouped.select("id", "group", places, F.explode("buckets").alias("bucket"))
-    by_group = entries.groupBy("bucket", "group").agg(F.sum("places").alias("places"))
-    layouts = by_group.groupBy("bucket").agg(
-        F.max(F.struct("places", "group")).group.alias("largest"),
+    count = buckets.count()
+    if not count:
+        return entries
+    buckets = broadcast_if_few(buckets, count)
+    members = stored(entries.join(buckets, "bucket", "left_semi"))
+    sets = suspects.join(broadcast_if_few(members.select("id", "group").distinct(), members.count()), "id")
+    held = sets.select("id", "group", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("in_several"))
+    common = stored(spread.where("in_several").select("shingle"))
+    sharing = held.join(broadcast_if_few(common, common.count()), "shingle", "left_semi").groupBy("id")
+    counted = stored(members.join(sharing.agg(F.count("*").alias("shared")), "id"))
+    size, shared = F.col("size"), F.col("shared")
+    side = F.when(minhash.is_similar(shared, size, size), F.col("group"))
+    hopeful = counted.where(minhash.is_similar(shared, size, shared)).withColumn("side", side).drop("shared")
+    return entries.join(buckets, "bucket", "left_anti").unionByName(hopeful)
+
+
+def _layouts(entries: DataFrame, block_documents: int) -> DataFrame:
+    """Each bucket's `largest` side, and the number of blocks that it and the other members fill."""
+    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE)
+    by_side = entries.groupBy("bucket", "side").agg(F.sum(places).alias("places"))
+    return by_side.groupBy("bucket").agg(
+        F.max(F.struct("places", "side")).side.alias("largest"),
         F.ceil((F.sum("places") - F.max("places")) / block_documents).alias("stray_blocks"),
         F.ceil(F.max("places") / block_documents).alias("group_blocks"),
     )
+
+
+def _seat_in_tiles(entries: DataFrame, block_documents: int) -> DataFrame:
+    """One row for each document and tile of its buckets.
+
+    A `side` is a group, or all loners. The strays of a bucket, which are not on its largest side, fill the
+    first blocks, and that side the others. Every block of strays forms a tile with each later block. The
+    largest side is never compared with itself, so a bucket of one side costs nothing.
+    """
     strays, others, block = F.col("stray_blocks"), F.col("group_blocks"), F.col("block")
-    is_stray, lot = F.col("group") != F.col("largest"), F.xxhash64("id")
+    is_stray, lot = ~F.col("side").eqNullSafe(F.col("largest")), F.xxhash64("id")
     return (
-        attach(entries, layouts.where(strays > 0), ["bucket"], "inner")
+        attach(entries, _layouts(entries, block_documents).where(strays > 0), ["bucket"], "inner")
         .withColumn("block", F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, others)))
         .withColumn("opposite", F.explode(F.sequence(F.lit(0), strays - 1 + F.when(is_stray, others).otherwise(0))))
         .where(block != F.col("opposite"))

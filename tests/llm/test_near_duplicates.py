@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from opsmart.llm import frames, near_duplicates
 from opsmart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -41,6 +42,14 @@ def tangled_texts():
     return texts
 
 
+@pytest.fixture
+def seated(monkeypatch):
+    """The number of rows that each run deals into tiles."""
+    counts, seat = [], near_duplicates._seat_in_tiles
+    monkeypatch.setattr(near_duplicates, "_seat_in_tiles", lambda *by: counts.append(seat(*by).count()) or seat(*by))
+    return counts
+
+
 def test_groups_equal_a_comparison_of_all_pairs(spark):
     texts = tangled_texts()
     assert bag(group_near_duplicates(documents_of(spark, texts))) == bag(all_pairs(texts, 80))
@@ -63,15 +72,29 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert bag(dropped.select("doc_id", "component_id")) == bag([(doc + 1, doc) for doc in range(0, 400, 4)])
 
 
-def test_a_large_group_around_a_centre_needs_no_tiles(spark, monkeypatch):
-    seated, seat = [], near_duplicates._seat_in_tiles
-    monkeypatch.setattr(near_duplicates, "_seat_in_tiles", lambda *by: seated.append(seat(*by).count()) or seat(*by))
+def test_a_large_group_around_a_centre_needs_no_tiles(spark, seated):
     base = made_up_words(200)
     texts = [" ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(3000)]
     assert bag(group_near_duplicates(documents_of(spark, texts)).select("component_id")) == {(0,): 3000}
     assert seated == [0]
 
 
+def test_documents_that_share_only_a_template_cost_linear_work(spark, seated):
+    template = made_up_words(204)
+    texts = [" ".join(template + made_up_words(26 + n % 10, seed=n + 1)) for n in range(2000)]
+    texts += [f"{text} again" for text in texts[:10]]
+    groups = group_near_duplicates(documents_of(spark, texts), block_documents=50)
+    assert bag(groups.where("NOT kept").select("doc_id", "component_id")) == bag([(2000 + n, n) for n in range(10)])
+    assert seated[0] < len(texts) * MinHash().bands
+
+
+def test_templated_pairs_exactly_at_the_threshold_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_follow_pivots", lambda suspects, _: suspects.selectExpr("id", "id group"))
+    template = made_up_words(164)
+    texts = [" ".join(template + made_up_words(20 + n % 4, seed=n + 1)) for n in range(160)]
+    assert bag(group_near_duplicates(documents_of(spark, texts), block_documents=10)) == bag(all_pairs(texts, 80))
+
+
 def test_odd_sketches_estimate_high_similarities():
     minhash, chance = MinHash(), np.random.default_rng(0)
     for shared, tolerance in ((800, 0.025), (950, 0.012), (1000, 1e-12)):
