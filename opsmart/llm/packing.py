@@ -74,7 +74,8 @@ def pack_pieces(
     """Add each piece's `sequence_id`, and its `offset` in that sequence, gapless from 0.
 
     Pieces are first dealt out by a hash of `keys`, so that every partition has long and short ones however
-    the input is sorted; the hash also breaks ties in length. A bin that is `nearly_full` is final, and no
+    the input is sorted; the hash also breaks ties in length. It is salted with the length and the input
+    partition, so a key that many rows share is spread too. A bin that is `nearly_full` is final, and no
     task holds more than about `group_items` items at once. Sequence ids are unique but not consecutive.
 
     Every row is returned once, repeated ones too. A piece whose `length` is null, below 1 or beyond
@@ -86,8 +87,9 @@ def pack_pieces(
         F.struct(*other_columns(pieces, ["sequence_id", "offset"])).alias("row"),
         F.when(length.between(1, capacity), length).alias("size"),
         F.xxhash64(*keys).alias("mix"),
+        F.spark_partition_id().alias("salt"),
     )
-    dealt = rows.repartition("mix").sortWithinPartitions("mix")
+    dealt = rows.repartition("mix", "size", "salt").sortWithinPartitions("mix")
     # The checkpoint fixes the item numbers and the bins, which a repeated task might choose otherwise.
     items = dealt.select("row", "size", F.monotonically_increasing_id().alias("item"))
     placed = materialize(_fit(items, capacity, group_items))

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from opsmart.llm import vocabularies
@@ -90,6 +91,13 @@ def test_input_sorted_by_length_packs_as_tightly(spark, many_ranges):
     assert count_sequences(pack_pieces(pieces_of(spark, lengths)), 4096) <= 1.005 * sum(lengths) / 4096
 
 
+def test_pieces_that_share_a_key_are_packed_by_many_tasks(spark, many_ranges):
+    pieces = spark.range(0, 6000, 1, 40).selectExpr("CAST(NULL AS long) doc_id", "0 piece", "1 + id % 3000 length")
+    packed = pack_pieces(pieces)
+    assert max(bag(packed.select(F.spark_partition_id())).values()) < 2000
+    assert count_sequences(packed, 4096) <= 1.02 * 3000 * 3001 / 4096
+
+
 def test_bins_that_fit_nowhere_end_the_merging(spark):
     assert count_sequences(pack_pieces(pieces_of(spark, [60] * 100), capacity=100, group_items=30), 100) == 100
 
