@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -21,9 +22,8 @@ from opsmart.llm.words import Words, offsets_of, split_words
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 52 << 20
 
-_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 # A long run of white space, without the last character if that goes with the next word. Python alone
@@ -63,27 +63,43 @@ class Tokens(NamedTuple):
 
 
 class WordCache:
-    """Tokenizes texts word by word, and remembers the ids of up to `CACHE_BYTES` of words."""
+    """Tokenizes texts word by word, and remembers the ids of up to `CACHE_BYTES` of words.
+
+    Flat arrays take a third of the memory of a dictionary. A word's hash leads to its place in them, and
+    the word stored there is compared with it, so a collision is only a miss.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
         self._encode_words = encode_words
-        self._ids: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._forget()
 
     def encode(self, words: Words) -> Tokens:
         """The ids of each text's words, one word after the other."""
-        if self._bytes > CACHE_BYTES:
-            self._ids, self._bytes = {}, 0
-        packed = list(map(self._ids.get, words.vocabulary))
-        missing = [code for code, ids in enumerate(packed) if ids is None]
-        for code, ids in zip(missing, self._encode_words([words.vocabulary[code].decode() for code in missing])):
-            word = words.vocabulary[code]
-            packed[code] = self._ids[word] = ids
-            self._bytes += _ENTRY_BYTES + len(word) + len(ids)
-        _, ends, data = pa.array(packed, pa.large_binary()).take(words.codes).buffers()
+        if sum(part.nbytes for part in (self._hashes, self._places, self._words, self._ids)) > CACHE_BYTES:
+            self._forget()
+        places = self._look_up(words.vocabulary)
+        _, ends, data = self._ids.take(places).take(words.codes).buffers()
         offsets = np.frombuffer(ends, np.int64)[words.offsets] // TOKEN_ID.itemsize
         return Tokens(np.frombuffer(data, TOKEN_ID, offsets[-1]), offsets)
 
+    def _look_up(self, words: list[bytes]) -> np.ndarray:
+        """The place of each word, after those that are missing have been encoded and added."""
+        asked, hashes = pa.array(words, pa.large_binary()), np.fromiter(map(hash, words), np.int64, len(words))
+        places = self._places.take(self._hashes.searchsorted(hashes), mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), asked).to_numpy(zero_copy_only=False))
+        new = new[np.argsort(hashes[new])]
+        ids = pa.array(self._encode_words([words[code].decode() for code in new]), pa.large_binary())
+        places[new], at = len(self._words) + np.arange(len(new)), self._hashes.searchsorted(hashes[new])
+        self._hashes, self._places = np.insert(self._hashes, at, hashes[new]), np.insert(self._places, at, places[new])
+        self._words = pa.concat_arrays([self._words, asked.take(new)])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        return places
+
+    def _forget(self) -> None:
+        """Keep only the empty word, which has no ids."""
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([hash(b"")], np.int64), np.zeros(1, np.int32)
+
 
 @lru_cache(maxsize=4)
 def rank_encoder(vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:

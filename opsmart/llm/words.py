@@ -26,11 +26,16 @@ class Words(NamedTuple):
 
 
 def slice_bounds(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into stretches of about `SLICE_BYTES`, which bounds working memory. No text is cut."""
+    """Cut texts into stretches of about `SLICE_BYTES`, which bounds working memory. No text is cut.
+
+    What Arrow has freed goes back to the system after each stretch, or idle workers would hold on to it.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     stretch = offsets_of(sizes)[:-1] // SLICE_BYTES
     starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
