@@ -30,12 +30,13 @@ def home_departures(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with a ticket for a flight out of their home town."""
     lake = open_lake(spark, source)
     origins = lake["flights"].join(lake["airports"], F.col("origin_airport_id") == F.col("airport_id"))
-    departures = lake["tickets"].join(origins, "flight_id").select("customer_id", "town_id").distinct()
     return (
-        lake["customers"]
-        .join(departures, ["customer_id", "town_id"], "left_semi")
+        lake["tickets"]
+        .join(origins, "flight_id")
+        .join(lake["customers"], ["customer_id", "town_id"])
         .join(lake["towns"], "town_id")
         .select("customer_id", short_name().alias("full_name"), F.col("town_name").alias("home_town"))
+        .distinct()
         .orderBy("customer_id")
     )
 

@@ -20,7 +20,12 @@ def rate_aggregates() -> list[Column]:
 
 def rate_totals(lake: Lake, by: str) -> DataFrame:
     """`rate_sum` and `rates` of the stored feedback per value of `by`."""
-    return lake.once("feedbacks", by, "rate").groupBy(by).agg(*rate_aggregates())
+    return lake.shared(_feedback_totals, by).drop("feedbacks")
+
+
+def feedback_counts(lake: Lake, by: str) -> DataFrame:
+    """The number of stored `feedbacks` per value of `by`, with or without a rate."""
+    return lake.shared(_feedback_totals, by).select(by, "feedbacks")
 
 
 def mean_rate() -> Column:
@@ -59,3 +64,7 @@ def rating_label(spark: SparkSession, source: Source) -> DataFrame:
     rated = products.join(rate_totals(lake, "product_id"), "product_id", "left")
     answered = attach(lake.calls("get_rating").select("seq", name), rated, ["name"])
     return answered.select("seq", "product_id", label_of(rating()).alias("label"))
+
+
+def _feedback_totals(lake: Lake, by: str) -> DataFrame:
+    return lake.once("feedbacks", by, "rate").groupBy(by).agg(*rate_aggregates(), F.count("*").alias("feedbacks"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmart.bakery.ratings import mean_rate, pooled_mean_rate, rate_totals
+from opsmart.bakery.ratings import feedback_counts, mean_rate, pooled_mean_rate, rate_totals
 from opsmart.functions.text import short_name
 from opsmart.operators.joins import attach, certainly_absent
 from opsmart.operators.ranking import top_tiers
@@ -39,7 +39,7 @@ def silent_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who are certain to have given no feedback: nobody, if any feedback is anonymous."""
     lake = open_lake(spark, source)
     return (
-        certainly_absent(lake["customers"], lake["feedbacks"], "customer_id")
+        certainly_absent(lake["customers"], feedback_counts(lake, "customer_id"), "customer_id")
         .withColumns({"customer_name": short_name(), "phone_number": F.col("phone")})
         .select("customer_id", "customer_name", "phone_number", "gender")
         .orderBy("customer_id")
@@ -50,18 +50,20 @@ def frequent_reviewers(spark: SparkSession, source: Source, *, at_least: int = 3
     """All feedback from the customers who have given `at_least` that many."""
     lake = open_lake(spark, source)
     frequent = (
-        lake.once("feedbacks", "customer_id")
-        .groupBy("customer_id")
-        .count()
-        .where(F.col("count") >= at_least)
+        feedback_counts(lake, "customer_id")
+        .where(F.col("feedbacks") >= at_least)
         .join(lake["customers"], "customer_id")
         .select("customer_id", short_name().alias("customer_name"))
     )
-    feedback = lake.once("feedbacks", "product_id", "customer_id", "description")
+    order = ["product_id", "customer_name", "feedback_id"]
+    # Sorting brings the copies of a row together, so dropping them there spares the texts a shuffle.
     return (
-        attach(feedback, frequent, ["customer_id"], "inner")
+        attach(lake["feedbacks"], frequent, ["customer_id"], "inner")
+        .repartitionByRange(*order)
+        .groupBy(*order)
+        .agg(F.first("description").alias("description"))
         .select("feedback_id", "product_id", "customer_name", "description")
-        .orderBy("product_id", "customer_name", "feedback_id")
+        .orderBy(*order)
     )
 
 

@@ -34,7 +34,8 @@ def placeholder_email(person_id: Column) -> Column:
 
 def leading_digit(text: Column) -> Column:
     """The digit 0 to 9 that a text starts with, as a number, or null."""
-    return F.regexp_extract(text, r"\A[0-9]", 0).try_cast("int")
+    # A cast that fails costs Spark an exception, even as `try_cast`, so only digits may reach it.
+    return F.nullif(F.regexp_extract(text, r"\A[0-9]", 0), F.lit("")).cast("int")
 
 
 def trailing_digit(text: Column) -> Column:

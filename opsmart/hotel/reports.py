@@ -67,12 +67,7 @@ def trip_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def trip_length_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Every account's trips, ranked by length over all accounts from the longest and from the shortest."""
-    lake = open_lake(spark, source)
-    stays = (
-        _guests(lake["trips"])
-        .join(_accounts(lake), "email")
-        .select("account_id", "trip_id", short_name().alias("full_name"), _trip_days().alias("trip_days"))
-    )
+    stays = open_lake(spark, source).shared(_stays)
     ranked = dense_ranks(stays, "trip_days", ascending="shortest_rank", descending="longest_rank")
     return ranked.select(*stays.columns, "longest_rank", "shortest_rank").orderBy("account_id", "trip_id")
 
@@ -81,9 +76,10 @@ def home_city_trips(spark: SparkSession, source: Source) -> DataFrame:
     """How many trips each account has made to hotels in its own city."""
     lake = open_lake(spark, source)
     return (
-        _visits(lake, "town_id", "town_name")
-        .join(_accounts(lake), ["email", "town_id"])
-        .select("account_id", "email", F.col("town_name").alias("city"), "trips")
+        lake.shared(_visits)
+        .where(F.col("town_id") == F.col("home_town_id"))
+        .groupBy("account_id", "email", F.col("town_name").alias("city"))
+        .agg(F.count("*").alias("trips"))
         .orderBy(F.desc("trips"), "account_id")
     )
 
@@ -91,7 +87,12 @@ def home_city_trips(spark: SparkSession, source: Source) -> DataFrame:
 def top_travellers(spark: SparkSession, source: Source) -> DataFrame:
     """The account with the most trips to each country; no account for a country that nobody visited."""
     lake = open_lake(spark, source)
-    visitors = _visits(lake, "country_code").join(_accounts(lake).select("email", "account_id"), "email")
+    visitors = (
+        lake.shared(_visits)
+        .where(F.col("town_id").isNotNull())
+        .groupBy("account_id", "email", "country_code")
+        .agg(F.count("*").alias("trips"))
+    )
     winners = first_rows(visitors, ["country_code"], [F.desc("trips"), "account_id"])
     countries = lake["towns"].select("country_code").distinct()
     return (
@@ -120,17 +121,13 @@ def luggage_fees(spark: SparkSession, source: Source, *, free_pieces: int = 5, f
 def itineraries(spark: SparkSession, source: Source) -> DataFrame:
     """Each traveller's trips, from their home city to the hotel's, with the duration or 'Canceled'."""
     lake = open_lake(spark, source)
-    destinations = located_rooms(lake).select("room_id", F.col("town_name").alias("to_city"))
-    travellers = (
-        _accounts(lake)
-        .join(_cities(lake, "from_city"), "town_id", "left")
-        .select("email", "account_id", full_name().alias("full_name"), "from_city")
-    )
-    duration = F.when(F.col("cancel_date").isNull(), text_of(_trip_days(), " days")).otherwise("Canceled")
+    homes = _cities(lake, "from_city").withColumnRenamed("town_id", "home_town_id")
+    duration = F.when(F.col("is_cancelled"), "Canceled").otherwise(text_of(F.col("trip_days"), " days"))
     return (
-        _guests(lake["trips"].join(destinations, "room_id", "left"))
-        .join(travellers, "email")
-        .select("trip_id", "account_id", "full_name", "from_city", "to_city", duration.alias("duration"))
+        lake.shared(_visits)
+        .join(homes, "home_town_id", "left")
+        .withColumns({"to_city": F.col("town_name"), "duration": duration})
+        .select("trip_id", "account_id", "full_name", "from_city", "to_city", "duration")
         .orderBy("full_name", "trip_id", "account_id")
     )
 
@@ -147,10 +144,27 @@ def _guests(trips: DataFrame) -> DataFrame:
     return trips.withColumn("email", F.explode("guests.email")).drop("guests")
 
 
-def _visits(lake: Lake, *place: str) -> DataFrame:
-    """The number of `trips` per guest email and some columns of the hotel's town."""
-    guests = _guests(lake["trips"].join(located_rooms(lake), "room_id"))
-    return guests.groupBy("email", *place).agg(F.count("*").alias("trips"))
+def _stays(lake: Lake) -> DataFrame:
+    """Every guest entry that names an account, with the length of its trip."""
+    return (
+        _guests(lake["trips"])
+        .join(_accounts(lake), "email")
+        .select("account_id", "trip_id", short_name().alias("full_name"), _trip_days().alias("trip_days"))
+    )
+
+
+def _visits(lake: Lake) -> DataFrame:
+    """Every guest entry that names an account, with the hotel's town; that is null unless it is known."""
+    trips = (
+        lake["trips"]
+        .join(located_rooms(lake), "room_id", "left")
+        .withColumns({"trip_days": _trip_days(), "is_cancelled": F.col("cancel_date").isNotNull()})
+        .select("trip_id", "guests", "trip_days", "is_cancelled", "town_id", "town_name", "country_code")
+    )
+    travellers = _accounts(lake).select(
+        "email", "account_id", full_name().alias("full_name"), F.col("town_id").alias("home_town_id")
+    )
+    return _guests(trips).join(travellers, "email")
 
 
 def _trip_days() -> Column:

@@ -12,7 +12,7 @@ from opsmart.helpdesk import reports as helpdesk
 from opsmart.hotel import reports as hotel
 from opsmart.rental import reports as rental
 from opsmart.repair import reports as repair
-from opsmart.session import concurrently
+from opsmart.session import HASH_JOIN_SETTINGS, concurrently, with_defaults
 from opsmart.sources.lake import Lake, Source, open_lake
 from opsmart.sources.literals import inline_rows
 from opsmart.sources.versions import Version, output_folder
@@ -38,15 +38,19 @@ def reports_of(businesses: Iterable[str]) -> dict[str, Report]:
 
 
 def store_reports(lake: Lake, reports: Mapping[str, Report], folder: str) -> dict[str, Version]:
-    """Store each report in the subfolder of its name, several at a time. Finished ones are kept."""
+    """Store each report in the subfolder of its name, several at a time. Finished ones are kept.
+
+    A step that reports have in common runs once, when the first unfinished one needs it.
+    """
 
     def store(name: str) -> Version:
         version = lake.next_version(f"{folder}/{name}", name)
         if not version.committed:
-            version.commit(results={ROWS: reports[name](lake.spark, lake)})
+            version.commit(results={ROWS: reports[name](lake.spark, sharing)})
         return version
 
-    return dict(zip(reports, concurrently(lake.spark, store, reports)))
+    with with_defaults(lake.spark, HASH_JOIN_SETTINGS), lake.sharing(folder) as sharing:
+        return dict(zip(reports, concurrently(lake.spark, store, reports)))
 
 
 def tally(spark: SparkSession, stored: Mapping[str, Version], totals: Mapping[str, str]) -> DataFrame:
@@ -55,14 +59,14 @@ def tally(spark: SparkSession, stored: Mapping[str, Version], totals: Mapping[st
     The figures are read back from the files, so they describe what readers will find there.
     """
     rows = (
-        version.read(ROWS).selectExpr(f"'{name}' AS report", f"{totals.get(name, 'NULL')} AS amount")
-        for name, version in stored.items()
+        version.read(ROWS).selectExpr(f"{number} AS number", f"{totals.get(name, 'NULL')} AS amount")
+        for number, (name, version) in enumerate(stored.items())
     )
-    figures = reduce(DataFrame.union, rows).groupBy("report")
+    figures = reduce(DataFrame.union, rows).groupBy("number")
     figures = figures.agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
-    paths = [(name, version.path(ROWS)) for name, version in stored.items()]
-    listed = inline_rows(spark, paths, "report string, path string")
-    return listed.join(figures, "report", "left").fillna({"row_count": 0})
+    paths = [(number, name, version.path(ROWS)) for number, (name, version) in enumerate(stored.items())]
+    listed = inline_rows(spark, paths, "number int, report string, path string")
+    return listed.join(figures, "number", "left").drop("number").fillna({"row_count": 0})
 
 
 def publish_reports(

@@ -11,14 +11,7 @@ from opsmart.sources.lake import Lake, Source, open_lake
 
 def expired_card_bills(spark: SparkSession, source: Source, *, tiers: int = 2) -> DataFrame:
     """Among rentals collected on an expired card, those with each town's highest distinct bills."""
-    lake = open_lake(spark, source)
-    at_risk = (
-        lake["rentals"]
-        .where(F.col("bill").isNotNull())
-        .join(lake["towns"].withColumnRenamed("town_name", "town"), "town_id")
-        .join(_clients(lake), "client_id")
-        .where(F.col("card_validity") < F.col("collection_date"))
-    )
+    at_risk = open_lake(spark, source).shared(_bills_on_expired_cards)
     return (
         top_tiers(at_risk, ["town"], "bill", tiers)
         .orderBy("town", "bill", "client_id", "rental_id")
@@ -52,15 +45,7 @@ def model_popularity(spark: SparkSession, source: Source) -> DataFrame:
 
 def preferred_class(spark: SparkSession, source: Source) -> DataFrame:
     """The car classes that each client rents most; all that tie. Namesakes compete with each other."""
-    lake = open_lake(spark, source)
-    classes = lake["vehicles"].join(lake["car_models"], "model_id").select("vehicle_id", "car_class")
-    scores = (
-        lake["rentals"]
-        .join(classes, "vehicle_id")
-        .groupBy("client_id", "car_class")
-        .agg(F.count("car_class").alias("score"))
-        .join(_clients(lake), "client_id")
-    )
+    scores = open_lake(spark, source).shared(_class_scores)
     return (
         top_tiers(scores, ["first_name", "last_name"], "score")
         .select("client_id", short_name().alias("names"), "car_class")
@@ -136,6 +121,29 @@ def _clients(lake: Lake) -> DataFrame:
     return lake["customers"].withColumnRenamed("customer_id", "client_id").drop("town_id")
 
 
+def _bills_on_expired_cards(lake: Lake) -> DataFrame:
+    return (
+        lake["rentals"]
+        .where(F.col("bill").isNotNull())
+        .join(lake["towns"].withColumnRenamed("town_name", "town"), "town_id")
+        .join(_clients(lake), "client_id")
+        .where(F.col("card_validity") < F.col("collection_date"))
+        .select("rental_id", "client_id", "first_name", "last_name", "email", "bill", "town")
+    )
+
+
+def _class_scores(lake: Lake) -> DataFrame:
+    classes = lake["vehicles"].join(lake["car_models"], "model_id").select("vehicle_id", "car_class")
+    return (
+        lake["rentals"]
+        .join(classes, "vehicle_id")
+        .groupBy("client_id", "car_class")
+        .agg(F.count("car_class").alias("score"))
+        .join(_clients(lake), "client_id")
+        .select("client_id", "first_name", "last_name", "car_class", "score")
+    )
+
+
 def _rentals_per_model(lake: Lake) -> DataFrame:
     per_vehicle = lake["rentals"].groupBy("vehicle_id").count().join(lake["vehicles"], "vehicle_id")
     return per_vehicle.groupBy("model_id").agg(F.sum("count").alias("rentals"))

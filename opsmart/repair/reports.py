@@ -90,7 +90,7 @@ def finished_costs(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lake["repair_jobs"]
         .where(F.col("status") == "Finished")
-        .join(_spend_per_job(lake), "job_id", "left")
+        .join(lake.shared(_spend_per_job), "job_id", "left")
         .select("job_id", money_total("spend").alias("total"))
         .orderBy(F.desc("total"), "job_id")
     )
@@ -115,7 +115,7 @@ def most_serviced_model(spark: SparkSession, source: Source) -> DataFrame:
     lake = open_lake(spark, source)
     return (
         lake["repair_jobs"]
-        .join(_spend_per_job(lake), "job_id", "left")
+        .join(lake.shared(_spend_per_job), "job_id", "left")
         .groupBy("model_id")
         .agg(F.count("*").alias("times_serviced"), money_total(F.sum("spend")).alias("total_parts"))
         .join(_appliances(lake), "model_id")

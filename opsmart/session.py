@@ -1,7 +1,8 @@
 """Sessions with the settings that the jobs are tuned for."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,13 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Join by hashing, which sorts neither side, where every partition of one side is measured to be small.
+# Larger joins still sort, and so can spill. Spark ignores a threshold below the advisory size.
+HASH_JOIN_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
+
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a job started by `spark-submit`. No result depends on these settings, only speed."""
@@ -65,5 +73,18 @@ def concurrently(
         return [future.result() for future in running]
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the `settings` that the session has no value of its own for."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def _session(settings: Mapping[str, str]) -> SparkSession:
     return SparkSession.builder.appName("opsmart").config(map={**SETTINGS, **settings}).getOrCreate()

@@ -1,6 +1,7 @@
 """The tables of the six businesses, as stored or as earlier jobs have changed them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from copy import copy
 from os import PathLike
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from opsmart.sources.files import Folder
 from opsmart.sources.schemas import CALLS, ENTITIES, IMPORTS, LISTS, TABLES
+from opsmart.sources.scratch import ScratchTables
 from opsmart.sources.versions import Role, Version
 
 APPLIED_CALLS = "applied_calls"
@@ -38,6 +40,7 @@ class Lake:
         self._stored: dict[str, DataFrame] = {}
         self._changed: dict[str, DataFrame] = {}
         self._versions: dict[str, str] = {}
+        self._scratch: ScratchTables | None = None
 
     def stored(self, table: str) -> DataFrame:
         """A table as it landed, under its declared schema and without any change laid over it."""
@@ -77,6 +80,20 @@ class Lake:
         rows = self[table]
         return rows.select(rows.columns[0], *columns).distinct()
 
+    def shared(self, step: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """`step(self, *arguments)`, for a result that is read several times. Within `sharing` it runs only once."""
+        if self._scratch is None:
+            return step(self, *arguments)
+        return self._scratch.get((step, *arguments), lambda: step(self, *arguments))
+
+    @contextmanager
+    def sharing(self, folder: str) -> Iterator["Lake"]:
+        """This lake, keeping its `shared` results in a new subfolder of `folder` that is removed afterwards."""
+        with Folder(self.spark, folder).temporary() as path:
+            lake = copy(self)
+            lake._scratch = ScratchTables(path)
+            yield lake
+
     def ordered_spares(self, keep_empty: bool = False) -> DataFrame:
         """Every line of every repair order, with the columns of its order.
 
@@ -124,7 +141,7 @@ class Lake:
         """
         last = Version(self.spark, str(output))
         lake = copy(self)
-        lake._changed, lake._versions = dict(self._changed), dict(self._versions)
+        lake._changed, lake._versions, lake._scratch = dict(self._changed), dict(self._versions), None
         for version_id, folder in {**last.earlier, last.id: last.folder.uri}.items():
             if version_id not in lake._versions:
                 lake._apply(Version(self.spark, folder))

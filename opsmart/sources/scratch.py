@@ -3,8 +3,10 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -52,6 +54,24 @@ def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterat
         yield spark.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTables:
+    """Results that are written under `path` by the first thread to ask for them, while the others wait."""
+
+    def __init__(self, path: str):
+        self._path = path
+        self._locks: dict[Hashable, Lock] = {}
+        self._tables: dict[Hashable, DataFrame] = {}
+
+    def get(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table stored under `key`, made by `build` if there is none yet."""
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._tables:
+                rows, path = build(), f"{self._path}/{uuid.uuid4().hex}"
+                rows.write.parquet(path)
+                self._tables[key] = rows.sparkSession.read.schema(rows.schema).parquet(path)
+            return self._tables[key]
+
+
 def _require_shared(spark: SparkSession, folder: str) -> None:
     """A local path may be a network mount, so an executor is asked to read a file from it."""
     if not Folder(spark, folder).uri.startswith("file:"):

@@ -1,18 +1,20 @@
 """Publishing reports, and each business's run from top to bottom."""
 
 import json
+import re
 from decimal import ROUND_HALF_UP, Decimal
 from importlib import import_module
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from opsmart import Version
+from opsmart import Lake, Version
 from opsmart.jobs import all_jobs
-from opsmart.plans.publishing import BUSINESSES, ROWS, publish_reports, reports_of
+from opsmart.plans.publishing import BUSINESSES, ROWS, publish_reports, reports_of, store_reports
 from opsmart.statements import statement_of
 from tests.support.lakes import asset, lookup, person, read_lake, run_sql, spares
-from tests.support.spark import bag, tuples
+from tests.support.spark import bag, configured, plan_of, tuples
 
 
 def stop_at(patch, report):
@@ -49,6 +51,53 @@ def test_a_restart_keeps_finished_reports_and_writes_the_manifest_last(spark, di
     assert Version(spark, tmp_path / "airline_delayed_flights").path(ROWS) == finished
 
 
+@pytest.mark.parametrize(
+    ("business", "column", "scans"),
+    [("bakery", "rate", 3), ("hotel", "guests", 3), ("repair", "order_lines", 5), ("rental", "card_validity", 1)],
+)
+def test_a_step_that_reports_share_runs_once(spark, dirty_lake, monkeypatch, business, column, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 2_000}):
+        publish_reports(spark, dirty_lake, businesses=[business])
+    assert len(re.findall(rf"{re.escape(dirty_lake)}/.*ReadSchema: .*\b{column}:", "\n".join(plans))) == scans
+
+
+def test_a_stopped_run_leaves_only_reports_and_its_restart_stores_them_in_order(
+    spark, dirty_lake, tmp_path, many_ranges
+):
+    reports = reports_of(["bakery"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, "bakery_frequent_reviewers")
+        publish_reports(spark, dirty_lake, tmp_path, businesses=["bakery"])
+    assert {path.name for path in tmp_path.iterdir()} == reports.keys() - {"bakery_frequent_reviewers"}
+
+    publish_reports(spark, dirty_lake, tmp_path, businesses=["bakery"])
+    stored = pq.read_table(Version(spark, tmp_path / "bakery_frequent_reviewers").path(ROWS))
+    assert tuples(stored) == tuples(run_sql(dirty_lake, statement_of(reports["bakery_frequent_reviewers"])))
+
+
+def test_publishing_joins_small_partitions_unsorted_and_leaves_the_settings_as_they_were(spark, tmp_path):
+    advisory_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def report(session, lake):
+        joined = session.range(100).join(session.range(50, 200), "id")
+        assert len(tuples(joined)) == 50 and "ShuffledHashJoin" in plan_of(joined)
+        assert session.conf.get(advisory_size) == "1m"
+        return joined
+
+    session = spark.newSession()
+    with configured(session, {"spark.sql.autoBroadcastJoinThreshold": -1, advisory_size: "1m"}):
+        before = session.conf.getAll
+        store_reports(Lake(session, {}), {"overlap": report}, str(tmp_path))
+        assert session.conf.getAll == before
+
+
 @pytest.mark.parametrize("businesses", [[], ["florist"]])
 def test_publishing_needs_known_businesses(spark, dirty_lake, businesses):
     with pytest.raises(ValueError):
